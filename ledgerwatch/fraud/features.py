@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 from ledgerwatch import domain, schemas
 from ledgerwatch.functions.rules import is_suspicious
 from ledgerwatch.operators.joins import lookup
-from ledgerwatch.operators.profiling import AmountMoments
+from ledgerwatch.operators.profiling import AmountMoments, null_counts
 from ledgerwatch.sources.workspace import small_frame
 
 LABEL = "es_sospechosa"
@@ -64,6 +64,15 @@ def model_inputs(
     return lookup(transactions, context, spread_by).drop(*context)
 
 
+def missing_inputs(transactions: DataFrame, clients: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The number of nulls in each input column. Rows are counted first, so only the counts are joined."""
+    ids = ["cliente_id", "cuenta_id"]
+    own = [name for name in INPUT_COLUMNS if name in transactions.columns]
+    counted = transactions.groupBy(*ids, *(F.when(F.isnotnull(name), True).alias(name) for name in own))
+    inputs = model_inputs(counted.agg(F.count("*").alias("copies")), clients, accounts, spread_by=ids)
+    return null_counts(inputs, INPUT_COLUMNS, weight="copies")
+
+
 def commonest_account_type(transactions: DataFrame, accounts: DataFrame) -> str | None:
     """The account type that most transactions have, the smallest on ties; None if none has one."""
     per_account = transactions.groupBy("cuenta_id").count().join(accounts, "cuenta_id")

@@ -1,5 +1,7 @@
 """Cross-validated F1 at growing training sizes, to see whether more data would help."""
 
+import math
+from dataclasses import replace
 from functools import partial
 from statistics import fmean, pstdev
 
@@ -10,13 +12,15 @@ from pyspark.sql import functions as F
 from ledgerwatch import schemas
 from ledgerwatch.concurrency import run_together
 from ledgerwatch.fraud.evaluation import confusion_matrix, with_metrics
-from ledgerwatch.fraud.features import FEATURES, LABEL
-from ledgerwatch.fraud.model import ForestSettings, count_patterns, fit_forest, with_scores
+from ledgerwatch.fraud.features import LABEL
+from ledgerwatch.fraud.model import ForestSettings, fit_forest, score_patterns
+from ledgerwatch.fraud.patterns import count_patterns, with_pattern
 from ledgerwatch.fraud.sampling import draw, stratified_part
 from ledgerwatch.fraud.training import TrainingData
 from ledgerwatch.sources.workspace import materialize, small_frame
 
 _SMALLEST_SHARE = 0.1
+_FITS_AT_ONCE = 8
 _ROW_KEY = "event_id, sintetico_id"
 _CURVE = schemas.struct(
     paso=schemas.INT,
@@ -42,18 +46,20 @@ def cross_validated_curve(
     spark = data.balanced.sparkSession
     shares = np.linspace(_SMALLEST_SHARE, 1, steps).tolist()
     draws = [draw(_ROW_KEY, settings.seed, purpose).alias(purpose) for purpose in ("fold", "step")]
-    rows = materialize(data.balanced.select(LABEL, *FEATURES, *draws))
+    rows = materialize(with_pattern(data.balanced, data.bins).select(LABEL, "pattern", *draws))
     dealt = rows.withColumns(
         {
             "fold": stratified_part(rows, F.col("fold"), [n / folds for n in range(1, folds)]),
             "step": stratified_part(rows, F.col("step"), shares[:-1]),
         }
     )
-    patterns = materialize(count_patterns(dealt, data.bins, apart=("fold", "step")))
+    patterns = materialize(count_patterns(dealt, "fold", "step"))
 
     # Largest fits first, so that the small ones fill the gaps at the end.
     trials = [(step, fold) for step in reversed(range(steps)) for fold in range(folds)]
-    results = run_together(spark, [partial(_trial, patterns, settings, *trial) for trial in trials])
+    shared = replace(settings, max_tasks=math.ceil(settings.max_tasks / _FITS_AT_ONCE))
+    fits = [partial(_trial, patterns, shared, *trial) for trial in trials]
+    results = run_together(spark, fits, _FITS_AT_ONCE)
     by_trial = dict(zip(trials, results))
 
     curve = []
@@ -66,11 +72,15 @@ def cross_validated_curve(
 
 def _trial(patterns: DataFrame, settings: ForestSettings, step: int, fold: int) -> tuple[int, float, float]:
     """The number of rows learned from, the F1 on them, and the F1 on the fold left out."""
-    used = patterns.where(f"fold = {fold} OR step <= {step}").withColumn("learned", F.col("fold") != fold)
-    if used.where("learned").isEmpty():
-        return 0, 0.0, 0.0
+    used = (
+        patterns.where(f"fold = {fold} OR step <= {step}")
+        .groupBy((F.col("fold") != fold).alias("learned"), LABEL, "pattern")
+        .agg(F.sum("filas").alias("filas"))
+    )
     forest = fit_forest(used.where("learned"), settings)
-    matrices = confusion_matrix(with_scores(forest, used), "learned", weight="filas")
+    if forest is None:
+        return 0, 0.0, 0.0
+    matrices = confusion_matrix(score_patterns(forest, used), "learned", weight="filas")
     results = {row.learned: row for row in with_metrics(matrices).collect()}
     learned = results[True]
     size = learned.vp + learned.fp + learned.fn + learned.vn

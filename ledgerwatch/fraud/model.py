@@ -1,13 +1,10 @@
 """The random forest, and the saved model that carries its own feature encoding.
 
-Spark's trees only ever split between bins of a feature. Rows that fall in the same
-bins are indistinguishable to them, so the training set is first reduced to distinct
-*patterns*, each weighted by its number of rows. Every row counts, but the forest's
-cost is bounded by the size of the feature grid instead of the size of the ledger.
+The forest learns from and scores the patterns of :mod:`ledgerwatch.fraud.patterns`. Every row
+counts through the weight of its pattern, and none is sampled away.
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -18,76 +15,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch import domain, schemas
-from ledgerwatch.fraud.features import (
-    AMOUNT_FEATURE,
-    DISCRETE_FEATURES,
-    FEATURES,
-    LABEL,
-    FeatureEncoding,
-)
+from ledgerwatch.fraud.features import FEATURES, LABEL, FeatureEncoding
+from ledgerwatch.fraud.patterns import AMOUNT_BINS, PATTERN, spelled_out, with_pattern
 from ledgerwatch.fraud.sampling import SEED
-from ledgerwatch.operators.profiling import CENTS_SQL, MAX_CENTS
-from ledgerwatch.operators.selection import values_at_ranks
 from ledgerwatch.sources.workspace import small_frame
 
-_AMOUNT_BIN = "tramo_monto"
-_BINS_PER_CLASS = 16
-_PATTERN = (_AMOUNT_BIN, *DISCRETE_FEATURES)
+SCORE_COLUMNS = ("probabilidad_sospechosa", "prediccion_binaria")
+
+_PATTERNS_PER_TASK = 4000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _IMPORTANCES = schemas.struct(posicion=schemas.INT, variable=schemas.TEXT, importancia=schemas.DOUBLE)
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The forest's shape. The same rows and settings always give the same forest."""
+    """The forest's shape. The same rows and settings always give the same forest.
+
+    ``max_tasks`` does not need to grow with the data, since the patterns do not. Each task
+    ships statistics for every open node of every tree, so many of them slow a fit down.
+    """
 
     trees: int = 200
     max_depth: int = 12
     min_split_rows: int = 5
     seed: int = SEED
-    partitions: int = 8
-
-
-def fit_amount_bins(labelled: DataFrame, encoding: FeatureEncoding) -> Bucketizer:
-    """Bins for the amount feature at exact quantiles of each class, so both are resolved alike."""
-
-    def ranks(size: int) -> list[int]:
-        return [size * step // _BINS_PER_CLASS for step in range(1, _BINS_PER_CLASS)]
-
-    amounts = labelled.selectExpr(f"{LABEL} AS group", f"{CENTS_SQL} AS value")
-    quantiles = values_at_ranks(amounts, ranks, -MAX_CENTS, MAX_CENTS, groups=(0, 1))
-    edges = {encoding.scale(cents / 100) for values in quantiles.values() for cents in values}
-    splits = [-math.inf, *sorted(edges), math.inf]
-    return Bucketizer(splits=splits, inputCol=AMOUNT_FEATURE, outputCol=_AMOUNT_BIN)
-
-
-def count_patterns(features: DataFrame, bins: Bucketizer, apart: Sequence[str] = ()) -> DataFrame:
-    """The number of rows, filas, per label, pattern and value of the columns ``apart``.
-
-    Synthetic rows have fractions where real ones have whole numbers. They count for
-    the nearest whole number, which puts the trees' thresholds halfway between two.
-    """
-    nearest = [F.expr(f"int({name} + 0.5D) AS {name}") for name in DISCRETE_FEATURES]
-    grouped = bins.transform(features).groupBy(*apart, LABEL, _AMOUNT_BIN, *nearest)
-    return grouped.agg(F.count("*").alias("filas"))
+    max_tasks: int = 8
 
 
-def fit_forest(patterns: DataFrame, settings: ForestSettings) -> PipelineModel:
-    """Fit a forest on counted patterns, with both classes weighted to the same total."""
-    class_rows = dict(patterns.groupBy(LABEL).sum("filas").collect())
-    weights = [sum(class_rows.values()) / (len(class_rows) * class_rows.get(c, 1)) for c in (0, 1)]
-    keys = [LABEL, *_PATTERN]
+def fit_forest(patterns: DataFrame, settings: ForestSettings) -> PipelineModel | None:
+    """Fit a forest on counted patterns, both classes weighted to the same total; None without rows."""
+    classes = patterns.groupBy(LABEL).agg(F.sum("filas"), F.count("*")).collect()
+    if not classes:
+        return None
+    class_rows = {label: rows for label, rows, _ in classes}
+    weights = [sum(class_rows.values()) / (len(classes) * class_rows.get(label, 1)) for label in (0, 1)]
+    tasks = math.ceil(sum(count for _, _, count in classes) / _PATTERNS_PER_TASK)
     # Bootstrap samples follow partitions and row order, so both are fixed here.
     weighted = (
-        patterns.repartition(settings.partitions, *keys)
-        .groupBy(*keys)
-        .agg(F.sum("filas").alias("filas"))
-        .sortWithinPartitions(*keys)
-        .withColumn("peso", F.col("filas") * F.lit(weights)[F.col(LABEL)])
-        .withColumn("clase", F.col(LABEL).cast("double"))
-        .withMetadata("clase", _TWO_CLASSES)
+        patterns.repartition(min(tasks, settings.max_tasks), "pattern")
+        .sortWithinPartitions("pattern", LABEL)
+        .select(
+            "pattern",
+            (F.col("filas") * F.lit(weights)[F.col(LABEL)]).alias("peso"),
+            F.col(LABEL).cast("double").alias("clase", metadata=_TWO_CLASSES),
+        )
     )
-    assembler = VectorAssembler(inputCols=list(_PATTERN), outputCol="features")
+    assembler = VectorAssembler(inputCols=PATTERN.names, outputCol="features")
     forest = RandomForestClassifier(
         labelCol="clase",
         weightCol="peso",
@@ -96,20 +69,20 @@ def fit_forest(patterns: DataFrame, settings: ForestSettings) -> PipelineModel:
         # Spark limits the children of a split; half each keeps smaller nodes whole.
         minInstancesPerNode=math.ceil(settings.min_split_rows / 2),
         featureSubsetStrategy="sqrt",
-        maxBins=2 * _BINS_PER_CLASS,
+        maxBins=AMOUNT_BINS,
         seed=settings.seed,
         cacheNodeIds=True,
         checkpointInterval=-1,
         maxMemoryInMB=512,
     )
-    return PipelineModel([assembler, forest.fit(assembler.transform(weighted))])
+    return PipelineModel([assembler, forest.fit(assembler.transform(spelled_out(weighted)))])
 
 
-def with_scores(pipeline: PipelineModel, rows: DataFrame) -> DataFrame:
+def score_patterns(forest: PipelineModel, patterns: DataFrame) -> DataFrame:
     """Add the forest's probability of the suspicious class, and the class that follows from it."""
     score = vector_to_array(F.col("probability"))[1].alias("probabilidad_sospechosa")
     flagged = F.col("probabilidad_sospechosa") > domain.DECISION_SCORE
-    scored = pipeline.transform(rows).select(*rows.columns, score)
+    scored = forest.transform(spelled_out(patterns)).select(*patterns.columns, score)
     return scored.withColumn("prediccion_binaria", flagged.cast("int"))
 
 
@@ -140,8 +113,16 @@ class FraudModel:
         self.pipeline.save(folder)
 
     def score(self, inputs: DataFrame) -> DataFrame:
-        """Add probabilidad_sospechosa and prediccion_binaria to rows of ``model_inputs``."""
-        return with_scores(self.pipeline, inputs)
+        """Add the score and the predicted class to rows of ``model_inputs``.
+
+        The trees are walked once per distinct pattern instead of once per row. That reads
+        ``inputs`` twice, so stage or cache them if they are costly.
+        """
+        encode, bins, *forest = self.pipeline.stages
+        keyed = with_pattern(encode.transform(inputs), bins)
+        scores = score_patterns(PipelineModel(forest), keyed.select("pattern").distinct())
+        # One short row per pattern, whatever the number of inputs.
+        return keyed.join(F.broadcast(scores), "pattern", "left").select(*inputs.columns, *SCORE_COLUMNS)
 
     def importances(self, spark: SparkSession, limit: int = 15) -> DataFrame:
         """The features that the forest relies on most, by their share of the impurity decrease."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.fraud.features import AMOUNT_FEATURE, DISCRETE_FEATURES, FEATURES, LABEL
 from ledgerwatch.fraud.sampling import DRAW_RANGE, SEED, draw
+from ledgerwatch.functions.grid import Grid
 from ledgerwatch.operators.neighbors import nearest_neighbors
 
 NEIGHBORS = 5
@@ -31,7 +32,7 @@ class Minority:
 def neighbors_in_minority(features: DataFrame, minority: Minority, slack: float = 0.0) -> DataFrame:
     """The five nearest other minority rows of every minority row, over all features."""
     points = features.where(F.col(LABEL) == minority.label)
-    return nearest_neighbors(points, "event_id", AMOUNT_FEATURE, DISCRETE_FEATURES, NEIGHBORS, slack)
+    return nearest_neighbors(points, "event_id", AMOUNT_FEATURE, Grid(DISCRETE_FEATURES), NEIGHBORS, slack)
 
 
 def synthetic_examples(features: DataFrame, minority: Minority, seed: int = SEED) -> DataFrame:

@@ -1,0 +1,68 @@
+"""Feature rows reduced to what a tree can tell apart.
+
+Spark's trees only split between bins of a feature, so rows that fall in the same bins are
+indistinguishable to them. A *pattern* is one such combination of bins. Real transactions can only
+form about half a million, however many there are, which bounds the cost of training and scoring.
+"""
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerwatch.fraud.features import AMOUNT_FEATURE, DISCRETE_FEATURES, FEATURES, LABEL, FeatureEncoding
+from ledgerwatch.functions.grid import Grid
+
+AMOUNT_BINS = 32
+_AMOUNT_BIN = "tramo_monto"
+
+# The features in their usual order, with the amount replaced by the number of its bin.
+PATTERN = Grid({_AMOUNT_BIN: AMOUNT_BINS, **DISCRETE_FEATURES})
+
+
+def amount_edges(labelled: DataFrame) -> list[float]:
+    """Amounts that cut each class into equally full bins, so that both are resolved alike.
+
+    They come from a histogram in steps of 1%, which has a few thousand rows at most and,
+    unlike a quantile sketch, does not depend on how the rows are partitioned.
+    """
+    steps = labelled.groupBy(LABEL, F.floor(100 * F.ln("monto")).alias("step")).agg(
+        F.min("monto").cast("double").alias("lowest"), F.count("*").alias("filas")
+    )
+    shares = np.linspace(0, 1, AMOUNT_BINS // 2, endpoint=False)[1:]
+    edges = set()
+    for _, histogram in steps.toArrow().to_pandas().sort_values("lowest").groupby(LABEL):
+        reached = histogram["filas"].cumsum().to_numpy()
+        edges.update(histogram["lowest"].iloc[reached.searchsorted(shares * reached[-1], "right")])
+    return sorted(edges)
+
+
+def amount_bins(edges: Sequence[float], encoding: FeatureEncoding) -> Bucketizer:
+    """The pipeline stage that puts the scaled amount into the bins between ``edges``."""
+    splits = [-math.inf, *sorted({encoding.scale(edge) for edge in edges}), math.inf]
+    return Bucketizer(splits=splits, inputCol=AMOUNT_FEATURE, outputCol=_AMOUNT_BIN)
+
+
+def with_pattern(features: DataFrame, bins: Bucketizer) -> DataFrame:
+    """Replace the features of each row by the one column pattern.
+
+    Synthetic rows have fractions where real ones have whole numbers. They count for
+    the nearest whole number, which puts the trees' thresholds halfway between two.
+    """
+    others = [name for name in features.columns if name not in FEATURES]
+    nearest = [f"int({name} + 0.5D) AS {name}" for name in PATTERN.names]
+    binned = bins.transform(features).selectExpr(*others, *nearest)
+    return binned.select(*others, PATTERN.cell().alias("pattern"))
+
+
+def count_patterns(rows: DataFrame, *apart: str) -> DataFrame:
+    """The number of rows, filas, per label, pattern and value of the columns ``apart``."""
+    return rows.groupBy(*apart, LABEL, "pattern").agg(F.count("*").alias("filas"))
+
+
+def spelled_out(rows: DataFrame) -> DataFrame:
+    """Add the columns that the forest reads, recovered from the column pattern."""
+    return rows.selectExpr("*", *PATTERN.coordinates("pattern"))

@@ -11,14 +11,9 @@ from ledgerwatch import schemas
 from ledgerwatch.concurrency import run_together
 from ledgerwatch.fraud import evaluation
 from ledgerwatch.fraud.features import INPUT_COLUMNS, LABEL, FeatureEncoding, model_inputs, with_label
-from ledgerwatch.fraud.model import (
-    ForestSettings,
-    FraudModel,
-    count_patterns,
-    fit_amount_bins,
-    fit_forest,
-)
+from ledgerwatch.fraud.model import SCORE_COLUMNS, ForestSettings, FraudModel, fit_forest
 from ledgerwatch.fraud.oversampling import Minority, balanced_set, synthetic_examples
+from ledgerwatch.fraud.patterns import amount_bins, amount_edges, count_patterns, with_pattern
 from ledgerwatch.fraud.sampling import SEED, TEST_SHARE, split_train_test
 from ledgerwatch.functions.times import time_literal
 from ledgerwatch.operators import profiling
@@ -46,38 +41,33 @@ class TrainingData:
         seed: int = SEED,
     ) -> "TrainingData":
         """Hold out the test rows first, so that nothing about them leaks into training."""
-        spark = transactions.sparkSession
         split = split_train_test(with_label(transactions), test_share, seed)
         train = split.where("conjunto = 'train'")
-        minority = Minority.of(train)
-        if minority.size + minority.shortfall == 0:
-            raise ValueError("there are no transactions to train on")
         joined = model_inputs(split, clients, accounts).select(*INPUT_COLUMNS, LABEL, "conjunto")
-        inputs, encoding = run_together(
-            spark, [lambda: materialize(joined), lambda: FeatureEncoding.fit(train, accounts)]
-        )
-        train_inputs = inputs.where("conjunto = 'train'")
-        features = encoding.encode(train_inputs)
-        bins, synthetic = run_together(
-            spark,
+        inputs, encoding, minority, edges = run_together(
+            transactions.sparkSession,
             [
-                lambda: fit_amount_bins(train_inputs, encoding),
-                lambda: synthetic_examples(features, minority, seed),
+                lambda: materialize(joined),
+                lambda: FeatureEncoding.fit(train, accounts),
+                lambda: Minority.of(train),
+                lambda: amount_edges(train),
             ],
         )
-        return cls(inputs, encoding, bins, balanced_set(features, synthetic))
+        if not edges:
+            raise ValueError("there are no transactions to train on")
+        features = encoding.encode(inputs.where("conjunto = 'train'"))
+        balanced = balanced_set(features, synthetic_examples(features, minority, seed))
+        return cls(inputs, encoding, amount_bins(edges, encoding), balanced)
 
     def fit(self, settings: ForestSettings) -> FraudModel:
         """Fit the forest on the balanced train rows."""
-        patterns = materialize(count_patterns(self.balanced, self.bins))
+        patterns = materialize(count_patterns(with_pattern(self.balanced, self.bins)))
         return FraudModel.assemble(self.encoding, self.bins, fit_forest(patterns, settings))
 
     def score_held_out(self, model: FraudModel) -> DataFrame:
         """The test rows with their own scores, computed once."""
         scored = model.score(self.inputs.where("conjunto = 'test'"))
-        return materialize(
-            scored.select("event_id", LABEL, "conjunto", "probabilidad_sospechosa", "prediccion_binaria")
-        )
+        return materialize(scored.select("event_id", LABEL, "conjunto", *SCORE_COLUMNS))
 
 
 def held_out_metrics(held_out: DataFrame) -> DataFrame:
@@ -90,7 +80,7 @@ def held_out_metrics(held_out: DataFrame) -> DataFrame:
 def write_training_report(data: TrainingData, model: FraudModel, held_out: DataFrame, lake: Lake) -> None:
     """Write the input's quality and the model's test results as tables under ``lake``."""
     tables = {
-        "nulos": lambda: profiling.null_counts(data.inputs.select(*INPUT_COLUMNS)),
+        "nulos": lambda: profiling.null_counts(data.inputs, INPUT_COLUMNS),
         "montos": lambda: profiling.amount_profile(data.inputs),
         "estados": lambda: profiling.class_balance(data.inputs),
         "metricas": lambda: held_out_metrics(held_out),
@@ -107,9 +97,7 @@ def append_predictions(scored: DataFrame, table: AppendOnlyTable, run_time: date
     Only the transaction's id is kept, so the table holds no personal data.
     """
     last_id = table.read().agg(F.max("id")).first()[0] or 0
-    scores = scored.selectExpr(
-        "event_id AS transaction_id", "probabilidad_sospechosa", "prediccion_binaria"
-    )
+    scores = scored.selectExpr("event_id AS transaction_id", *SCORE_COLUMNS)
     stamped = with_serial(scores, "id").withColumns(
         {"id": F.col("id") + last_id, "timestamp_prediccion": time_literal(run_time)}
     )

@@ -34,9 +34,9 @@ def cents(amount: str) -> Column:
     return F.expr(f"try_cast({amount} AS DECIMAL(18, 2))")
 
 
-def over_threshold() -> Column:
-    """Whether the amount alone makes a transaction reportable."""
-    return F.col("monto") >= domain.REPORTING_THRESHOLD
+def over_threshold(amount: str = "monto") -> Column:
+    """Whether column ``amount`` is reportable by its size alone."""
+    return F.col(amount) >= domain.REPORTING_THRESHOLD
 
 
 def amount_alert() -> Column:

@@ -59,9 +59,14 @@ def in_month(time: str, year: int, month: int) -> Column:
     return (F.col(time) >= time_literal(start)) & (F.col(time) < time_literal(end))
 
 
+def utc_clock(instant: str) -> str:
+    """SQL for the UTC wall-clock time of an instant, also in an hour that the session's zone repeats."""
+    return f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({instant}) * INTERVAL 1 MICROSECOND"
+
+
 def processing_time() -> Column:
     """The UTC time of the running query or micro-batch, equal in all its rows."""
-    return F.expr("convert_timezone('UTC', current_timestamp())")
+    return F.expr(utc_clock("current_timestamp()"))
 
 
 def utc_now() -> datetime:

@@ -40,10 +40,9 @@ def audit_roles(policies: DataFrame, grants: DataFrame) -> DataFrame:
     """Each audited role's privileges, with those it must not have and those it lacks."""
     # A role holds a handful of kinds of privilege, however many tables it has them on.
     held = (
-        grants.withColumnRenamed("grantee", "rol")
-        .join(policies, "rol", "left_semi")
-        .groupBy("rol")
+        grants.groupBy(F.col("grantee").alias("rol"))
         .agg(F.collect_set("privilege_type").alias("held"))
+        .join(policies, "rol", "left_semi")
     )
     forbidden = F.array_intersect("held", "no_debe_tener")
     missing = F.when(F.array_size("held") > 0, F.array_except("debe_tener", "held"))
@@ -59,9 +58,9 @@ def audit_roles(policies: DataFrame, grants: DataFrame) -> DataFrame:
 
 def grants_to_revoke(policies: DataFrame, grants: DataFrame) -> DataFrame:
     """The distinct grants that a role's policy forbids."""
-    forbidden = policies.selectExpr("rol AS grantee", "explode(no_debe_tener) AS privilege_type")
-    offending = grants.join(forbidden, ["grantee", "privilege_type"], "left_semi")
-    return offending.select(*grants.columns).distinct()
+    rules = {"grantee": policies.selectExpr("rol AS grantee", "no_debe_tener")}
+    forbidden = F.array_contains("no_debe_tener", F.col("privilege_type"))
+    return lookup(grants, rules, spread_by=_TABLE_KEY).where(forbidden).select(*grants.columns).distinct()
 
 
 def exposure_by_role(grants: DataFrame, catalog: DataFrame) -> DataFrame:

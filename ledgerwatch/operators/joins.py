@@ -1,12 +1,12 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _HOT_KEY_SAMPLE = 0.01
-_MAX_HOT_KEYS = 512
+_MAX_HOT_KEYS = 1024
 _MAX_SALTS = 8192
 
 
@@ -20,31 +20,40 @@ def lookup(
     facts: DataFrame,
     dimensions: Mapping[str | tuple[str, ...], DataFrame],
     spread_by: Sequence[str] = ("event_id",),
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join ``facts`` to each dimension on the column or columns it is listed under.
 
     A dimension within the broadcast limit is broadcast. A larger one is shuffled, and
     then the facts of the busiest keys, null included, are dealt over many tasks by a
     hash of ``spread_by``, while the matching dimension rows are repeated for each.
+
+    Finding those keys takes one pass over the facts. If they are costly to compute, name a
+    cheaper table with the same busy keys as ``skewed_like``.
     """
+    by_keys = {(key,) if isinstance(key, str) else key: rows for key, rows in dimensions.items()}
+    large = [keys for keys, rows in by_keys.items() if not fits_broadcast(rows)]
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = _hot_hashes(facts if skewed_like is None else skewed_like, large, partitions) if large else ""
+
     joined = facts
-    for key, dimension in dimensions.items():
-        keys = [key] if isinstance(key, str) else list(key)
-        if fits_broadcast(dimension):
-            joined = joined.join(F.broadcast(dimension), keys, "left")
-            continue
-        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(_is_hot(facts, keys, partitions), min(4 * partitions, _MAX_SALTS)).otherwise(1)
-        dealt = joined.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
-        repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        joined = dealt.join(repeated, [*keys, "_salt"], "left").drop("_salt")
+    for keys, dimension in by_keys.items():
+        if keys not in large:
+            joined = joined.join(F.broadcast(dimension), list(keys), "left")
+        elif not hot:
+            joined = joined.join(dimension, list(keys), "left")
+        else:
+            salts = F.expr(f"IF({_hash_of(keys)} IN ({hot}), {min(4 * partitions, _MAX_SALTS)}, 1)")
+            dealt = joined.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+            repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            joined = dealt.join(repeated, [*keys, "_salt"], "left").drop("_salt")
     own = facts.columns
     return joined.select(*own, *(name for name in joined.columns if name not in own))
 
 
 def key_flags(rows: DataFrame, key: str, flag: str) -> DataFrame:
     """A dimension for :func:`lookup` that sets ``flag`` where the unique ``key`` is in ``rows``."""
-    return rows.select(key, F.lit(True).alias(flag))
+    return rows.where(F.isnotnull(key)).select(key, F.lit(True).alias(flag))
 
 
 def absent_from(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
@@ -60,11 +69,16 @@ def absent_from(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return rows.join(taken, key, "left_anti").select(*rows.columns)
 
 
-def _is_hot(facts: DataFrame, keys: Sequence[str], partitions: int) -> Column:
-    """A test for keys that would fill half a shuffle partition. A miss only costs time."""
-    key_hash = f"xxhash64({', '.join(keys)})"
-    sample = facts.selectExpr(f"{key_hash} AS key").sample(_HOT_KEY_SAMPLE, seed=0)
+def _hash_of(keys: Sequence[str]) -> str:
+    """SQL for a hash of both the key's name and its value, so that one list can serve all keys."""
+    listed = ", ".join(keys)
+    return f"xxhash64('{listed}', {listed})"
+
+
+def _hot_hashes(facts: DataFrame, all_keys: Iterable[Sequence[str]], partitions: int) -> str:
+    """A SQL list of the keys that would fill half a shuffle partition. A miss only costs time."""
+    hashes = [_hash_of(keys) for keys in all_keys]
+    sample = facts.sample(_HOT_KEY_SAMPLE, seed=0).selectExpr(f"explode(array({', '.join(hashes)})) AS key")
     busiest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-    total = busiest.pop(None, 0)
-    hot = [f"{key}L" for key, count in busiest.items() if 2 * partitions * count > total]
-    return F.expr(f"{key_hash} IN ({', '.join(hot)})" if hot else "false")
+    sampled = busiest.pop(None, 0) / len(hashes)
+    return ", ".join(f"{key}L" for key, count in busiest.items() if 2 * partitions * count > sampled)

@@ -59,24 +59,34 @@ def daily_digests(transactions: DataFrame, hashes_per_part: int = _HASHES_PER_PA
     )
 
 
-def changes_since_backup(backup: DataFrame, current: DataFrame, taken_at: datetime) -> DataFrame:
-    """Every event that differs between a backup and today's table. Only later additions are lawful."""
-    compared = sorted(name for name in current.columns if name != "event_id")
-    old = backup.distinct().select("event_id", F.struct(*compared).alias("old"))
-    new = current.select("event_id", F.struct(*compared).alias("new"))
+def changes_since_backup(
+    backup: DataFrame,
+    current: DataFrame,
+    taken_at: datetime,
+    key: str = "event_id",
+    stored_at: str = "procesado_en",
+) -> DataFrame:
+    """Every row that differs between a backup and today's table. Only later additions are lawful.
+
+    It suits any append-only table with a unique ``key`` and a column ``stored_at`` that
+    tells when a row was added. Rows may repeat in the backup.
+    """
+    compared = sorted(name for name in current.columns if name != key)
+    old = backup.select(key, F.struct(*compared).alias("old")).dropDuplicates([key])
+    new = current.select(key, F.struct(*compared).alias("new"))
     change = (
         F.when(F.isnull("new"), "ELIMINADA")
         .when(F.isnotnull("old"), "MODIFICADA")
-        .when(F.col("new.procesado_en") < time_literal(taken_at), "RETROACTIVA")
+        .when(F.col(f"new.{stored_at}") < time_literal(taken_at), "RETROACTIVA")
         .otherwise("AGREGADA")
     )
     differing = names_where({name: F.expr(f"NOT old.{name} <=> new.{name}") for name in compared})
     return (
-        old.join(new, "event_id", "full")
+        old.join(new, key, "full")
         .where("NOT old <=> new")
         .withColumn("cambio", change)
         .select(
-            "event_id",
+            key,
             "cambio",
             F.when(F.col("cambio") == "MODIFICADA", differing).alias("campos"),
             (F.col("cambio") != "AGREGADA").alias("infraccion"),

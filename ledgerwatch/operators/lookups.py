@@ -43,13 +43,7 @@ def with_client_and_account(
     transactions: DataFrame, clients: DataFrame, accounts: DataFrame
 ) -> DataFrame:
     """Add the client's name and status and the account's type and balance, null where unknown."""
-    return lookup(
-        transactions,
-        {
-            "cliente_id": clients.select("cliente_id", "nombre", "kyc_status"),
-            "cuenta_id": accounts.select("cuenta_id", "tipo_cuenta", "saldo"),
-        },
-    )
+    return lookup(transactions, _context(clients, accounts))
 
 
 def single_row(table: DataFrame, key: str, value: str | None) -> DataFrame:
@@ -103,7 +97,7 @@ def flagged_cases(
     """The transactions that their latest prediction flags, with score and context."""
     latest = latest_predictions(predictions, F.count("*").alias("evaluaciones"))
     flagged = transactions.join(latest.where("prediccion_binaria = 1"), "event_id")
-    return with_client_and_account(flagged, clients, accounts).select(
+    return lookup(flagged, _context(clients, accounts), skewed_like=transactions).select(
         *schemas.SOURCE_EVENTS.names,
         "kyc_status",
         "tipo_cuenta",
@@ -112,3 +106,10 @@ def flagged_cases(
         "evaluaciones",
         risk_band().alias("rango_riesgo"),
     )
+
+
+def _context(clients: DataFrame, accounts: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "cliente_id": clients.select("cliente_id", "nombre", "kyc_status"),
+        "cuenta_id": accounts.select("cuenta_id", "tipo_cuenta", "saldo"),
+    }

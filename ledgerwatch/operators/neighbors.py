@@ -17,7 +17,7 @@ partitioning and block size.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.grid import Grid
 from ledgerwatch.operators.ordering import with_position
 
 _BLOCK_ROWS = 200_000
@@ -43,24 +44,22 @@ def nearest_neighbors(
     points: DataFrame,
     key: str,
     line: str,
-    grid: Mapping[str, int],
+    grid: Grid,
     k: int,
     slack: float = 0.0,
     block_rows: int = _BLOCK_ROWS,
 ) -> DataFrame:
     """Each point's ``k`` nearest other points by Euclidean distance.
 
-    ``key`` is a unique text column and ``line`` a double column. ``grid`` maps each
-    integer column to its number of values, which run from 0. With ``slack`` above 0
-    fewer cells are probed, and a distance may exceed the true one by that fraction.
+    ``key`` is a unique text column, ``line`` a double column and ``grid`` the integer
+    columns. With ``slack`` above 0 fewer cells are probed, and a distance may exceed the
+    true one by that fraction.
 
     Returns (key, rango, vecino_id, distancia, posicion, origen, vecino), where posicion
     numbers the points from 1 and the last two are structs of both points' coordinates.
     """
     spark = points.sparkSession
-    strides = _strides(grid)
-    cell = " + ".join(f"{name} * {stride}L" for name, stride in strides.items())
-    located = points.selectExpr(f"{key} AS id", f"{cell} AS cell", f"{line} AS x")
+    located = points.select(F.col(key).alias("id"), grid.cell().alias("cell"), F.col(line).alias("x"))
     ordered = with_position(located, ["cell", "x", "id"])
 
     count = ordered.count()
@@ -70,7 +69,7 @@ def nearest_neighbors(
     strips = ordered.groupBy("cell", "home").agg(
         F.min("x").alias("low"), F.max("x").alias("high"), F.count("*").alias("points")
     )
-    directory = _Directory.of(strips.toArrow().to_pandas(), tuple(grid.values()))
+    directory = _Directory.of(strips.toArrow().to_pandas(), grid.shape)
     shared = spark.sparkContext.broadcast(vars(directory))
 
     def plan(block: pd.DataFrame) -> pd.DataFrame:
@@ -102,16 +101,8 @@ def nearest_neighbors(
     )
 
 
-def _strides(grid: Mapping[str, int]) -> dict[str, int]:
-    levels = list(grid.values())
-    return {name: math.prod(levels[place + 1 :]) for place, name in enumerate(grid)}
-
-
-def _coordinates(x: str, cell: str, line: str, grid: Mapping[str, int]) -> Column:
-    unpacked = [
-        f"int({cell} DIV {stride} % {grid[name]}) AS {name}" for name, stride in _strides(grid).items()
-    ]
-    return F.expr(f"struct({x} AS {line}, {', '.join(unpacked)})")
+def _coordinates(x: str, cell: str, line: str, grid: Grid) -> Column:
+    return F.expr(f"struct({x} AS {line}, {', '.join(grid.coordinates(cell))})")
 
 
 def _sort_key(cells, values) -> np.ndarray:

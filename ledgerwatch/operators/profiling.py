@@ -1,6 +1,7 @@
 """Descriptive statistics of transactions: missing values, amounts and classes."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -19,9 +20,8 @@ _PROFILE = schemas.struct(
 )
 _LIMB = 10**9
 
-# A ledger amount as a whole number of cents, and the bound on its size.
-CENTS_SQL = "bigint(monto * 100)"
-MAX_CENTS = 10**18
+# A ledger amount as a whole number of cents.
+_CENTS = "bigint(monto * 100)"
 
 # A quantile sketch of this accuracy is off by at most 0.01% of the rows.
 SKETCH_ACCURACY = 10_000
@@ -44,7 +44,7 @@ class AmountMoments:
     @classmethod
     def of(cls, transactions: DataFrame) -> "AmountMoments":
         """Take the moments of monto in one pass. Squares are summed in limbs that cannot overflow."""
-        amounts = transactions.selectExpr(f"{CENTS_SQL} AS cents")
+        amounts = transactions.selectExpr(f"{_CENTS} AS cents")
         limbs = amounts.selectExpr("cents", f"cents DIV {_LIMB} AS high", f"cents % {_LIMB} AS low")
         terms = ("cents", "high * high", "high * low", "low * low")
         sums = [f"sum(CAST({term} AS DECIMAL(28)))" for term in terms]
@@ -71,7 +71,7 @@ def amount_profile(transactions: DataFrame) -> DataFrame:
     if moments.count:
         places = [Fraction(share) * (moments.count - 1) for share in _QUARTILES.values()]
         ranks = [nearest(place) for place in places for nearest in (math.floor, math.ceil)]
-        amounts = transactions.selectExpr("0 AS group", f"{CENTS_SQL} AS value")
+        amounts = transactions.selectExpr("0 AS group", f"{_CENTS} AS value")
         found = values_at_ranks(amounts, lambda _: ranks, moments.smallest, moments.largest)[0]
         quartiles = [
             float((below + (above - below) * (place % 1)) / 100)
@@ -93,11 +93,12 @@ def monthly_amount_quartiles(transactions: DataFrame) -> DataFrame:
     )
 
 
-def null_counts(rows: DataFrame) -> DataFrame:
-    """One row per column with its number of nulls, all counted in one pass."""
+def null_counts(rows: DataFrame, columns: Sequence[str], weight: str = "1") -> DataFrame:
+    """One row per column with its number of nulls, in one pass. A row counts ``weight`` times."""
     figures = [
-        f"struct('{name}' AS columna, count(*) AS filas, count(*) - count({name}) AS nulos)"
-        for name in rows.columns
+        f"""struct('{name}' AS columna, zeroifnull(sum({weight})) AS filas,
+                   zeroifnull(sum({weight}) FILTER (WHERE {name} IS NULL)) AS nulos)"""
+        for name in columns
     ]
     return rows.selectExpr(f"array({', '.join(figures)}) AS figures").select(F.inline("figures"))
 

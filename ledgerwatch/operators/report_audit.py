@@ -9,7 +9,7 @@ from ledgerwatch.functions.hashing import FULL_LENGTH_SEAL_SQL, document_seal
 from ledgerwatch.functions.json_fields import as_count, as_number, as_text, with_parsed_object
 from ledgerwatch.functions.rules import over_threshold
 from ledgerwatch.functions.times import month_of, parse_time
-from ledgerwatch.operators.alerts import totals_per_month
+from ledgerwatch.operators.alerts import blocked, find_alerts, totals_per_month
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.operators.ordering import top_rows, with_running_totals
 from ledgerwatch.operators.reporting import PARTIAL_COUNTS
@@ -39,19 +39,17 @@ def newest_reports(reports: DataFrame, limit: int) -> DataFrame:
 
 def current_reports(reports: DataFrame) -> DataFrame:
     """Each period's most recent report, without its document."""
-    age = F.expr("TIMESTAMP_NTZ '1970-01-01' - fecha_generacion")
+    age = F.expr("TIMESTAMP_NTZ '1970-01-01' - fecha_generacion AS age")
     newest = F.min(F.struct(age, "reporte_id", "total_transacciones", "total_monto_clp", "total_alertas"))
-    return reports.groupBy("periodo").agg(newest.alias("report")).select("periodo", "report.*").drop("col1")
+    return reports.groupBy("periodo").agg(newest.alias("report")).select("periodo", "report.*").drop("age")
 
 
 def current_documents(reports: DataFrame) -> DataFrame:
-    """Each period's most recent document that is a JSON object, as a single export part."""
-    exportable = reports.where(F.col("contenido_json").rlike(r"^\s*\{"))
+    """Each period's most recent report among those whose document is a JSON object."""
+    documented = reports.where(F.col("contenido_json").rlike(r"^\s*\{"))
     # One id per calendar month, so the documents themselves are never shuffled to be compared.
-    chosen = F.broadcast(current_reports(exportable).select("reporte_id"))
-    return reports.join(chosen, "reporte_id", "left_semi").selectExpr(
-        "periodo", "0 AS parte", "contenido_json AS texto"
-    )
+    chosen = F.broadcast(current_reports(documented).select("reporte_id"))
+    return reports.join(chosen, "reporte_id", "left_semi")
 
 
 def document_statistics(reports: DataFrame) -> DataFrame:
@@ -139,6 +137,29 @@ def trace_alerts(reports: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
+def unlisted_alerts(reports: DataFrame, transactions: DataFrame, clients: DataFrame) -> DataFrame:
+    """Today's alerts that their month's current document does not list, each with the likely reason."""
+    documents = current_documents(reports)
+    entries = _opened(documents, _ALERT_LIST).select("periodo", F.explode("doc.alertas_regulatorias"))
+    listed = entries.select("periodo", F.try_variant_get("col", "$.event_id", "string").alias("event_id"))
+    alerts = find_alerts(transactions, blocked(clients)).withColumn("periodo", month_of("ts"))
+    return (
+        alerts.join(listed.distinct(), ["periodo", "event_id"], "left_anti")
+        # One row per calendar month, without its document.
+        .join(F.broadcast(documents.select("periodo", "reporte_id", "fecha_generacion")), "periodo", "left")
+        .selectExpr(
+            "periodo",
+            "reporte_id",
+            "event_id",
+            "monto",
+            "tipo_alerta",
+            """CASE WHEN reporte_id IS NULL THEN 'SIN_REPORTE'
+                    WHEN procesado_en > fecha_generacion THEN 'CARGA_TARDIA'
+                    ELSE 'OMITIDA' END AS motivo""",
+        )
+    )
+
+
 def describe_exports(exports: DataFrame) -> DataFrame:
     """What each exported document says when it is read back, and whether its seal still holds."""
     sealed = exports.withColumn("seal", document_seal("contenido_json"))
@@ -184,12 +205,22 @@ def loaded_after_reports(reports: DataFrame, transactions: DataFrame) -> DataFra
     Reports and loads share one timeline per month. A running total from its end gives
     each report its figures, without pairing reports with transactions.
     """
-    loads = transactions.groupBy(
-        month_of("ts").alias("periodo"), F.col("procesado_en").alias("moment")
-    ).agg(
-        F.count("*").alias("loaded"),
-        F.sum("monto").alias("amount"),
-        F.count_if(over_threshold()).alias("large"),
+    # One row per calendar month, whatever the number of reports.
+    made = reports.groupBy("periodo").agg(
+        F.min("fecha_generacion").alias("first_made"), F.max("fecha_generacion").alias("last_made")
+    )
+    # Loads before a month's first report are late for none, and those after its last for all alike.
+    moment = F.expr("least(procesado_en, last_made + INTERVAL 1 SECOND) AS moment")
+    loads = (
+        transactions.withColumn("periodo", month_of("ts"))
+        .join(F.broadcast(made), "periodo")
+        .where("procesado_en > first_made")
+        .groupBy("periodo", moment)
+        .agg(
+            F.count("*").alias("loaded"),
+            F.sum("monto").alias("amount"),
+            F.count_if(over_threshold()).alias("large"),
+        )
     )
     marks = reports.selectExpr("reporte_id", "periodo", "fecha_generacion AS moment")
     timeline = with_running_totals(

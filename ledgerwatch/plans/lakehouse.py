@@ -15,18 +15,21 @@ from ledgerwatch.operators.events import decode_messages, recomputed_hash, seal_
 from ledgerwatch.operators.serving import ServingLoader
 from ledgerwatch.sources.dataset import Dataset
 from ledgerwatch.sources.tables import Lake
-from ledgerwatch.sources.topics import FolderTopic
-from ledgerwatch.sources.workspace import materialize
+from ledgerwatch.sources.topics import FolderTopic, open_topic
+from ledgerwatch.sources.workspace import materialize, new_dir
 from ledgerwatch.streaming import layers
 from ledgerwatch.streaming.medallion import GOLD_SECONDS, run_medallion
 from ledgerwatch.streaming.runtime import finish
 
 
-def event_seal_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Hash and publish every source event, and read back the messages as a receiver would."""
-    topic = _published_events(Dataset(spark, data_dir), Lake.at(spark, output_dir))
-    received = decode_messages(topic.records.read())
-    return received.selectExpr("event_id", "hash_evento", "kafka_value AS mensaje")
+def event_seal_publish(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Hash and publish every source event, and read back the topic as a receiver would.
+
+    The ``destination`` is ``kafka://servers/topic`` or a folder, by default a new one.
+    """
+    topic = open_topic(spark, destination or new_dir(spark, "topico"))
+    topic.publish(seal_events(Dataset(spark, data_dir).source_events))
+    return decode_messages(topic.read()).selectExpr("event_id", "hash_evento", "kafka_value AS mensaje")
 
 
 def bronze_ingest_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -124,7 +127,9 @@ def gold_late_restatement(spark: SparkSession, data_dir: str, output_dir: str |
 def publish_ingest_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the source events, ingest them again, and count per event what arrived intact."""
     lake = Lake.at(spark, output_dir)
-    layers.catch_up(_published_events(Dataset(spark, data_dir), lake), lake)
+    topic = FolderTopic(spark, lake.path("topico"))
+    topic.publish(seal_events(Dataset(spark, data_dir).source_events))
+    layers.catch_up(topic, lake)
     intact = F.equal_null("hash_evento", recomputed_hash())
     in_bronze = lake.bronze.read().select("event_id", "hash_evento", intact.alias("intact"))
     in_silver = lake.silver.read().select("event_id", "capa", "ts")
@@ -170,9 +175,3 @@ def restart_drill(
         F.count("capa").alias("filas_silver"),
         F.max("kafka_offset").alias("ultimo_offset"),
     )
-
-
-def _published_events(data: Dataset, lake: Lake) -> FolderTopic:
-    topic = FolderTopic(data.spark, lake.path("topico"))
-    topic.publish(seal_events(data.source_events))
-    return topic

@@ -1,8 +1,8 @@
-"""How the stored predictions turned out. Each transaction counts once, with its latest one."""
+"""How the stored predictions turned out. Against its outcome, only a transaction's latest one counts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.fraud import evaluation
+from ledgerwatch.fraud import evaluation, monitoring
 from ledgerwatch.sources.dataset import Dataset
 
 
@@ -31,6 +31,16 @@ def model_quality_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.monthly_quality(_scored(spark, data_dir))
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare scores with what happened, since a model trained on balanced classes overstates the risk."""
+    return monitoring.calibration(_scored(spark, data_dir))
+
+
+def score_drift_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far all scores given in a month have moved from the month before; needs no outcomes."""
+    return monitoring.monthly_drift(Dataset(spark, data_dir).predictions)
+
+
 def model_vs_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross the alert rules with the model's verdicts: what each catches, and what was never scored."""
     data = Dataset(spark, data_dir)

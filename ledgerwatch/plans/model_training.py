@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,10 @@ from ledgerwatch.functions.times import time_literal, utc_now
 from ledgerwatch.operators import profiling
 from ledgerwatch.operators.events import decode_messages
 from ledgerwatch.operators.lookups import filter_transactions
+from ledgerwatch.sources.database import Database
 from ledgerwatch.sources.dataset import Dataset
 from ledgerwatch.sources.tables import Lake
+from ledgerwatch.sources.workspace import materialize
 from ledgerwatch.streaming.runtime import finish
 from ledgerwatch.streaming.scoring import start_scoring, streamed_scores
 
@@ -35,8 +38,7 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values in each column of the model's input, before any is filled."""
     data = Dataset(spark, data_dir)
-    inputs = features.model_inputs(data.transactions, data.clients, data.accounts)
-    return profiling.null_counts(inputs.select(*features.INPUT_COLUMNS))
+    return features.missing_inputs(data.transactions, data.clients, data.accounts)
 
 
 def amount_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,19 +99,24 @@ def fraud_model_training(
     data_dir: str,
     output_dir: str | None = None,
     version: str | None = None,
+    database_url: str | None = None,
     forest: ForestSettings = FOREST,
 ) -> DataFrame:
     """Train, evaluate and save the fraud model; return every transaction's set and test score.
 
     The model and its report go to ``entrenamientos/<version>``, which is named after the
-    time of the run unless given. The test scores are appended to the predictions table.
+    time of the run unless given. The test scores are appended to the database's predictions,
+    or without one to the table ``predicciones_prueba``.
     """
     data, lake, run_time = Dataset(spark, data_dir), Lake.at(spark, output_dir), utc_now()
     run = _training_run(lake, version)
     prepared = _prepare(data, forest)
     model = prepared.fit(forest)
     held_out = prepared.score_held_out(model)
-    predictions = lake.table("predicciones_prueba", schemas.PREDICTIONS)
+    if database_url:
+        predictions = Database(spark, database_url).table("predicciones_modelo")
+    else:
+        predictions = lake.table("predicciones_prueba", schemas.PREDICTIONS)
     run_together(
         spark,
         [
@@ -122,7 +129,9 @@ def fraud_model_training(
     return held_out.unionByName(learned_from, allowMissingColumns=True)
 
 
-def feature_importance_top15(spark: SparkSession, data_dir: str, forest: ForestSettings = FOREST) -> DataFrame:
+def feature_importance_top15(
+    spark: SparkSession, data_dir: str, forest: ForestSettings = FOREST
+) -> DataFrame:
     """Explain the fraud model by ranking the fifteen features that it relies on most."""
     return _prepare(Dataset(spark, data_dir), forest).fit(forest).importances(spark)
 
@@ -141,18 +150,22 @@ def score_new_transactions(
     output_dir: str | None = None,
     model_dir: str | None = None,
     run_time: datetime | None = None,
+    database_url: str | None = None,
     forest: ForestSettings = FOREST,
 ) -> DataFrame:
-    """Score the transactions from ``first_day`` on, and append them to a copy of the predictions.
+    """Score the transactions from ``first_day`` on, and append them to the predictions.
 
     Without a ``model_dir``, a model is first trained on the earlier transactions and saved.
+    Without a database, the scores go to a copy of the predictions table.
     """
     data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
     if model_dir is None:
         model_dir = _save(_prepare(data, forest, before=first_day).fit(forest), _training_run(lake))
     newer = filter_transactions(data.transactions, first_day=first_day)
-    scored = FraudModel.load(model_dir).score(features.model_inputs(newer, data.clients, data.accounts))
-    return training.append_predictions(scored, data.copy_in(lake, "predicciones_modelo"), run_time or utc_now())
+    joined = features.model_inputs(newer, data.clients, data.accounts).select(*features.INPUT_COLUMNS)
+    model, inputs = run_together(spark, [lambda: FraudModel.load(model_dir), lambda: materialize(joined)])
+    predictions = data.writable("predicciones_modelo", lake, database_url)
+    return training.append_predictions(model.score(inputs), predictions, run_time or utc_now())
 
 
 def fraud_scoring_stream(
@@ -167,7 +180,8 @@ def fraud_scoring_stream(
     if model_dir is None:
         model_dir = _save(_prepare(data, forest).fit(forest), _training_run(lake))
     decoded = decode_messages(data.topic.read_stream())
-    finish(start_scoring(decoded, model_dir, lambda: data.clients, lambda: data.accounts, lake, interval=None))
+    clients, accounts = partial(data.read, "clientes"), partial(data.read, "cuentas")
+    finish(start_scoring(decoded, model_dir, clients, accounts, lake, interval=None))
     return streamed_scores(lake).read()
 
 

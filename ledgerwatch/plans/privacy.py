@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from ledgerwatch import schemas
 from ledgerwatch.concurrency import run_together
 from ledgerwatch.operators import privacy
-from ledgerwatch.operators.joins import lookup
+from ledgerwatch.operators.joins import absent_from, lookup
 from ledgerwatch.sources.dataset import Dataset
 from ledgerwatch.sources.tables import Lake
-from ledgerwatch.sources.workspace import materialize
 
 
 def masked_client_copy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,19 +45,19 @@ def export_pseudonymized(
 
 
 def client_erasure(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Anonymise, in a copy of the clients, those who asked to be erased. Their transactions stay."""
-    data = Dataset(spark, data_dir)
-    copy = Lake.at(spark, output_dir).table("clientes_anonimizados", schemas.CLIENTS)
-    erasures = privacy.erasure_requests(data.requests)
-    if copy.exists():
-        # A table cannot be replaced while it is read, so the already cleaned rows are staged.
-        copy.overwrite(materialize(privacy.anonymized(copy.read(), erasures)))
-    else:
-        copy.overwrite(privacy.anonymized(data.clients, erasures))
+    """Anonymise, in a copy of the clients, those who asked to be erased. Their transactions stay.
+
+    Erasures are first added to a register, from which the copy is then rewritten. So a run
+    that fails can be repeated, and an erasure holds even after its request has been purged.
+    """
+    data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
+    register = lake.table("anonimizaciones", schemas.ERASURES)
+    register.append(absent_from(register.read(), privacy.erasure_requests(data.requests), "cliente_id"))
+    erasures = register.read()
+    copy = lake.publish("clientes_anonimizados", privacy.anonymized(data.clients, erasures))
     kept = data.transactions.groupBy("cliente_id").count()
     return (
-        copy.read()
-        .join(erasures, "cliente_id", "left")
+        copy.join(erasures, "cliente_id", "left")
         .join(kept, "cliente_id", "left")
         .select(
             "cliente_id",

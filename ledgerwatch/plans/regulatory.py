@@ -4,14 +4,13 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch import schemas
 from ledgerwatch.functions.times import in_month, month_of, months_between, utc_now
 from ledgerwatch.operators import alerts, reporting
 from ledgerwatch.operators.joins import absent_from
 from ledgerwatch.operators.ordering import with_position
 from ledgerwatch.sources.dataset import Dataset
 from ledgerwatch.sources.exports import ReportExports
-from ledgerwatch.sources.tables import Lake, ShallowCopy
+from ledgerwatch.sources.tables import AppendOnlyTable, Lake
 from ledgerwatch.sources.workspace import small_frame
 
 
@@ -49,17 +48,20 @@ def issue_monthly_report(
     year: int | None = None,
     month: int | None = None,
     run_time: datetime | None = None,
+    database_url: str | None = None,
 ) -> DataFrame:
     """Build, seal, export and store the report of one month, by default the current one.
 
-    A stored report is never replaced: if the id is taken, the new one is only exported.
+    It is stored in the database, or without one in a copy of the reports table. A stored
+    report is never replaced: if the id is taken, the new one is only exported.
     """
     data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
     run_time = run_time or utc_now()
     first_day = date(run_time.year if year is None else year, run_time.month if month is None else month, 1)
     transactions = data.transactions.where(in_month("ts", first_day.year, first_day.month))
-    report = reporting.build_reports(transactions, data.clients, run_time, months_between(first_day, first_day))
-    _deliver(report, _archive(data, lake), lake)
+    period = months_between(first_day, first_day)
+    report = reporting.build_reports(transactions, data.clients, run_time, always=period)
+    _deliver(report, data.writable("reportes_regulatorios", lake, database_url), lake)
     return report.rows.select(*reporting.REPORT_COLUMNS)
 
 
@@ -69,10 +71,11 @@ def issue_missing_reports(
     """Issue a report for every month with transactions in one run, except where its id is taken."""
     data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
     run_time = run_time or utc_now()
-    archive = _archive(data, lake)
+    archive = data.copy_in(lake, "reportes_regulatorios")
     months = data.transactions.select(month_of("ts").alias("periodo")).distinct()
     # One row per calendar month, whatever the number of transactions.
-    due = small_frame(spark, months.collect(), months.schema).withColumn("reporte_id", reporting.report_id(run_time))
+    calendar = small_frame(spark, months.collect(), months.schema)
+    due = calendar.withColumn("reporte_id", reporting.report_id(run_time))
     free = [row.periodo for row in absent_from(archive.read(), due, "reporte_id").collect()]
     if free:
         transactions = data.transactions.where(month_of("ts").isin(free))
@@ -93,11 +96,7 @@ def issue_missing_reports(
     )
 
 
-def _archive(data: Dataset, lake: Lake) -> ShallowCopy:
-    return data.copy_in(lake, "reportes_regulatorios", schemas.WIDE_REPORTS)
-
-
-def _deliver(reports: reporting.SealedReports, archive: ShallowCopy, lake: Lake) -> None:
+def _deliver(reports: reporting.SealedReports, archive: AppendOnlyTable, lake: Lake) -> None:
     """Export first: a run that fails in between is then repeated whole, not skipped."""
     ReportExports.of(lake).write(reports.parts)
     archive.append(absent_from(archive.read(), reports.rows, "reporte_id"))

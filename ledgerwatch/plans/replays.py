@@ -2,8 +2,8 @@
 
 Each job feeds a source table to its stream in ``deliveries`` consecutive spans of
 time, stopping and resuming the stream in between. This is how a new stream is filled
-with the past before it goes live. A replay needs an ``output_dir`` that it has not
-been replayed into before.
+with the past before it goes live. Running a job again in the same ``output_dir``
+resumes it, and takes in the rows that are later than all it has seen.
 """
 
 from collections.abc import Iterator
@@ -13,14 +13,20 @@ from pyspark.sql import functions as F
 
 from ledgerwatch import schemas
 from ledgerwatch.operators.events import decode_messages
-from ledgerwatch.sources.dataset import TABLES, Dataset
+from ledgerwatch.sources.dataset import Dataset
 from ledgerwatch.sources.tables import Lake
-from ledgerwatch.sources.topics import replay
 from ledgerwatch.streaming import statistics, unique_events
+from ledgerwatch.streaming.replay import replay
 from ledgerwatch.streaming.runtime import finish
 
 DELIVERIES = 3
 
+_ARRIVAL_TIMES = {
+    "mensajes": "kafka_timestamp",
+    "transacciones_procesadas": "procesado_en",
+    "predicciones_modelo": "timestamp_prediccion",
+}
+
 
 def silver_dedup_stream(
     spark: SparkSession,
@@ -30,9 +36,9 @@ def silver_dedup_stream(
     deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Keep each event's first on-time message; valid messages that are late go to a side table."""
-    lake = Lake.at(spark, output_dir)
-    for messages in _replayed_messages(Dataset(spark, data_dir), lake, deliveries):
-        finish(unique_events.start_unique_silver(messages, lake, late_hours, interval=None))
+    data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
+    for messages in _replayed(data, "mensajes", lake, "silver_unico", deliveries):
+        finish(unique_events.start_unique_silver(decode_messages(messages), lake, late_hours, interval=None))
     return unique_events.unique_silver(lake).read().select(*schemas.EVENT.names, "ts", *schemas.RECORD_KEY)
 
 
@@ -40,10 +46,10 @@ def gold_incremental_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Keep Gold current from verified, unique events, renewing only the months a batch touches."""
-    lake = Lake.at(spark, output_dir)
-    for messages in _replayed_messages(Dataset(spark, data_dir), lake, deliveries):
-        finish(unique_events.start_verified_gold(messages, lake, interval=None))
-    return lake.gold.read().drop("generado_en")
+    data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
+    for messages in _replayed(data, "mensajes", lake, "gold_verificado", deliveries):
+        finish(unique_events.start_verified_gold(decode_messages(messages), lake, interval=None))
+    return unique_events.verified_gold(lake).read().drop("generado_en")
 
 
 def regulatory_alerts_stream(
@@ -51,8 +57,9 @@ def regulatory_alerts_stream(
 ) -> DataFrame:
     """Raise each regulatory alert once, when its event arrives rather than at the month's end."""
     data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
-    for messages in _replayed_messages(data, lake, deliveries):
-        finish(unique_events.start_alerts(messages, lambda: data.clients, lake, interval=None))
+    for messages in _replayed(data, "mensajes", lake, "alertas", deliveries):
+        decoded = decode_messages(messages)
+        finish(unique_events.start_alerts(decoded, lambda: data.clients, lake, interval=None))
     return unique_events.raised_alerts(lake).read()
 
 
@@ -61,7 +68,7 @@ def account_statistics_stream(
 ) -> DataFrame:
     """Keep every account's statistics current by upserts, as transactions are loaded."""
     data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
-    for loaded in _replayed(data, "transacciones_procesadas", "procesado_en", lake, deliveries):
+    for loaded in _replayed(data, "transacciones_procesadas", lake, "estadisticas_cuentas", deliveries):
         finish(statistics.start_account_statistics(loaded, lake, interval=None))
     return statistics.account_statistics_table(lake).read()
 
@@ -71,18 +78,13 @@ def dashboard_refresh_stream(
 ) -> DataFrame:
     """Keep the rollup behind the prediction panels current, so they never scan all predictions."""
     data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
-    for stored in _replayed(data, "predicciones_modelo", "timestamp_prediccion", lake, deliveries):
+    for stored in _replayed(data, "predicciones_modelo", lake, "resumen_predicciones", deliveries):
         finish(statistics.start_dashboard_rollup(stored, lake, interval=None))
     rollup = statistics.dashboard_rollup_table(lake).read()
     return rollup.withColumn("suma_prob_sospechosas", F.col("suma_prob_sospechosas").cast("double"))
 
 
-def _replayed(data: Dataset, name: str, time: str, lake: Lake, deliveries: int) -> Iterator[DataFrame]:
-    """The table ``name`` as a stream, yielded again each time more of it has arrived."""
-    inbox = lake.table(f"entrada/{name}", TABLES[name])
-    for _ in replay(data.read(name), time, inbox, deliveries):
-        yield inbox.read_stream()
-
-
-def _replayed_messages(data: Dataset, lake: Lake, deliveries: int) -> Iterator[DataFrame]:
-    return map(decode_messages, _replayed(data, "mensajes", "kafka_timestamp", lake, deliveries))
+def _replayed(data: Dataset, name: str, lake: Lake, stream: str, deliveries: int) -> Iterator[DataFrame]:
+    """The table ``name`` as the input of ``stream``, yielded again each time more of it has arrived."""
+    inbox = lake.batch_table(f"entrada/{stream}", schemas.SOURCE_TABLES[name])
+    return replay(data.read(name), _ARRIVAL_TIMES[name], inbox, deliveries)

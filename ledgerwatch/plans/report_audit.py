@@ -33,6 +33,12 @@ def report_alert_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_audit.trace_alerts(data.reports, data.transactions)
 
 
+def unreported_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the alerts that the regulator has not been told of, as the content of a corrected filing."""
+    data = Dataset(spark, data_dir)
+    return report_audit.unlisted_alerts(data.reports, data.transactions, data.clients)
+
+
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each month's latest report with today's transactions, to see which need reissuing."""
     data = Dataset(spark, data_dir)
@@ -48,5 +54,6 @@ def late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_export_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each period's current document for the regulator, and check it as read back."""
     exports = ReportExports.of(Lake.at(spark, output_dir))
-    exports.write(report_audit.current_documents(Dataset(spark, data_dir).reports))
+    current = report_audit.current_documents(Dataset(spark, data_dir).reports)
+    exports.write(current.selectExpr("periodo", "0 AS parte", "contenido_json AS texto"))
     return report_audit.describe_exports(exports.read())

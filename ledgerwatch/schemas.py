@@ -35,6 +35,7 @@ ACCOUNTS = struct(_ACCOUNT, fecha_apertura=TIME)
 REQUESTS = struct(
     solicitud_id=LONG, recibido_en=TIME, cliente=_CLIENT, cuenta=_ACCOUNT, anonimizar=TEXT
 )
+ERASURES = struct(cliente_id=TEXT, solicitado_en=TIME)
 
 PREDICTIONS = struct(
     id=LONG,
@@ -92,3 +93,18 @@ GOLD_TOTALS = struct(
 )
 GOLD = struct(GOLD_TOTALS, generado_en=TIME)
 MERGED_TOTALS = struct(GOLD_TOTALS, agregadas=LONG)
+
+SOURCE_TABLES = {
+    "transacciones_procesadas": TRANSACTIONS,
+    "transacciones_respaldo": TRANSACTIONS,
+    "mensajes": MESSAGES,
+    "eventos_origen": SOURCE_EVENTS,
+    "clientes": CLIENTS,
+    "cuentas": ACCOUNTS,
+    "solicitudes": REQUESTS,
+    "predicciones_modelo": PREDICTIONS,
+    "reportes_regulatorios": REPORTS,
+    "catalogo_columnas": COLUMN_CATALOG,
+    "permisos_roles": GRANTS,
+    "politica_roles": ROLE_POLICIES,
+}

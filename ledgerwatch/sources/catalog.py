@@ -1,12 +1,11 @@
-"""Column catalogs and grants as DataFrames, taken from the lake or from a live database."""
+"""The column catalog of the lake."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ledgerwatch import schemas
 from ledgerwatch.sources.dataset import Dataset
-from ledgerwatch.sources.jdbc import JdbcTable
 from ledgerwatch.sources.workspace import small_frame
 
 _LAKE_CATALOG = schemas.struct(
@@ -16,13 +15,6 @@ _LAKE_CATALOG = schemas.struct(
     data_type=schemas.TEXT,
 )
 
-# PostgreSQL's roles with their table grants; a role without any keeps one row of nulls.
-_ROLES_WITH_GRANTS = """(
-    SELECT account.rolname AS grantee, held.table_schema, held.table_name, held.privilege_type
-    FROM pg_roles account
-    LEFT JOIN information_schema.role_table_grants held ON held.grantee = account.rolname
-) roles_with_grants"""
-
 
 def lake_columns(dataset: Dataset, tables: Iterable[str]) -> DataFrame:
     """One row per column of the given tables, as the footers of all their files declare it."""
@@ -34,14 +26,3 @@ def lake_columns(dataset: Dataset, tables: Iterable[str]) -> DataFrame:
             for position, field in enumerate(stored, start=1)
         ]
     return small_frame(dataset.spark, rows, _LAKE_CATALOG)
-
-
-def database_columns(spark: SparkSession, url: str, options: Mapping[str, str]) -> DataFrame:
-    """The column catalog of a live database."""
-    table = JdbcTable(spark, url, "information_schema.columns", schemas.COLUMN_CATALOG, options)
-    return table.read()
-
-
-def database_grants(spark: SparkSession, url: str, options: Mapping[str, str]) -> DataFrame:
-    """Every role of a live PostgreSQL database with its table grants."""
-    return JdbcTable(spark, url, _ROLES_WITH_GRANTS, schemas.GRANTS, options).read()

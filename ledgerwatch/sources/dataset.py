@@ -1,28 +1,17 @@
 """The audit system's source tables, stored side by side as ``<table>.parquet``."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from ledgerwatch import schemas
-from ledgerwatch.sources.tables import Lake, ShallowCopy
+from ledgerwatch.schemas import SOURCE_TABLES
+from ledgerwatch.sources.database import Database
+from ledgerwatch.sources.tables import AppendOnlyTable, Lake, ShallowCopy
 from ledgerwatch.sources.topics import FolderTopic
 
-TABLES = {
-    "transacciones_procesadas": schemas.TRANSACTIONS,
-    "transacciones_respaldo": schemas.TRANSACTIONS,
-    "mensajes": schemas.MESSAGES,
-    "eventos_origen": schemas.SOURCE_EVENTS,
-    "clientes": schemas.CLIENTS,
-    "cuentas": schemas.ACCOUNTS,
-    "solicitudes": schemas.REQUESTS,
-    "predicciones_modelo": schemas.PREDICTIONS,
-    "reportes_regulatorios": schemas.REPORTS,
-    "catalogo_columnas": schemas.COLUMN_CATALOG,
-    "permisos_roles": schemas.GRANTS,
-    "politica_roles": schemas.ROLE_POLICIES,
-}
+_COPY_SCHEMAS = SOURCE_TABLES | {"reportes_regulatorios": schemas.WIDE_REPORTS}
 
 
 def _table(name: str) -> property:
@@ -51,8 +40,8 @@ class Dataset:
 
     @property
     def topic(self) -> FolderTopic:
-        """The archived messages as a topic. A file stream accepts a single file only as a glob."""
-        return FolderTopic(self.spark, self.path("{mensajes}"))
+        """The archived messages as a topic."""
+        return FolderTopic(self.spark, self._stream_path("mensajes"))
 
     def path(self, name: str) -> str:
         """Where the table ``name`` is stored."""
@@ -64,8 +53,20 @@ class Dataset:
 
     def read(self, name: str) -> DataFrame:
         """The table ``name`` under its fixed schema."""
-        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        return self.spark.read.schema(SOURCE_TABLES[name]).parquet(self.path(name))
 
-    def copy_in(self, lake: Lake, name: str, schema: StructType | None = None) -> ShallowCopy:
+    def read_stream(self, name: str) -> DataFrame:
+        """The rows of the table ``name``, and those of every file that is added to it."""
+        return self.spark.readStream.schema(SOURCE_TABLES[name]).parquet(self._stream_path(name))
+
+    def copy_in(self, lake: Lake, name: str) -> ShallowCopy:
         """A copy of the table ``name`` whose added rows are kept in ``lake``."""
-        return ShallowCopy(self.read(name), lake.table(name, schema or TABLES[name]))
+        return ShallowCopy(partial(self.read, name), lake.table(name, _COPY_SCHEMAS[name]))
+
+    def writable(self, name: str, lake: Lake, database_url: str | None) -> AppendOnlyTable:
+        """Where a job adds rows to the table ``name``: in the database, or else in a copy."""
+        return Database(self.spark, database_url).table(name) if database_url else self.copy_in(lake, name)
+
+    def _stream_path(self, name: str) -> str:
+        # A file stream accepts a single file only if a glob names it.
+        return self.path(f"{{{name}}}")

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,10 +14,10 @@ _DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestamp
 class JdbcTable:
     """A database table, or a parenthesised query, presented under one of the library's schemas.
 
-    ``options`` go to Spark's JDBC source unchanged. Put the credentials there, and for a
-    large table also ``partitionColumn``, ``lowerBound``, ``upperBound`` and
-    ``numPartitions``. ``stored_names`` maps columns to the names that the database uses
-    for them, such as ``{"ts": "timestamp"}``.
+    ``options`` go to Spark's JDBC source unchanged; put the credentials there.
+    ``stored_names`` maps columns to the names that the database uses for them. With
+    ``split_by``, a time column, the table is read in spans of it. No more than
+    ``connections`` are open at once, for reading or for writing.
     """
 
     spark: SparkSession
@@ -25,17 +26,35 @@ class JdbcTable:
     schema: StructType
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     stored_names: Mapping[str, str] = field(default_factory=dict)
+    split_by: str | None = None
+    connections: int = 8
 
     def read(self) -> DataFrame:
         """The stored rows. Filters and column choices are pushed into the database."""
-        stored = self.spark.read.load(format="jdbc", **self._options())
+        stored = self._load(self.table, self._spans() if self.split_by else None)
         own_names = {stored_name: name for name, stored_name in self.stored_names.items()}
         return stored.withColumnsRenamed(own_names).to(self.schema)
 
     def append(self, rows: DataFrame) -> None:
-        """Insert rows in batches, one transaction per Spark partition."""
+        """Insert rows in batches, one transaction per connection."""
         stored = rows.to(self.schema).withColumnsRenamed(dict(self.stored_names))
-        stored.write.save(format="jdbc", mode="append", **self._options())
-
-    def _options(self) -> dict[str, str]:
-        return {**_DEFAULT_OPTIONS, **self.options, "url": self.url, "dbtable": self.table}
+        # Coalescing instead would also confine the work upstream to these few tasks.
+        stored.repartition(self.connections).write.jdbc(self.url, self.table, "append", self._properties())
+
+    def _spans(self) -> list[str] | None:
+        """Conditions that together take every row once, or None if there is nothing to split."""
+        time = f'"{self.stored_names.get(self.split_by, self.split_by)}"'
+        extent = f"(SELECT min({time}) AS earliest, max({time}) AS latest FROM {self.table}) extent"
+        first, last = self._load(extent).first()
+        if first == last or self.connections == 1:
+            return None
+        moments = (first + (last - first) * n / self.connections for n in range(1, self.connections))
+        cuts = [f"{{ts '{moment}'}}" for moment in moments]
+        between = [f"{time} >= {start} AND {time} < {end}" for start, end in pairwise(cuts)]
+        return [f"{time} < {cuts[0]} OR {time} IS NULL", *between, f"{time} >= {cuts[-1]}"]
+
+    def _load(self, table: str, spans: list[str] | None = None) -> DataFrame:
+        return self.spark.read.jdbc(self.url, table, predicates=spans, properties=self._properties())
+
+    def _properties(self) -> dict[str, str]:
+        return {**_DEFAULT_OPTIONS, **self.options}

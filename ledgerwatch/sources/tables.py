@@ -1,11 +1,12 @@
 """Writable tables in the lake."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from ledgerwatch import schemas
@@ -13,6 +14,8 @@ from ledgerwatch.sources.workspace import new_dir, path_exists
 
 BATCH_COLUMN = "lote"
 
+_FORMAT_SETTING = "spark.ledgerwatch.format"
+
 
 class AppendOnlyTable(Protocol):
     """What a load needs from its target, be it a lake table or a database table."""
@@ -74,7 +77,7 @@ class LakeTable:
         nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
         return self.spark.range(1).selectExpr(*nulls).limit(0)
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         # Delta keeps the schema in its log and refuses to be given one.
         schema = None if self.format == "delta" else self.schema
         return reader.load(self.path, format=self.format, schema=schema).select(*self.schema.names)
@@ -97,6 +100,10 @@ class BatchTable:
         """The rows of all batches."""
         return self.table.read().drop(BATCH_COLUMN)
 
+    def read_stream(self) -> DataFrame:
+        """The rows of all batches, and of those that follow."""
+        return self.table.read_stream().drop(BATCH_COLUMN)
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -136,12 +143,12 @@ class UpsertTable:
 class ShallowCopy:
     """A copy of an append-only table that shares the original's files and stores only its own."""
 
-    original: DataFrame
+    original: Callable[[], DataFrame]
     added: LakeTable
 
     def read(self, flag: str | None = None) -> DataFrame:
         """All rows. A column named ``flag`` tells which were added to the copy."""
-        original, added = self.original, self.added.read()
+        original, added = self.original(), self.added.read()
         if flag is not None:
             original = original.withColumn(flag, F.lit(False))
             added = added.withColumn(flag, F.lit(True))
@@ -163,7 +170,7 @@ class Lake:
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> "Lake":
         """The lake in ``root``, or a new one in the cluster's shared folder."""
-        return cls(spark, root or new_dir(spark, "lake"))
+        return cls(spark, root or new_dir(spark, "lake"), spark.conf.get(_FORMAT_SETTING, cls.format))
 
     def path(self, name: str) -> str:
         """Where the table, export or model ``name`` is stored."""
@@ -186,6 +193,10 @@ class Lake:
         """The table ``name``, whose rows a stream replaces by ``key``."""
         return UpsertTable(self.batch_table(name, schema).table, key)
 
+    def totals_table(self, name: str) -> LakeTable:
+        """The table ``name`` of monthly totals, with one partition per month."""
+        return self.table(name, schemas.GOLD, "periodo")
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the content of the table ``name`` and read it back."""
         fields = {field.name: field.dataType for field in rows.schema}
@@ -205,5 +216,5 @@ class Lake:
 
     @property
     def gold(self) -> LakeTable:
-        """Monthly totals by state and currency, one partition per month."""
-        return self.table("gold", schemas.GOLD, "periodo")
+        """The monthly totals of Silver by state and currency."""
+        return self.totals_table("gold")

@@ -1,14 +1,16 @@
 """The transaction topic: a Kafka topic, or a folder of records that stands in for one."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ledgerwatch import schemas
-from ledgerwatch.functions.times import processing_time, time_literal
+from ledgerwatch.functions.times import processing_time, utc_clock
 from ledgerwatch.sources.tables import LakeTable
 
 # monotonically_increasing_id() counts a task's rows in its lowest 33 bits.
@@ -18,8 +20,11 @@ _ROW_IN_TASK_MASK = (1 << 33) - 1
 class Topic(Protocol):
     """A log of messages that can be published to and followed from its start."""
 
+    def read(self) -> DataFrame:
+        """The records that are there now, with the columns of ``schemas.MESSAGES``."""
+
     def read_stream(self) -> DataFrame:
-        """All records, earliest first, with the columns of ``schemas.MESSAGES``."""
+        """The same records and all later ones, as a stream."""
 
     def publish(self, messages: DataFrame) -> None:
         """Add one record for each row of (key, value)."""
@@ -34,21 +39,23 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def read(self) -> DataFrame:
+        """The records that the brokers still hold."""
+        return self._load(self.spark.read)
+
     def read_stream(self) -> DataFrame:
         """Follow the topic, carrying on past expired records; the offset audit finds those."""
-        defaults = {"subscribe": self.name, "startingOffsets": "earliest", "failOnDataLoss": "false"}
-        return self.spark.readStream.load(format="kafka", **self._options(defaults)).selectExpr(
-            "partition AS kafka_partition",
-            "offset AS kafka_offset",
-            "convert_timezone('UTC', timestamp) AS kafka_timestamp",
-            "string(value) AS kafka_value",
-        )
+        return self._load(self.spark.readStream)
 
     def publish(self, messages: DataFrame) -> None:
         """Send the messages and wait until all replicas have them."""
         defaults = {"topic": self.name, "kafka.acks": "all"}
         messages.select("key", "value").write.save(format="kafka", **self._options(defaults))
 
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        defaults = {"subscribe": self.name, "startingOffsets": "earliest", "failOnDataLoss": "false"}
+        return from_kafka(reader.load(format="kafka", **self._options(defaults)))
+
     def _options(self, defaults: Mapping[str, str]) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
@@ -62,9 +69,13 @@ class FolderTopic:
 
     @property
     def records(self) -> LakeTable:
-        """The stored records."""
+        """The table that holds the records."""
         return LakeTable(self.spark, self.path, schemas.MESSAGES)
 
+    def read(self) -> DataFrame:
+        """The records stored now."""
+        return self.records.read()
+
     def read_stream(self) -> DataFrame:
         """The stored records and all that are added later."""
         return self.records.read_stream()
@@ -73,7 +84,7 @@ class FolderTopic:
         """Append the messages, one topic partition per task, at offsets above all stored ones."""
         first_offset = 0
         if self.records.exists():
-            first_offset = self.records.read().agg(F.max("kafka_offset") + 1).first()[0] or 0
+            first_offset = self.read().agg(F.max("kafka_offset") + 1).first()[0] or 0
         row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
         self.records.append(
             messages.select(
@@ -85,22 +96,22 @@ class FolderTopic:
         )
 
 
-def replay(history: DataFrame, time: str, inbox: LakeTable, deliveries: int) -> Iterator[int]:
-    """Append ``history`` to ``inbox`` in consecutive spans of column ``time``, pausing after each.
-
-    A file stream promises no order among files that are already there. Running the
-    stream during each pause makes its batches follow the time column, which must
-    not be null.
-    """
-    if deliveries < 1:
-        raise ValueError(f"deliveries must be at least 1, not {deliveries}")
-    if inbox.exists():
-        raise FileExistsError(f"history has already been replayed into {inbox.path}")
-    first, last = history.agg(F.min(time), F.max(time)).first()
-    for delivery in range(1, deliveries if first != last else 1):
-        cut = time_literal(first + (last - first) * delivery / deliveries)
-        inbox.append(history.where(F.col(time) < cut))
-        history = history.where(F.col(time) >= cut)
-        yield delivery
-    inbox.append(history)
-    yield deliveries
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka connector as ``schemas.MESSAGES``."""
+    return records.selectExpr(
+        "partition AS kafka_partition",
+        "offset AS kafka_offset",
+        f"{utc_clock('timestamp')} AS kafka_timestamp",
+        "make_valid_utf8(string(value)) AS kafka_value",
+    )
+
+
+def open_topic(spark: SparkSession, location: str) -> KafkaTopic | FolderTopic:
+    """The topic at ``kafka://host:port,host:port/name?option=value``, or else in that folder."""
+    address = urlsplit(location)
+    if address.scheme != "kafka":
+        return FolderTopic(spark, location)
+    name = address.path.strip("/")
+    if not address.netloc or not name:
+        raise ValueError("a Kafka topic is written as kafka://servers/name")
+    return KafkaTopic(spark, address.netloc, name, dict(parse_qsl(address.query)))

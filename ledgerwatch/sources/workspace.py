@@ -31,9 +31,9 @@ def new_dir(spark: SparkSession, label: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on any file system that Spark can read."""
+    """Whether a path or glob names anything, on any file system that Spark can read."""
     file_system, hadoop_path = _locate(spark, path)
-    return file_system.exists(hadoop_path)
+    return file_system.exists(hadoop_path) or bool(file_system.globStatus(hadoop_path))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -34,20 +34,20 @@ def catch_up(topic: Topic, lake: Lake) -> None:
     finish(start_silver(lake, interval=None))
 
 
-def add_to_gold(lake: Lake, events: DataFrame, batch_id: int) -> None:
-    """Add one micro-batch of events to Gold, rewriting only the months it touches.
+def add_to_gold(lake: Lake, name: str, events: DataFrame, batch_id: int) -> None:
+    """Add one micro-batch of events to the totals table ``name``, rewriting only the months it touches.
 
-    The batch is added to the totals saved by the batch before it, never to Gold itself.
+    The batch is added to the totals saved by the batch before it, never to the table itself.
     Handling it twice therefore counts it once, and no earlier event is read again.
     """
-    before, after = _saved_totals(lake, batch_id - 1), _saved_totals(lake, batch_id)
-    if batch_id > 0 and not before.exists():
-        raise FileNotFoundError(f"the totals of the previous batch are missing from {before.path}")
+    # Only the latest batch is ever handled again, so two places to save in are enough.
+    before, after = (
+        LakeTable(lake.spark, lake.progress(f"{name}_totales/{batch % 2}"), schemas.MERGED_TOTALS)
+        for batch in (batch_id - 1, batch_id)
+    )
+    if before.exists() != (batch_id > 0):
+        raise RuntimeError(f"the totals in {before.path} do not belong to this stream's progress")
     after.overwrite(merge_totals(before.read(), monthly_totals(events)))
     totals = after.read()
     touched = in_periods_of(totals, totals.where("agregadas > 0"))
-    lake.gold.replace_partitions(touched.withColumn("generado_en", processing_time()))
-
-
-def _saved_totals(lake: Lake, batch_id: int) -> LakeTable:
-    return LakeTable(lake.spark, lake.progress(f"gold_totales/{batch_id}"), schemas.MERGED_TOTALS)
+    lake.totals_table(name).replace_partitions(touched.withColumn("generado_en", processing_time()))

@@ -1,32 +1,35 @@
 """The whole lakehouse job: topic to Bronze, Silver, Gold and the serving table."""
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from threading import Event
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwatch import schemas
 from ledgerwatch.operators.serving import ServingLoader
-from ledgerwatch.sources.tables import Lake
+from ledgerwatch.sources.tables import BatchTable, Lake
 from ledgerwatch.sources.topics import Topic
 from ledgerwatch.streaming.layers import add_to_gold, start_bronze, start_silver
-from ledgerwatch.streaming.runtime import BATCH_SECONDS, finish, start
+from ledgerwatch.streaming.runtime import BATCH_SECONDS, finish, running, start
 
 log = logging.getLogger(__name__)
 
 GOLD_SECONDS = 300
 
 
+def unloadable_events(lake: Lake) -> BatchTable:
+    """Valid events that would break a constraint of the serving table, with their reasons."""
+    return lake.batch_table("no_cargables", schemas.UNLOADABLE)
+
+
 def run_gold_cycle(lake: Lake, serving: ServingLoader) -> None:
     """Carry the Silver rows that no earlier cycle finished into Gold and the serving table."""
-    unloadable = lake.batch_table("no_cargables", schemas.UNLOADABLE)
 
     def handle(events: DataFrame, batch_id: int) -> None:
-        add_to_gold(lake, events, batch_id)
-        serving.load(events, set_aside=lambda rows: unloadable.write(rows, batch_id))
+        add_to_gold(lake, "gold", events, batch_id)
+        serving.load(events, set_aside=lambda rows: unloadable_events(lake).write(rows, batch_id))
 
     writer = lake.silver.read_stream().writeStream.foreachBatch(handle)
     finish(start(writer, lake, "gold", interval=None))
@@ -44,31 +47,16 @@ def run_medallion(
 ) -> None:
     """Run the Bronze and Silver streams, with a Gold cycle every ``gold_seconds``.
 
-    The job ends when ``stop`` is set, when a stream fails or, with ``until_idle``, when
-    the topic has nothing more. A failed Gold cycle is taken up again by the next one,
-    and a last cycle runs at the end. Running the job again resumes where it stopped.
+    The job ends when ``stop`` is set or, with ``until_idle``, when the topic has nothing
+    more, and then runs a last Gold cycle. A failed cycle is taken up again by the next one,
+    while a failed stream ends the job. Running the job again resumes where it stopped.
     """
     stop = stop or Event()
-    streams = []
-    with ThreadPoolExecutor(max_workers=1) as watcher:
-        try:
-            streams.append(start_bronze(topic, lake, batch_seconds))
-            streams.append(start_silver(lake, batch_seconds))
-            if until_idle:
-                watcher.submit(_drain, streams).add_done_callback(lambda _: stop.set())
-            while not stop.wait(gold_seconds) and all(stream.isActive for stream in streams):
-                try:
-                    run_gold_cycle(lake, serving)
-                except StreamingQueryException:
-                    log.exception("the Gold cycle failed; the next one will take up its rows")
-        finally:
-            for stream in streams:
-                stream.stop()
+    streams = [partial(start_bronze, topic, lake, batch_seconds), partial(start_silver, lake, batch_seconds)]
+    with running(streams, stop, until_idle):
+        while not stop.wait(gold_seconds):
+            try:
+                run_gold_cycle(lake, serving)
+            except StreamingQueryException:
+                log.exception("the Gold cycle failed; the next one will take up its rows")
     run_gold_cycle(lake, serving)
-    for stream in streams:
-        finish(stream)
-
-
-def _drain(streams: list[StreamingQuery]) -> None:
-    for stream in streams:
-        stream.processAllAvailable()

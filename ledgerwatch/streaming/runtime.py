@@ -1,21 +1,52 @@
-"""Starting and finishing streams the same way everywhere."""
+"""Starting, running and stopping streams the same way everywhere."""
 
+import signal
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager, suppress
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ledgerwatch.session import with_settings
 from ledgerwatch.sources.tables import Lake
 
 # Every stream takes an interval: the seconds between its batches, or None to handle
 # what has arrived so far and then stop.
 BATCH_SECONDS = 60
 
+_STATE = "spark.sql.streaming.stateStore"
+
+# For state with an entry per event or account, which outgrows the executors' memory.
+STATE_ON_DISK = {
+    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# For state of bounded size. Each partition writes files in every batch, even if it is empty.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+_starting = threading.Lock()
 
-def start(writer: DataStreamWriter, lake: Lake, name: str, interval: float | None) -> StreamingQuery:
-    """Start a stream that keeps its progress in the lake under ``name``."""
+
+def start(
+    writer: DataStreamWriter,
+    lake: Lake,
+    name: str,
+    interval: float | None,
+    settings: Mapping[str, str] | None = None,
+) -> StreamingQuery:
+    """Start a stream that keeps its progress in the lake under ``name``.
+
+    A stream copies the session's settings as it starts, so ``settings`` hold for it alone.
+    """
     if interval is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{round(interval * 1000)} milliseconds")
-    return writer.start(checkpointLocation=lake.progress(name))
+    with _starting, with_settings(lake.spark, settings or {}):
+        return writer.start(checkpointLocation=lake.progress(name))
 
 
 def finish(query: StreamingQuery) -> None:
@@ -24,3 +55,48 @@ def finish(query: StreamingQuery) -> None:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def running(
+    starters: Iterable[Callable[[], StreamingQuery]], stop: threading.Event, until_idle: bool = False
+) -> Iterator[None]:
+    """Keep streams going during a block, then stop them and raise whatever one failed with.
+
+    Sets ``stop`` as soon as a stream ends or, with ``until_idle``, when each in turn has
+    handled all its input.
+    """
+    queries = []
+    with ExitStack() as cleanup:
+        for starter in starters:
+            queries.append(starter())
+            cleanup.callback(queries[-1].stop)
+        waits = [[query.awaitTermination] for query in queries]
+        if until_idle:
+            waits.append([query.processAllAvailable for query in queries])
+        for steps in waits:
+            threading.Thread(target=_set_after, args=(steps, stop), daemon=True).start()
+        yield
+    for query in queries:
+        finish(query)
+
+
+@contextmanager
+def stop_on_signals() -> Iterator[threading.Event]:
+    """An event that Ctrl-C or a termination signal sets, so that a job can wind down in order."""
+    stop = threading.Event()
+    with ExitStack() as cleanup:
+        if threading.current_thread() is threading.main_thread():
+            for kind in (signal.SIGINT, signal.SIGTERM):
+                cleanup.callback(signal.signal, kind, signal.signal(kind, lambda *_: stop.set()))
+        yield stop
+
+
+def _set_after(steps: Iterable[Callable[[], object]], stop: threading.Event) -> None:
+    try:
+        # The caller raises a stream's failure once the others have been stopped.
+        with suppress(StreamingQueryException):
+            for step in steps:
+                step()
+    finally:
+        stop.set()

@@ -11,6 +11,7 @@ from ledgerwatch.fraud.features import model_inputs, with_label
 from ledgerwatch.fraud.model import FraudModel
 from ledgerwatch.operators.silver import valid_events
 from ledgerwatch.sources.tables import BatchTable, Lake
+from ledgerwatch.sources.workspace import cached
 from ledgerwatch.streaming.runtime import BATCH_SECONDS, start
 
 # Nothing in here identifies a person.
@@ -41,8 +42,8 @@ def start_scoring(
     model = FraudModel.load(model_dir)
 
     def score(events: DataFrame, batch_id: int) -> None:
-        inputs = model_inputs(events, clients(), accounts(), spread_by=schemas.RECORD_KEY)
-        streamed_scores(lake).write(model.score(with_label(inputs)), batch_id)
+        with cached(model_inputs(events, clients(), accounts(), schemas.RECORD_KEY)) as inputs:
+            streamed_scores(lake).write(model.score(with_label(inputs)), batch_id)
 
-    timed = valid_events(decoded).where(F.isnotnull("ts"))
+    timed = valid_events(decoded).where(F.isnotnull("ts")).drop("hash_evento", "kafka_timestamp")
     return start(timed.writeStream.foreachBatch(score), lake, "puntajes", interval)

@@ -10,13 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ledgerwatch import schemas
 from ledgerwatch.operators.alerts import find_alerts
 from ledgerwatch.operators.silver import valid_events, verify_strictly
-from ledgerwatch.sources.tables import BatchTable, Lake
+from ledgerwatch.sources.tables import BatchTable, Lake, LakeTable
 from ledgerwatch.sources.workspace import cached
 from ledgerwatch.streaming.layers import add_to_gold
-from ledgerwatch.streaming.runtime import BATCH_SECONDS, start
+from ledgerwatch.streaming.runtime import BATCH_SECONDS, STATE_ON_DISK, start
 
 LATE_HOURS = 168
 
+_VERIFIED_GOLD = "gold_verificado"
 _ALERTS = schemas.struct(
     schemas.EVENT, ts=schemas.TIME, kyc_status=schemas.TEXT, tipo_alerta=schemas.TEXT
 )
@@ -32,6 +33,11 @@ def late_events(lake: Lake) -> BatchTable:
     return lake.batch_table("silver_tardio", schemas.TYPED_EVENTS)
 
 
+def verified_gold(lake: Lake) -> LakeTable:
+    """Monthly totals in which every hash-checked event counts once."""
+    return lake.totals_table(_VERIFIED_GOLD)
+
+
 def raised_alerts(lake: Lake) -> BatchTable:
     """The alerts raised so far."""
     return lake.batch_table("alertas", _ALERTS)
@@ -50,26 +56,27 @@ def start_unique_silver(
     """
     on_time = F.col("kafka_timestamp") <= F.col("ts") + _interval(timedelta(hours=late_hours))
 
-    def handle(firsts: DataFrame, others: DataFrame, batch_id: int) -> None:
-        unique_silver(lake).write(firsts, batch_id)
-        late_events(lake).write(others, batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            unique_silver(lake).write(_new_events(batch), batch_id)
+            late_events(lake).write(batch.where("NOT eligible"), batch_id)
 
-    writer = _on_first_arrivals(valid_events(decoded), on_time, handle)
-    return start(writer, lake, "silver_unico", interval)
+    writer = _with_copy_counters(valid_events(decoded), on_time).foreachBatch(handle)
+    return start(writer, lake, "silver_unico", interval, STATE_ON_DISK)
 
 
 def start_verified_gold(
     decoded: DataFrame, lake: Lake, interval: float | None = BATCH_SECONDS
 ) -> StreamingQuery:
-    """Keep Gold current from each event's first message that passes strict verification."""
-    checked = verify_strictly(decoded).select(
-        *schemas.ARRIVAL_ORDER, "event_id", "monto", "moneda", "estado", "ts", "motivos"
-    )
+    """Keep monthly totals current from each event's first message that passes strict verification."""
+    passed = verify_strictly(decoded).where(F.isnull("motivos"))
+    events = passed.select(*schemas.ARRIVAL_ORDER, "event_id", "monto", "moneda", "estado", "ts")
 
-    def handle(firsts: DataFrame, _: DataFrame, batch_id: int) -> None:
-        add_to_gold(lake, firsts, batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        add_to_gold(lake, _VERIFIED_GOLD, _new_events(batch), batch_id)
 
-    return start(_on_first_arrivals(checked, F.isnull("motivos"), handle), lake, "gold", interval)
+    writer = _with_copy_counters(events).foreachBatch(handle)
+    return start(writer, lake, _VERIFIED_GOLD, interval, STATE_ON_DISK)
 
 
 def start_alerts(
@@ -80,41 +87,42 @@ def start_alerts(
 ) -> StreamingQuery:
     """Raise an alert for each event's first valid message, reading ``clients()`` for every batch."""
 
-    def handle(firsts: DataFrame, _: DataFrame, batch_id: int) -> None:
-        raised_alerts(lake).write(find_alerts(firsts, clients()), batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(_new_events(batch).drop(*schemas.ARRIVAL_ORDER)) as events:
+            # Runs the whole batch once, which is also what stores its counters.
+            events.count()
+            raised_alerts(lake).write(find_alerts(events, clients()), batch_id)
 
-    writer = _on_first_arrivals(valid_events(decoded), F.lit(True), handle)
-    return start(writer, lake, "alertas", interval)
+    writer = _with_copy_counters(valid_events(decoded).drop("hash_evento")).foreachBatch(handle)
+    return start(writer, lake, "alertas", interval, STATE_ON_DISK)
 
 
-def _on_first_arrivals(
-    events: DataFrame, eligible: Column, handle: Callable[[DataFrame, DataFrame, int], None]
-) -> DataStreamWriter:
-    """Call ``handle(first eligible copies of new events, ineligible messages, batch id)``.
+def _with_copy_counters(events: DataFrame, eligible: Column | None = None) -> DataStreamWriter:
+    """Batches of ``events``, plus a row for each id in them with its ``eligible`` copies so far.
 
     ``dropDuplicates`` would keep an arbitrary copy, and send all copies of an id to one
-    task. Instead the state is one counter per id, combined before the shuffle. An id is
-    new if all the copies ever counted are in this batch, so a batch costs the same
-    however large the stored tables have grown. Batches must follow arrival order.
+    task. Here the state is one counter per id, combined before the shuffle, so a batch
+    costs the same however large the stored tables have grown.
     """
-    marked = events.withColumn("eligible", F.coalesce(eligible, F.lit(False)))
+    marked = events.withColumn("eligible", F.lit(True) if eligible is None else eligible.eqNullSafe(True))
     counters = marked.where("eligible").groupBy("event_id").agg(F.count("*").alias("copies_ever"))
-    payload = [name for name in events.columns if name not in schemas.ARRIVAL_ORDER]
+    return marked.unionByName(counters, allowMissingColumns=True).writeStream.outputMode("update")
 
-    def split(batch: DataFrame, batch_id: int) -> None:
-        copy = F.when(F.col("eligible"), F.struct(*schemas.ARRIVAL_ORDER, *payload))
-        with cached(batch):
-            firsts = (
-                batch.where("eligible IS NOT FALSE")
-                .groupBy("event_id")
-                .agg(F.min(copy).alias("first"), F.expr("count(eligible) = max(copies_ever) AS new"))
-                .where("new")
-                .select("first.*")
-            )
-            handle(firsts, batch.where("NOT eligible"), batch_id)
-
-    both = marked.unionByName(counters, allowMissingColumns=True)
-    return both.writeStream.outputMode("update").foreachBatch(split)
+
+def _new_events(batch: DataFrame) -> DataFrame:
+    """The first eligible copy of each id that has none before this batch.
+
+    That is the first copy of all as long as batches follow arrival order.
+    """
+    payload = batch.drop(*schemas.ARRIVAL_ORDER, "event_id", "eligible", "copies_ever").columns
+    copy = F.when(F.col("eligible"), F.struct(*schemas.ARRIVAL_ORDER, *payload))
+    return (
+        batch.where("eligible IS NOT FALSE")
+        .groupBy("event_id")
+        .agg(F.min(copy).alias("first"), F.expr("count(eligible) = max(copies_ever) AS new"))
+        .where("new")
+        .select("event_id", "first.*")
+    )
 
 
 def _interval(length: timedelta) -> Column:

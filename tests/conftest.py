@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from ledgerwatch.session import build_session
+from ledgerwatch.session import build_session, with_settings
 from ledgerwatch.sources.tables import Lake
-from tests.support import settings
+from tests.odd_rows import odd_tables
+from tests.support import LIKE_A_CLUSTER, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +17,7 @@ def spark(tmp_path_factory):
         master="local[*]",
         settings={
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "8g",
+            "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -36,6 +37,16 @@ def data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
@@ -43,12 +54,5 @@ def lake(spark, tmp_path):
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Make small data take the paths of large data: no broadcasts, and no merged partitions."""
-    with settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    ):
+    with with_settings(spark, LIKE_A_CLUSTER):
         yield

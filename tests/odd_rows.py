@@ -19,6 +19,8 @@ def _transactions():
         transaction("below", "9999999.99", cliente_id=None, cuenta_id=None),
         transaction("tied-a", "1000000", estado="REJECTED", cliente_id="unknown", cuenta_id="unknown"),
         transaction("tied-B", "1000000", estado="REJECTED", cliente_id="blocked", moneda="USD"),
+        transaction("split-a", "9999999.99", moneda="EUR", cuenta_id="a3"),
+        transaction("split-b", "0.01", moneda="EUR", estado="PENDING"),
         transaction("reversed", "1000000", estado="REVERSED", moneda="usd", cuenta_id="a2"),
         transaction("month-end", "0.01", ts=APRIL - MICROSECOND, procesado_en=NOON + MICROSECOND),
         transaction("month-start", "20000000.50", ts=APRIL, cliente_id=None, estado="PENDING"),
@@ -140,6 +142,9 @@ def odd_tables():
             client("c1", rut="stored", nombre=" Ñandú ǅ 蘭 𝒜٣-x "),
             client("blocked", kyc_status="BLOCKED", rut="2-7", email="nadie@example.test"),
             client("idle", kyc_status="PENDING"),
+            client("dotted", rut="900.000.003-K"),
+            client("undotted", rut="900000003-k"),
+            client("zero-padded", rut="0.002-7"),
         ],
         "cuentas": [account("a1"), account("a2", tipo_cuenta="ahorro"), account("a3", cliente_id="unknown")],
         "solicitudes": _requests(),

@@ -1,9 +1,10 @@
 """Helpers to build small tables and to compare results."""
 
 import hashlib
+import io
 import json
 import math
-from contextlib import contextmanager
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -14,21 +15,15 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerwatch.plans import sql
-from ledgerwatch.sources.dataset import TABLES
+from ledgerwatch.schemas import SOURCE_TABLES, struct
 
 NOON = datetime(2025, 3, 10, 12)
 
-
-@contextmanager
-def settings(spark, changed):
-    before = {key: spark.conf.get(key) for key in changed}
-    try:
-        for key, value in changed.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+# Makes small data take the paths of large data: no broadcasts, and no merged partitions.
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def frame(spark, rows, schema):
@@ -38,7 +33,7 @@ def frame(spark, rows, schema):
 def write_dataset(folder, **tables):
     """Write all source tables to ``folder``; those not given are empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
-    for name, schema in TABLES.items():
+    for name, schema in SOURCE_TABLES.items():
         table = pa.Table.from_pylist(tables.pop(name, []), to_arrow_schema(schema))
         pq.write_table(table, f"{folder}/{name}.parquet")
     assert not tables
@@ -55,7 +50,7 @@ def rows_of(result):
 
 def query_rows(folder, query):
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in SOURCE_TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         cursor = connection.execute(query)
         columns = [column[0] for column in cursor.description]
@@ -84,8 +79,36 @@ def assert_same_rows(actual, expected):
                 assert got[name] == value, (name, got, wanted)
 
 
+def keyed(result, key):
+    rows = result if isinstance(result, list) else rows_of(result)
+    by_key = {row[key]: row for row in rows}
+    assert len(by_key) == len(rows)
+    return by_key
+
+
+def evaluate(spark, values, data_type, expression):
+    """The ``expression`` over a column x, for each of the ``values`` in turn."""
+    rows = frame(spark, [{"x": value} for value in values], struct(x=data_type))
+    # Spark would fold a local table while planning, which bypasses the generated code.
+    return [result for (result,) in rows.coalesce(1).select(expression).collect()]
+
+
+def plan_of(result):
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def forget_last_commit(lake, stream):
+    """Leave a stream as if it had died just before recording its last batch, which it then repeats."""
+    commits = Path(lake.progress(stream), "commits")
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
 def data_files(folder):
-    return {path for path in Path(folder).rglob("part-*")}
+    return set(Path(folder).rglob("part-*"))
 
 
 def sha256(text):

@@ -1,39 +1,49 @@
 """Every job whose result SQL can state gives the same rows as that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ledgerwatch.jobs import all_jobs
 from ledgerwatch.plans import sql
-from tests.odd_rows import odd_tables
-from tests.support import assert_same_rows, settings, sql_rows, write_dataset
-
-JOBS = all_jobs()
-every_job = pytest.mark.parametrize("name", [name for name in JOBS if name in sql.names()])
+from tests.support import LIKE_A_CLUSTER, assert_same_rows, plan_of, rows_of, sql_rows
 
+JOBS = {name: job for name, job in all_jobs().items() if name in sql.names()}
 
-@pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("odd"), **odd_tables())
+# The fixture that names each dataset, with the settings to run on it.
+DATASETS = {
+    "data_dir": LIKE_A_CLUSTER,
+    "odd_dir": {"spark.sql.session.timeZone": "America/Santiago"},
+    "empty_dir": {},
+}
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("empty"))
-
+def _run(spark, settings, name, folder):
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    result = JOBS[name](session, folder)
+    return result, rows_of(result)
 
-@every_job
-def test_sample_data_without_broadcasts(spark, like_a_cluster, data_dir, name):
-    expected = sql_rows(data_dir, name)
-    assert expected
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
 
-
-@every_job
-def test_odd_rows_in_another_time_zone(spark, odd_dir, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/Santiago"}):
-        assert_same_rows(JOBS[name](spark, odd_dir), sql_rows(odd_dir, name))
-
-
-@every_job
-def test_empty_tables(spark, empty_dir, name):
-    assert_same_rows(JOBS[name](spark, empty_dir), sql_rows(empty_dir, name))
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """The selected cases, started several at a time: jobs this small mostly wait."""
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    pool, started = ThreadPoolExecutor(6), {}
+    for dataset, name in ((case["dataset"], case["name"]) for case in cases):
+        folder = request.getfixturevalue(dataset)
+        started[dataset, name] = pool.submit(_run, spark, DATASETS[dataset], name, folder)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_job_matches_its_sql(request, runs, dataset, name):
+    result, rows = runs[dataset, name].result()
+    assert_same_rows(rows, sql_rows(request.getfixturevalue(dataset), name))
+    assert rows or dataset != "data_dir"
+    plan = plan_of(result)
+    assert "CartesianProduct" not in plan
+    assert "NestedLoopJoin" not in plan
