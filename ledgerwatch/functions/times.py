@@ -35,9 +35,9 @@ def format_time(time: str) -> Column:
     """)
 
 
-def month_of(time: Column | str) -> Column:
-    """The ``YYYY-MM`` period that a time falls in."""
-    return F.date_format(time, "yyyy-MM")
+def month_of(time: str) -> Column:
+    """The ``YYYY-MM`` period of column ``time``. ``date_format`` would go through the session's zone."""
+    return F.expr(f"substring_index(string(date({time})), '-', 2)")
 
 
 def months_between(first_day: date, last_day: date) -> list[str]:

@@ -140,7 +140,7 @@ MONTHLY = Panel(
             sum(total) AS total_evaluadas,
             sum(sospechosas) AS alertas,
             {_percent_of_total("sospechosas")} AS tasa_alerta_pct
-        FROM (SELECT date_format(fecha, 'yyyy-MM') AS mes, * FROM {{source}})
+        FROM (SELECT substring_index(string(fecha), '-', 2) AS mes, * FROM {{source}})
         GROUP BY mes
         ORDER BY posicion
     """,

@@ -35,6 +35,7 @@ def values_at_ranks(
     however they are skewed or tied.
     """
     histograms = _histograms(rows, {_Span(group, low, high) for group in groups})
+    values = {span.group: [] for span in histograms}
     targets = [
         (span, rank)
         for span, buckets in histograms.items()
@@ -46,10 +47,9 @@ def values_at_ranks(
             for span, rank in targets
         ]
         histograms = _histograms(rows, {span for span, _ in targets if span.low < span.high})
-    values = defaultdict(list)
     for span, _ in targets:
         values[span.group].append(span.low)
-    return dict(values)
+    return values
 
 
 def _narrow(buckets: list[tuple[_Span, int]], rank: int) -> tuple[_Span, int]:

@@ -7,17 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerwatch.concurrency import run_together
 from ledgerwatch.operators import governance
 from ledgerwatch.sources.catalog import lake_columns
+from ledgerwatch.sources.database import AUDIT_TABLES
 from ledgerwatch.sources.dataset import Dataset
 from ledgerwatch.sources.tables import Lake
 
-_AUDIT_TABLES = (
-    "clientes",
-    "cuentas",
-    "transacciones_procesadas",
-    "reportes_regulatorios",
-    "predicciones_modelo",
-)
-
 
 def security_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run all three checks, replace the stored report with their findings, and return its summary."""
@@ -63,4 +56,4 @@ def sensitive_access_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue the audit tables as their files really are, marking the sensitive columns."""
-    return governance.with_sensitivity(lake_columns(Dataset(spark, data_dir), _AUDIT_TABLES))
+    return governance.with_sensitivity(lake_columns(Dataset(spark, data_dir), AUDIT_TABLES))

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwatch.functions.times import in_month, month_of, months_between, utc_now
 from ledgerwatch.operators import alerts, reporting
@@ -76,13 +77,13 @@ def issue_missing_reports(
     # One row per calendar month, whatever the number of transactions.
     calendar = small_frame(spark, months.collect(), months.schema)
     due = calendar.withColumn("reporte_id", reporting.report_id(run_time))
-    free = [row.periodo for row in absent_from(archive.read(), due, "reporte_id").collect()]
+    free = dict(absent_from(archive.read(), due, "reporte_id").select("reporte_id", "periodo").collect())
     if free:
-        transactions = data.transactions.where(month_of("ts").isin(free))
+        transactions = data.transactions.where(month_of("ts").isin(*free.values()))
         _deliver(reporting.build_reports(transactions, data.clients, run_time), archive, lake)
     return (
-        archive.read(flag="insertado")
-        .join(due, "reporte_id", "left_semi")
+        archive.read()
+        .join(F.broadcast(due), "reporte_id", "left_semi")
         .select(
             "reporte_id",
             "periodo",
@@ -90,7 +91,7 @@ def issue_missing_reports(
             "total_monto_clp",
             "total_alertas",
             "fecha_generacion",
-            "insertado",
+            F.col("reporte_id").isin(list(free)).alias("insertado"),
             "hash_integridad",
         )
     )

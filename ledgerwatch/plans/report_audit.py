@@ -7,6 +7,7 @@ from ledgerwatch.operators import report_audit
 from ledgerwatch.sources.dataset import Dataset
 from ledgerwatch.sources.exports import ReportExports
 from ledgerwatch.sources.tables import Lake
+from ledgerwatch.sources.workspace import cached
 
 
 def report_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +55,8 @@ def late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_export_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each period's current document for the regulator, and check it as read back."""
     exports = ReportExports.of(Lake.at(spark, output_dir))
-    current = report_audit.current_documents(Dataset(spark, data_dir).reports)
-    exports.write(current.selectExpr("periodo", "0 AS parte", "contenido_json AS texto"))
-    return report_audit.describe_exports(exports.read())
+    with cached(report_audit.current_documents(Dataset(spark, data_dir).reports)) as current:
+        exports.write(current.selectExpr("periodo", "0 AS parte", "contenido_json AS texto"))
+        # One row per calendar month.
+        periods = [row.periodo for row in current.select("periodo").collect()]
+    return report_audit.describe_exports(exports.read(periods))

@@ -13,6 +13,7 @@ WITH shares AS (
 SELECT
     mes, mes_anterior, total_evaluadas,
     sum((share - before) * ln(share / before) ORDER BY band) AS psi,
-    CASE WHEN psi < 0.1 THEN 'ESTABLE' WHEN psi < 0.25 THEN 'VIGILAR' WHEN psi >= 0.25 THEN 'CAMBIO' END AS estado
+    CASE WHEN psi < 0.1 THEN 'ESTABLE' WHEN psi < 0.25 THEN 'VIGILAR'
+         WHEN psi >= 0.25 THEN 'CAMBIO' END AS estado
 FROM compared
 GROUP BY mes, mes_anterior, total_evaluadas

@@ -1,10 +1,16 @@
 """Report documents as JSON files for the regulator, one folder per period."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerwatch import schemas
 from ledgerwatch.sources.tables import Lake
+from ledgerwatch.sources.workspace import small_frame
+
+_DOCUMENTS = schemas.struct(periodo=schemas.TEXT, contenido_json=schemas.TEXT)
 
 
 @dataclass(frozen=True)
@@ -36,9 +42,9 @@ class ReportExports:
             .text(self.path)
         )
 
-    def read(self) -> DataFrame:
-        """The exports as rows of (periodo, contenido_json)."""
-        files = self.spark.read.schema("value string, periodo string").text(
-            self.path, wholetext=True
-        )
-        return files.selectExpr("periodo", "value AS contenido_json")
+    def read(self, periods: Sequence[str]) -> DataFrame:
+        """The exports of the given periods as rows of (periodo, contenido_json)."""
+        if not periods:
+            return small_frame(self.spark, [], _DOCUMENTS)
+        files = self.spark.read.schema("value string, periodo string").text(self.path, wholetext=True)
+        return files.where(F.col("periodo").isin(*periods)).select("periodo", "value").toDF(*_DOCUMENTS.names)

@@ -1,7 +1,6 @@
 """The lake's three layers, each brought up to date from the one before."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwatch import schemas

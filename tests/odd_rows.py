@@ -29,7 +29,10 @@ def _transactions():
         transaction(AWKWARD, "12345678.90", cliente_id=AWKWARD, procesado_en=BACKUP_TIME),
         transaction("", cliente_id="", hash_evento="d41d8cd98f00b204e9800998ecf8427e"),
         transaction("altered", hash_evento="f" * 64),
-        *(transaction(f"page-{n}", cuenta_id="CTA-000000001", ts=APRIL - n // 2 * MICROSECOND) for n in range(20)),
+        *(
+            transaction(f"page-{n}", cuenta_id="CTA-000000001", ts=APRIL - n // 2 * MICROSECOND)
+            for n in range(20)
+        ),
     ]
 
 
@@ -88,6 +91,7 @@ def _requests():
 
 def _reports():
     listed = {**event("e1"), "tipo_alerta": "UMBRAL_CMF", "timestamp": "2025-03-10 12:00:00.000"}
+    entries = [listed, {**listed, "cliente_id": None}, {**listed, "event_id": "gone"}, 7, None]
     well_typed = {
         "reporte_id": "r1",
         "periodo": "2025-03",
@@ -95,7 +99,7 @@ def _reports():
         "hash_integridad": "0" * 64,
         "total_alertas_regulatorias": 0.001,
         "estadisticas": {"total_transacciones": 1, "total_monto_clp": 99.995, "monto_promedio": 2.5e16},
-        "alertas_regulatorias": [listed, {**listed, "cliente_id": None}, {**listed, "event_id": "gone"}, 7, None],
+        "alertas_regulatorias": entries,
     }
     ill_typed = {
         "estadisticas": {"total_transacciones": "1", "total_monto_clp": "100", "aprobadas": 1.5, "en_usd": 3},
@@ -112,6 +116,11 @@ def _reports():
     ]
 
 
+def _column(schema, table, name):
+    place = {"table_schema": schema, "table_name": table, "column_name": name}
+    return {**place, "data_type": "text", "ordinal_position": 1}
+
+
 def _grant(grantee, privilege=None, table=None):
     schema = "ventas" if table else None
     return {"grantee": grantee, "table_schema": schema, "table_name": table, "privilege_type": privilege}
@@ -159,10 +168,7 @@ def odd_tables():
             prediction(10, "threshold", 1.0, 0),
         ],
         "reportes_regulatorios": _reports(),
-        "catalogo_columnas": [
-            dict(table_schema=schema, table_name=table, column_name=name, data_type="text", ordinal_position=1)
-            for schema, table, name in columns
-        ],
+        "catalogo_columnas": [_column(*each) for each in columns],
         "permisos_roles": [
             *[_grant("lector", "DELETE", "pagos")] * 2,
             _grant("lector", "INSERT", "pagos"),
@@ -171,7 +177,11 @@ def odd_tables():
             _grant("vacio"),
         ],
         "politica_roles": [
-            {"rol": "lector", "debe_tener": ["SELECT", None, "SELECT"], "no_debe_tener": ["DELETE", "DELETE", None]},
+            {
+                "rol": "lector",
+                "debe_tener": ["SELECT", None, "SELECT"],
+                "no_debe_tener": ["DELETE", "DELETE", None],
+            },
             {"rol": "vacio", "debe_tener": ["SELECT"], "no_debe_tener": [None]},
             {"rol": "ausente", "debe_tener": [], "no_debe_tener": []},
         ],
