@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ledgerwatch import domain, schemas
+from ledgerwatch.concurrency import run_together
 from ledgerwatch.functions.rules import is_suspicious
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.operators.profiling import AmountMoments, null_counts
@@ -103,12 +104,11 @@ class FeatureEncoding:
     @classmethod
     def fit(cls, transactions: DataFrame, accounts: DataFrame) -> "FeatureEncoding":
         """Take the amount's mean and population deviation, and the commonest account type."""
-        amounts = AmountMoments.of(transactions)
-        return cls(
-            mean=amounts.mean() or 0.0,
-            deviation=amounts.deviation(sample=False) or 0.0,
-            account_type=commonest_account_type(transactions, accounts),
+        amounts, account_type = run_together(
+            transactions.sparkSession,
+            [lambda: AmountMoments.of(transactions), lambda: commonest_account_type(transactions, accounts)],
         )
+        return cls(amounts.mean() or 0.0, amounts.deviation(sample=False) or 0.0, account_type)
 
     @classmethod
     def from_frame(cls, stored: DataFrame) -> "FeatureEncoding":

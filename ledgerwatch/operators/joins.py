@@ -5,6 +5,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.session import SHUFFLE_PARTITIONS
+
 _HOT_KEY_SAMPLE = 0.01
 _MAX_HOT_KEYS = 1024
 _MAX_SALTS = 8192
@@ -33,7 +35,7 @@ def lookup(
     """
     by_keys = {(key,) if isinstance(key, str) else key: rows for key, rows in dimensions.items()}
     large = [keys for keys, rows in by_keys.items() if not fits_broadcast(rows)]
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(facts.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     hot = _hot_hashes(facts if skewed_like is None else skewed_like, large, partitions) if large else ""
 
     joined = facts

@@ -22,13 +22,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.grid import Grid
 from ledgerwatch.operators.ordering import with_position
+from ledgerwatch.session import SHUFFLE_PARTITIONS
 
-_BLOCK_ROWS = 200_000
+_MIN_BLOCK_ROWS, _BLOCK_ROWS = 1000, 200_000
 # Blocks grow rather than pass this number, which bounds the broadcast directory.
 _MAX_BLOCKS = 1 << 20
 # Points planned together, and nearby cells tried first to get a cheap search radius.
@@ -36,7 +37,7 @@ _CHUNK_ROWS = 256
 _FIRST_CELLS = 64
 
 _POINT = "posicion long, id string, cell long, x double"
-_PROBES = f"{_POINT}, block long, target long, apart double, radius double"
+_PROBES = f"{_POINT}, block int, target long, apart double, radius double"
 _CANDIDATES = f"{_POINT}, vecino_id string, target long, target_x double, squared double, tie long"
 
 
@@ -63,8 +64,9 @@ def nearest_neighbors(
     ordered = with_position(located, ["cell", "x", "id"])
 
     count = ordered.count()
-    size = min(block_rows, math.ceil(count / spark.sparkContext.defaultParallelism))
-    size = max(size, k, math.ceil(count / _MAX_BLOCKS))
+    per_core = max(math.ceil(count / spark.sparkContext.defaultParallelism), _MIN_BLOCK_ROWS)
+    size = max(min(block_rows, per_core), k, math.ceil(count / _MAX_BLOCKS))
+    tasks = min(math.ceil(max(count, 1) / size), int(spark.conf.get(SHUFFLE_PARTITIONS)))
     ordered = ordered.withColumn("home", F.expr(f"(posicion - 1) DIV {size}"))
     strips = ordered.groupBy("cell", "home").agg(
         F.min("x").alias("low"), F.max("x").alias("high"), F.count("*").alias("points")
@@ -78,13 +80,16 @@ def nearest_neighbors(
     def search(block: pd.DataFrame, probes: pd.DataFrame) -> pd.DataFrame:
         return _search(_sorted(block), probes, k)
 
-    def blocks():
-        reach = f"""sequence(greatest(posicion - 1 - {k}, 0) DIV {size},
-                             least(posicion - 1 + {k}, {count - 1}) DIV {size})"""
-        return ordered.withColumn("block", F.explode(F.expr(reach))).groupBy("block")
+    def by_block(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(tasks, "block").groupBy("block")
+
+    def blocks() -> GroupedData:
+        reach = f"""sequence(int(greatest(posicion - 1 - {k}, 0) DIV {size}),
+                             int(least(posicion - 1 + {k}, {count - 1}) DIV {size}))"""
+        return by_block(ordered.withColumn("block", F.explode(F.expr(reach))))
 
     probes = blocks().applyInPandas(plan, _PROBES)
-    candidates = blocks().cogroup(probes.groupBy("block")).applyInPandas(search, _CANDIDATES)
+    candidates = blocks().cogroup(by_block(probes)).applyInPandas(search, _CANDIDATES)
     rank = F.row_number().over(Window.partitionBy("posicion").orderBy("squared", "tie"))
     return (
         candidates.withColumn("rango", rank)

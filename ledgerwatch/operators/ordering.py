@@ -6,8 +6,8 @@ the totals of the slices before it. The slices are staged first, so that both
 steps, and any retried task, see the same boundaries.
 
 ``partition_by`` is meant for a few large groups, such as calendar months, and must
-not be null. The broadcast offsets then have at most one row per slice plus one per
-group, whatever the size of the data.
+not be null. The offsets, which are fetched once and broadcast, then have at most one
+row per slice plus one per group, whatever the size of the data.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.sources.workspace import materialize
+from ledgerwatch.sources.workspace import materialize, small_frame
 
 # The deepest page that one task may still pick from the best rows of all others.
 _MAX_TOP_ROWS = 10_000
@@ -53,7 +53,8 @@ def with_serial(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
     up_to_here = F.sum("size").over(Window.partitionBy(*partition_by).orderBy("_slice"))
     shifts = sizes.select(*keys, (up_to_here - F.col("last")).alias("_shift"))
     serial = F.col("_row") + F.col("_shift")
-    return sliced.join(F.broadcast(shifts), keys).select(*rows.columns, serial.alias(name))
+    offsets = small_frame(rows.sparkSession, shifts.collect(), shifts.schema)
+    return sliced.join(F.broadcast(offsets), keys).select(*rows.columns, serial.alias(name))
 
 
 def with_running_totals(
@@ -79,4 +80,8 @@ def with_running_totals(
         (F.sum(column).over(within) + F.col(f"_before_{name}")).alias(name)
         for name, column in totals.items()
     ]
-    return sliced.join(F.broadcast(carried), keys).select(*rows.columns, *running)
+    starts = carried.collect()
+    offsets = small_frame(rows.sparkSession, starts, carried.schema)
+    # Hashing the slice numbers would give some tasks several slices and others none.
+    one_each = sliced.repartitionById(max((row["_slice"] for row in starts), default=0) + 1, "_slice")
+    return one_each.join(F.broadcast(offsets), keys).select(*rows.columns, *running)

@@ -9,7 +9,11 @@ from ledgerwatch.sources.dataset import Dataset
 
 
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up all predictions: how many, the alert and near-miss rates, and their time range."""
+    """Sum up all predictions: how many, the alert and near-miss rates, and their time range.
+
+    A near miss is an unflagged prediction with a score above 0.3. The dashboard calls their share
+    the false-positive rate, though no outcome is involved.
+    """
     return dashboard.SUMMARY.of(_rollup(spark, data_dir))
 
 

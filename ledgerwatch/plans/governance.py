@@ -13,11 +13,17 @@ from ledgerwatch.sources.tables import Lake
 
 
 def security_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run all three checks, replace the stored report with their findings, and return its summary."""
+    """Run all three checks, replace the stored report with their findings, and return its summary.
+
+    The report is four tables under ``seguridad``. Only a forbidden privilege puts the overall state
+    on alert; sensitive and personal columns are counted for review.
+    """
     data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
+    sensitive = governance.sensitive_columns(data.column_catalog)
+    personal = governance.prediction_table_columns(data.column_catalog).where("dato_personal")
     findings = {
-        "columnas_sensibles": governance.sensitive_columns(data.column_catalog),
-        "datos_personales": governance.prediction_table_columns(data.column_catalog).where("dato_personal"),
+        "columnas_sensibles": sensitive.orderBy("table_schema", "table_name", "column_name"),
+        "datos_personales": personal.orderBy("table_schema", "ordinal_position"),
         "roles": governance.audit_roles(data.role_policies, data.grants),
     }
     stored = run_together(
@@ -27,7 +33,11 @@ def security_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def sensitive_column_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the database's columns whose names suggest personal or financial data, with the reason."""
+    """List the database's columns whose names suggest personal or financial data, with the reason.
+
+    The reason is the first of ``domain.SENSITIVE_WORDS`` that occurs anywhere in the name, so some
+    findings are accidental. System schemas are left out.
+    """
     return governance.sensitive_columns(Dataset(spark, data_dir).column_catalog)
 
 
@@ -37,7 +47,11 @@ def prediction_personal_data_check(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def role_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the privileges that each audited role holds with those its policy allows and demands."""
+    """Compare the privileges that each audited role holds with those its policy allows and demands.
+
+    Each forbidden privilege is an alert. Missing ones are only listed, and only for a role that
+    holds any privilege at all.
+    """
     data = Dataset(spark, data_dir)
     return governance.audit_roles(data.role_policies, data.grants)
 

@@ -33,21 +33,33 @@ def event_seal_publish(spark: SparkSession, data_dir: str, destination: str | No
 
 
 def bronze_ingest_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the topic into Bronze, which keeps every record so that nothing received is lost."""
+    """Stream the topic into Bronze, which keeps every record so that nothing received is lost.
+
+    Each row has the raw text next to the decoded fields. Text that is not one JSON object leaves
+    them all null, and an amount that is not a number leaves only itself null.
+    """
     lake = Lake.at(spark, output_dir)
     finish(layers.start_bronze(Dataset(spark, data_dir).topic, lake, interval=None))
     return lake.bronze.read()
 
 
 def silver_validate_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the topic through Bronze into Silver, which holds the valid events, typed."""
+    """Stream the topic through Bronze into Silver, which holds the valid events, typed.
+
+    Codes must match exactly. Repeats stay, hashes are not checked, and a time that cannot be read
+    becomes null. ``silver_verified`` is the strict alternative.
+    """
     lake = Lake.at(spark, output_dir)
     layers.catch_up(Dataset(spark, data_dir).topic, lake)
     return lake.silver.read()
 
 
 def gold_monthly_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring Silver up to date and replace all of Gold with its totals by month, state and currency."""
+    """Bring Silver up to date and replace all of Gold with its totals by month, state and currency.
+
+    This is the way to repair Gold or to change its columns. Events without a readable time are
+    counted under a null month, so the counts always add up to Silver's rows.
+    """
     lake = Lake.at(spark, output_dir)
     layers.catch_up(Dataset(spark, data_dir).topic, lake)
     totals = gold.monthly_totals(lake.silver.read())
@@ -56,7 +68,11 @@ def gold_monthly_rebuild(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split all messages into valid and quarantined ones, and return those with their reasons."""
+    """Split all messages into valid and quarantined ones, and return those with their reasons.
+
+    They go to the tables ``silver_valido`` and ``cuarentena``. A quarantined row keeps its raw
+    text, so that the sender can be shown what was wrong; motivos names every rule it broke.
+    """
     lake = Lake.at(spark, output_dir)
     decoded = decode_messages(Dataset(spark, data_dir).messages)
     _, quarantine = run_together(
@@ -70,7 +86,12 @@ def silver_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def silver_verified(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the strict Silver: one hash-checked row per event. Failing messages are quarantined."""
+    """Build the strict Silver: one hash-checked row per event. Failing messages are quarantined.
+
+    The currency is trimmed and upper-cased, and the time must be readable. The earliest copy that
+    passes is kept, so a damaged one does not hide a good one. Writes ``silver_verificado`` and
+    ``cuarentena_estricta``.
+    """
     lake = Lake.at(spark, output_dir)
     checked = silver.verify_strictly(decode_messages(Dataset(spark, data_dir).messages))
     failed = F.isnotnull("motivos")
@@ -88,7 +109,12 @@ def silver_verified(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def serving_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the topic's new events into a copy of the serving table; nueva marks what was added."""
+    """Load the topic's new events into a copy of the serving table; nueva marks what was added.
+
+    An event needs a readable time, a hash, an amount that the ledger can hold, and no unknown
+    client or account. Others go to ``carga_apartadas`` with their reasons. Stored rows never
+    change, and loading again adds nothing.
+    """
     data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
     serving = data.copy_in(lake, "transacciones_procesadas")
     loader = ServingLoader(serving, lambda: data.clients, lambda: data.accounts)
@@ -104,7 +130,11 @@ def medallion_end_to_end(
     batch_seconds: float = 0,
     gold_seconds: float = GOLD_SECONDS,
 ) -> DataFrame:
-    """Run the lakehouse until the topic is drained; return Gold with the rows loaded per group."""
+    """Run the lakehouse until the topic is drained; return Gold with the rows loaded per group.
+
+    This is ``run_lakehouse`` on the archived messages, loading a copy of the serving table. No more
+    can arrive, so by default the streams do not pause between batches.
+    """
     data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
     serving = data.copy_in(lake, "transacciones_procesadas")
     loader = ServingLoader(serving, lambda: data.clients, lambda: data.accounts)
@@ -118,14 +148,22 @@ def medallion_end_to_end(
 
 
 def gold_late_restatement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the topic's unloaded events into the ledger's monthly totals, marking what changed."""
+    """Merge the topic's unloaded events into the ledger's monthly totals, marking what changed.
+
+    agregadas counts the merged events of each group. cambio is NUEVO if the group has only those,
+    CORREGIDO if a closed total moved, and else SIN_CAMBIO. Writes ``gold_corregido``.
+    """
     data = Dataset(spark, data_dir)
     events = silver.valid_events(decode_messages(data.messages))
     return gold.restate_totals(data.transactions, events, Lake.at(spark, output_dir))
 
 
 def publish_ingest_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the source events, ingest them again, and count per event what arrived intact."""
+    """Publish the source events, ingest them again, and count per event what arrived intact.
+
+    It proves that sender and receiver agree on the wire format and the hash: every source row must
+    reach Bronze with a matching hash, and every valid one Silver with its exact time.
+    """
     lake = Lake.at(spark, output_dir)
     topic = FolderTopic(spark, lake.path("topico"))
     topic.publish(seal_events(Dataset(spark, data_dir).source_events))

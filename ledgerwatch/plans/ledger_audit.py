@@ -9,16 +9,27 @@ from ledgerwatch.sources.dataset import Dataset
 
 
 def ledger_hash_verify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stored transactions that no longer match the hash they were given at the source."""
+    """List the stored transactions that no longer match the hash they were given at the source.
+
+    motivo is MD5_ANTIGUO for rows of an older loader, which hashed only the id, and else ALTERADA.
+    """
     return ledger.hash_mismatches(Dataset(spark, data_dir).transactions)
 
 
 def ledger_daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seal each day with one digest, which any later change to that day's transactions alters."""
+    """Seal each day with one digest, which any later change to that day's transactions alters.
+
+    Keep the digests somewhere else and compare them later. They are taken from each row's content,
+    so forging its stored hash as well hides nothing.
+    """
     return ledger.daily_digests(Dataset(spark, data_dir).transactions)
 
 
 def compare_with_backup(spark: SparkSession, data_dir: str, taken_at: datetime) -> DataFrame:
-    """List every change, deletion and addition since the backup made at ``taken_at``."""
+    """List every change, deletion and addition since the backup made at ``taken_at``.
+
+    cambio is MODIFICADA with the changed columns, ELIMINADA, RETROACTIVA for a new row that claims
+    to be older than the backup, or AGREGADA. All but the last break the append-only rule.
+    """
     data = Dataset(spark, data_dir)
     return ledger.changes_since_backup(data.backup, data.transactions, taken_at)

@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwatch import schemas
-from ledgerwatch.operators.events import decode_messages
 from ledgerwatch.operators.serving import ServingLoader
 from ledgerwatch.sources.database import AUDIT_TABLES, CATALOG_TABLES, Database
 from ledgerwatch.sources.dataset import Dataset
 from ledgerwatch.sources.tables import Lake
 from ledgerwatch.sources.topics import open_topic
 from ledgerwatch.sources.workspace import small_frame
-from ledgerwatch.streaming import scoring, statistics, unique_events
+from ledgerwatch.streaming import layers, scoring, statistics, unique_events
 from ledgerwatch.streaming.medallion import GOLD_SECONDS, run_medallion
 from ledgerwatch.streaming.runtime import BATCH_SECONDS, running, stop_on_signals
 
@@ -61,18 +60,26 @@ def run_lakehouse(
 def run_event_streams(
     spark: SparkSession,
     data_dir: str,
-    source: str,
     output_dir: str,
+    source: str | None = None,
     model_dir: str | None = None,
     late_hours: float = unique_events.LATE_HOURS,
     batch_seconds: float = BATCH_SECONDS,
     until_idle: bool = False,
 ) -> DataFrame:
-    """Raise alerts, keep unique Silver and verified Gold, and score with a model; return the alerts."""
+    """Raise alerts, keep unique Silver and verified Gold, and score with a model; return the alerts.
+
+    All follow the lake's Bronze table, so the topic is read and decoded only once. Name a
+    ``source`` unless ``run_lakehouse`` is already filling that table.
+    """
     data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
-    decoded = decode_messages(open_topic(spark, source).read_stream())
+    streams = []
+    if source is not None:
+        lake.bronze.create_if_absent()
+        streams.append(partial(layers.start_bronze, open_topic(spark, source), lake))
+    decoded = lake.bronze.read_stream()
     clients, accounts = partial(data.read, "clientes"), partial(data.read, "cuentas")
-    streams = [
+    streams += [
         partial(unique_events.start_alerts, decoded, clients, lake),
         partial(unique_events.start_unique_silver, decoded, lake, late_hours),
         partial(unique_events.start_verified_gold, decoded, lake),

@@ -31,7 +31,10 @@ def list_transactions(
 
 
 def transaction_details(spark: SparkSession, data_dir: str, event_id: str | None = None) -> DataFrame:
-    """Show every transaction, or just one, with its client and its account."""
+    """Show every transaction, or just one, with its client and its account.
+
+    The client is the one who paid, who need not own the account. Unknown ids leave nulls.
+    """
     data = Dataset(spark, data_dir)
     transactions, clients, accounts = data.transactions, data.clients, data.accounts
     if event_id is not None:
@@ -42,7 +45,10 @@ def transaction_details(spark: SparkSession, data_dir: str, event_id: str | None
 
 
 def account_statistics(spark: SparkSession, data_dir: str, account_id: str | None = None) -> DataFrame:
-    """Show every account, or just one, with its owner and its lifetime statistics."""
+    """Show every account, or just one, with its owner and its lifetime statistics.
+
+    All states count. An account that was never used shows zeros.
+    """
     data = Dataset(spark, data_dir)
     accounts, clients, transactions = data.accounts, data.clients, data.transactions
     if account_id is not None:
@@ -53,7 +59,11 @@ def account_statistics(spark: SparkSession, data_dir: str, account_id: str | Non
 
 
 def reports_latest(spark: SparkSession, data_dir: str, limit: int = 12) -> DataFrame:
-    """List the most recent reports with their totals and a quick integrity label."""
+    """List the most recent reports with their totals and a quick integrity label.
+
+    The label only tells whether the hash is as long as a seal; ``report_seal_verify`` recomputes
+    it.
+    """
     _check_limit(limit, 50)
     return newest_reports(Dataset(spark, data_dir).reports, limit)
 
@@ -85,7 +95,10 @@ def predictions_top(
 
 
 def suspicious_case_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every transaction that the model currently flags, with what an auditor needs to assess it."""
+    """List every transaction that the model currently flags, with what an auditor needs to assess it.
+
+    Only the latest prediction decides; evaluaciones tells how many there have been.
+    """
     data = Dataset(spark, data_dir)
     return lookups.flagged_cases(data.predictions, data.transactions, data.clients, data.accounts)
 

@@ -21,13 +21,21 @@ _FOREIGN_KEYS = (
 
 
 def client_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Insert the requested clients into a copy of their table, and give each request's outcome."""
+    """Insert the requested clients into a copy of their table, and give each request's outcome.
+
+    Requests act in the order of their ids, and only an inserted one takes up its id and tax id.
+    resultado is INSERTADA, INVALIDA, ID_EXISTENTE or RUT_EXISTENTE.
+    """
     data = Dataset(spark, data_dir)
     return load_clients(data.requests, data.copy_in(Lake.at(spark, output_dir), "clientes"))
 
 
 def account_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Insert the requested clients and then their accounts, and give each account request's outcome."""
+    """Insert the requested clients and then their accounts, and give each account request's outcome.
+
+    Clients go first so that a new account may belong to a new client. resultado is INSERTADA,
+    INVALIDA, SIN_CLIENTE or ID_EXISTENTE.
+    """
     data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
     clients = data.copy_in(lake, "clientes")
     load_clients(data.requests, clients)
@@ -35,7 +43,11 @@ def account_load(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def constraint_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every incoming row that would break a rule of its table, and count them per rule."""
+    """Store every incoming row that would break a rule of its table, and count them per rule.
+
+    Run it before a load to see what would be refused. Every rule is listed, broken or not; the
+    offending rows are in ``infracciones``.
+    """
     data = Dataset(spark, data_dir)
     incoming = {
         "evento": (decode_messages(data.messages), constraints.EVENT_RULES),
@@ -53,7 +65,10 @@ def constraint_violations(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids and tax ids that stored rows and pending requests claim more than once."""
+    """List the ids and tax ids that stored rows and pending requests claim more than once.
+
+    Invalid requests count too, and values compare exactly as they are written.
+    """
     data = Dataset(spark, data_dir)
     clients, accounts = (constraints.requested(data.requests, kind) for kind in ("cliente", "cuenta"))
     return constraints.contested_values(data.clients, clients, ["cliente_id", "rut"]).union(
@@ -62,7 +77,11 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids that one audit table uses and the table they belong to does not have."""
+    """List the ids that one audit table uses and the table they belong to does not have.
+
+    One row per foreign key and missing value, with the number of rows that hold it. Nulls are
+    allowed.
+    """
     data = Dataset(spark, data_dir)
     orphans = {
         f"{child}.{column}": constraints.orphans(data.read(child), column, data.read(parent), key)

@@ -37,7 +37,10 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_drift_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far all scores given in a month have moved from the month before; needs no outcomes."""
+    """Measure how far all scores given in a month have moved from the month before; needs no outcomes.
+
+    psi is the population stability index. estado is ESTABLE, VIGILAR from 0.1, or CAMBIO from 0.25.
+    """
     return monitoring.monthly_drift(Dataset(spark, data_dir).predictions)
 
 

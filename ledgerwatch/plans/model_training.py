@@ -57,7 +57,11 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Encode every transaction as its label and features, and store the encoding for later rows."""
+    """Encode every transaction as its label and features, and store the encoding for later rows.
+
+    The features are the standardised amount, the hour, the weekday from Monday as 0, a weekend
+    flag, and one indicator per currency, client status and account type.
+    """
     data = Dataset(spark, data_dir)
     encoding = features.FeatureEncoding.fit(data.transactions, data.accounts)
     Lake.at(spark, output_dir).publish("codificacion", encoding.to_frame(spark))
@@ -73,7 +77,11 @@ def stratified_split(
 
 
 def minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find exactly the five most similar minority-class transactions of each one."""
+    """Find exactly the five most similar minority-class transactions of each one.
+
+    Similarity is Euclidean distance over the features of ``feature_matrix``. Oversampling places
+    its examples between such pairs.
+    """
     return minority_neighbors_approx(spark, data_dir, slack=0.0)
 
 
@@ -87,7 +95,11 @@ def minority_neighbors_approx(spark: SparkSession, data_dir: str, slack: float =
 def minority_oversampling(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Store a class-balanced training set, and return the synthetic examples that were added."""
+    """Store a class-balanced training set, and return the synthetic examples that were added.
+
+    Each lies the share paso of the way from a minority row to one of its five neighbours. The table
+    ``balanceado`` holds them together with all real rows.
+    """
     encoded, minority = _encoded_with_minority(Dataset(spark, data_dir))
     synthetic = oversampling.synthetic_examples(encoded, minority, seed)
     balanced = Lake.at(spark, output_dir).publish("balanceado", oversampling.balanced_set(encoded, synthetic))
@@ -139,7 +151,11 @@ def feature_importance_top15(
 def learning_curve(
     spark: SparkSession, data_dir: str, steps: int = 8, folds: int = 3, forest: ForestSettings = FOREST
 ) -> DataFrame:
-    """Show whether more data would improve the model, by cross-validated F1 at growing sizes."""
+    """Show whether more data would improve the model, by cross-validated F1 at growing sizes.
+
+    It fits ``steps`` times ``folds`` forests on the balanced train rows. Those include synthetic
+    ones, so the F1 is for comparing sizes and is higher than on real traffic.
+    """
     return cross_validated_curve(_prepare(Dataset(spark, data_dir), forest), forest, steps, folds)
 
 

@@ -14,7 +14,10 @@ from ledgerwatch.sources.tables import Lake
 
 
 def masked_client_copy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write a copy of the clients in which names, tax ids and emails are masked."""
+    """Write a copy of the clients in which names, tax ids and emails are masked.
+
+    Lengths and punctuation stay, so the copy is realistic enough for development.
+    """
     masked = privacy.masked_clients(Dataset(spark, data_dir).clients)
     return Lake.at(spark, output_dir).publish("clientes_enmascarados", masked)
 
@@ -22,7 +25,11 @@ def masked_client_copy(spark: SparkSession, data_dir: str, output_dir: str | Non
 def export_pseudonymized(
     spark: SparkSession, data_dir: str, secret: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export transactions, clients and accounts under pseudonyms, and show that they still join."""
+    """Export transactions, clients and accounts under pseudonyms, and show that they still join.
+
+    The same ``secret`` always gives the same pseudonyms, and is never written. The tables go to
+    ``seudonimos``, without names, tax ids, emails or event hashes.
+    """
     data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
     exports = [
         partial(lake.publish, f"seudonimos/{name}", privacy.pseudonymized(data.read(name), secret))

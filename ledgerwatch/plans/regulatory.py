@@ -31,7 +31,11 @@ def month_extract(spark: SparkSession, data_dir: str, year: int, month: int) ->
 
 
 def regulatory_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every reportable transaction with its alert type, ranked by amount within its month."""
+    """List every reportable transaction with its alert type, ranked by amount within its month.
+
+    The type is the first that fits: UMBRAL_CMF for a large amount, CLIENTE_BLOQUEADO for a blocked
+    client, RECHAZO_ALTO_MONTO for a sizeable rejection. Amounts decide even without a known client.
+    """
     data = Dataset(spark, data_dir)
     return alerts.ranked_alerts(data.transactions, data.clients)
 
@@ -69,7 +73,11 @@ def issue_monthly_report(
 def issue_missing_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Issue a report for every month with transactions in one run, except where its id is taken."""
+    """Issue a report for every month with transactions in one run, except where its id is taken.
+
+    An id is made of the month and the time of day of ``run_time``. Returns what is stored under
+    each id afterwards; insertado tells whether this run put it there.
+    """
     data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
     run_time = run_time or utc_now()
     archive = data.copy_in(lake, "reportes_regulatorios")

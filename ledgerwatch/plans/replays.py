@@ -35,7 +35,11 @@ def silver_dedup_stream(
     late_hours: float = unique_events.LATE_HOURS,
     deliveries: int = DELIVERIES,
 ) -> DataFrame:
-    """Keep each event's first on-time message; valid messages that are late go to a side table."""
+    """Keep each event's first on-time message; valid messages that are late go to a side table.
+
+    A message is on time if it arrived at most ``late_hours`` after its own event time. Writes
+    ``silver_unico`` and ``silver_tardio``.
+    """
     data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
     for messages in _replayed(data, "mensajes", lake, "silver_unico", deliveries):
         finish(unique_events.start_unique_silver(decode_messages(messages), lake, late_hours, interval=None))
@@ -45,7 +49,10 @@ def silver_dedup_stream(
 def gold_incremental_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Keep Gold current from verified, unique events, renewing only the months a batch touches."""
+    """Keep Gold current from verified, unique events, renewing only the months a batch touches.
+
+    An event counts once, however late it comes and however often. Writes ``gold_verificado``.
+    """
     data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
     for messages in _replayed(data, "mensajes", lake, "gold_verificado", deliveries):
         finish(unique_events.start_verified_gold(decode_messages(messages), lake, interval=None))
@@ -55,7 +62,11 @@ def gold_incremental_stream(
 def regulatory_alerts_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Raise each regulatory alert once, when its event arrives rather than at the month's end."""
+    """Raise each regulatory alert once, when its event arrives rather than at the month's end.
+
+    Only an event's first valid message is judged, against the client's status at that moment.
+    Writes ``alertas``.
+    """
     data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
     for messages in _replayed(data, "mensajes", lake, "alertas", deliveries):
         decoded = decode_messages(messages)
@@ -66,7 +77,10 @@ def regulatory_alerts_stream(
 def account_statistics_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Keep every account's statistics current by upserts, as transactions are loaded."""
+    """Keep every account's statistics current by upserts, as transactions are loaded.
+
+    Read the result with :func:`ledgerwatch.streaming.statistics.account_statistics_table`.
+    """
     data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
     for loaded in _replayed(data, "transacciones_procesadas", lake, "estadisticas_cuentas", deliveries):
         finish(statistics.start_account_statistics(loaded, lake, interval=None))
@@ -76,7 +90,10 @@ def account_statistics_stream(
 def dashboard_refresh_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Keep the rollup behind the prediction panels current, so they never scan all predictions."""
+    """Keep the rollup behind the prediction panels current, so they never scan all predictions.
+
+    It has one row per day and risk band, in ``resumen_predicciones``.
+    """
     data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
     for stored in _replayed(data, "predicciones_modelo", lake, "resumen_predicciones", deliveries):
         finish(statistics.start_dashboard_rollup(stored, lake, interval=None))

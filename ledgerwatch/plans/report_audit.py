@@ -11,12 +11,19 @@ from ledgerwatch.sources.workspace import cached
 
 
 def report_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open every stored report and show the statistics in its document as typed columns."""
+    """Open every stored report and show the statistics in its document as typed columns.
+
+    A figure that is missing or of the wrong type is null.
+    """
     return report_audit.document_statistics(Dataset(spark, data_dir).reports)
 
 
 def report_seal_verify(spark: SparkSession, data_dir: str, report_id: str | None = None) -> DataFrame:
-    """Detect tampering by recomputing the seal of every report, or of just one."""
+    """Detect tampering by recomputing the seal of every report, or of just one.
+
+    A report is intact, compromised or without content. A compromised one also shows the seal that
+    its document has now.
+    """
     reports = Dataset(spark, data_dir).reports
     if report_id is not None:
         reports = reports.where(F.col("reporte_id") == report_id)
@@ -29,19 +36,30 @@ def report_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_alert_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every reported alert back to its transaction: still equal, different or gone."""
+    """Trace every reported alert back to its transaction: still equal, different or gone.
+
+    One row per entry of each document. resultado is IGUAL, DISTINTA or AUSENTE.
+    """
     data = Dataset(spark, data_dir)
     return report_audit.trace_alerts(data.reports, data.transactions)
 
 
 def unreported_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the alerts that the regulator has not been told of, as the content of a corrected filing."""
+    """List the alerts that the regulator has not been told of, as the content of a corrected filing.
+
+    Each month's latest document counts. motivo is CARGA_TARDIA if the transaction was loaded after
+    it, SIN_REPORTE if there is none, and else OMITIDA, as when a client was blocked later.
+    """
     data = Dataset(spark, data_dir)
     return report_audit.unlisted_alerts(data.reports, data.transactions, data.clients)
 
 
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each month's latest report with today's transactions, to see which need reissuing."""
+    """Compare each month's latest report with today's transactions, to see which need reissuing.
+
+    The differences are today's figures minus the reported ones. resultado is CUADRA, DIFIERE or
+    SIN_REPORTE.
+    """
     data = Dataset(spark, data_dir)
     return report_audit.reconcile_reports(data.reports, data.transactions, data.clients)
 

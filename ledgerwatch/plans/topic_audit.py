@@ -11,32 +11,55 @@ from ledgerwatch.streaming.unique_events import LATE_HOURS
 
 
 def event_hash_verify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every message against the hash it carries, to find those altered on the way."""
+    """Check every message against the hash it carries, to find those altered on the way.
+
+    resultado is VALIDO, ALTERADO, SIN_HASH, or VACIO if nothing could be decoded. An altered
+    message also shows the hash that its content really has.
+    """
     return verify_hashes(decode_messages(Dataset(spark, data_dir).messages))
 
 
 def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List events that arrived more than once, telling plain re-sends from conflicting versions."""
+    """List events that arrived more than once, telling plain re-sends from conflicting versions.
+
+    Invalid messages count too. Copies are one version if their values agree, whatever their layout
+    or hash.
+    """
     return topic_health.repeated_events(decode_messages(Dataset(spark, data_dir).messages))
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the offsets that never reached the lake, since ingestion does not stop for lost data."""
+    """List the offsets that never reached the lake, since ingestion does not stop for lost data.
+
+    One row per run of missing offsets in a partition, with the arrival times on either side, which
+    bracket when the loss happened.
+    """
     return topic_health.offset_gaps(Dataset(spark, data_dir).messages)
 
 
 def layer_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for each day's messages as rejected, repeated, already loaded or new."""
+    """Account for each day's messages as rejected, repeated, already loaded or new.
+
+    A message counts under the first of these that fits, so they add up to those received. A repeat
+    may be of a message from any earlier day.
+    """
     data = Dataset(spark, data_dir)
     return topic_health.daily_balance(decode_messages(data.messages), data.transactions)
 
 
 def arrival_lag_quantiles(spark: SparkSession, data_dir: str, late_hours: float = LATE_HOURS) -> DataFrame:
-    """Estimate per month how late events arrive, to choose how long a close should wait."""
+    """Estimate per month how late events arrive, to choose how long a close should wait.
+
+    Lags are in seconds, and negative for events dated ahead. The counts are exact; the quantiles
+    are off by at most 0.01% of the month's messages.
+    """
     return topic_health.arrival_lags(decode_messages(Dataset(spark, data_dir).messages), late_hours)
 
 
 def lake_serving_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every valid event whether the serving table lacks it, holds it or differs from it."""
+    """Say for every valid event whether the serving table lacks it, holds it or differs from it.
+
+    The event's first valid copy is compared. resultado is NO_CARGADO, IGUAL or DISTINTO.
+    """
     data = Dataset(spark, data_dir)
     return reconcile_with_serving(valid_events(decode_messages(data.messages)), data.transactions)

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from ledgerwatch import schemas
 from ledgerwatch.sources.tables import Lake
-from ledgerwatch.sources.workspace import small_frame
+from ledgerwatch.sources.workspace import rename_files, small_frame
 
 _DOCUMENTS = schemas.struct(periodo=schemas.TEXT, contenido_json=schemas.TEXT)
 
 
 @dataclass(frozen=True)
 class ReportExports:
-    """A folder with one UTF-8 JSON document in each ``periodo=YYYY-MM`` subfolder."""
+    """A folder of UTF-8 documents, each stored as ``periodo=YYYY-MM/reporte_YYYY_MM.json``."""
 
     spark: SparkSession
     path: str
@@ -38,9 +38,11 @@ class ReportExports:
             .write.partitionBy("periodo")
             .option("partitionOverwriteMode", "dynamic")
             .option("maxRecordsPerFile", 0)
+            .option("compression", "none")
             .mode("overwrite")
             .text(self.path)
         )
+        rename_files(self.spark, f"{self.path}/periodo=*/part-*.txt", _file_name)
 
     def read(self, periods: Sequence[str]) -> DataFrame:
         """The exports of the given periods as rows of (periodo, contenido_json)."""
@@ -48,3 +50,7 @@ class ReportExports:
             return small_frame(self.spark, [], _DOCUMENTS)
         files = self.spark.read.schema("value string, periodo string").text(self.path, wholetext=True)
         return files.where(F.col("periodo").isin(*periods)).select("periodo", "value").toDF(*_DOCUMENTS.names)
+
+
+def _file_name(folder: str) -> str:
+    return f"reporte_{folder.removeprefix('periodo=').replace('-', '_')}.json"

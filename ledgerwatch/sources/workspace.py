@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerwatch.session import is_local
+
 _SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
 
@@ -19,7 +21,7 @@ def shared_dir(spark: SparkSession) -> str:
     folder = spark.conf.get(_SHARED_DIR_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {_SHARED_DIR_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerwatch-"))
     return context.getCheckpointDir()
@@ -36,6 +38,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path) or bool(file_system.globStatus(hadoop_path))
 
 
+def rename_files(spark: SparkSession, pattern: str, name_in: Callable[[str], str]) -> None:
+    """Give each file that the glob ``pattern`` matches the name ``name_in(its folder's name)``."""
+    file_system, hadoop_pattern = _locate(spark, pattern)
+    for status in file_system.globStatus(hadoop_pattern):
+        file = status.getPath()
+        folder = file.getParent()
+        if not file_system.rename(file, folder.suffix(f"/{name_in(folder.getName())}")):
+            raise OSError(f"could not rename {file}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a staging table and read on from there.
 

@@ -8,24 +8,30 @@ from contextlib import ExitStack, contextmanager, suppress
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgerwatch.session import with_settings
+from ledgerwatch.session import is_local, with_settings
 from ledgerwatch.sources.tables import Lake
 
 # Every stream takes an interval: the seconds between its batches, or None to handle
 # what has arrived so far and then stop.
 BATCH_SECONDS = 60
 
-_STATE = "spark.sql.streaming.stateStore"
+_SETTING = "spark.sql.streaming"
+_PACKAGE = "org.apache.spark.sql.execution.streaming"
 
-# For state with an entry per event or account, which outgrows the executors' memory.
-STATE_ON_DISK = {
-    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+# State with an entry per event or account outgrows the executors' memory, so it goes to disk.
+CLUSTER_DEFAULTS = {
+    f"{_SETTING}.stateStore.providerClass": f"{_PACKAGE}.state.RocksDBStateStoreProvider",
+    f"{_SETTING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_SETTING}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# For state of bounded size. Each partition writes files in every batch, even if it is empty.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+# On a local disk, Spark's usual way of writing a checkpoint starts a dozen processes per file.
+LOCAL_DEFAULTS = {
+    f"{_SETTING}.checkpointFileManagerClass": (
+        f"{_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    f"{_SETTING}.checkpoint.fileChecksum.enabled": "false",
+}
 
 _starting = threading.Lock()
 
@@ -40,13 +46,17 @@ def start(
     """Start a stream that keeps its progress in the lake under ``name``.
 
     A stream copies the session's settings as it starts, so ``settings`` hold for it alone.
+    So do the defaults above, which apply wherever the session has made no choice.
     """
     if interval is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{round(interval * 1000)} milliseconds")
-    with _starting, with_settings(lake.spark, settings or {}):
-        return writer.start(checkpointLocation=lake.progress(name))
+    defaults = LOCAL_DEFAULTS if is_local(lake.spark) else CLUSTER_DEFAULTS
+    with _starting:
+        unset = {key: value for key, value in defaults.items() if lake.spark.conf.get(key, None) is None}
+        with with_settings(lake.spark, {**unset, **(settings or {})}):
+            return writer.start(checkpointLocation=lake.progress(name))
 
 
 def finish(query: StreamingQuery) -> None:

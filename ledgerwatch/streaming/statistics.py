@@ -8,8 +8,9 @@ from ledgerwatch import schemas
 from ledgerwatch.operators.dashboard import prediction_rollup
 from ledgerwatch.operators.lookups import account_totals
 from ledgerwatch.schemas import DATE, DOUBLE, LONG, MONEY, TEXT, TIME, TOTAL_MONEY
+from ledgerwatch.session import SHUFFLE_PARTITIONS
 from ledgerwatch.sources.tables import Lake, LakeTable, UpsertTable
-from ledgerwatch.streaming.runtime import BATCH_SECONDS, SMALL_STATE, STATE_ON_DISK, start
+from ledgerwatch.streaming.runtime import BATCH_SECONDS, start
 
 _ACCOUNT_STATISTICS = schemas.struct(
     cuenta_id=TEXT,
@@ -51,7 +52,7 @@ def start_account_statistics(
     """After each batch, upsert the new totals of the accounts that it touched."""
     writer = account_totals(transactions).writeStream.outputMode("update")
     upserting = writer.foreachBatch(account_statistics_table(lake).upsert)
-    return start(upserting, lake, "estadisticas_cuentas", interval, STATE_ON_DISK)
+    return start(upserting, lake, "estadisticas_cuentas", interval)
 
 
 def start_dashboard_rollup(
@@ -60,4 +61,5 @@ def start_dashboard_rollup(
     """After each batch, replace the rollup, which has at most four rows per day."""
     writer = prediction_rollup(predictions).writeStream.outputMode("complete")
     replacing = writer.foreachBatch(lambda rollup, _: dashboard_rollup_table(lake).overwrite(rollup))
-    return start(replacing, lake, "resumen_predicciones", interval, SMALL_STATE)
+    # Every state partition writes files in every batch, however few rows it has.
+    return start(replacing, lake, "resumen_predicciones", interval, {SHUFFLE_PARTITIONS: "4"})

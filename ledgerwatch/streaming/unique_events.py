@@ -13,7 +13,7 @@ from ledgerwatch.operators.silver import valid_events, verify_strictly
 from ledgerwatch.sources.tables import BatchTable, Lake, LakeTable
 from ledgerwatch.sources.workspace import cached
 from ledgerwatch.streaming.layers import add_to_gold
-from ledgerwatch.streaming.runtime import BATCH_SECONDS, STATE_ON_DISK, start
+from ledgerwatch.streaming.runtime import BATCH_SECONDS, start
 
 LATE_HOURS = 168
 
@@ -62,7 +62,7 @@ def start_unique_silver(
             late_events(lake).write(batch.where("NOT eligible"), batch_id)
 
     writer = _with_copy_counters(valid_events(decoded), on_time).foreachBatch(handle)
-    return start(writer, lake, "silver_unico", interval, STATE_ON_DISK)
+    return start(writer, lake, "silver_unico", interval)
 
 
 def start_verified_gold(
@@ -76,7 +76,7 @@ def start_verified_gold(
         add_to_gold(lake, _VERIFIED_GOLD, _new_events(batch), batch_id)
 
     writer = _with_copy_counters(events).foreachBatch(handle)
-    return start(writer, lake, _VERIFIED_GOLD, interval, STATE_ON_DISK)
+    return start(writer, lake, _VERIFIED_GOLD, interval)
 
 
 def start_alerts(
@@ -94,7 +94,7 @@ def start_alerts(
             raised_alerts(lake).write(find_alerts(events, clients()), batch_id)
 
     writer = _with_copy_counters(valid_events(decoded).drop("hash_evento")).foreachBatch(handle)
-    return start(writer, lake, "alertas", interval, STATE_ON_DISK)
+    return start(writer, lake, "alertas", interval)
 
 
 def _with_copy_counters(events: DataFrame, eligible: Column | None = None) -> DataStreamWriter:

@@ -3,6 +3,7 @@
 import json
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
+from pathlib import Path
 
 import pytest
 
@@ -65,9 +66,11 @@ def _expected_document(folder, period):
 
 
 def _exported(lake):
-    files = data_files(ReportExports.of(lake).path)
-    documents = {path.parent.name.removeprefix("periodo="): json.loads(path.read_bytes()) for path in files}
-    assert len(documents) == len(files)
+    documents = {}
+    for path in Path(ReportExports.of(lake).path).glob("*/[!.]*"):
+        period = path.parent.name.removeprefix("periodo=")
+        assert path.name == f"reporte_{period[:4]}_{period[5:]}.json"
+        documents[period] = json.loads(path.read_bytes())
     return documents
 
 

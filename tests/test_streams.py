@@ -1,12 +1,15 @@
 """The stateful streams give the same tables whatever their batches, restarts and repeats."""
 
+from pathlib import Path
+
 import pytest
 
 from ledgerwatch import schemas
 from ledgerwatch.plans import live, replays
+from ledgerwatch.session import SHUFFLE_PARTITIONS, with_settings
 from ledgerwatch.sources.tables import UpsertTable
-from ledgerwatch.streaming import statistics, unique_events
-from ledgerwatch.streaming.runtime import STATE_ON_DISK
+from ledgerwatch.streaming import runtime, statistics, unique_events
+from ledgerwatch.streaming.runtime import CLUSTER_DEFAULTS, LOCAL_DEFAULTS
 from tests.support import (
     assert_same_rows,
     data_files,
@@ -36,7 +39,15 @@ def test_other_batches_and_a_repeated_one_change_nothing(spark, odd_dir, lake, j
     forget_last_commit(lake, STREAMS[job])
     assert_same_rows(job(spark, odd_dir, lake.root), sql_rows(odd_dir, job.__name__))
     assert spark.conf.getAll == settings
-    assert settings.keys().isdisjoint(STATE_ON_DISK)
+    assert settings.keys().isdisjoint(CLUSTER_DEFAULTS | LOCAL_DEFAULTS)
+
+
+def test_a_cluster_keeps_event_counters_in_rocksdb(spark, odd_dir, lake, monkeypatch):
+    monkeypatch.setattr(runtime, "is_local", lambda _: False)
+    with with_settings(spark, {SHUFFLE_PARTITIONS: "2"}):
+        unique = replays.silver_dedup_stream(spark, odd_dir, lake.root)
+    assert_same_rows(unique, sql_rows(odd_dir, "silver_dedup_stream"))
+    assert any(Path(lake.progress("silver_unico")).rglob("*.changelog"))
 
 
 def test_late_messages_are_set_aside_and_early_ones_harm_nobody(spark, tmp_path, lake):
@@ -79,7 +90,7 @@ def test_upserts_hold_across_snapshots_and_repeats(spark, lake):
 
 def test_the_live_streams_share_one_lake(spark, odd_dir, lake):
     source = f"{odd_dir}/mensajes.*"
-    alerts = live.run_event_streams(spark, odd_dir, source, lake.root, batch_seconds=0.1, until_idle=True)
+    alerts = live.run_event_streams(spark, odd_dir, lake.root, source, batch_seconds=0.1, until_idle=True)
     rollup = live.run_summary_streams(spark, odd_dir, lake.root, batch_seconds=0.1, until_idle=True)
     gold = unique_events.verified_gold(lake).read().drop("generado_en")
     accounts = statistics.account_statistics_table(lake).read()
