@@ -24,7 +24,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"ledgerwatch {options.job.__name__}")
     result = options.job(spark, options.data_dir, **job_arguments(options))
     if options.save:
-        result.write.save(options.save, format=options.save_format, header=True)
+        result.write.save(options.save, format=options.save_format, header=True, escape='"')
     else:
         result.show(options.show, truncate=80)
 

@@ -1,5 +1,6 @@
 """The training job: split, encode, balance, fit, and report on the result."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -21,6 +22,8 @@ from ledgerwatch.operators.ordering import with_serial
 from ledgerwatch.sources.tables import AppendOnlyTable, Lake
 from ledgerwatch.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TrainingData:
@@ -88,7 +91,9 @@ def write_training_report(data: TrainingData, model: FraudModel, held_out: DataF
         "curva_roc": lambda: evaluation.roc_curve(held_out),
         "importancias": lambda: model.importances(lake.spark),
     }
-    run_together(lake.spark, [lambda name=name: lake.publish(name, tables[name]()) for name in tables])
+    writes = [lambda name=name: lake.publish(name, tables[name]()) for name in tables]
+    written = dict(zip(tables, run_together(lake.spark, writes)))
+    log.info("results on the test rows: %s", written["metricas"].first().asDict())
 
 
 def append_predictions(scored: DataFrame, table: AppendOnlyTable, run_time: datetime) -> DataFrame:

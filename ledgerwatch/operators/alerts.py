@@ -6,12 +6,9 @@ from pyspark.sql import functions as F
 from ledgerwatch import domain, schemas
 from ledgerwatch.functions.rules import alert_type, amount_alert
 from ledgerwatch.functions.times import month_of
-from ledgerwatch.operators.joins import fits_broadcast, lookup
+from ledgerwatch.operators.joins import fits_broadcast, lookup, might_be_in
 from ledgerwatch.operators.ordering import top_rows, with_position
 
-# The most blocked clients that are broadcast, as a 64-bit hash each.
-_MAX_BLOCKED_HASHES = 2_000_000
-
 
 def alert_order() -> list[Column | str]:
     """The order in which alerts are listed: largest amount first."""
@@ -27,7 +24,7 @@ def find_alerts(transactions: DataFrame, clients: DataFrame) -> DataFrame:
     """The transactions that have an alert type, with that type and their client's status."""
     statuses = clients.select("cliente_id", "kyc_status")
     if not fits_broadcast(statuses):
-        transactions = _possible_alerts(transactions, clients)
+        transactions = might_be_in(transactions, blocked(clients), "cliente_id", F.isnotnull(amount_alert()))
     joined = lookup(transactions, {"cliente_id": statuses})
     return joined.withColumn("tipo_alerta", alert_type()).where(F.isnotnull("tipo_alerta"))
 
@@ -83,16 +80,6 @@ def totals_per_month(transactions: DataFrame, clients: DataFrame) -> DataFrame:
     )
 
 
-def _possible_alerts(transactions: DataFrame, clients: DataFrame) -> DataFrame:
-    """Drop, without a shuffle, what cannot be an alert; nothing if too many clients are blocked."""
-    hashes = blocked(clients).select(F.xxhash64("cliente_id").alias("_blocked"))
-    if hashes.count() > _MAX_BLOCKED_HASHES:
-        return transactions
-    same_hash = F.xxhash64("cliente_id") == F.col("_blocked")
-    marked = transactions.join(F.broadcast(hashes.distinct()), same_hash, "left")
-    return marked.where(F.isnotnull("_blocked") | F.isnotnull(amount_alert())).drop("_blocked")
-
-
 def _monthly_activity(transactions: DataFrame, statuses: DataFrame) -> DataFrame:
     """Totals per client, month and alert type. Even the busiest client is a few rows by the join."""
     keys = ["cliente_id", month_of("ts").alias("periodo"), amount_alert().alias("by_amount")]

@@ -12,6 +12,16 @@ from ledgerwatch.sources.workspace import cached
 
 GOLD_KEY = ("periodo", "estado", "moneda")
 
+# All that the totals need to know of an event.
+GOLD_EVENTS = schemas.struct(
+    schemas.RECORD,
+    event_id=schemas.TEXT,
+    monto=schemas.DOUBLE,
+    moneda=schemas.TEXT,
+    estado=schemas.TEXT,
+    ts=schemas.TIME,
+)
+
 
 def monthly_totals(events: DataFrame) -> DataFrame:
     """Count, sum, mean and extremes of monto. Events without a time form a null periodo."""
@@ -53,14 +63,15 @@ def restate_totals(transactions: DataFrame, events: DataFrame, lake: Lake) -> Da
     only the months that gained an event are rewritten.
     """
     closing = lake.table("gold_cierre", schemas.GOLD_TOTALS)
-    merged_events = lake.table("eventos_agregados", schemas.TYPED_EVENTS)
+    merged_events = lake.table("eventos_agregados", GOLD_EVENTS)
     restated = lake.table("gold_corregido", schemas.MERGED_TOTALS, "periodo")
     if not restated.exists():
         closing.overwrite(monthly_totals(transactions))
         restated.overwrite(closing.read().withColumn("agregadas", F.lit(0)))
 
     known = transactions.select("event_id").union(merged_events.read().select("event_id"))
-    merged_events.append(absent_from(known, first_arrivals(events.where("ts IS NOT NULL")), "event_id"))
+    with cached(first_arrivals(events.where("ts IS NOT NULL").select(*GOLD_EVENTS.names))) as firsts:
+        merged_events.append(absent_from(known, firsts, "event_id"))
     with cached(merge_totals(closing.read(), monthly_totals(merged_events.read()))) as totals:
         changed = totals.join(restated.read(), [*GOLD_KEY, "agregadas"], "left_anti")
         restated.replace_partitions(in_periods_of(totals, changed))

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.session import SHUFFLE_PARTITIONS
@@ -10,6 +10,7 @@ from ledgerwatch.session import SHUFFLE_PARTITIONS
 _HOT_KEY_SAMPLE = 0.01
 _MAX_HOT_KEYS = 1024
 _MAX_SALTS = 8192
+_MAX_BROADCAST_HASHES = 2_000_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -58,6 +59,22 @@ def key_flags(rows: DataFrame, key: str, flag: str) -> DataFrame:
     return rows.where(F.isnotnull(key)).select(key, F.lit(True).alias(flag))
 
 
+def might_be_in(rows: DataFrame, few: DataFrame, key: str, or_else: Column | None = None) -> DataFrame:
+    """Thin ``rows`` out before a join, without a shuffle.
+
+    Every row stays whose ``key`` is in ``few`` or that meets ``or_else``. So may others: the
+    keys are compared by hash, and not at all if there are too many to broadcast. ``few`` is
+    computed twice, so it should be cheap or cached.
+    """
+    if few.count() > _MAX_BROADCAST_HASHES:
+        return rows
+    hashes = few.select(F.xxhash64(key).alias("_hash")).distinct()
+    same = F.xxhash64(key) == F.col("_hash")
+    if or_else is None:
+        return rows.join(F.broadcast(hashes), same, "left_semi")
+    return rows.join(F.broadcast(hashes), same, "left").where(F.isnotnull("_hash") | or_else).drop("_hash")
+
+
 def absent_from(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` is not in ``stored``; the key is unique on both sides.
 
@@ -65,9 +82,9 @@ def absent_from(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     table therefore first picks out the stored keys it meets, so that the table is
     scanned but never shuffled.
     """
-    taken, wanted = stored.select(key), rows.select(key)
-    if not fits_broadcast(taken) and fits_broadcast(wanted):
-        taken = taken.join(F.broadcast(wanted), key, "left_semi")
+    taken = stored.select(key)
+    if not fits_broadcast(taken):
+        taken = might_be_in(taken, rows, key)
     return rows.join(taken, key, "left_anti").select(*rows.columns)
 
 

@@ -18,6 +18,7 @@ from ledgerwatch.sources.tables import Lake
 from ledgerwatch.sources.topics import open_topic
 from ledgerwatch.sources.workspace import small_frame
 from ledgerwatch.streaming import layers, scoring, statistics, unique_events
+from ledgerwatch.streaming.first_copies import FOREVER, EventMemory
 from ledgerwatch.streaming.medallion import GOLD_SECONDS, run_medallion
 from ledgerwatch.streaming.runtime import BATCH_SECONDS, running, stop_on_signals
 
@@ -64,13 +65,15 @@ def run_event_streams(
     source: str | None = None,
     model_dir: str | None = None,
     late_hours: float = unique_events.LATE_HOURS,
+    memory: EventMemory = FOREVER,
     batch_seconds: float = BATCH_SECONDS,
     until_idle: bool = False,
 ) -> DataFrame:
     """Raise alerts, keep unique Silver and verified Gold, and score with a model; return the alerts.
 
     All follow the lake's Bronze table, so the topic is read and decoded only once. Name a
-    ``source`` unless ``run_lakehouse`` is already filling that table.
+    ``source`` unless ``run_lakehouse`` is already filling that table. ``memory`` can limit
+    how long re-sent events are recognised, and with that the streams' state.
     """
     data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
     streams = []
@@ -80,9 +83,9 @@ def run_event_streams(
     decoded = lake.bronze.read_stream()
     clients, accounts = partial(data.read, "clientes"), partial(data.read, "cuentas")
     streams += [
-        partial(unique_events.start_alerts, decoded, clients, lake),
-        partial(unique_events.start_unique_silver, decoded, lake, late_hours),
-        partial(unique_events.start_verified_gold, decoded, lake),
+        partial(unique_events.start_alerts, decoded, clients, lake, memory),
+        partial(unique_events.start_unique_silver, decoded, lake, late_hours, memory),
+        partial(unique_events.start_verified_gold, decoded, lake, memory),
     ]
     if model_dir is not None:
         streams.append(partial(scoring.start_scoring, decoded, model_dir, clients, accounts, lake))

@@ -68,13 +68,13 @@ ROLE_POLICIES = struct(rol=TEXT, debe_tener=T.ArrayType(TEXT), no_debe_tener=T.A
 RECORD_KEY = ("kafka_partition", "kafka_offset")
 ARRIVAL_ORDER = ("kafka_timestamp", *RECORD_KEY)
 
-_RECORD = struct(kafka_partition=INT, kafka_offset=LONG, kafka_timestamp=TIME)
+RECORD = struct(kafka_partition=INT, kafka_offset=LONG, kafka_timestamp=TIME)
 EVENT = struct(
     event_id=TEXT, cliente_id=TEXT, cuenta_id=TEXT, monto=DOUBLE, moneda=TEXT, estado=TEXT
 )
-MESSAGES = struct(_RECORD, kafka_value=TEXT)
+MESSAGES = struct(RECORD, kafka_value=TEXT)
 BRONZE = struct(MESSAGES, EVENT, ts_texto=TEXT, hash_evento=TEXT)
-TYPED_EVENTS = struct(_RECORD, EVENT, ts=TIME, hash_evento=TEXT)
+TYPED_EVENTS = struct(RECORD, EVENT, ts=TIME, hash_evento=TEXT)
 SILVER = struct(TYPED_EVENTS, capa=TEXT, procesado_en=TIME)
 QUARANTINE = struct(
     kafka_partition=INT, kafka_offset=LONG, event_id=TEXT, motivos=TEXT, kafka_value=TEXT

@@ -5,13 +5,15 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwatch import schemas
 from ledgerwatch.operators.alerts import find_alerts
+from ledgerwatch.operators.gold import GOLD_EVENTS
 from ledgerwatch.operators.silver import valid_events, verify_strictly
 from ledgerwatch.sources.tables import BatchTable, Lake, LakeTable
 from ledgerwatch.sources.workspace import cached
+from ledgerwatch.streaming.first_copies import FOREVER, EventMemory
 from ledgerwatch.streaming.layers import add_to_gold
 from ledgerwatch.streaming.runtime import BATCH_SECONDS, start
 
@@ -47,6 +49,7 @@ def start_unique_silver(
     decoded: DataFrame,
     lake: Lake,
     late_hours: float = LATE_HOURS,
+    memory: EventMemory = FOREVER,
     interval: float | None = BATCH_SECONDS,
 ) -> StreamingQuery:
     """Append each event's first on-time message, and set valid but late messages aside.
@@ -58,24 +61,23 @@ def start_unique_silver(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            unique_silver(lake).write(_new_events(batch), batch_id)
+            unique_silver(lake).write(memory.new_events(batch), batch_id)
             late_events(lake).write(batch.where("NOT eligible"), batch_id)
 
-    writer = _with_copy_counters(valid_events(decoded), on_time).foreachBatch(handle)
+    writer = memory.counted(valid_events(decoded), on_time).foreachBatch(handle)
     return start(writer, lake, "silver_unico", interval)
 
 
 def start_verified_gold(
-    decoded: DataFrame, lake: Lake, interval: float | None = BATCH_SECONDS
+    decoded: DataFrame, lake: Lake, memory: EventMemory = FOREVER, interval: float | None = BATCH_SECONDS
 ) -> StreamingQuery:
     """Keep monthly totals current from each event's first message that passes strict verification."""
-    passed = verify_strictly(decoded).where(F.isnull("motivos"))
-    events = passed.select(*schemas.ARRIVAL_ORDER, "event_id", "monto", "moneda", "estado", "ts")
+    events = verify_strictly(decoded).where(F.isnull("motivos")).select(*GOLD_EVENTS.names)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        add_to_gold(lake, _VERIFIED_GOLD, _new_events(batch), batch_id)
+        add_to_gold(lake, _VERIFIED_GOLD, memory.new_events(batch), batch_id)
 
-    writer = _with_copy_counters(events).foreachBatch(handle)
+    writer = memory.counted(events).foreachBatch(handle)
     return start(writer, lake, _VERIFIED_GOLD, interval)
 
 
@@ -83,47 +85,20 @@ def start_alerts(
     decoded: DataFrame,
     clients: Callable[[], DataFrame],
     lake: Lake,
+    memory: EventMemory = FOREVER,
     interval: float | None = BATCH_SECONDS,
 ) -> StreamingQuery:
     """Raise an alert for each event's first valid message, reading ``clients()`` for every batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(_new_events(batch).drop(*schemas.ARRIVAL_ORDER)) as events:
+        with cached(memory.new_events(batch).drop(*schemas.ARRIVAL_ORDER)) as events:
             # Runs the whole batch once, which is also what stores its counters.
             events.count()
             raised_alerts(lake).write(find_alerts(events, clients()), batch_id)
 
-    writer = _with_copy_counters(valid_events(decoded).drop("hash_evento")).foreachBatch(handle)
+    writer = memory.counted(valid_events(decoded).drop("hash_evento")).foreachBatch(handle)
     return start(writer, lake, "alertas", interval)
 
 
-def _with_copy_counters(events: DataFrame, eligible: Column | None = None) -> DataStreamWriter:
-    """Batches of ``events``, plus a row for each id in them with its ``eligible`` copies so far.
-
-    ``dropDuplicates`` would keep an arbitrary copy, and send all copies of an id to one
-    task. Here the state is one counter per id, combined before the shuffle, so a batch
-    costs the same however large the stored tables have grown.
-    """
-    marked = events.withColumn("eligible", F.lit(True) if eligible is None else eligible.eqNullSafe(True))
-    counters = marked.where("eligible").groupBy("event_id").agg(F.count("*").alias("copies_ever"))
-    return marked.unionByName(counters, allowMissingColumns=True).writeStream.outputMode("update")
-
-
-def _new_events(batch: DataFrame) -> DataFrame:
-    """The first eligible copy of each id that has none before this batch.
-
-    That is the first copy of all as long as batches follow arrival order.
-    """
-    payload = batch.drop(*schemas.ARRIVAL_ORDER, "event_id", "eligible", "copies_ever").columns
-    copy = F.when(F.col("eligible"), F.struct(*schemas.ARRIVAL_ORDER, *payload))
-    return (
-        batch.where("eligible IS NOT FALSE")
-        .groupBy("event_id")
-        .agg(F.min(copy).alias("first"), F.expr("count(eligible) = max(copies_ever) AS new"))
-        .where("new")
-        .select("event_id", "first.*")
-    )
-
-
 def _interval(length: timedelta) -> Column:
     return F.expr(f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS")

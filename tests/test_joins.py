@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators import alerts
+from ledgerwatch.operators import joins
 from ledgerwatch.operators.joins import absent_from, lookup
+from ledgerwatch.plans.lakehouse import serving_load
 from ledgerwatch.plans.regulatory import regulatory_alerts
 from ledgerwatch.session import with_settings
 from tests.support import assert_same_rows, plan_of, sql_rows
@@ -50,6 +51,7 @@ def test_a_small_load_shuffles_only_the_stored_keys_it_meets(spark):
         assert sorted(row.id for row in new.collect()) == [ROWS, ROWS + 1]
 
 
-def test_alerts_stay_whole_when_too_many_clients_are_blocked(spark, like_a_cluster, odd_dir, monkeypatch):
-    monkeypatch.setattr(alerts, "_MAX_BLOCKED_HASHES", 0)
-    assert_same_rows(regulatory_alerts(spark, odd_dir), sql_rows(odd_dir, "regulatory_alerts"))
+@pytest.mark.parametrize("job", [regulatory_alerts, serving_load])
+def test_results_stay_whole_with_too_many_keys_to_broadcast(spark, like_a_cluster, odd_dir, monkeypatch, job):
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_HASHES", 0)
+    assert_same_rows(job(spark, odd_dir), sql_rows(odd_dir, job.__name__))

@@ -1,16 +1,21 @@
 """The stateful streams give the same tables whatever their batches, restarts and repeats."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from ledgerwatch import schemas
+from ledgerwatch.operators.events import decode_messages
 from ledgerwatch.plans import live, replays
 from ledgerwatch.session import SHUFFLE_PARTITIONS, with_settings
 from ledgerwatch.sources.tables import UpsertTable
+from ledgerwatch.sources.topics import FolderTopic
 from ledgerwatch.streaming import runtime, statistics, unique_events
-from ledgerwatch.streaming.runtime import CLUSTER_DEFAULTS, LOCAL_DEFAULTS
+from ledgerwatch.streaming.first_copies import EventMemory
+from ledgerwatch.streaming.runtime import CLUSTER_DEFAULTS, LOCAL_DEFAULTS, finish
 from tests.support import (
+    NOON,
     assert_same_rows,
     data_files,
     event,
@@ -63,6 +68,22 @@ def test_late_messages_are_set_aside_and_early_ones_harm_nobody(spark, tmp_path,
     assert keyed(unique_events.late_events(lake).read(), "event_id").keys() == {"late", "timeless"}
 
 
+def test_a_limited_memory_drops_close_copies_and_frees_its_state(spark, lake):
+    topic = FolderTopic(spark, lake.path("topic"))
+    arrivals = [[("a", 59), ("a", 59), ("b", 59)], [("a", 118), ("c", 118)], [("b", 6000)]]
+    for batch in arrivals:
+        records = [
+            {**messages(event(name))[0], "kafka_timestamp": NOON + timedelta(minutes=minutes)}
+            for name, minutes in batch
+        ]
+        topic.records.append(frame(spark, records, schemas.MESSAGES))
+        decoded = decode_messages(topic.read_stream())
+        query = unique_events.start_unique_silver(decoded, lake, memory=EventMemory(hours=1), interval=None)
+        finish(query)
+    assert sorted(row.event_id for row in unique_events.unique_silver(lake).read().collect()) == list("abbc")
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+
+
 def test_gold_rewrites_only_the_months_with_new_events(spark, tmp_path, lake):
     sent = [event("a", timestamp="2025-01-01"), event("b")]
 
