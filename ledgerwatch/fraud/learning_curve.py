@@ -41,8 +41,8 @@ def cross_validated_curve(
     Each row draws a fold and the first step that includes it. The rows are then counted
     once, and all fits and scores work on those counts.
     """
-    if steps < 1 or folds < 2:
-        raise ValueError("a learning curve needs at least one step and two folds")
+    if steps < 2 or folds < 2:
+        raise ValueError("a learning curve needs at least two steps and two folds")
     spark = data.balanced.sparkSession
     shares = np.linspace(_SMALLEST_SHARE, 1, steps).tolist()
     draws = [draw(_ROW_KEY, settings.seed, purpose).alias(purpose) for purpose in ("fold", "step")]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from ledgerwatch import schemas
+from ledgerwatch.functions.costly import with_costly_column
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -26,15 +27,12 @@ def with_parsed_object(rows: DataFrame, text: str, fields: str, name: str) -> Da
     # The parser stops after the first value. Text that can be closed by either
     # kind of bracket has nothing behind that value.
     alone = F.expr(f"""
-        instr({text}, '}}') = length({text})
+        octet_length(substring_index({text}, '}}', 1)) + 1 = octet_length({text})
         OR json_array_length(concat('[', {text}, ']')) = 1
             AND array_size(json_object_keys(concat('{{"value":', {text}, '}}'))) = 1
     """)
     value = F.when(well_formed & alone, F.col("_parsed"))
-    # The one-element explode keeps later filters from each parsing the text again.
-    return rows.withColumn("_parsed", parsed).select(
-        *rows.columns, F.explode(F.array(value)).alias(name)
-    )
+    return with_costly_column(rows.withColumn("_parsed", parsed), name, value).drop("_parsed")
 
 
 def as_text(field: Column | str) -> Column:

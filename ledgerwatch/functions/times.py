@@ -48,8 +48,8 @@ def months_between(first_day: date, last_day: date) -> list[str]:
 
 def time_literal(moment: date) -> Column:
     """A date or datetime as a zone-free constant, which Spark can push down to a scan."""
-    if isinstance(moment, datetime) and moment.tzinfo is not None:
-        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
+    if isinstance(moment, datetime):
+        moment = as_utc(moment)
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
@@ -69,6 +69,11 @@ def processing_time() -> Column:
     return F.expr(utc_clock("current_timestamp()"))
 
 
+def as_utc(moment: datetime) -> datetime:
+    """The UTC wall-clock time of a moment. One without a zone is taken to be that already."""
+    return moment if moment.tzinfo is None else moment.astimezone(timezone.utc).replace(tzinfo=None)
+
+
 def utc_now() -> datetime:
     """The current UTC wall-clock time."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return as_utc(datetime.now(timezone.utc))

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.costly import with_costly_column
 from ledgerwatch.functions.hashing import event_hash
 from ledgerwatch.functions.json_text import json_cents
 from ledgerwatch.functions.rules import names_where
@@ -16,8 +17,7 @@ _HASHES_PER_PART = 1024
 
 def _with_recomputed_hash(transactions: DataFrame) -> DataFrame:
     timed = transactions.withColumn("ts_texto", format_time("ts"))
-    # The one-element explode keeps a filter on the hash from computing it a second time.
-    return timed.withColumn("hash_calculado", F.explode(F.array(event_hash(json_cents("monto")))))
+    return with_costly_column(timed, "hash_calculado", event_hash(json_cents("monto")))
 
 
 def hash_mismatches(transactions: DataFrame) -> DataFrame:

@@ -68,6 +68,7 @@ def nearest_neighbors(
     size = max(min(block_rows, per_core), k, math.ceil(count / _MAX_BLOCKS))
     tasks = min(math.ceil(max(count, 1) / size), int(spark.conf.get(SHUFFLE_PARTITIONS)))
     ordered = ordered.withColumn("home", F.expr(f"(posicion - 1) DIV {size}"))
+    # At most one strip per cell of the grid plus one per block, whatever the number of points.
     strips = ordered.groupBy("cell", "home").agg(
         F.min("x").alias("low"), F.max("x").alias("high"), F.count("*").alias("points")
     )
@@ -153,7 +154,9 @@ class _Directory:
         wanted = _sort_key(self.cells[targets], np.minimum(x, self.high[targets]))
         return self.strip_blocks[np.searchsorted(self.strip_ends, wanted)]
 
-    def worth_probing(self, cell: int, x: np.ndarray, known: np.ndarray, slack: float):
+    def worth_probing(
+        self, cell: int, x: np.ndarray, known: np.ndarray, slack: float
+    ) -> tuple[np.ndarray, ...]:
         """(point, target cell, cell distance, search radius) for some points of one cell.
 
         ``known`` holds each point's k best distances so far. The two ends of every other
@@ -164,7 +167,7 @@ class _Directory:
         others = np.delete(np.arange(len(apart)), own)
         x, k = x[:, None], known.shape[1]
 
-        def tighten(targets):
+        def tighten(targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             to_low = apart[targets] + (self.low[targets] - x) ** 2
             to_high = apart[targets] + (self.high[targets] - x) ** 2
             to_high[:, self.single[targets]] = np.inf
@@ -180,7 +183,9 @@ class _Directory:
         return point, targets[target], apart[targets[target]], radius[point, 0]
 
 
-def _around(block: pd.DataFrame, seekers: pd.DataFrame, before, after, k: int):
+def _around(
+    block: pd.DataFrame, seekers: pd.DataFrame, before: np.ndarray, after: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Each seeker's ``k`` best rows of its target cell, going outwards from two row numbers.
 
     Returns their row numbers and squared distances, infinite where the cell runs out.

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch import domain, schemas
+from ledgerwatch.functions.costly import with_costly_column
 from ledgerwatch.functions.rules import is_one_of, names_where
 from ledgerwatch.functions.times import processing_time
 from ledgerwatch.operators.events import is_blank, recomputed_hash, with_event_time
@@ -62,5 +63,4 @@ def verify_strictly(decoded: DataFrame) -> DataFrame:
         "SIN_HASH": F.isnull("hash_evento"),
         "HASH_ALTERADO": F.expr("_intact IS FALSE"),
     }
-    # The one-element explode keeps a filter on motivos from hashing every message again.
-    return normalised.withColumn("motivos", F.explode(F.array(_reasons(faults)))).drop("_intact")
+    return with_costly_column(normalised, "motivos", _reasons(faults)).drop("_intact")

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.times import in_month, month_of, months_between, utc_now
+from ledgerwatch.functions.times import as_utc, in_month, month_of, months_between, utc_now
 from ledgerwatch.operators import alerts, reporting
 from ledgerwatch.operators.joins import absent_from
 from ledgerwatch.operators.ordering import with_position
@@ -61,7 +61,7 @@ def issue_monthly_report(
     report is never replaced: if the id is taken, the new one is only exported.
     """
     data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
-    run_time = run_time or utc_now()
+    run_time = as_utc(run_time or utc_now())
     first_day = date(run_time.year if year is None else year, run_time.month if month is None else month, 1)
     transactions = data.transactions.where(in_month("ts", first_day.year, first_day.month))
     period = months_between(first_day, first_day)
@@ -79,7 +79,7 @@ def issue_missing_reports(
     each id afterwards; insertado tells whether this run put it there.
     """
     data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
-    run_time = run_time or utc_now()
+    run_time = as_utc(run_time or utc_now())
     archive = data.copy_in(lake, "reportes_regulatorios")
     months = data.transactions.select(month_of("ts").alias("periodo")).distinct()
     # One row per calendar month, whatever the number of transactions.

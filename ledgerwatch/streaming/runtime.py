@@ -2,10 +2,10 @@
 
 import signal
 import threading
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager, suppress
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerwatch.session import is_local, with_settings
@@ -25,7 +25,7 @@ CLUSTER_DEFAULTS = {
     f"{_SETTING}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# On a local disk, Spark's usual way of writing a checkpoint starts a dozen processes per file.
+# On a local disk, Spark's usual way of writing a checkpoint starts several processes per file.
 LOCAL_DEFAULTS = {
     f"{_SETTING}.checkpointFileManagerClass": (
         f"{_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -69,7 +69,7 @@ def finish(query: StreamingQuery) -> None:
 
 @contextmanager
 def running(
-    starters: Iterable[Callable[[], StreamingQuery]], stop: threading.Event, until_idle: bool = False
+    starters: Sequence[Callable[[], StreamingQuery]], stop: threading.Event, until_idle: bool = False
 ) -> Iterator[None]:
     """Keep streams going during a block, then stop them and raise whatever one failed with.
 
@@ -77,18 +77,18 @@ def running(
     handled all its input.
     """
     queries = []
-    with ExitStack() as cleanup:
+    with ThreadPoolExecutor(len(starters) + 1) as watchers, ExitStack() as cleanup:
         for starter in starters:
             queries.append(starter())
             cleanup.callback(queries[-1].stop)
-        waits = [[query.awaitTermination] for query in queries]
+        waits = [watchers.submit(query.awaitTermination) for query in queries]
         if until_idle:
-            waits.append([query.processAllAvailable for query in queries])
-        for steps in waits:
-            threading.Thread(target=_set_after, args=(steps, stop), daemon=True).start()
+            waits.append(watchers.submit(_drain, queries))
+        for wait in waits:
+            wait.add_done_callback(lambda _: stop.set())
         yield
-    for query in queries:
-        finish(query)
+    for wait in waits:
+        wait.result()
 
 
 @contextmanager
@@ -102,11 +102,6 @@ def stop_on_signals() -> Iterator[threading.Event]:
         yield stop
 
 
-def _set_after(steps: Iterable[Callable[[], object]], stop: threading.Event) -> None:
-    try:
-        # The caller raises a stream's failure once the others have been stopped.
-        with suppress(StreamingQueryException):
-            for step in steps:
-                step()
-    finally:
-        stop.set()
+def _drain(queries: Sequence[StreamingQuery]) -> None:
+    for query in queries:
+        query.processAllAvailable()

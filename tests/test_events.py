@@ -8,10 +8,12 @@ import pytest
 
 from ledgerwatch import schemas
 from ledgerwatch.operators.events import decode_messages, verify_hashes
+from ledgerwatch.operators.silver import verify_strictly
 from ledgerwatch.plans.lakehouse import event_seal_publish
 from ledgerwatch.session import with_settings
+from ledgerwatch.sources.dataset import Dataset
 from ledgerwatch.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic
-from tests.support import event, frame, hash_of_event, messages, rows_of, stored_rows
+from tests.support import event, frame, hash_of_event, messages, plan_of, rows_of, stored_rows
 
 
 def _decoded(spark, *values):
@@ -38,6 +40,13 @@ def test_a_field_of_another_type_does_not_spoil_the_others(spark):
     assert decoded == [("12", None, "[true]", "ok")] * len(amounts)
 
 
+def test_filters_repeat_neither_the_parsing_nor_the_hashing(spark, odd_dir):
+    checked = verify_strictly(decode_messages(Dataset(spark, odd_dir).messages))
+    plain, filtered = plan_of(checked), plan_of(checked.where("motivos IS NULL AND monto > 5"))
+    for costly in ("from_json(", "sha2("):
+        assert 0 < filtered.count(costly) == plain.count(costly)
+
+
 def test_the_hash_depends_on_values_and_not_on_layout(spark):
     sent = event("ñ\x1f", monto=1500.0, cuenta_id=None)
     relaid = {"extra": [1], **dict(reversed(sent.items())), "monto": 1500}

@@ -91,6 +91,13 @@ def test_a_restart_stores_every_record_once(request, spark, dataset, stop_at):
     assert sorted(lakehouse.restart_drill(spark, folder, stop_at).collect()) == expected
 
 
+def test_the_archive_may_be_a_folder_of_files(spark, odd_dir, tmp_path):
+    split = Dataset(spark, str(tmp_path))
+    Dataset(spark, odd_dir).messages.repartition(3).write.parquet(split.path("mensajes"))
+    bronze = lakehouse.bronze_ingest_stream(spark, split.folder)
+    assert_same_rows(bronze, sql_rows(odd_dir, "bronze_ingest_stream"))
+
+
 def test_the_layers_start_empty_and_survive_a_repeated_batch(spark, topic, lake):
     layers.catch_up(topic, lake)
     assert lake.bronze.exists()

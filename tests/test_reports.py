@@ -105,6 +105,12 @@ def test_the_default_period_is_the_current_month(spark, empty_dir):
     assert period in (f"{before:%Y-%m}", f"{utc_now():%Y-%m}")
 
 
+def test_a_run_time_with_a_zone_counts_in_utc(spark, empty_dir):
+    run_time = datetime.fromisoformat("2025-03-31T22:30:00-03:00")
+    issued = issue_monthly_report(spark, empty_dir, run_time=run_time).first()
+    assert issued.reporte_id == "RPT-2025-04-013000"
+
+
 def test_a_taken_id_is_never_stored_again(spark, tmp_path, lake):
     taken = report("RPT-2025-03-083000", total_transacciones=99)
     folder = write_dataset(
