@@ -8,7 +8,7 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgerwatch.session import is_local, with_settings
+from ledgerwatch.session import SHUFFLE_PARTITIONS, is_local, with_settings
 from ledgerwatch.sources.tables import Lake
 
 # Every stream takes an interval: the seconds between its batches, or None to handle
@@ -52,7 +52,9 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{round(interval * 1000)} milliseconds")
-    defaults = LOCAL_DEFAULTS if is_local(lake.spark) else CLUSTER_DEFAULTS
+    defaults = CLUSTER_DEFAULTS
+    if is_local(lake.spark):
+        defaults = {**LOCAL_DEFAULTS, SHUFFLE_PARTITIONS: str(lake.spark.sparkContext.defaultParallelism)}
     with _starting:
         unset = {key: value for key, value in defaults.items() if lake.spark.conf.get(key, None) is None}
         with with_settings(lake.spark, {**unset, **(settings or {})}):
