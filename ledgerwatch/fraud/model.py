@@ -23,6 +23,7 @@ from ledgerwatch.sources.workspace import small_frame
 SCORE_COLUMNS = ("probabilidad_sospechosa", "prediccion_binaria")
 
 _PATTERNS_PER_TASK = 4000
+_SCORING_TASKS = 8
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _IMPORTANCES = schemas.struct(posicion=schemas.INT, variable=schemas.TEXT, importancia=schemas.DOUBLE)
 
@@ -120,7 +121,9 @@ class FraudModel:
         """
         encode, bins, *forest = self.pipeline.stages
         keyed = with_pattern(encode.transform(inputs), bins)
-        scores = score_patterns(PipelineModel(forest), keyed.select("pattern").distinct())
+        # Patterns are few bytes but much work, so Spark would merge them into too few tasks.
+        patterns = keyed.select("pattern").distinct().repartition(_SCORING_TASKS)
+        scores = score_patterns(PipelineModel(forest), patterns)
         # One short row per pattern, whatever the number of inputs.
         return keyed.join(F.broadcast(scores), "pattern", "left").select(*inputs.columns, *SCORE_COLUMNS)
 
