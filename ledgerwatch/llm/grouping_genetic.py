@@ -14,8 +14,8 @@ from collections.abc import Iterable, Sequence
 Bin = tuple[int, tuple[int, ...]]
 Packing = list[Bin]
 
-_INJECTED_BINS = 8
-_DISSOLVED_BINS = 12
+_INJECTED_BINS = 24
+_DISSOLVED_BINS = 24
 
 
 class Island:

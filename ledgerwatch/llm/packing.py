@@ -44,7 +44,7 @@ class Evolution:
 
     island_pieces: int = 4096
     population: int = 6
-    children_per_epoch: int = 30
+    children_per_epoch: int = 80
     epochs: int = 3
     seed: int = 0
 

@@ -8,6 +8,7 @@ the parts stay together and the tokenizer splits them, so the ids are always the
 
 import json
 import os
+import re
 import string
 from collections.abc import Iterator, Sequence
 from itertools import islice, permutations
@@ -35,13 +36,15 @@ _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLIT = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
 _ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 # The (normalizer, pre-tokenizer) settings that the cuts are valid for. Others get whole texts.
-_CUTTABLE = (
-    (None, {**_BYTE_LEVEL, "use_regex": True}),
-    (
-        {"type": "Sequence", "normalizers": [{"type": "NFC"}, _ONE_SPACE, {"type": "Lowercase"}]},
-        {"type": "Sequence", "pretokenizers": [_WORD_SPLIT, {**_BYTE_LEVEL, "use_regex": False}]},
-    ),
+_BYTES_AS_WRITTEN = (None, {**_BYTE_LEVEL, "use_regex": True})
+_LOWER_CASE_WORDS = (
+    {"type": "Sequence", "normalizers": [{"type": "NFC"}, _ONE_SPACE, {"type": "Lowercase"}]},
+    {"type": "Sequence", "pretokenizers": [_WORD_SPLIT, {**_BYTE_LEVEL, "use_regex": False}]},
 )
+# Under both, such a part is exactly one pre-token, and can go straight to the BPE model.
+_LATIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Byte-level vocabularies write the bytes that Latin-1 cannot print as the characters from U+0100 on.
+_UNPRINTABLE = {byte: 256 + at for at, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 _CUT_BETWEEN, _CUT_BEFORE = 1, 2
 
@@ -59,22 +62,25 @@ class Encoder:
 
     def __init__(self, model: bytes, is_json: bool):
         self._cache: dict[str, bytes] = {}
-        self._cut_flags = None
+        self._cut_flags = self._bpe = None
         if not is_json:
-            processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-            self._ids = lambda texts: processor.encode(texts, num_threads=1)
+            self._library_ids = sentencepiece.SentencePieceProcessor(model_proto=model).encode
             return
         # Spark already runs a worker per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = tokenizers.Tokenizer.from_buffer(model)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._ids = lambda texts: (each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        self._library_ids = lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
         settings = json.loads(model)
         self._added_tokens = [token["content"] for token in settings["added_tokens"]]
-        matched_as_written = not any(token["normalized"] for token in settings["added_tokens"])
-        if matched_as_written and (settings["normalizer"], settings["pre_tokenizer"]) in _CUTTABLE:
-            self._cut_flags = _cut_flags()
+        stand_out = not any(
+            token["normalized"] or _LATIN_WORD.fullmatch(token["content"]) for token in settings["added_tokens"]
+        )
+        splitting = settings["normalizer"], settings["pre_tokenizer"]
+        self._lowers_words = splitting == _LOWER_CASE_WORDS
+        if stand_out and splitting in (_BYTES_AS_WRITTEN, _LOWER_CASE_WORDS):
+            self._cut_flags, self._bpe = _cut_flags(), tokenizer.model
 
     def cut(self, texts: pa.Array) -> PreTokens:
         """Cut non-null texts into pre-tokens. A text that spells out a special token stays whole."""
@@ -100,13 +106,11 @@ class Encoder:
             self._cache = dict(islice(self._cache.items(), _CACHE_ENTRIES // 2))
         texts = parts.to_numpy(zero_copy_only=False).tolist()
         encoded = list(map(self._cache.get, texts))
-        misses = [at for at, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(misses), 4096):
-            some = misses[start : start + 4096]
-            for at, ids in zip(some, self._ids([texts[at] for at in some])):
-                encoded[at] = pack(f"<{len(ids)}I", *ids)
-                if len(texts[at]) <= _LONGEST_CACHED:
-                    self._cache[texts[at]] = encoded[at]
+        for at in [at for at, ids in enumerate(encoded) if ids is None]:
+            ids = self._ids(texts[at])
+            encoded[at] = pack(f"<{len(ids)}I", *ids)
+            if len(texts[at]) <= _LONGEST_CACHED:
+                self._cache[texts[at]] = encoded[at]
         return encoded
 
     def count(self, parts: pa.Array) -> np.ndarray:
@@ -119,6 +123,12 @@ class Encoder:
         offsets, data = string_buffers(pa.array(self.encode(parts.distinct), pa.large_binary()).take(parts.index))
         return data.view(ID_TYPE), offsets[parts.bounds] // ID_TYPE.itemsize
 
+    def _ids(self, part: str) -> list[int]:
+        if self._bpe is None or not _LATIN_WORD.fullmatch(part):
+            return self._library_ids(part)
+        word = part.lstrip().lower() if self._lowers_words else part
+        return [token.id for token in self._bpe.tokenize(word.encode().decode("latin-1").translate(_UNPRINTABLE))]
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""

@@ -13,7 +13,7 @@ from ledgerwatch.llm.token_counts import LengthTable, count_tokens
 from ledgerwatch.llm.tokenization import Encoder, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, by_id, with_ids
 
-TRICKY = [*"aZs1.,'  \n\t\r\x1c\x7fé \u0085 　̸́Σ漢<|", "'ll", "<|endoftext|>", "the"]
+TRICKY = [*"àíßÉÞÿ×aZs1.,'  \n\t\r\x1c\x7fé \u0085 　̸́Σ漢<|", "'ll", "<|endoftext|>", "the"]
 TEXTS = st.lists(st.one_of(st.lists(st.sampled_from(TRICKY)).map("".join), st.text()), min_size=1, max_size=8)
 
 
