@@ -62,8 +62,9 @@ class Island:
         kept, lost = [], []
         for gene in receiver:
             (kept if taken.isdisjoint(gene[1]) else lost).append(gene)
-        kept.sort()
-        dissolved = min(self.random.randint(1, _DISSOLVED_BINS), bisect_left(kept, (self.capacity, ())))
+        # Emptier bins tend to come first, but any bin with room may be what blocks a better packing.
+        kept.sort(key=lambda gene: (gene[0] - self.capacity) * self.random.random() ** 4)
+        dissolved = self.random.randint(1, _DISSOLVED_BINS)
         displaced = [piece for _, pieces in lost + kept[:dissolved] for piece in pieces if piece not in taken]
         return self.best_fit(*self._trade_up(kept[dissolved:] + injected, displaced))
 
