@@ -11,7 +11,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from ledgerwatch.jobs import all_jobs
+from ledgerwatch.plans import examples
 from ledgerwatch.session import build_session
+from ledgerwatch.sources.dataset import Stores
 
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
@@ -22,7 +24,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ledgerwatch").setLevel(logging.INFO)
     spark = build_session(f"ledgerwatch {options.job.__name__}")
-    result = options.job(spark, options.data_dir, **job_arguments(options))
+    stores = Stores(options.data_dir, options.lake, options.database_url)
+    result = options.job(spark, stores, **job_arguments(options))
     if options.save:
         result.write.save(options.save, format=options.save_format, header=True, escape='"')
     else:
@@ -30,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+    """A parser with one subcommand per job. The worked examples, whose arguments are fixed, have none."""
     parser = argparse.ArgumentParser(
         prog="ledgerwatch",
         description="Payment audit and fraud detection on Apache Spark.",
@@ -39,12 +42,18 @@ def build_parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
+        if job.__module__ == examples.__name__:
+            continue
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of source tables")
         for parameter in _parameters(job):
             _add_option(command, parameter.name, parameter.annotation, parameter.default)
+        loaded = command.add_argument_group("loaded rows")
+        loaded.add_argument("--lake", metavar="FOLDER", help="also read what jobs have loaded into this lake")
+        if "database_url" not in inspect.signature(job).parameters:
+            loaded.add_argument("--database-url", help="read the audit tables from this database")
         result = command.add_argument_group("result")
         result.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
         result.add_argument("--save", metavar="FOLDER", help="write all rows to this new folder instead")

@@ -4,7 +4,7 @@ All functions take *scored* rows with the true class es_sospechosa, the score
 probabilidad_sospechosa and the predicted class prediccion_binaria.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch import schemas
@@ -18,6 +18,9 @@ from ledgerwatch.sources.workspace import small_frame
 
 # The cells of the confusion matrix, as (true class, predicted class).
 _CELLS = {"vp": (1, 1), "fp": (0, 1), "fn": (1, 0), "vn": (0, 0)}
+# Scores whose odds are within 0.1% share a slice, so slices are finest near 0 and 1, where scores
+# crowd. There are some tens of thousands of them.
+_SCORE_SLICE = "floor(1000 * (ln(greatest(umbral, 1e-30D)) - ln(greatest(1 - umbral, 1e-30D))))"
 
 
 def scored_transactions(predictions: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -25,13 +28,13 @@ def scored_transactions(predictions: DataFrame, transactions: DataFrame) -> Data
     return with_label(transactions).join(latest_predictions(predictions), "event_id")
 
 
-def confusion_matrix(scored: DataFrame, *by: str, weight: str = "1") -> DataFrame:
-    """The four cells, overall or per group. A row counts ``weight`` times."""
+def confusion_matrix(scored: DataFrame, *by: str) -> DataFrame:
+    """The four cells, overall or per group."""
     cells = [
-        F.expr(f"sum({weight}) FILTER (WHERE {LABEL} = {true} AND prediccion_binaria = {said})").alias(cell)
+        F.expr(f"count_if({LABEL} = {true} AND prediccion_binaria = {said}) AS {cell}")
         for cell, (true, said) in _CELLS.items()
     ]
-    return scored.groupBy(*by).agg(*cells).fillna(0, list(_CELLS))
+    return scored.groupBy(*by).agg(*cells)
 
 
 def _measures(right: str, wrongly_in: str, wrongly_out: str) -> list[Column]:
@@ -70,21 +73,19 @@ def per_class_report(matrix: DataFrame) -> DataFrame:
     return matrix.select(F.inline(F.array(*structs)))
 
 
-def _thresholds(scored: DataFrame, *by: str, **also_count: Column) -> DataFrame:
-    """Per distinct score: its rows of each class, and those at or above it as vp and fp."""
-    counted = scored.groupBy(*by, F.col("probabilidad_sospechosa").alias("umbral")).agg(
+def _per_score(scored: DataFrame, *by: str, **also_count: Column) -> DataFrame:
+    """The rows of each class per distinct score, which shrinks any heap of tied scores to one row."""
+    return scored.groupBy(*by, F.col("probabilidad_sospechosa").alias("umbral")).agg(
         F.count_if(F.col(LABEL) == 1).alias("positives"),
         F.count_if(F.col(LABEL) == 0).alias("negatives"),
-        F.lit(1).alias("one"),
         *(F.count_if(condition).alias(name) for name, condition in also_count.items()),
     )
-    totals = {"punto": "one", "vp": "positives", "fp": "negatives"}
-    return with_running_totals(counted, [F.desc("umbral")], totals, by)
 
 
 def roc_curve(scored: DataFrame) -> DataFrame:
     """One point per distinct score, highest first, after the origin. None is thinned out."""
-    thresholds = _thresholds(scored)
+    totals = {"punto": "one", "vp": "positives", "fp": "negatives"}
+    thresholds = with_running_totals(_per_score(scored).withColumn("one", F.lit(1)), [F.desc("umbral")], totals)
     positives, negatives = thresholds.agg(F.sum("positives"), F.sum("negatives")).first()
     points = thresholds.select("punto", "umbral", "vp", "fp")
     origin = small_frame(scored.sparkSession, [(0, None, 0, 0)], points.schema)
@@ -97,15 +98,27 @@ def area_under_roc(scored: DataFrame, *by: str, **also_count: Column) -> DataFra
     """The exact AUC and Gini coefficient, overall or for a few groups; null if a class is empty.
 
     Each negative is outranked by the positives above its score and by half of those
-    tied with it, so the pairs are counted without being formed. The rows that meet each
-    condition in ``also_count`` are counted in the same pass.
+    tied with it, so the pairs are counted without being formed: first within slices of the
+    score range, then between slices. The rows that meet each condition in ``also_count`` are
+    counted in the same pass.
     """
-    twice_won = "sum(CAST(negatives AS DECIMAL(18)) * (2 * vp - positives))"
-    areas = _thresholds(scored, *by, **also_count).groupBy(*by).agg(
-        F.zeroifnull(F.sum("positives")).alias("positivos"),
-        F.zeroifnull(F.sum("negatives")).alias("negativos"),
-        F.expr(f"try_divide(double({twice_won}), 2D * sum(positives) * sum(negatives)) AS auc"),
-        *(F.sum(name).alias(name) for name in also_count),
+
+    def positives_above(order: str, *within: str) -> Column:
+        return F.sum("positives").over(Window.partitionBy(*within).orderBy(F.desc(order))) - F.col("positives")
+
+    negatives = F.col("negatives").cast("decimal(18)")
+    sums = [F.sum(name).alias(name) for name in ("positives", "negatives", "twice_won", *also_count)]
+    scores = _per_score(scored, *by, **also_count).withColumn("slice", F.expr(_SCORE_SLICE))
+    inside = negatives * (2 * positives_above("umbral", *by, "slice") + F.col("positives"))
+    slices = scores.withColumn("twice_won", inside).groupBy(*by, "slice").agg(*sums)
+    across = F.col("twice_won") + negatives * 2 * positives_above("slice", *by)
+    totals = slices.withColumn("twice_won", across).groupBy(*by).agg(*sums)
+    areas = totals.selectExpr(
+        *by,
+        "zeroifnull(positives) AS positivos",
+        "zeroifnull(negatives) AS negativos",
+        "try_divide(double(twice_won), 2D * positives * negatives) AS auc",
+        *also_count,
     )
     return areas.withColumn("gini", 2 * F.col("auc") - 1)
 

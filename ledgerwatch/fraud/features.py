@@ -123,10 +123,6 @@ class FeatureEncoding:
         row = (self.mean, self.deviation, self.account_type, FEATURES)
         return small_frame(spark, [row], _STORED_ENCODING)
 
-    def scale(self, amount: float) -> float:
-        """The value of the amount feature for one amount."""
-        return (amount - self.mean) / self.deviation if self.deviation else 0.0
-
     def expressions(self) -> list[str]:
         """SQL for each feature, in order, over the columns of :func:`model_inputs`."""
         scaled = f"(double(monto) - {self.mean!r}D) / {self.deviation!r}D" if self.deviation else "0D"

@@ -1,27 +1,25 @@
 """Cross-validated F1 at growing training sizes, to see whether more data would help."""
 
-import math
-from dataclasses import replace
+from collections import Counter
+from collections.abc import Sequence
 from functools import partial
 from statistics import fmean, pstdev
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerwatch import schemas
 from ledgerwatch.concurrency import run_together
 from ledgerwatch.fraud.evaluation import confusion_matrix, with_metrics
 from ledgerwatch.fraud.features import LABEL
-from ledgerwatch.fraud.model import ForestSettings, fit_forest, score_patterns
-from ledgerwatch.fraud.patterns import count_patterns, with_pattern
+from ledgerwatch.fraud.model import ForestSettings, fit_forest, training_examples, with_scores
 from ledgerwatch.fraud.sampling import draw, stratified_part
 from ledgerwatch.fraud.training import TrainingData
-from ledgerwatch.sources.workspace import materialize, small_frame
+from ledgerwatch.sources.workspace import cached, small_frame
 
 _SMALLEST_SHARE = 0.1
 _FITS_AT_ONCE = 8
-_ROW_KEY = "event_id, sintetico_id"
 _CURVE = schemas.struct(
     paso=schemas.INT,
     fraccion=schemas.DOUBLE,
@@ -38,29 +36,24 @@ def cross_validated_curve(
 ) -> DataFrame:
     """Fit one forest per training size and fold on the balanced train rows; one row per size.
 
-    Each row draws a fold and the first step that includes it. The rows are then counted
-    once, and all fits and scores work on those counts.
+    Each row draws a fold and the first step that includes it. The rows are cached and counted
+    once, and several fits run at a time, each over as many tasks as its rows call for.
     """
     if steps < 2 or folds < 2:
         raise ValueError("a learning curve needs at least two steps and two folds")
     spark = data.balanced.sparkSession
     shares = np.linspace(_SMALLEST_SHARE, 1, steps).tolist()
-    draws = [draw(_ROW_KEY, settings.seed, purpose).alias(purpose) for purpose in ("fold", "step")]
-    rows = materialize(with_pattern(data.balanced, data.bins).select(LABEL, "pattern", *draws))
-    dealt = rows.withColumns(
-        {
-            "fold": stratified_part(rows, F.col("fold"), [n / folds for n in range(1, folds)]),
-            "step": stratified_part(rows, F.col("step"), shares[:-1]),
-        }
+    examples = training_examples(data.balanced, settings)
+    cuts = {"fold": [n / folds for n in range(1, folds)], "step": shares[:-1]}
+    dealt = examples.withColumns(
+        {name: stratified_part(examples, draw("ticket", settings.seed, name), cuts[name]) for name in cuts}
     )
-    patterns = materialize(count_patterns(dealt, "fold", "step"))
-
     # Largest fits first, so that the small ones fill the gaps at the end.
     trials = [(step, fold) for step in reversed(range(steps)) for fold in range(folds)]
-    shared = replace(settings, max_tasks=math.ceil(settings.max_tasks / _FITS_AT_ONCE))
-    fits = [partial(_trial, patterns, shared, *trial) for trial in trials]
-    results = run_together(spark, fits, _FITS_AT_ONCE)
-    by_trial = dict(zip(trials, results))
+    with cached(dealt):
+        counts = dealt.groupBy("fold", "step", LABEL).count().collect()
+        fits = [partial(_trial, dealt, counts, settings, *trial) for trial in trials]
+        by_trial = dict(zip(trials, run_together(spark, fits, _FITS_AT_ONCE)))
 
     curve = []
     for step, share in enumerate(shares):
@@ -70,18 +63,18 @@ def cross_validated_curve(
     return small_frame(spark, curve, _CURVE)
 
 
-def _trial(patterns: DataFrame, settings: ForestSettings, step: int, fold: int) -> tuple[int, float, float]:
+def _trial(
+    dealt: DataFrame, counts: Sequence[Row], settings: ForestSettings, step: int, fold: int
+) -> tuple[int, float, float]:
     """The number of rows learned from, the F1 on them, and the F1 on the fold left out."""
-    used = (
-        patterns.where(f"fold = {fold} OR step <= {step}")
-        .groupBy((F.col("fold") != fold).alias("learned"), LABEL, "pattern")
-        .agg(F.sum("filas").alias("filas"))
-    )
-    forest = fit_forest(used.where("learned"), settings)
-    if forest is None:
+    class_rows = Counter()
+    for cell in counts:
+        if cell.fold != fold and cell.step <= step:
+            class_rows[cell[LABEL]] += cell["count"]
+    if not class_rows:
         return 0, 0.0, 0.0
-    matrices = confusion_matrix(score_patterns(forest, used), "learned", weight="filas")
+    used = dealt.where(f"fold = {fold} OR step <= {step}").withColumn("learned", F.col("fold") != fold)
+    forest = fit_forest(used.where("learned"), class_rows, settings)
+    matrices = confusion_matrix(with_scores(forest, used), "learned")
     results = {row.learned: row for row in with_metrics(matrices).collect()}
-    learned = results[True]
-    size = learned.vp + learned.fp + learned.fn + learned.vn
-    return size, learned.f1, results[False].f1 if False in results else 0.0
+    return class_rows.total(), results[True].f1, results[False].f1 if False in results else 0.0

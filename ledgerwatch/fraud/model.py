@@ -1,29 +1,25 @@
-"""The random forest, and the saved model that carries its own feature encoding.
-
-The forest learns from and scores the patterns of :mod:`ledgerwatch.fraud.patterns`. Every row
-counts through the weight of its pattern, and none is sampled away.
-"""
+"""The random forest, and the saved model that carries its own feature encoding."""
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch import domain, schemas
 from ledgerwatch.fraud.features import FEATURES, LABEL, FeatureEncoding
-from ledgerwatch.fraud.patterns import AMOUNT_BINS, PATTERN, spelled_out, with_pattern
-from ledgerwatch.fraud.sampling import SEED
-from ledgerwatch.sources.workspace import small_frame
+from ledgerwatch.fraud.sampling import SEED, draw, stratified_part
+from ledgerwatch.sources.workspace import cached, materialize, small_frame
 
 SCORE_COLUMNS = ("probabilidad_sospechosa", "prediccion_binaria")
 
-_PATTERNS_PER_TASK = 4000
-_SCORING_TASKS = 8
+# Every task ships statistics for every open node of every tree, so it needs this many rows to pay off.
+_ROWS_PER_TASK = 12_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _IMPORTANCES = schemas.struct(posicion=schemas.INT, variable=schemas.TEXT, importancia=schemas.DOUBLE)
 
@@ -32,36 +28,40 @@ _IMPORTANCES = schemas.struct(posicion=schemas.INT, variable=schemas.TEXT, impor
 class ForestSettings:
     """The forest's shape. The same rows and settings always give the same forest.
 
-    ``max_tasks`` does not need to grow with the data, since the patterns do not. Each task
-    ships statistics for every open node of every tree, so many of them slow a fit down.
+    It learns from at most ``max_rows`` labelled rows, give or take one. If there are more, the same
+    share of each class is drawn by hash. Scoring always covers every row.
     """
 
     trees: int = 200
     max_depth: int = 12
     min_split_rows: int = 5
     seed: int = SEED
-    max_tasks: int = 8
+    max_rows: int = 10_000_000
+
+
+FOREST = ForestSettings()
+
+
+def training_examples(balanced: DataFrame, settings: ForestSettings) -> DataFrame:
+    """The label and unrounded features of the rows to learn from, staged, each with a random ``ticket``."""
+    ticket = draw("event_id, sintetico_id", settings.seed, "example").alias("ticket")
+    examples = materialize(balanced.select(ticket, LABEL, *FEATURES))
+    share = settings.max_rows / max(examples.count(), 1)
+    return examples if share >= 1 else examples.where(stratified_part(examples, F.col("ticket"), [share]) == 0)
 
 
-def fit_forest(patterns: DataFrame, settings: ForestSettings) -> PipelineModel | None:
-    """Fit a forest on counted patterns, both classes weighted to the same total; None without rows."""
-    classes = patterns.groupBy(LABEL).agg(F.sum("filas"), F.count("*")).collect()
-    if not classes:
-        return None
-    class_rows = {label: rows for label, rows, _ in classes}
-    weights = [sum(class_rows.values()) / (len(classes) * class_rows.get(label, 1)) for label in (0, 1)]
-    tasks = math.ceil(sum(count for _, _, count in classes) / _PATTERNS_PER_TASK)
+def fit_forest(examples: DataFrame, class_rows: Mapping[int, int], settings: ForestSettings) -> PipelineModel:
+    """Fit a forest on :func:`training_examples` with these class sizes, weighted to equal totals."""
+    total = sum(class_rows.values())
+    weights = [total / (len(class_rows) * class_rows.get(label, 1)) for label in (0, 1)]
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     # Bootstrap samples follow partitions and row order, so both are fixed here.
-    weighted = (
-        patterns.repartition(min(tasks, settings.max_tasks), "pattern")
-        .sortWithinPartitions("pattern", LABEL)
-        .select(
-            "pattern",
-            (F.col("filas") * F.lit(weights)[F.col(LABEL)]).alias("peso"),
-            F.col(LABEL).cast("double").alias("clase", metadata=_TWO_CLASSES),
-        )
+    ordered = examples.repartition(math.ceil(total / _ROWS_PER_TASK), "ticket").sortWithinPartitions("ticket")
+    weighted = assembler.transform(ordered).select(
+        "features",
+        F.lit(weights)[F.col(LABEL)].alias("peso"),
+        F.col(LABEL).cast("double").alias("clase", metadata=_TWO_CLASSES),
     )
-    assembler = VectorAssembler(inputCols=PATTERN.names, outputCol="features")
     forest = RandomForestClassifier(
         labelCol="clase",
         weightCol="peso",
@@ -70,34 +70,32 @@ def fit_forest(patterns: DataFrame, settings: ForestSettings) -> PipelineModel |
         # Spark limits the children of a split; half each keeps smaller nodes whole.
         minInstancesPerNode=math.ceil(settings.min_split_rows / 2),
         featureSubsetStrategy="sqrt",
-        maxBins=AMOUNT_BINS,
         seed=settings.seed,
         cacheNodeIds=True,
         checkpointInterval=-1,
-        maxMemoryInMB=512,
     )
-    return PipelineModel([assembler, forest.fit(assembler.transform(spelled_out(weighted)))])
+    with cached(weighted):
+        return PipelineModel([assembler, forest.fit(weighted)])
 
 
-def score_patterns(forest: PipelineModel, patterns: DataFrame) -> DataFrame:
-    """Add the forest's probability of the suspicious class, and the class that follows from it."""
+def with_scores(model: Transformer, rows: DataFrame) -> DataFrame:
+    """Add the model's probability of the suspicious class, and the class that follows from it."""
     score = vector_to_array(F.col("probability"))[1].alias("probabilidad_sospechosa")
     flagged = F.col("probabilidad_sospechosa") > domain.DECISION_SCORE
-    scored = forest.transform(spelled_out(patterns)).select(*patterns.columns, score)
-    return scored.withColumn("prediccion_binaria", flagged.cast("int"))
+    return model.transform(rows).select(*rows.columns, score).withColumn("prediccion_binaria", flagged.cast("int"))
 
 
 @dataclass(frozen=True)
 class FraudModel:
-    """A standard Spark ML pipeline from model inputs to scores: encoding, bins and forest."""
+    """A standard Spark ML pipeline from model inputs to scores: encoding, assembly and forest."""
 
     pipeline: PipelineModel
 
     @classmethod
-    def assemble(cls, encoding: FeatureEncoding, bins: Bucketizer, forest: PipelineModel) -> "FraudModel":
+    def assemble(cls, encoding: FeatureEncoding, forest: PipelineModel) -> "FraudModel":
         """Put the fitted steps together, so that they can only be saved and used as one."""
         encode = SQLTransformer(statement=f"SELECT *, {', '.join(encoding.expressions())} FROM __THIS__")
-        return cls(PipelineModel([encode, bins, *forest.stages]))
+        return cls(PipelineModel([encode, *forest.stages]))
 
     @classmethod
     def load(cls, folder: str) -> "FraudModel":
@@ -114,18 +112,8 @@ class FraudModel:
         self.pipeline.save(folder)
 
     def score(self, inputs: DataFrame) -> DataFrame:
-        """Add the score and the predicted class to rows of ``model_inputs``.
-
-        The trees are walked once per distinct pattern instead of once per row. That reads
-        ``inputs`` twice, so stage or cache them if they are costly.
-        """
-        encode, bins, *forest = self.pipeline.stages
-        keyed = with_pattern(encode.transform(inputs), bins)
-        # Patterns are few bytes but much work, so Spark would merge them into too few tasks.
-        patterns = keyed.select("pattern").distinct().repartition(_SCORING_TASKS)
-        scores = score_patterns(PipelineModel(forest), patterns)
-        # One short row per pattern, whatever the number of inputs.
-        return keyed.join(F.broadcast(scores), "pattern", "left").select(*inputs.columns, *SCORE_COLUMNS)
+        """Add the score and the predicted class to rows of ``model_inputs``, without a shuffle."""
+        return with_scores(self.pipeline, inputs)
 
     def importances(self, spark: SparkSession, limit: int = 15) -> DataFrame:
         """The features that the forest relies on most, by their share of the impurity decrease."""

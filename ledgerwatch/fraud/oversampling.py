@@ -32,7 +32,8 @@ class Minority:
 def neighbors_in_minority(features: DataFrame, minority: Minority, slack: float = 0.0) -> DataFrame:
     """The five nearest other minority rows of every minority row, over all features."""
     points = features.where(F.col(LABEL) == minority.label)
-    return nearest_neighbors(points, "event_id", AMOUNT_FEATURE, Grid(DISCRETE_FEATURES), NEIGHBORS, slack)
+    grid = Grid(DISCRETE_FEATURES)
+    return nearest_neighbors(points, "event_id", AMOUNT_FEATURE, grid, NEIGHBORS, slack, count=minority.size)
 
 
 def synthetic_examples(features: DataFrame, minority: Minority, seed: int = SEED) -> DataFrame:

@@ -4,7 +4,6 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +11,10 @@ from ledgerwatch import schemas
 from ledgerwatch.concurrency import run_together
 from ledgerwatch.fraud import evaluation
 from ledgerwatch.fraud.features import INPUT_COLUMNS, LABEL, FeatureEncoding, model_inputs, with_label
-from ledgerwatch.fraud.model import SCORE_COLUMNS, ForestSettings, FraudModel, fit_forest
+from ledgerwatch.fraud.model import SCORE_COLUMNS, ForestSettings, FraudModel, fit_forest, training_examples
 from ledgerwatch.fraud.oversampling import Minority, balanced_set, synthetic_examples
-from ledgerwatch.fraud.patterns import amount_bins, amount_edges, count_patterns, with_pattern
 from ledgerwatch.fraud.sampling import SEED, TEST_SHARE, split_train_test
-from ledgerwatch.functions.times import time_literal
+from ledgerwatch.functions.times import time_literal, utc_now
 from ledgerwatch.operators import profiling
 from ledgerwatch.operators.ordering import with_serial
 from ledgerwatch.sources.tables import AppendOnlyTable, Lake
@@ -31,7 +29,6 @@ class TrainingData:
 
     inputs: DataFrame
     encoding: FeatureEncoding
-    bins: Bucketizer
     balanced: DataFrame
 
     @classmethod
@@ -47,25 +44,25 @@ class TrainingData:
         split = split_train_test(with_label(transactions), test_share, seed)
         train = split.where("conjunto = 'train'")
         joined = model_inputs(split, clients, accounts).select(*INPUT_COLUMNS, LABEL, "conjunto")
-        inputs, encoding, minority, edges = run_together(
+        inputs, encoding, minority = run_together(
             transactions.sparkSession,
             [
                 lambda: materialize(joined),
                 lambda: FeatureEncoding.fit(train, accounts),
                 lambda: Minority.of(train),
-                lambda: amount_edges(train),
             ],
         )
-        if not edges:
+        if not minority.size + minority.shortfall:
             raise ValueError("there are no transactions to train on")
         features = encoding.encode(inputs.where("conjunto = 'train'"))
         balanced = balanced_set(features, synthetic_examples(features, minority, seed))
-        return cls(inputs, encoding, amount_bins(edges, encoding), balanced)
+        return cls(inputs, encoding, balanced)
 
     def fit(self, settings: ForestSettings) -> FraudModel:
         """Fit the forest on the balanced train rows."""
-        patterns = materialize(count_patterns(with_pattern(self.balanced, self.bins)))
-        return FraudModel.assemble(self.encoding, self.bins, fit_forest(patterns, settings))
+        examples = training_examples(self.balanced, settings)
+        class_rows = dict(examples.groupBy(LABEL).count().collect())
+        return FraudModel.assemble(self.encoding, fit_forest(examples, class_rows, settings))
 
     def score_held_out(self, model: FraudModel) -> DataFrame:
         """The test rows with their own scores, computed once."""
@@ -73,6 +70,40 @@ class TrainingData:
         return materialize(scored.select("event_id", LABEL, "conjunto", *SCORE_COLUMNS))
 
 
+def run_training(
+    data: TrainingData, settings: ForestSettings, run: Lake, predictions: AppendOnlyTable
+) -> tuple[DataFrame, DataFrame]:
+    """Fit a model, save it with its report under ``run``, and append its test scores to ``predictions``.
+
+    Returns the scored test rows and the appended predictions.
+    """
+    model = data.fit(settings)
+
+    def evaluate() -> tuple[DataFrame, DataFrame]:
+        held_out = data.score_held_out(model)
+        steps = [
+            lambda: write_training_report(data, model, held_out, run),
+            lambda: append_predictions(held_out, predictions, utc_now()),
+        ]
+        return held_out, run_together(run.spark, steps)[1]
+
+    return run_together(run.spark, [lambda: save_model(model, run), evaluate])[1]
+
+
+def run_folder(lake: Lake, version: str | None = None) -> Lake:
+    """Where one training run keeps its model and report; by default it is named after the time."""
+    version = version or f"{utc_now():%Y%m%dT%H%M%S%f}"
+    return Lake(lake.spark, lake.path(f"entrenamientos/{version}"), lake.format)
+
+
+def save_model(model: FraudModel, run: Lake) -> str:
+    """Save the model of a training run, and return its folder."""
+    folder = run.path("modelo")
+    model.save(folder)
+    log.info("saved the fraud model in %s", folder)
+    return folder
+
+
 def held_out_metrics(held_out: DataFrame) -> DataFrame:
     """One row with the confusion matrix, accuracy, precision, recall, F1, AUC and Gini."""
     auc, gini = evaluation.area_under_roc(held_out).select("auc", "gini").first()

@@ -2,7 +2,10 @@
 
 import hashlib
 import json
-from json.encoder import encode_basestring_ascii
+import re
+import secrets
+from collections.abc import Iterator
+from typing import NoReturn
 
 import pandas as pd
 from pyspark.sql import Column
@@ -14,6 +17,9 @@ from ledgerwatch.schemas import TEXT
 # The quick integrity test of listings: is the stored hash, less its padding, as long as a seal?
 FULL_LENGTH_SEAL_SQL = "length(rtrim(hash_integridad)) = 64"
 
+# A bracket, or a string, inside which brackets mean nothing.
+_STRUCTURE = re.compile(r'[\[\]{}]|"[^"\\]*(?:\\.[^"\\]*)*"?', re.DOTALL)
+
 
 def event_fields(amount: Column) -> dict[str, Column]:
     """JSON text of the seven hashed fields of an event whose time text is in ``ts_texto``."""
@@ -37,33 +43,64 @@ def document_seal(document: Column | str) -> Column:
     return F.pandas_udf(_seals, TEXT).asNondeterministic()(document)
 
 
-class _Number(str):
-    """A JSON number, kept as it was written."""
-
+class _Sealer:
+    """Writes documents in canonical form with the compiled JSON reader and writer alone.
 
-def _canonical(value: object) -> str:
-    if isinstance(value, _Number):
-        return value
-    if isinstance(value, str):
-        return encode_basestring_ascii(value)
-    if isinstance(value, dict):
-        members = [f"{_canonical(key)}: {_canonical(value[key])}" for key in sorted(value)]
-        return "{" + ", ".join(members) + "}"
-    if isinstance(value, list):
-        return "[" + ", ".join(map(_canonical, value)) + "]"
-    return json.dumps(value, allow_nan=False)
+    A number passes through both as a string between two marks, which keeps it as it was written.
+    The mark is random, so no document can contain it.
+    """
 
+    def __init__(self):
+        self._mark = secrets.token_hex(8)
+        keep = f"{self._mark}<{{}}>{self._mark}".format
+        self._read = json.JSONDecoder(parse_int=keep, parse_float=keep, parse_constant=_refuse).decode
+        self._write = json.JSONEncoder(sort_keys=True, check_circular=False).encode
 
-def _seal(text: str) -> str | None:
-    try:
-        document = json.loads(text, parse_int=_Number, parse_float=_Number)
-        if not isinstance(document, dict):
+    def seal(self, text: str) -> str | None:
+        """The seal of a JSON object of any depth, or None for any other text."""
+        if not text.lstrip().startswith("{"):
+            return None
+        try:
+            try:
+                canonical = self._canonical(text, is_document=True)
+            except RecursionError:
+                canonical = "".join(self._canonical_by_levels(text))
+        except ValueError:
             return None
-        document.pop("hash_integridad", None)
-        return hashlib.sha256(_canonical(document).encode()).hexdigest()
-    except (ValueError, RecursionError):
-        return None
+        return hashlib.sha256(canonical.encode()).hexdigest()
+
+    def _canonical(self, text: str, is_document: bool) -> str:
+        value = self._read(text)
+        if is_document and isinstance(value, dict):
+            value.pop("hash_integridad", None)
+        return self._write(value).replace(f'"{self._mark}<', "").replace(f'>{self._mark}"', "")
+
+    def _canonical_by_levels(self, text: str) -> Iterator[str]:
+        """The same without recursion: each list or object is written alone, with stand-ins for those in it."""
+        written, levels, done = [], [[]], 0
+        for token in _STRUCTURE.finditer(text):
+            if token[0] in ("[", "{"):
+                levels[-1].append(text[done : token.start()])
+                levels.append([])
+                done = token.start()
+            elif token[0] in ("]", "}") and len(levels) > 1:
+                flat = "".join(levels.pop()) + text[done : token.end()]
+                levels[-1].append(f'["{self._mark}:{len(written)}"]')
+                written.append(self._canonical(flat, is_document=len(levels) == 1))
+                done = token.end()
+        if len(levels) > 1:
+            raise ValueError("a bracket is never closed")
+        waiting = [self._canonical("".join(levels[0]) + text[done:], is_document=False)]
+        while waiting:
+            pieces = re.split(rf'\["{self._mark}:(\d+)"\]', waiting.pop())
+            pieces[1::2] = [written[int(number)] for number in pieces[1::2]]
+            yield pieces[0]
+            waiting += reversed(pieces[1:])
+
+
+def _refuse(constant: str) -> NoReturn:
+    raise ValueError(f"{constant} is not JSON")
 
 
 def _seals(documents: pd.Series) -> pd.Series:
-    return documents.map(_seal, na_action="ignore")
+    return documents.map(_Sealer().seal, na_action="ignore")

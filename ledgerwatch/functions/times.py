@@ -1,6 +1,9 @@
 """Reading, writing and bucketing UTC wall-clock times."""
 
+from collections.abc import Iterable
 from datetime import date, datetime, timezone
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,6 +62,18 @@ def in_month(time: str, year: int, month: int) -> Column:
     return (F.col(time) >= time_literal(start)) & (F.col(time) < time_literal(end))
 
 
+def in_periods(time: str, periods: Iterable[str]) -> Column:
+    """Whether column ``time`` lies in any of the ``YYYY-MM`` periods, as one range per run of months."""
+
+    def start_of(count: int) -> Column:
+        return F.expr(f"TIMESTAMP_NTZ '{count // 12:04d}-{count % 12 + 1:02d}-01'")
+
+    counts = sorted({12 * int(period[:-3]) + int(period[-2:]) - 1 for period in periods})
+    runs = ([count for _, count in run] for _, run in groupby(enumerate(counts), lambda pair: pair[1] - pair[0]))
+    ranges = [(F.col(time) >= start_of(run[0])) & (F.col(time) < start_of(run[-1] + 1)) for run in runs]
+    return reduce(lambda earlier, later: earlier | later, ranges, F.lit(False))
+
+
 def utc_clock(instant: str) -> str:
     """SQL for the UTC wall-clock time of an instant, also in an hour that the session's zone repeats."""
     return f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({instant}) * INTERVAL 1 MICROSECOND"

@@ -50,13 +50,26 @@ class Panel:
     figures: tuple[str, str, str, str]
     shown: str = "true"
 
+    @property
+    def name(self) -> str:
+        """The name of the panel, and of the view that has its readable titles."""
+        return self.view.replace("vista_", "panel_")
+
+    @property
+    def _titled_columns(self) -> list[str]:
+        return [f"{column} AS `{title}`" for column, title in self.titles.items()]
+
     def of(self, source: DataFrame) -> DataFrame:
         """The view's rows, computed from a DataFrame."""
         return source.sparkSession.sql(self.query, source=source)
 
     def titled(self, rows: DataFrame) -> DataFrame:
         """The view's ``rows`` as the dashboard shows them, under readable titles."""
-        return rows.where(self.shown).select(*self.titles).toDF(*self.titles.values())
+        return rows.where(self.shown).selectExpr(*self._titled_columns)
+
+    def titled_query(self, view: str) -> str:
+        """The same as SQL over the published ``view``."""
+        return f"SELECT {', '.join(self._titled_columns)} FROM {view} WHERE {self.shown}"
 
     def main_figures(self, rows: DataFrame) -> DataFrame:
         """The view's ``rows`` in a layout that all panels share, so they can be compared."""
@@ -175,7 +188,8 @@ INTEGRITY = Panel(
     figures=("reporte_id", "1", "estado_integridad = 'ALERTA ✗'", "NULL"),
 )
 
-PANELS = (SUMMARY, DAILY, RISK_BANDS, MONTHLY, INTEGRITY)
+PREDICTION_PANELS = (SUMMARY, DAILY, RISK_BANDS, MONTHLY)
+PANELS = (*PREDICTION_PANELS, INTEGRITY)
 
 
 def prediction_rollup(predictions: DataFrame) -> DataFrame:
@@ -191,7 +205,7 @@ def publish_views(
     ``predictions`` and ``reports`` are SQL table names. They are resolved on every
     query, so the views show rows added later. The views are permanent in a
     ``database``, else they last as long as the session. One that fails is logged and
-    does not stop the others.
+    does not stop the others. Each gets a twin under the panel's name, with readable titles.
     """
     rollup = f"({_ROLLUP.format(predictions=predictions)})"
     kind, prefix = ("VIEW", f"{database}.") if database else ("TEMPORARY VIEW", "")
@@ -201,6 +215,7 @@ def publish_views(
         query = panel.query.format(source=reports if panel is INTEGRITY else rollup)
         try:
             spark.sql(f"CREATE OR REPLACE {kind} {name} AS {query}")
+            spark.sql(f"CREATE OR REPLACE {kind} {prefix}{panel.name} AS {panel.titled_query(name)}")
         except (PySparkException, Py4JJavaError):
             log.exception("could not publish the view %s", name)
         else:

@@ -10,35 +10,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def ordered_digest(parts: DataFrame, key: str, keep_bytes: int = 0) -> DataFrame:
-    """Hash, per text ``key``, the ``texto`` of its rows in the order of ``parte``.
-
-    Returns (key, sello, texto), where texto is the joined text if it has at most
-    ``keep_bytes`` bytes, else null.
+def ordered_digest(parts: DataFrame, key: str) -> DataFrame:
+    """Hash, per text ``key``, the ``texto`` of its rows in the order of ``parte``; returns (key, sello).
 
     SHA-256 cannot be split, so one task has to see every byte of a key. It is left
     with nothing else to do: callers sort and render bounded parts in parallel, and
     the task only streams them through the hash, in constant memory.
     """
     ordered = parts.repartition(key).sortWithinPartitions(key, "parte").select(key, "texto")
-    digest = partial(_digest_runs, key=key, keep_bytes=keep_bytes)
-    return ordered.mapInArrow(digest, f"{key} string, sello string, texto string")
-
-
-def _digest_runs(
-    batches: Iterator[pa.RecordBatch], key: str, keep_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    parts = (
-        part
-        for batch in batches
-        for part in zip(batch[key].to_pylist(), batch["texto"].cast(pa.binary()).to_pylist())
-    )
-    for name, run in groupby(parts, itemgetter(0)):
-        digest, kept, size = hashlib.sha256(), [], 0
+    return ordered.mapInArrow(partial(_digest_runs, key=key), f"{key} string, sello string")
+
+
+def runs_by_first_column(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[tuple]]]:
+    """The rows of sorted batches, in runs that are read one row at a time."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    return groupby(rows, itemgetter(0))
+
+
+def _digest_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    for name, run in runs_by_first_column(batches):
+        digest = hashlib.sha256()
         for _, text in run:
-            digest.update(text)
-            size += len(text)
-            if size <= keep_bytes:
-                kept.append(text)
-        row = (name, digest.hexdigest(), b"".join(kept) if size <= keep_bytes else None)
-        yield pa.record_batch([pa.array([value], pa.string()) for value in row], [key, "sello", "texto"])
+            digest.update(text.encode())
+        yield pa.record_batch({key: [name], "sello": [digest.hexdigest()]})

@@ -8,7 +8,7 @@ from ledgerwatch.functions.times import month_of
 from ledgerwatch.operators.dedup import first_arrivals
 from ledgerwatch.operators.joins import absent_from
 from ledgerwatch.sources.tables import Lake
-from ledgerwatch.sources.workspace import cached
+from ledgerwatch.sources.workspace import cached, materialize
 
 GOLD_KEY = ("periodo", "estado", "moneda")
 
@@ -58,22 +58,25 @@ def in_periods_of(totals: DataFrame, others: DataFrame) -> DataFrame:
 def restate_totals(transactions: DataFrame, events: DataFrame, lake: Lake) -> DataFrame:
     """Merge the valid ``events`` that the ledger lacks into its monthly totals, and return those.
 
-    The first run closes the books: it saves the ledger's totals and starts the table
-    from them. Merged events are remembered, so sending them again changes nothing, and
-    only the months that gained an event are rewritten.
+    The first run starts the table from the ledger's totals. Merged events are remembered, so
+    sending them again changes nothing. Every run takes the totals and the known ids from the same
+    ``transactions``, so an event that was loaded meanwhile counts once, as a transaction. Only the
+    months whose counts change are rewritten.
     """
-    closing = lake.table("gold_cierre", schemas.GOLD_TOTALS)
     merged_events = lake.table("eventos_agregados", GOLD_EVENTS)
     restated = lake.table("gold_corregido", schemas.MERGED_TOTALS, "periodo")
+    closing = lake.publish("gold_cierre", monthly_totals(transactions))
     if not restated.exists():
-        closing.overwrite(monthly_totals(transactions))
-        restated.overwrite(closing.read().withColumn("agregadas", F.lit(0)))
+        restated.overwrite(closing.withColumn("agregadas", F.lit(0)))
 
-    known = transactions.select("event_id").union(merged_events.read().select("event_id"))
-    with cached(first_arrivals(events.where("ts IS NOT NULL").select(*GOLD_EVENTS.names))) as firsts:
-        merged_events.append(absent_from(known, firsts, "event_id"))
-    with cached(merge_totals(closing.read(), monthly_totals(merged_events.read()))) as totals:
-        changed = totals.join(restated.read(), [*GOLD_KEY, "agregadas"], "left_anti")
+    remembered = merged_events.read()
+    firsts = first_arrivals(events.where("ts IS NOT NULL").select(*GOLD_EVENTS.names))
+    fresh = firsts.join(remembered, "event_id", "left_anti").withColumn("fresh", F.lit(True))
+    sent = materialize(fresh.unionByName(remembered, allowMissingColumns=True))
+    unloaded = materialize(absent_from(transactions, sent, "event_id"))
+    merged_events.append(unloaded.where("fresh"))
+    with cached(merge_totals(closing, monthly_totals(unloaded))) as totals:
+        changed = totals.join(restated.read(), [*GOLD_KEY, "total_transacciones", "agregadas"], "left_anti")
         restated.replace_partitions(in_periods_of(totals, changed))
 
     change = F.expr("""

@@ -1,16 +1,20 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.session import SHUFFLE_PARTITIONS
+from ledgerwatch.sources.workspace import materialize
 
 _HOT_KEY_SAMPLE = 0.01
 _MAX_HOT_KEYS = 1024
 _MAX_SALTS = 8192
 _MAX_BROADCAST_HASHES = 2_000_000
+# Beyond this many scans of a key column, one shuffle of it costs less.
+_MAX_SCANS = 32
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -78,13 +82,19 @@ def might_be_in(rows: DataFrame, few: DataFrame, key: str, or_else: Column | Non
 def absent_from(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` is not in ``stored``; the key is unique on both sides.
 
-    Spark cannot broadcast the left side of an anti join. A small load against a large
-    table therefore first picks out the stored keys it meets, so that the table is
-    scanned but never shuffled.
+    Spark cannot broadcast the left side of an anti join. A load against a large table
+    therefore first picks out the stored keys it meets, so that the table is scanned but not
+    shuffled. That takes one scan per two million rows, and is given up above 64 million.
+    ``rows`` are read several times, so they should be staged.
     """
     taken = stored.select(key)
-    if not fits_broadcast(taken):
-        taken = might_be_in(taken, rows, key)
+    scans = 0 if fits_broadcast(taken) else rows.count() // (_MAX_BROADCAST_HASHES + 1) + 1
+    hashes = rows.select(F.xxhash64(key).alias("_hash"))
+    if 0 < scans <= _MAX_SCANS:
+        shares = (hashes.where(F.pmod("_hash", F.lit(scans)) == scan) for scan in range(scans))
+        met = [taken.join(F.broadcast(share), F.xxhash64(key) == F.col("_hash"), "left_semi") for share in shares]
+        # Staging them in turn keeps one broadcast in use at a time.
+        taken = met[0] if scans == 1 else reduce(DataFrame.union, map(materialize, met))
     return rows.join(taken, key, "left_anti").select(*rows.columns)
 
 

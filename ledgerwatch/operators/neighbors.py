@@ -49,12 +49,13 @@ def nearest_neighbors(
     k: int,
     slack: float = 0.0,
     block_rows: int = _BLOCK_ROWS,
+    count: int | None = None,
 ) -> DataFrame:
     """Each point's ``k`` nearest other points by Euclidean distance.
 
     ``key`` is a unique text column, ``line`` a double column and ``grid`` the integer
     columns. With ``slack`` above 0 fewer cells are probed, and a distance may exceed the
-    true one by that fraction.
+    true one by that fraction. Giving the ``count`` of the points spares a pass.
 
     Returns (key, rango, vecino_id, distancia, posicion, origen, vecino), where posicion
     numbers the points from 1 and the last two are structs of both points' coordinates.
@@ -63,7 +64,7 @@ def nearest_neighbors(
     located = points.select(F.col(key).alias("id"), grid.cell().alias("cell"), F.col(line).alias("x"))
     ordered = with_position(located, ["cell", "x", "id"])
 
-    count = ordered.count()
+    count = ordered.count() if count is None else count
     per_core = max(math.ceil(count / spark.sparkContext.defaultParallelism), _MIN_BLOCK_ROWS)
     size = max(min(block_rows, per_core), k, math.ceil(count / _MAX_BLOCKS))
     tasks = min(math.ceil(max(count, 1) / size), int(spark.conf.get(SHUFFLE_PARTITIONS)))

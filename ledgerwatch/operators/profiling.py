@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerwatch import schemas
 from ledgerwatch.functions.rules import is_suspicious, ratio
 from ledgerwatch.functions.times import month_of
-from ledgerwatch.operators.selection import values_at_ranks
+from ledgerwatch.operators.selection import values_from_histogram
 from ledgerwatch.sources.workspace import small_frame
 
 _QUARTILES = {"p25": 0.25, "mediana": 0.5, "p75": 0.75}
@@ -22,6 +22,8 @@ _LIMB = 10**9
 
 # A ledger amount as a whole number of cents.
 _CENTS = "bigint(monto * 100)"
+# Amounts within about 1% share a bucket, so a histogram needs no extremes and has a few thousand rows.
+_MAGNITUDE = "floor(100 * signum(cents) * log1p(abs(cents)))"
 
 # A quantile sketch of this accuracy is off by at most 0.01% of the rows.
 SKETCH_ACCURACY = 10_000
@@ -43,14 +45,32 @@ class AmountMoments:
 
     @classmethod
     def of(cls, transactions: DataFrame) -> "AmountMoments":
-        """Take the moments of monto in one pass. Squares are summed in limbs that cannot overflow."""
-        amounts = transactions.selectExpr(f"{_CENTS} AS cents")
+        """Take the moments of monto in one pass."""
+        return cls.per_bucket(transactions)[0]
+
+    @classmethod
+    def per_bucket(cls, transactions: DataFrame, *bucket: str) -> list["AmountMoments"]:
+        """The moments for each value of SQL over ``cents``. Squares are summed in limbs that cannot overflow."""
+        amounts = transactions.selectExpr(f"{_CENTS} AS cents").where("cents IS NOT NULL")
         limbs = amounts.selectExpr("cents", f"cents DIV {_LIMB} AS high", f"cents % {_LIMB} AS low")
         terms = ("cents", "high * high", "high * low", "low * low")
-        sums = [f"sum(CAST({term} AS DECIMAL(28)))" for term in terms]
-        figures = limbs.selectExpr("count(cents)", "min(cents)", "max(cents)", *sums).first()
-        count, smallest, largest, total, high, mixed, low = (int(each or 0) for each in figures)
-        return cls(count, total, high * _LIMB**2 + 2 * mixed * _LIMB + low, smallest, largest)
+        figures = ["count(*)", "min(cents)", "max(cents)", *(f"sum(CAST({term} AS DECIMAL(28)))" for term in terms)]
+        moments = []
+        for row in limbs.groupBy(*map(F.expr, bucket)).agg(*map(F.expr, figures)).collect():
+            count, smallest, largest, total, high, mixed, low = (int(each or 0) for each in row[len(bucket) :])
+            moments.append(cls(count, total, high * _LIMB**2 + 2 * mixed * _LIMB + low, smallest, largest))
+        return moments
+
+    @classmethod
+    def combined(cls, parts: Sequence["AmountMoments"]) -> "AmountMoments":
+        """The moments of several disjoint sets of amounts together."""
+        return cls(
+            sum(part.count for part in parts),
+            sum(part.total for part in parts),
+            sum(part.squares for part in parts),
+            min((part.smallest for part in parts), default=0),
+            max((part.largest for part in parts), default=0),
+        )
 
     def mean(self) -> float | None:
         """The mean amount, or None without rows."""
@@ -66,13 +86,14 @@ class AmountMoments:
 
 def amount_profile(transactions: DataFrame) -> DataFrame:
     """One row with the exact count, mean, sample deviation and interpolated quartiles of monto."""
-    moments = AmountMoments.of(transactions)
+    buckets = AmountMoments.per_bucket(transactions, _MAGNITUDE)
+    moments = AmountMoments.combined(buckets)
     quartiles = [None] * len(_QUARTILES)
     if moments.count:
         places = [Fraction(share) * (moments.count - 1) for share in _QUARTILES.values()]
         ranks = [nearest(place) for place in places for nearest in (math.floor, math.ceil)]
         amounts = transactions.selectExpr("0 AS group", f"{_CENTS} AS value")
-        found = values_at_ranks(amounts, lambda _: ranks, moments.smallest, moments.largest)[0]
+        found = values_from_histogram(amounts, ranks, ((each.smallest, each.largest, each.count) for each in buckets))
         quartiles = [
             float((below + (above - below) * (place % 1)) / 100)
             for place, below, above in zip(places, found[::2], found[1::2])

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerwatch import schemas
+from ledgerwatch.functions.costly import with_costly_column
 from ledgerwatch.functions.hashing import FULL_LENGTH_SEAL_SQL, document_seal
-from ledgerwatch.functions.json_fields import as_count, as_number, as_text, with_parsed_object
+from ledgerwatch.functions.json_fields import as_count, as_number, as_text
 from ledgerwatch.functions.rules import over_threshold
 from ledgerwatch.functions.times import month_of, parse_time
 from ledgerwatch.operators.alerts import blocked, find_alerts, totals_per_month
@@ -23,7 +24,8 @@ def _variants(*names: str) -> str:
 
 
 def _opened(reports: DataFrame, *fields: str) -> DataFrame:
-    return with_parsed_object(reports, "contenido_json", ", ".join(fields), "doc")
+    """Add the ``fields`` of each document as doc. Stored documents are well-formed, so one parse does."""
+    return with_costly_column(reports, "doc", F.from_json("contenido_json", ", ".join(fields)))
 
 
 def _alerts_listed() -> Column:
@@ -137,11 +139,16 @@ def trace_alerts(reports: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
+def listed_events(reports: DataFrame) -> DataFrame:
+    """The reporte_id, periodo and event_id of every alert that a document lists."""
+    entries = _opened(reports, _ALERT_LIST).select("reporte_id", "periodo", F.explode("doc.alertas_regulatorias"))
+    return entries.withColumn("event_id", F.try_variant_get("col", "$.event_id", "string")).drop("col")
+
+
 def unlisted_alerts(reports: DataFrame, transactions: DataFrame, clients: DataFrame) -> DataFrame:
     """Today's alerts that their month's current document does not list, each with the likely reason."""
     documents = current_documents(reports)
-    entries = _opened(documents, _ALERT_LIST).select("periodo", F.explode("doc.alertas_regulatorias"))
-    listed = entries.select("periodo", F.try_variant_get("col", "$.event_id", "string").alias("event_id"))
+    listed = listed_events(documents).drop("reporte_id")
     alerts = find_alerts(transactions, blocked(clients)).withColumn("periodo", month_of("ts"))
     return (
         alerts.join(listed.distinct(), ["periodo", "event_id"], "left_anti")

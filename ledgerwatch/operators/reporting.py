@@ -1,15 +1,16 @@
 """Monthly statistics and the sealed report documents built from them.
 
 A document lists every alert of its month, so it can outgrow any one task. It is
-therefore handled as ordered text parts: alerts are sorted and rendered in
-parallel, and both the seal and the export only stream through the parts.
+therefore built as ordered text parts: alerts are sorted and rendered in parallel,
+and one pass streams each month's parts through the hash and into its export.
 """
 
+import hashlib
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +23,11 @@ from ledgerwatch.functions.json_text import (
     json_string,
 )
 from ledgerwatch.functions.rules import over_threshold, ratio, state_counts
-from ledgerwatch.functions.times import format_time, month_of, time_literal
+from ledgerwatch.functions.times import format_time, in_periods, month_of, time_literal
 from ledgerwatch.operators.alerts import alert_order, blocked, find_alerts
-from ledgerwatch.operators.digests import ordered_digest
+from ledgerwatch.operators.digests import runs_by_first_column
+from ledgerwatch.sources.exports import ReportExports
+from ledgerwatch.sources.tables import AppendOnlyTable
 from ledgerwatch.sources.workspace import materialize, small_frame
 
 AUTHOR = "ledgerwatch"
@@ -43,20 +46,19 @@ REPORT_COLUMNS = (
     "contenido_json",
 )
 
-# The longest document that is also stored in a table cell; about what a JSONB value can hold.
-MAX_CELL_BYTES = 255 << 20
 _ALERTS_PER_PART = 256
-
-# Places of a document's fixed parts. The alerts lie between the first two.
-_OPENING, _SUMMARY, _CLOSING = -1, (1 << 63) - 2, (1 << 63) - 1
-
-
-@dataclass(frozen=True)
-class SealedReports:
-    """One row per report, and the same documents as rows of (periodo, parte, texto)."""
-
-    rows: DataFrame
-    parts: DataFrame
+# The place of the part that follows all alerts.
+_SUMMARY = (1 << 63) - 1
+_STATED = schemas.struct(
+    reporte_id=schemas.TEXT,
+    estadisticas=schemas.struct(
+        total_monto_clp=schemas.REPORT_MONEY,
+        monto_promedio=schemas.DOUBLE,
+        **dict.fromkeys(("total_transacciones", *PARTIAL_COUNTS), schemas.LONG),
+    ),
+    total_alertas_regulatorias=schemas.LONG,
+    hash_integridad=schemas.TEXT,
+)
 
 
 def monthly_statistics(transactions: DataFrame, always: Sequence[str] = ()) -> DataFrame:
@@ -81,60 +83,78 @@ def monthly_statistics(transactions: DataFrame, always: Sequence[str] = ()) -> D
 
 def report_id(run_time: datetime) -> Column:
     """The id of the report for column periodo that a run at ``run_time`` makes."""
-    return F.concat(F.lit("RPT-"), "periodo", F.lit(f"-{run_time:%H%M%S}"))
+    return F.format_string(_id_format(run_time), "periodo")
+
+
+def export_reports(
+    transactions: DataFrame, clients: DataFrame, periods: Sequence[str], run_time: datetime, exports: ReportExports
+) -> DataFrame:
+    """Build, seal and export a report for each of the ``periods``, and return their table rows.
+
+    Each row holds its whole document, read back from the export. A document that no table cell
+    can hold is exported all the same, and then raises an error instead of giving a row.
+    """
+    transactions = transactions.where(in_periods("ts", periods))
+    figures = monthly_statistics(transactions, periods).withColumns(
+        {"reporte_id": report_id(run_time), "total_monto_clp": F.col("total_monto").cast(schemas.REPORT_MONEY)}
+    )
+    summaries = figures.select("periodo", F.lit(_SUMMARY), F.lit(0), _summary_members(run_time))
+    parts = _alert_parts(find_alerts(transactions, blocked(clients))).union(summaries)
+    ordered = parts.repartition("periodo").sortWithinPartitions("periodo", "parte")
+    exports.write(ordered.mapInArrow(_sealed_lines, "periodo string, parte long, texto string"))
 
+    # A document's last line has everything but its alerts, so only that line is parsed.
+    last_line = F.substring_index("contenido_json", "\n], ", -1)
+    stated = exports.read(periods).withColumn("stated", F.from_json(F.concat(F.lit("{"), last_line), _STATED))
+    rows = stated.select("*", "stated.*", "stated.estadisticas.*")
+    named = rows.withColumnRenamed("total_alertas_regulatorias", "total_alertas")
+    return materialize(named.select(*REPORT_COLUMNS, time_literal(run_time).alias("fecha_generacion")))
 
-def build_reports(
+
+def free_periods(archive: AppendOnlyTable, periods: Sequence[str], run_time: datetime) -> list[str]:
+    """Those ``periods`` whose report id for this ``run_time`` is not taken yet."""
+    period_of = {_id_format(run_time) % period: period for period in periods}
+    taken = archive.read().select("reporte_id").where(F.col("reporte_id").isin(list(period_of))).collect()
+    return sorted(set(periods) - {period_of[row.reporte_id] for row in taken})
+
+
+def issue_absent_reports(
     transactions: DataFrame,
     clients: DataFrame,
+    periods: Sequence[str],
     run_time: datetime,
-    always: Sequence[str] = (),
-    max_cell_bytes: int = MAX_CELL_BYTES,
-) -> SealedReports:
-    """Build and seal a report for each month of ``transactions`` and each period in ``always``.
+    archive: AppendOnlyTable,
+    exports: ReportExports,
+) -> dict[str, bool]:
+    """Export and store the reports whose ids are free. Returns every period's id, and whether it was.
 
-    A document longer than ``max_cell_bytes`` is sealed and exported whole like any
-    other, but its row has a null contenido_json.
+    The export comes first, so a run that fails in between is repeated whole, not skipped.
     """
-    alerts = materialize(_alert_parts(find_alerts(transactions, blocked(clients))))
-    listed = alerts.groupBy("periodo").agg(
-        F.sum("alertas").alias("total_alertas"), F.min("parte").alias("first_part")
-    )
-    figures = materialize(
-        monthly_statistics(transactions, always)
-        .join(listed, "periodo", "left")
-        .withColumns(
-            {
-                "reporte_id": report_id(run_time),
-                "total_monto_clp": F.col("total_monto").cast(schemas.REPORT_MONEY),
-                "total_alertas": F.zeroifnull("total_alertas"),
-                "fecha_generacion": time_literal(run_time),
-            }
-        )
-    )
+    free = free_periods(archive, periods, run_time)
+    if free:
+        archive.append(export_reports(transactions, clients, free, run_time, exports))
+    return {_id_format(run_time) % period: period in free for period in periods}
 
-    # figures has one row per calendar month, whatever the number of transactions.
-    entries = alerts.join(F.broadcast(figures), "periodo").selectExpr(
-        "periodo", "parte", "concat(IF(parte = first_part, '', ', '), texto) AS texto"
-    )
-    opening = _part(figures, _OPENING, F.lit('{"alertas_regulatorias": ['))
-    summary = _part(figures, _SUMMARY, F.concat(F.lit("], "), _summary_members(run_time)))
-    body = opening.union(entries).union(summary)
-
-    unsealed = body.union(_part(figures, _CLOSING, F.lit("}")))
-    seals = ordered_digest(unsealed, "periodo", keep_bytes=max_cell_bytes)
-    closing = F.expr("""concat(', "hash_integridad": "', hash_integridad, '"}')""")
-    rows = materialize(
-        seals.join(F.broadcast(figures), "periodo")
-        .withColumnRenamed("sello", "hash_integridad")
-        .withColumn("contenido_json", F.concat(F.expr("left(texto, length(texto) - 1)"), closing))
-        .select(*REPORT_COLUMNS, "fecha_generacion")
-    )
-    return SealedReports(rows, body.union(_part(rows, _CLOSING, closing)))
+
+def _id_format(run_time: datetime) -> str:
+    return f"RPT-%s-{run_time:%H%M%S}"
 
 
-def _part(months: DataFrame, place: int, text: Column) -> DataFrame:
-    return months.select("periodo", F.lit(place).cast("long").alias("parte"), text.alias("texto"))
+def _sealed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each month's ordered parts into the lines of its document, the last of which holds the seal."""
+    for period, parts in runs_by_first_column(batches):
+        digest, listed = hashlib.sha256(), 0
+        for _, place, alerts, text in parts:
+            opening = "" if listed else '{"alertas_regulatorias": ['
+            if place == _SUMMARY:
+                line = f'], {text}, "total_alertas_regulatorias": {listed}'
+                digest.update(f"{opening}{line}}}".encode())
+                line = (opening and f"{opening}\n") + f'{line}, "hash_integridad": "{digest.hexdigest()}"}}'
+            else:
+                line = (opening or ", ") + text
+                digest.update(line.encode())
+                listed += alerts
+            yield pa.record_batch({"periodo": [period], "parte": [place], "texto": [line]})
 
 
 def _alert_parts(alerts: DataFrame) -> DataFrame:
@@ -157,7 +177,7 @@ def _alert_parts(alerts: DataFrame) -> DataFrame:
 
 
 def _summary_members(run_time: datetime) -> Column:
-    """Everything in a document that sorts after its list of alerts."""
+    """Everything in a document that sorts between its list of alerts and their number."""
     counts = ("total_transacciones", *PARTIAL_COUNTS)
     statistics = json_object(
         total_monto_clp=json_cents("total_monto_clp"),
@@ -169,6 +189,5 @@ def _summary_members(run_time: datetime) -> Column:
         reporte_id=json_string("reporte_id"),
         periodo=json_string("periodo"),
         estadisticas=statistics,
-        total_alertas_regulatorias=F.col("total_alertas").cast("string"),
         **{name: F.lit(json.dumps(value)) for name, value in fixed.items()},
     )

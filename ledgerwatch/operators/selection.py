@@ -34,7 +34,20 @@ def values_at_ranks(
     narrows the span to one bucket. That is at most six scans for 64-bit values,
     however they are skewed or tied.
     """
-    histograms = _histograms(rows, {_Span(group, low, high) for group in groups})
+    return _select(rows, ranks, _histograms(rows, {_Span(group, low, high) for group in groups}))
+
+
+def values_from_histogram(
+    rows: DataFrame, ranks: Sequence[int], buckets: Iterable[tuple[int, int, int]]
+) -> list[int]:
+    """The same for rows that are all of group 0, if disjoint buckets (low, high, size) of them are known."""
+    known = sorted((_Span(0, low, high), size) for low, high, size in buckets)
+    return _select(rows, lambda _: ranks, {_Span(0, known[0][0].low, known[-1][0].high): known})[0]
+
+
+def _select(
+    rows: DataFrame, ranks: Callable[[int], Sequence[int]], histograms: dict[_Span, list[tuple[_Span, int]]]
+) -> dict[int, list[int]]:
     values = {span.group: [] for span in histograms}
     targets = [
         (span, rank)

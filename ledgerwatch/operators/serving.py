@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch import schemas
+from ledgerwatch.concurrency import run_together
 from ledgerwatch.functions.rules import cents, names_where
 from ledgerwatch.functions.times import processing_time
 from ledgerwatch.operators.dedup import first_arrivals
 from ledgerwatch.operators.joins import absent_from, key_flags, lookup
 from ledgerwatch.sources.tables import AppendOnlyTable
-from ledgerwatch.sources.workspace import cached
+from ledgerwatch.sources.workspace import materialize
 
 _CONTENT = ("cliente_id", "cuenta_id", "monto", "moneda", "estado", "ts", "hash_evento")
 
@@ -33,14 +34,21 @@ class ServingLoader:
         """Add the first loadable copy of each valid event that is not stored yet.
 
         Events that would break a constraint go to ``set_aside`` with their reasons.
-        What is stored is looked up afresh, so a retry adds nothing twice.
+        What is stored is looked up afresh, so a retry adds nothing twice. Both steps are staged
+        in the shared folder, so a backlog of any size takes no executor memory. Finding busy
+        accounts may read ``events`` once more, so stage them if they are costly.
         """
-        with cached(self._with_obstacles(events)) as checked:
-            set_aside(checked.where(F.isnotnull("motivos")))
-            firsts = first_arrivals(checked.where(F.isnull("motivos")))
-            new = absent_from(self.table.read(), firsts, "event_id")
-            stamped = new.withColumns({"monto": cents("monto"), "procesado_en": processing_time()})
-            self.table.append(stamped.select(*schemas.TRANSACTIONS.names))
+        checked = materialize(self._with_obstacles(events))
+        _, firsts = run_together(
+            checked.sparkSession,
+            [
+                lambda: set_aside(checked.where(F.isnotnull("motivos"))),
+                lambda: materialize(first_arrivals(checked.where(F.isnull("motivos")))),
+            ],
+        )
+        new = absent_from(self.table.read(), firsts, "event_id")
+        stamped = new.withColumns({"monto": cents("monto"), "procesado_en": processing_time()})
+        self.table.append(stamped.select(*schemas.TRANSACTIONS.names))
 
     def _with_obstacles(self, events: DataFrame) -> DataFrame:
         known = {

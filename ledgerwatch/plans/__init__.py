@@ -2,6 +2,8 @@
 
 Every job takes a session and ``data_dir``, the folder of source tables, and returns a
 DataFrame. Source tables are never changed. A job that writes also takes
-``output_dir``; running it again with the same one continues from what is stored
-there. Without one it works in a new folder under ``spark.checkpoint.dir``.
+``output_dir``, the lake. It sees the rows that earlier jobs loaded there, and running
+it again continues from what is stored. Without one it works in a new folder under
+``spark.checkpoint.dir``. To let any other job see a lake or the database, pass a
+:class:`ledgerwatch.sources.dataset.Stores` as ``data_dir``.
 """

@@ -3,20 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.operators import compliance
-from ledgerwatch.sources.dataset import Dataset
+from ledgerwatch.sources.dataset import DataDir, Dataset
 
 
-def split_payment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_payment_alerts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find clients who passed the reporting threshold within a day, in payments that each stay below it."""
     return compliance.split_payments(Dataset(spark, data_dir).transactions)
 
 
-def account_ownership_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_ownership_check(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find clients who pay from accounts they do not own, which both foreign keys allow."""
     data = Dataset(spark, data_dir)
     return compliance.use_of_foreign_accounts(data.transactions, data.accounts)
 
 
-def tax_id_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def tax_id_check(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find clients whose tax id is unusable, or is another client's in a different spelling."""
     return compliance.faulty_tax_ids(Dataset(spark, data_dir).clients)

@@ -5,10 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.operators import dashboard
-from ledgerwatch.sources.dataset import Dataset
+from ledgerwatch.sources.dataset import DataDir, Dataset
 
 
-def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Sum up all predictions: how many, the alert and near-miss rates, and their time range.
 
     A near miss is an unflagged prediction with a score above 0.3. The dashboard calls their share
@@ -17,28 +17,41 @@ def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.SUMMARY.of(_rollup(spark, data_dir))
 
 
-def predictions_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def predictions_daily(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count suspicious and legitimate predictions per day; the panel shows the latest thirty days."""
     return dashboard.DAILY.of(_rollup(spark, data_dir))
 
 
-def alerts_by_risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def alerts_by_risk_band(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count the model's alerts per risk band, with their mean score."""
     return dashboard.RISK_BANDS.of(_rollup(spark, data_dir))
 
 
-def alert_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_trend_monthly(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Follow the model's alert rate from month to month."""
     return dashboard.MONTHLY.of(_rollup(spark, data_dir))
 
 
-def report_integrity_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_integrity_panel(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show the twelve latest reports, warning about any whose hash is not as long as a seal."""
     return dashboard.INTEGRITY.of(Dataset(spark, data_dir).reports)
 
 
-def dashboard_views_publish(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Publish the five panels as views, and read the main figures back from them by name."""
+def dashboard_panel(spark: SparkSession, data_dir: DataDir, name: str = dashboard.SUMMARY.name) -> DataFrame:
+    """Show one panel as the dashboard does, under readable column titles."""
+    panels = {panel.name: panel for panel in dashboard.PANELS}
+    if name not in panels:
+        raise ValueError(f"name must be one of {', '.join(panels)}")
+    panel = panels[name]
+    source = Dataset(spark, data_dir).reports if panel is dashboard.INTEGRITY else _rollup(spark, data_dir)
+    return panel.titled(panel.of(source))
+
+
+def dashboard_views_publish(spark: SparkSession, data_dir: DataDir, database: str | None = None) -> DataFrame:
+    """Publish the five panels as views, and read the main figures back from them by name.
+
+    Each view ``vista_...`` has a twin ``panel_...`` with readable column titles.
+    """
     data = Dataset(spark, data_dir)
     published = dashboard.publish_views(
         spark, data.sql_name("predicciones_modelo"), data.sql_name("reportes_regulatorios"), database
@@ -49,5 +62,5 @@ def dashboard_views_publish(spark: SparkSession, data_dir: str, database: str |
     return reduce(DataFrame.union, figures)
 
 
-def _rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def _rollup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return dashboard.prediction_rollup(Dataset(spark, data_dir).predictions)

@@ -1,10 +1,11 @@
 """Worked examples: the jobs that need arguments, with values that suit the sample data."""
 
+import secrets
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.plans import lakehouse, ledger_audit, lookups, model_training, privacy, regulatory
+from ledgerwatch.plans import end_to_end, lakehouse, ledger_audit, lookups, model_training, privacy, regulatory
 
 
 def transactions_page(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,5 +61,20 @@ def fraud_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymized_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An export under a made-up secret. It is public, so it protects nothing but sample data."""
-    return privacy.export_pseudonymized(spark, data_dir, secret="example-only")
+    """A one-off export under a random secret that is not kept, so nobody can link it to another."""
+    return privacy.export_pseudonymized(spark, data_dir, secret=secrets.token_hex(32))
+
+
+def report_immutability_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What has happened to the reports since their backup of 1 January 2025."""
+    return ledger_audit.compare_reports_with_backup(spark, data_dir, taken_at=datetime(2025, 1, 1))
+
+
+def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A compaction drill at the end of September 2025."""
+    return lakehouse.compaction_drill(spark, data_dir, compact_at=datetime(2025, 10, 1))
+
+
+def month_close_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The close of all months that gain transactions, on the morning of 1 January 2026."""
+    return end_to_end.close_months(spark, data_dir, run_time=datetime(2026, 1, 1, 8, 30))

@@ -8,17 +8,17 @@ from ledgerwatch.concurrency import run_together
 from ledgerwatch.operators import governance
 from ledgerwatch.sources.catalog import lake_columns
 from ledgerwatch.sources.database import AUDIT_TABLES
-from ledgerwatch.sources.dataset import Dataset
+from ledgerwatch.sources.dataset import DataDir, Dataset, open_lake
 from ledgerwatch.sources.tables import Lake
 
 
-def security_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def security_audit(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Run all three checks, replace the stored report with their findings, and return its summary.
 
     The report is four tables under ``seguridad``. Only a forbidden privilege puts the overall state
     on alert; sensitive and personal columns are counted for review.
     """
-    data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
+    data, lake = open_lake(spark, data_dir, output_dir)
     sensitive = governance.sensitive_columns(data.column_catalog)
     personal = governance.prediction_table_columns(data.column_catalog).where("dato_personal")
     findings = {
@@ -32,7 +32,7 @@ def security_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
     return lake.publish("seguridad/resumen", governance.audit_summary(*stored))
 
 
-def sensitive_column_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensitive_column_scan(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the database's columns whose names suggest personal or financial data, with the reason.
 
     The reason is the first of ``domain.SENSITIVE_WORDS`` that occurs anywhere in the name, so some
@@ -41,12 +41,12 @@ def sensitive_column_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return governance.sensitive_columns(Dataset(spark, data_dir).column_catalog)
 
 
-def prediction_personal_data_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_personal_data_check(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check every column of the prediction tables, which must not identify a person."""
     return governance.prediction_table_columns(Dataset(spark, data_dir).column_catalog)
 
 
-def role_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def role_policy_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compare the privileges that each audited role holds with those its policy allows and demands.
 
     Each forbidden privilege is an alert. Missing ones are only listed, and only for a role that
@@ -56,18 +56,18 @@ def role_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return governance.audit_roles(data.role_policies, data.grants)
 
 
-def forbidden_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+def forbidden_grants(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the grants to revoke so that every role meets its policy."""
     data = Dataset(spark, data_dir)
     return governance.grants_to_revoke(data.role_policies, data.grants)
 
 
-def sensitive_access_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensitive_access_exposure(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show how much sensitive data each database role can read or change."""
     data = Dataset(spark, data_dir)
     return governance.exposure_by_role(data.grants, data.column_catalog)
 
 
-def lake_catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_catalog_scan(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Catalogue the audit tables as their files really are, marking the sensitive columns."""
     return governance.with_sensitivity(lake_columns(Dataset(spark, data_dir), AUDIT_TABLES))

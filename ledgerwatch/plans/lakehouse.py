@@ -1,7 +1,7 @@
 """From source events through the topic, Bronze, Silver and Gold to the serving table."""
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +13,19 @@ from ledgerwatch.operators import gold, silver
 from ledgerwatch.operators.dedup import first_arrivals
 from ledgerwatch.operators.events import decode_messages, recomputed_hash, seal_events
 from ledgerwatch.operators.serving import ServingLoader
-from ledgerwatch.sources.dataset import Dataset
+from ledgerwatch.sources.dataset import DataDir, Dataset, open_lake
+from ledgerwatch.sources.files import BATCH_BYTES
+from ledgerwatch.sources.layer_table import TARGET_FILE_BYTES
 from ledgerwatch.sources.tables import Lake
 from ledgerwatch.sources.topics import FolderTopic, open_topic
-from ledgerwatch.sources.workspace import materialize, new_dir
+from ledgerwatch.sources.workspace import materialize, new_dir, small_frame
 from ledgerwatch.streaming import layers
 from ledgerwatch.streaming.medallion import GOLD_SECONDS, run_medallion
+from ledgerwatch.streaming.replay import time_spans
 from ledgerwatch.streaming.runtime import finish
 
 
-def event_seal_publish(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+def event_seal_publish(spark: SparkSession, data_dir: DataDir, destination: str | None = None) -> DataFrame:
     """Hash and publish every source event, and read back the topic as a receiver would.
 
     The ``destination`` is ``kafka://servers/topic`` or a folder, by default a new one.
@@ -32,49 +35,49 @@ def event_seal_publish(spark: SparkSession, data_dir: str, destination: str | No
     return decode_messages(topic.read()).selectExpr("event_id", "hash_evento", "kafka_value AS mensaje")
 
 
-def bronze_ingest_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bronze_ingest_stream(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Stream the topic into Bronze, which keeps every record so that nothing received is lost.
 
     Each row has the raw text next to the decoded fields. Text that is not one JSON object leaves
     them all null, and an amount that is not a number leaves only itself null.
     """
-    lake = Lake.at(spark, output_dir)
-    finish(layers.start_bronze(Dataset(spark, data_dir).topic, lake, interval=None))
+    data, lake = open_lake(spark, data_dir, output_dir)
+    finish(layers.start_bronze(data.topic, lake, interval=None))
     return lake.bronze.read()
 
 
-def silver_validate_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def silver_validate_stream(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Stream the topic through Bronze into Silver, which holds the valid events, typed.
 
     Codes must match exactly. Repeats stay, hashes are not checked, and a time that cannot be read
     becomes null. ``silver_verified`` is the strict alternative.
     """
-    lake = Lake.at(spark, output_dir)
-    layers.catch_up(Dataset(spark, data_dir).topic, lake)
+    data, lake = open_lake(spark, data_dir, output_dir)
+    layers.catch_up(data.topic, lake)
     return lake.silver.read()
 
 
-def gold_monthly_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gold_monthly_rebuild(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Bring Silver up to date and replace all of Gold with its totals by month, state and currency.
 
     This is the way to repair Gold or to change its columns. Events without a readable time are
     counted under a null month, so the counts always add up to Silver's rows.
     """
-    lake = Lake.at(spark, output_dir)
-    layers.catch_up(Dataset(spark, data_dir).topic, lake)
+    data, lake = open_lake(spark, data_dir, output_dir)
+    layers.catch_up(data.topic, lake)
     totals = gold.monthly_totals(lake.silver.read())
     lake.gold.overwrite(totals.withColumn("generado_en", processing_time()))
     return lake.gold.read()
 
 
-def silver_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def silver_quarantine(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Split all messages into valid and quarantined ones, and return those with their reasons.
 
     They go to the tables ``silver_valido`` and ``cuarentena``. A quarantined row keeps its raw
     text, so that the sender can be shown what was wrong; motivos names every rule it broke.
     """
-    lake = Lake.at(spark, output_dir)
-    decoded = decode_messages(Dataset(spark, data_dir).messages)
+    data, lake = open_lake(spark, data_dir, output_dir)
+    decoded = decode_messages(data.messages)
     _, quarantine = run_together(
         spark,
         [
@@ -85,15 +88,15 @@ def silver_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None
     return quarantine
 
 
-def silver_verified(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def silver_verified(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Build the strict Silver: one hash-checked row per event. Failing messages are quarantined.
 
     The currency is trimmed and upper-cased, and the time must be readable. The earliest copy that
     passes is kept, so a damaged one does not hide a good one. Writes ``silver_verificado`` and
     ``cuarentena_estricta``.
     """
-    lake = Lake.at(spark, output_dir)
-    checked = silver.verify_strictly(decode_messages(Dataset(spark, data_dir).messages))
+    data, lake = open_lake(spark, data_dir, output_dir)
+    checked = silver.verify_strictly(decode_messages(data.messages))
     failed = F.isnotnull("motivos")
     staged = materialize(checked.withColumn("kafka_value", F.when(failed, F.col("kafka_value"))))
     firsts = first_arrivals(staged.where(~failed).select(*schemas.TYPED_EVENTS.names))
@@ -108,65 +111,65 @@ def silver_verified(spark: SparkSession, data_dir: str, output_dir: str | None =
     return verified
 
 
-def serving_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def serving_load(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Load the topic's new events into a copy of the serving table; nueva marks what was added.
 
     An event needs a readable time, a hash, an amount that the ledger can hold, and no unknown
     client or account. Others go to ``carga_apartadas`` with their reasons. Stored rows never
     change, and loading again adds nothing.
     """
-    data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
+    data, lake = open_lake(spark, data_dir, output_dir)
     serving = data.copy_in(lake, "transacciones_procesadas")
     loader = ServingLoader(serving, lambda: data.clients, lambda: data.accounts)
-    events = silver.valid_events(decode_messages(data.messages))
+    events = materialize(silver.valid_events(decode_messages(data.messages)))
     loader.load(events, set_aside=lake.table("carga_apartadas", schemas.UNLOADABLE).overwrite)
     return serving.read(flag="nueva").drop("procesado_en")
 
 
 def medallion_end_to_end(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     output_dir: str | None = None,
     batch_seconds: float = 0,
     gold_seconds: float = GOLD_SECONDS,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Run the lakehouse until the topic is drained; return Gold with the rows loaded per group.
 
     This is ``run_lakehouse`` on the archived messages, loading a copy of the serving table. No more
     can arrive, so by default the streams do not pause between batches.
     """
-    data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
+    data, lake = open_lake(spark, data_dir, output_dir)
     serving = data.copy_in(lake, "transacciones_procesadas")
     loader = ServingLoader(serving, lambda: data.clients, lambda: data.accounts)
-    run_medallion(
-        data.topic, lake, loader, batch_seconds=batch_seconds, gold_seconds=gold_seconds, until_idle=True
-    )
+    pace = {"batch_seconds": batch_seconds, "gold_seconds": gold_seconds, "batch_bytes": batch_bytes}
+    run_medallion(data.topic, lake, loader, **pace, until_idle=True)
     added = serving.added.read().withColumn("periodo", month_of("ts"))
     loaded = added.groupBy(*gold.GOLD_KEY).agg(F.count("*").alias("cargadas"))
     totals = lake.gold.read().drop("generado_en")
     return totals.join(loaded, list(gold.GOLD_KEY), "left").fillna(0, ["cargadas"])
 
 
-def gold_late_restatement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gold_late_restatement(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Merge the topic's unloaded events into the ledger's monthly totals, marking what changed.
 
     agregadas counts the merged events of each group. cambio is NUEVO if the group has only those,
     CORREGIDO if a closed total moved, and else SIN_CAMBIO. Writes ``gold_corregido``.
     """
-    data = Dataset(spark, data_dir)
+    data, lake = open_lake(spark, data_dir, output_dir)
     events = silver.valid_events(decode_messages(data.messages))
-    return gold.restate_totals(data.transactions, events, Lake.at(spark, output_dir))
+    return gold.restate_totals(data.transactions, events, lake)
 
 
-def publish_ingest_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_ingest_roundtrip(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Publish the source events, ingest them again, and count per event what arrived intact.
 
     It proves that sender and receiver agree on the wire format and the hash: every source row must
     reach Bronze with a matching hash, and every valid one Silver with its exact time.
     """
-    lake = Lake.at(spark, output_dir)
+    data, lake = open_lake(spark, data_dir, output_dir)
     topic = FolderTopic(spark, lake.path("topico"))
-    topic.publish(seal_events(Dataset(spark, data_dir).source_events))
+    topic.publish(seal_events(data.source_events))
     layers.catch_up(topic, lake)
     intact = F.equal_null("hash_evento", recomputed_hash())
     in_bronze = lake.bronze.read().select("event_id", "hash_evento", intact.alias("intact"))
@@ -185,17 +188,15 @@ def publish_ingest_roundtrip(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def restart_drill(
-    spark: SparkSession, data_dir: str, stop_at: datetime, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, stop_at: datetime, output_dir: str | None = None
 ) -> DataFrame:
     """Rehearse a restart, counting the stored rows per topic partition after each of three runs.
 
     The streams first see what arrived before ``stop_at``, are restarted on the rest, and
     are restarted once more on nothing new, which must change no figure.
     """
-    messages, lake = Dataset(spark, data_dir).messages, Lake.at(spark, output_dir)
-    topic = FolderTopic(spark, lake.path("topico"))
-    if topic.records.exists():
-        raise FileExistsError(f"a drill needs an unused folder, but {topic.path} exists")
+    data, lake = open_lake(spark, data_dir, output_dir)
+    messages, topic = data.messages, _drill_topic(lake)
     early = F.col("kafka_timestamp") < time_literal(stop_at)
     partitions = messages.select("kafka_partition").distinct()
     snapshots = []
@@ -213,3 +214,59 @@ def restart_drill(
         F.count("capa").alias("filas_silver"),
         F.max("kafka_offset").alias("ultimo_offset"),
     )
+
+
+def compact_lake(
+    spark: SparkSession, data_dir: DataDir, output_dir: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Merge the small files that batches leave in Bronze and Silver, and count the files per layer.
+
+    No row changes and the streams may keep running. Files of half ``target_bytes`` or more are left
+    alone. A run that is interrupted has no effect, and can be repeated.
+    """
+    _, lake = open_lake(spark, data_dir, output_dir)
+    merges = [partial(table.compact, target_bytes) for table in (lake.bronze, lake.silver)]
+    counts = [(layer, *files) for layer, files in zip(("BRONZE", "SILVER"), run_together(spark, merges))]
+    columns = schemas.struct(capa=schemas.TEXT, archivos_reemplazados=schemas.LONG, archivos_nuevos=schemas.LONG)
+    return small_frame(spark, counts, columns)
+
+
+def compaction_drill(
+    spark: SparkSession,
+    data_dir: DataDir,
+    compact_at: datetime,
+    output_dir: str | None = None,
+    target_bytes: int = TARGET_FILE_BYTES,
+    deliveries: int = 4,
+) -> DataFrame:
+    """Rehearse a compaction between two runs of the streams, and show where every stored row lies.
+
+    What arrived before ``compact_at`` flows in as ``deliveries`` batches and is compacted. Then the
+    streams resume on the rest. archivo_antes is a row's file just before the compaction, null for
+    later rows, and archivo its file at the end.
+    """
+    data, lake = open_lake(spark, data_dir, output_dir)
+    topic, early = _drill_topic(lake), F.col("kafka_timestamp") < time_literal(compact_at)
+    key = ["capa", *schemas.RECORD_KEY]
+
+    def stored(file_column: str, *columns: str) -> DataFrame:
+        in_bronze = lake.bronze.read(file_column).withColumn("capa", F.lit("BRONZE"))
+        wanted = [*key, *columns, file_column]
+        return in_bronze.select(*wanted).union(lake.silver.read(file_column).select(*wanted))
+
+    for arrivals in time_spans(data.messages.where(early), "kafka_timestamp", deliveries):
+        topic.records.append(arrivals)
+        layers.catch_up(topic, lake)
+    before = materialize(stored("archivo_antes"))
+    compact_lake(spark, data_dir, lake.root, target_bytes)
+    topic.records.append(data.messages.where(~early))
+    layers.catch_up(topic, lake)
+    content = ["kafka_timestamp", "event_id", "monto", "hash_evento"]
+    return stored("archivo", *content).join(before, key, "left").select(*key, *content, "archivo_antes", "archivo")
+
+
+def _drill_topic(lake: Lake) -> FolderTopic:
+    topic = FolderTopic(lake.spark, lake.path("topico"))
+    if topic.records.exists():
+        raise FileExistsError(f"a drill needs an unused folder, but {topic.path} exists")
+    return topic

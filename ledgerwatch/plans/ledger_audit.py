@@ -1,14 +1,16 @@
-"""Audits of the append-only transaction table."""
+"""Audits of the append-only tables of transactions and reports."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerwatch import schemas
 from ledgerwatch.operators import ledger
-from ledgerwatch.sources.dataset import Dataset
+from ledgerwatch.sources.dataset import DataDir, Dataset
 
 
-def ledger_hash_verify(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_hash_verify(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the stored transactions that no longer match the hash they were given at the source.
 
     motivo is MD5_ANTIGUO for rows of an older loader, which hashed only the id, and else ALTERADA.
@@ -16,7 +18,7 @@ def ledger_hash_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.hash_mismatches(Dataset(spark, data_dir).transactions)
 
 
-def ledger_daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_daily_digest(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Seal each day with one digest, which any later change to that day's transactions alters.
 
     Keep the digests somewhere else and compare them later. They are taken from each row's content,
@@ -25,7 +27,7 @@ def ledger_daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.daily_digests(Dataset(spark, data_dir).transactions)
 
 
-def compare_with_backup(spark: SparkSession, data_dir: str, taken_at: datetime) -> DataFrame:
+def compare_with_backup(spark: SparkSession, data_dir: DataDir, taken_at: datetime) -> DataFrame:
     """List every change, deletion and addition since the backup made at ``taken_at``.
 
     cambio is MODIFICADA with the changed columns, ELIMINADA, RETROACTIVA for a new row that claims
@@ -33,3 +35,21 @@ def compare_with_backup(spark: SparkSession, data_dir: str, taken_at: datetime)
     """
     data = Dataset(spark, data_dir)
     return ledger.changes_since_backup(data.backup, data.transactions, taken_at)
+
+
+def compare_reports_with_backup(
+    spark: SparkSession, data_dir: DataDir, taken_at: datetime, backup_path: str | None = None
+) -> DataFrame:
+    """List every report that was changed, deleted or added since the backup made at ``taken_at``.
+
+    ``backup_path`` names its Parquet files, by default the table ``reportes_respaldo``. The result is
+    as in ``compare_with_backup``. A document that is only written differently has changed. Documents
+    are compared by their SHA-256, so that none is shuffled.
+    """
+    data = Dataset(spark, data_dir)
+    backup = spark.read.schema(schemas.WIDE_REPORTS).parquet(backup_path or data.path("reportes_respaldo"))
+    before, today = (
+        reports.to(schemas.WIDE_REPORTS).withColumn("contenido_json", F.sha2("contenido_json", 256))
+        for reports in (backup, data.reports)
+    )
+    return ledger.changes_since_backup(before, today, taken_at, key="reporte_id", stored_at="fecha_generacion")

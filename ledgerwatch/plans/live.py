@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerwatch import schemas
 from ledgerwatch.operators.serving import ServingLoader
 from ledgerwatch.sources.database import AUDIT_TABLES, CATALOG_TABLES, Database
-from ledgerwatch.sources.dataset import Dataset
-from ledgerwatch.sources.tables import Lake
+from ledgerwatch.sources.dataset import DataDir, Dataset, open_lake
+from ledgerwatch.sources.files import BATCH_BYTES
 from ledgerwatch.sources.topics import open_topic
 from ledgerwatch.sources.workspace import small_frame
 from ledgerwatch.streaming import layers, scoring, statistics, unique_events
@@ -28,22 +28,22 @@ _POINT_LOOKUPS = {"parquet.bloom.filter.enabled#event_id": "true"}
 
 def run_lakehouse(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     source: str,
     output_dir: str,
     database_url: str | None = None,
     batch_seconds: float = BATCH_SECONDS,
     gold_seconds: float = GOLD_SECONDS,
+    batch_bytes: int = BATCH_BYTES,
     until_idle: bool = False,
 ) -> DataFrame:
     """Carry a topic through Bronze and Silver into Gold and the serving table; return the last Gold.
 
     The serving table is the database's, or without one a copy in the lake.
     """
-    data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
+    data, lake = open_lake(spark, data_dir, output_dir, database_url)
     serving, clients, accounts = (
-        data.writable(name, lake, database_url)
-        for name in ("transacciones_procesadas", "clientes", "cuentas")
+        data.writable(name, lake) for name in ("transacciones_procesadas", "clientes", "cuentas")
     )
     with stop_on_signals() as stop:
         run_medallion(
@@ -52,6 +52,7 @@ def run_lakehouse(
             ServingLoader(serving, clients.read, accounts.read),
             batch_seconds=batch_seconds,
             gold_seconds=gold_seconds,
+            batch_bytes=batch_bytes,
             stop=stop,
             until_idle=until_idle,
         )
@@ -60,7 +61,7 @@ def run_lakehouse(
 
 def run_event_streams(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     output_dir: str,
     source: str | None = None,
     model_dir: str | None = None,
@@ -75,7 +76,7 @@ def run_event_streams(
     ``source`` unless ``run_lakehouse`` is already filling that table. ``memory`` can limit
     how long re-sent events are recognised, and with that the streams' state.
     """
-    data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
+    data, lake = open_lake(spark, data_dir, output_dir)
     streams = []
     if source is not None:
         lake.bronze.create_if_absent()
@@ -95,13 +96,13 @@ def run_event_streams(
 
 def run_summary_streams(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     output_dir: str,
     batch_seconds: float = BATCH_SECONDS,
     until_idle: bool = False,
 ) -> DataFrame:
     """Keep the account statistics and the dashboard's rollup current as their tables gain files."""
-    data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
+    data, lake = open_lake(spark, data_dir, output_dir)
     streams = [
         partial(statistics.start_account_statistics, data.read_stream("transacciones_procesadas"), lake),
         partial(statistics.start_dashboard_rollup, data.read_stream("predicciones_modelo"), lake),
@@ -111,7 +112,7 @@ def run_summary_streams(
 
 
 def snapshot_database(
-    spark: SparkSession, data_dir: str, database_url: str, with_catalog: bool = True
+    spark: SparkSession, data_dir: DataDir, database_url: str, with_catalog: bool = True
 ) -> DataFrame:
     """Export the database to a new ``data_dir``, so that the other jobs put no load on it.
 
@@ -125,7 +126,7 @@ def snapshot_database(
         if name in AUDIT_TABLES:
             rows = rows.sortWithinPartitions(AUDIT_TABLES[name])
         rows.write.options(**_POINT_LOOKUPS).parquet(data.path(name))
-        counts.append((name, data.read(name).count()))
+        counts.append((name, spark.read.parquet(data.path(name)).count()))
     return small_frame(spark, counts, schemas.struct(tabla=schemas.TEXT, filas=schemas.LONG))
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from ledgerwatch.operators import lookups
 from ledgerwatch.operators.alerts import largest_alerts
 from ledgerwatch.operators.report_audit import newest_reports
-from ledgerwatch.sources.dataset import Dataset
+from ledgerwatch.sources.dataset import DataDir, Dataset
 
 
 def list_transactions(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     account_id: str | None = None,
     state: str | None = None,
     first_day: date | None = None,
@@ -30,7 +30,7 @@ def list_transactions(
     return lookups.newest_first_page(matches, limit, offset)
 
 
-def transaction_details(spark: SparkSession, data_dir: str, event_id: str | None = None) -> DataFrame:
+def transaction_details(spark: SparkSession, data_dir: DataDir, event_id: str | None = None) -> DataFrame:
     """Show every transaction, or just one, with its client and its account.
 
     The client is the one who paid, who need not own the account. Unknown ids leave nulls.
@@ -44,7 +44,7 @@ def transaction_details(spark: SparkSession, data_dir: str, event_id: str | None
     return lookups.with_client_and_account(transactions, clients, accounts)
 
 
-def account_statistics(spark: SparkSession, data_dir: str, account_id: str | None = None) -> DataFrame:
+def account_statistics(spark: SparkSession, data_dir: DataDir, account_id: str | None = None) -> DataFrame:
     """Show every account, or just one, with its owner and its lifetime statistics.
 
     All states count. An account that was never used shows zeros.
@@ -58,7 +58,7 @@ def account_statistics(spark: SparkSession, data_dir: str, account_id: str | Non
     return lookups.account_overview(accounts, clients, transactions)
 
 
-def reports_latest(spark: SparkSession, data_dir: str, limit: int = 12) -> DataFrame:
+def reports_latest(spark: SparkSession, data_dir: DataDir, limit: int = 12) -> DataFrame:
     """List the most recent reports with their totals and a quick integrity label.
 
     The label only tells whether the hash is as long as a seal; ``report_seal_verify`` recomputes
@@ -68,12 +68,12 @@ def reports_latest(spark: SparkSession, data_dir: str, limit: int = 12) -> DataF
     return newest_reports(Dataset(spark, data_dir).reports, limit)
 
 
-def stored_report(spark: SparkSession, data_dir: str, report_id: str) -> DataFrame:
+def stored_report(spark: SparkSession, data_dir: DataDir, report_id: str) -> DataFrame:
     """Show one report exactly as it is stored, document included; no row if the id is unknown."""
     return Dataset(spark, data_dir).reports.where(F.col("reporte_id") == report_id)
 
 
-def alerts_top(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
+def alerts_top(spark: SparkSession, data_dir: DataDir, limit: int = 50) -> DataFrame:
     """List the largest regulatory alerts of all time."""
     _check_limit(limit, 200)
     data = Dataset(spark, data_dir)
@@ -81,7 +81,7 @@ def alerts_top(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame
 
 
 def predictions_top(
-    spark: SparkSession, data_dir: str, limit: int = 50, suspicious_only: bool | None = None
+    spark: SparkSession, data_dir: DataDir, limit: int = 50, suspicious_only: bool | None = None
 ) -> DataFrame:
     """List the highest-scored predictions: of all, of the suspicious ones, or by default both lists."""
     _check_limit(limit, 200)
@@ -94,7 +94,7 @@ def predictions_top(
     return listing(False).union(listing(True)) if suspicious_only is None else listing(suspicious_only)
 
 
-def suspicious_case_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspicious_case_review(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List every transaction that the model currently flags, with what an auditor needs to assess it.
 
     Only the latest prediction decides; evaluaciones tells how many there have been.

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.operators import constraints
 from ledgerwatch.operators.events import decode_messages
 from ledgerwatch.operators.master_data import load_accounts, load_clients
-from ledgerwatch.sources.dataset import Dataset
-from ledgerwatch.sources.tables import Lake
+from ledgerwatch.sources.dataset import DataDir, Dataset, open_lake
 
 # Each foreign key as (child table, its column, parent table, its key).
 _FOREIGN_KEYS = (
@@ -20,35 +19,35 @@ _FOREIGN_KEYS = (
 )
 
 
-def client_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def client_load(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Insert the requested clients into a copy of their table, and give each request's outcome.
 
     Requests act in the order of their ids, and only an inserted one takes up its id and tax id.
     resultado is INSERTADA, INVALIDA, ID_EXISTENTE or RUT_EXISTENTE.
     """
-    data = Dataset(spark, data_dir)
-    return load_clients(data.requests, data.copy_in(Lake.at(spark, output_dir), "clientes"))
+    data, lake = open_lake(spark, data_dir, output_dir)
+    return load_clients(data.requests, data.copy_in(lake, "clientes"))
 
 
-def account_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def account_load(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Insert the requested clients and then their accounts, and give each account request's outcome.
 
     Clients go first so that a new account may belong to a new client. resultado is INSERTADA,
     INVALIDA, SIN_CLIENTE or ID_EXISTENTE.
     """
-    data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
+    data, lake = open_lake(spark, data_dir, output_dir)
     clients = data.copy_in(lake, "clientes")
     load_clients(data.requests, clients)
     return load_accounts(data.requests, data.copy_in(lake, "cuentas"), clients.read())
 
 
-def constraint_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def constraint_violations(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Store every incoming row that would break a rule of its table, and count them per rule.
 
     Run it before a load to see what would be refused. Every rule is listed, broken or not; the
     offending rows are in ``infracciones``.
     """
-    data = Dataset(spark, data_dir)
+    data, lake = open_lake(spark, data_dir, output_dir)
     incoming = {
         "evento": (decode_messages(data.messages), constraints.EVENT_RULES),
         "cliente": (constraints.requested(data.requests, "cliente"), constraints.CLIENT_RULES),
@@ -56,7 +55,7 @@ def constraint_violations(spark: SparkSession, data_dir: str, output_dir: str |
     }
     found = _labelled("origen", {name: constraints.violations(*each) for name, each in incoming.items()})
     key = ["origen", "campo", "regla"]
-    stored = Lake.at(spark, output_dir).publish("infracciones", found)
+    stored = lake.publish("infracciones", found)
     broken = stored.groupBy(*key).agg(F.count("*").alias("infracciones"))
     # Messages can be counted without being decoded again.
     counted = incoming | {"evento": (data.messages, constraints.EVENT_RULES)}
@@ -64,7 +63,7 @@ def constraint_violations(spark: SparkSession, data_dir: str, output_dir: str |
     return checked.join(broken, key, "left").fillna(0)
 
 
-def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_keys(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the ids and tax ids that stored rows and pending requests claim more than once.
 
     Invalid requests count too, and values compare exactly as they are written.
@@ -76,7 +75,7 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+def foreign_key_orphans(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the ids that one audit table uses and the table they belong to does not have.
 
     One row per foreign key and missing value, with the number of rows that hold it. Nulls are

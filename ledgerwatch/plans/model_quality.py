@@ -3,40 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.fraud import evaluation, monitoring
-from ledgerwatch.sources.dataset import Dataset
+from ledgerwatch.sources.dataset import DataDir, Dataset
 
 
-def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_metrics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give the confusion matrix of the predictions, with accuracy, precision, recall and F1."""
     return evaluation.with_metrics(evaluation.confusion_matrix(_scored(spark, data_dir)))
 
 
-def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give precision, recall, F1 and support per class, with their plain and weighted means."""
     return evaluation.per_class_report(evaluation.confusion_matrix(_scored(spark, data_dir)))
 
 
-def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_curve_points(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give every point of the ROC curve, from which an alert threshold can be chosen."""
     return evaluation.roc_curve(_scored(spark, data_dir))
 
 
-def auc_gini(spark: SparkSession, data_dir: str) -> DataFrame:
+def auc_gini(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Measure exactly how well the scores rank suspicious transactions above legitimate ones."""
     return evaluation.area_under_roc(_scored(spark, data_dir))
 
 
-def model_quality_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_quality_monthly(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give precision, recall and AUC per month, to see whether the model is decaying."""
     return evaluation.monthly_quality(_scored(spark, data_dir))
 
 
-def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_calibration(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compare scores with what happened, since a model trained on balanced classes overstates the risk."""
     return monitoring.calibration(_scored(spark, data_dir))
 
 
-def score_drift_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_drift_monthly(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Measure how far all scores given in a month have moved from the month before; needs no outcomes.
 
     psi is the population stability index. estado is ESTABLE, VIGILAR from 0.1, or CAMBIO from 0.25.
@@ -44,12 +44,12 @@ def score_drift_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.monthly_drift(Dataset(spark, data_dir).predictions)
 
 
-def model_vs_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_vs_rules(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Cross the alert rules with the model's verdicts: what each catches, and what was never scored."""
     data = Dataset(spark, data_dir)
     return evaluation.rules_against_model(data.transactions, data.clients, data.predictions)
 
 
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scored(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     data = Dataset(spark, data_dir)
     return evaluation.scored_transactions(data.predictions, data.transactions)

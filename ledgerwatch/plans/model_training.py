@@ -1,82 +1,73 @@
 """Preparing data for the fraud model, training it, and scoring with it."""
 
-import logging
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch import schemas
 from ledgerwatch.concurrency import run_together
 from ledgerwatch.fraud import features, oversampling, training
 from ledgerwatch.fraud.learning_curve import cross_validated_curve
-from ledgerwatch.fraud.model import ForestSettings, FraudModel
+from ledgerwatch.fraud.model import FOREST, ForestSettings, FraudModel
 from ledgerwatch.fraud.sampling import SEED, TEST_SHARE, split_train_test
 from ledgerwatch.functions.times import time_literal, utc_now
 from ledgerwatch.operators import profiling
 from ledgerwatch.operators.events import decode_messages
 from ledgerwatch.operators.lookups import filter_transactions
-from ledgerwatch.sources.database import Database
-from ledgerwatch.sources.dataset import Dataset
-from ledgerwatch.sources.tables import Lake
-from ledgerwatch.sources.workspace import materialize
+from ledgerwatch.sources.dataset import DataDir, Dataset, open_lake
 from ledgerwatch.streaming.runtime import finish
 from ledgerwatch.streaming.scoring import start_scoring, streamed_scores
 
-log = logging.getLogger(__name__)
 
-FOREST = ForestSettings()
-
-
-def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_set(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Assemble the model's labelled input, filling missing account types with the commonest one."""
     data = Dataset(spark, data_dir)
     return features.filled_inputs(data.transactions, data.clients, data.accounts)
 
 
-def training_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_null_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count the missing values in each column of the model's input, before any is filled."""
     data = Dataset(spark, data_dir)
     return features.missing_inputs(data.transactions, data.clients, data.accounts)
 
 
-def amount_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Describe all transaction amounts by their exact mean, deviation and quartiles."""
     return profiling.amount_profile(Dataset(spark, data_dir).transactions)
 
 
-def amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_quantiles_approx(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate the quartiles of the amounts per month and currency in a single pass."""
     return profiling.monthly_amount_quartiles(Dataset(spark, data_dir).transactions)
 
 
-def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_balance(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show how states and classes are distributed, and the weights that would balance them."""
     return profiling.class_balance(Dataset(spark, data_dir).transactions)
 
 
-def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_matrix(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Encode every transaction as its label and features, and store the encoding for later rows.
 
     The features are the standardised amount, the hour, the weekday from Monday as 0, a weekend
     flag, and one indicator per currency, client status and account type.
     """
-    data = Dataset(spark, data_dir)
+    data, lake = open_lake(spark, data_dir, output_dir)
     encoding = features.FeatureEncoding.fit(data.transactions, data.accounts)
-    Lake.at(spark, output_dir).publish("codificacion", encoding.to_frame(spark))
+    lake.publish("codificacion", encoding.to_frame(spark))
     return encoding.encode(features.model_inputs(data.transactions, data.clients, data.accounts))
 
 
 def stratified_split(
-    spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = SEED
+    spark: SparkSession, data_dir: DataDir, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Assign every transaction to train or test, at random but repeatably, with equal class shares."""
     labelled = features.with_label(Dataset(spark, data_dir).transactions)
     return split_train_test(labelled.select("event_id", features.LABEL), test_share, seed)
 
 
-def minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+def minority_neighbors(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find exactly the five most similar minority-class transactions of each one.
 
     Similarity is Euclidean distance over the features of ``feature_matrix``. Oversampling places
@@ -85,7 +76,7 @@ def minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return minority_neighbors_approx(spark, data_dir, slack=0.0)
 
 
-def minority_neighbors_approx(spark: SparkSession, data_dir: str, slack: float = 0.05) -> DataFrame:
+def minority_neighbors_approx(spark: SparkSession, data_dir: DataDir, slack: float = 0.05) -> DataFrame:
     """Find five close minority-class neighbours with less work; each is at most ``slack`` too far."""
     encoded, minority = _encoded_with_minority(Dataset(spark, data_dir))
     neighbors = oversampling.neighbors_in_minority(encoded, minority, slack)
@@ -93,22 +84,23 @@ def minority_neighbors_approx(spark: SparkSession, data_dir: str, slack: float =
 
 
 def minority_oversampling(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Store a class-balanced training set, and return the synthetic examples that were added.
 
     Each lies the share paso of the way from a minority row to one of its five neighbours. The table
     ``balanceado`` holds them together with all real rows.
     """
-    encoded, minority = _encoded_with_minority(Dataset(spark, data_dir))
+    data, lake = open_lake(spark, data_dir, output_dir)
+    encoded, minority = _encoded_with_minority(data)
     synthetic = oversampling.synthetic_examples(encoded, minority, seed)
-    balanced = Lake.at(spark, output_dir).publish("balanceado", oversampling.balanced_set(encoded, synthetic))
+    balanced = lake.publish("balanceado", oversampling.balanced_set(encoded, synthetic))
     return balanced.where(F.isnotnull("sintetico_id")).select(*synthetic.columns)
 
 
 def fraud_model_training(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     output_dir: str | None = None,
     version: str | None = None,
     database_url: str | None = None,
@@ -117,39 +109,25 @@ def fraud_model_training(
     """Train, evaluate and save the fraud model; return every transaction's set and test score.
 
     The model and its report go to ``entrenamientos/<version>``, which is named after the
-    time of the run unless given. The test scores are appended to the database's predictions,
-    or without one to the table ``predicciones_prueba``.
+    time of the run unless given. The test scores are appended to the predictions table, in the
+    database or else in the lake. It is created if it is absent.
     """
-    data, lake, run_time = Dataset(spark, data_dir), Lake.at(spark, output_dir), utc_now()
-    run = _training_run(lake, version)
-    prepared = _prepare(data, forest)
-    model = prepared.fit(forest)
-    held_out = prepared.score_held_out(model)
-    if database_url:
-        predictions = Database(spark, database_url).table("predicciones_modelo")
-    else:
-        predictions = lake.table("predicciones_prueba", schemas.PREDICTIONS)
-    run_together(
-        spark,
-        [
-            lambda: _save(model, run),
-            lambda: training.write_training_report(prepared, model, held_out, run),
-            lambda: training.append_predictions(held_out, predictions, run_time),
-        ],
-    )
+    data, lake = open_lake(spark, data_dir, output_dir, database_url)
+    prepared, predictions = _prepare(data, forest), data.writable("predicciones_modelo", lake)
+    held_out, _ = training.run_training(prepared, forest, training.run_folder(lake, version), predictions)
     learned_from = prepared.inputs.where("conjunto = 'train'").select("event_id", features.LABEL, "conjunto")
     return held_out.unionByName(learned_from, allowMissingColumns=True)
 
 
 def feature_importance_top15(
-    spark: SparkSession, data_dir: str, forest: ForestSettings = FOREST
+    spark: SparkSession, data_dir: DataDir, forest: ForestSettings = FOREST
 ) -> DataFrame:
     """Explain the fraud model by ranking the fifteen features that it relies on most."""
     return _prepare(Dataset(spark, data_dir), forest).fit(forest).importances(spark)
 
 
 def learning_curve(
-    spark: SparkSession, data_dir: str, steps: int = 8, folds: int = 3, forest: ForestSettings = FOREST
+    spark: SparkSession, data_dir: DataDir, steps: int = 8, folds: int = 3, forest: ForestSettings = FOREST
 ) -> DataFrame:
     """Show whether more data would improve the model, by cross-validated F1 at growing sizes.
 
@@ -161,7 +139,7 @@ def learning_curve(
 
 def score_new_transactions(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     first_day: date,
     output_dir: str | None = None,
     model_dir: str | None = None,
@@ -174,27 +152,25 @@ def score_new_transactions(
     Without a ``model_dir``, a model is first trained on the earlier transactions and saved.
     Without a database, the scores go to a copy of the predictions table.
     """
-    data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
+    data, lake = open_lake(spark, data_dir, output_dir, database_url)
     if model_dir is None:
-        model_dir = _save(_prepare(data, forest, before=first_day).fit(forest), _training_run(lake))
+        model_dir = training.save_model(_prepare(data, forest, before=first_day).fit(forest), training.run_folder(lake))
     newer = filter_transactions(data.transactions, first_day=first_day)
-    joined = features.model_inputs(newer, data.clients, data.accounts).select(*features.INPUT_COLUMNS)
-    model, inputs = run_together(spark, [lambda: FraudModel.load(model_dir), lambda: materialize(joined)])
-    predictions = data.writable("predicciones_modelo", lake, database_url)
-    return training.append_predictions(model.score(inputs), predictions, run_time or utc_now())
+    scored = FraudModel.load(model_dir).score(features.model_inputs(newer, data.clients, data.accounts))
+    return training.append_predictions(scored, data.writable("predicciones_modelo", lake), run_time or utc_now())
 
 
 def fraud_scoring_stream(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     output_dir: str | None = None,
     model_dir: str | None = None,
     forest: ForestSettings = FOREST,
 ) -> DataFrame:
     """Score the topic's events as a stream. Without a ``model_dir``, a model is trained and saved first."""
-    data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
+    data, lake = open_lake(spark, data_dir, output_dir)
     if model_dir is None:
-        model_dir = _save(_prepare(data, forest).fit(forest), _training_run(lake))
+        model_dir = training.save_model(_prepare(data, forest).fit(forest), training.run_folder(lake))
     decoded = decode_messages(data.topic.read_stream())
     clients, accounts = partial(data.read, "clientes"), partial(data.read, "cuentas")
     finish(start_scoring(decoded, model_dir, clients, accounts, lake, interval=None))
@@ -202,9 +178,16 @@ def fraud_scoring_stream(
 
 
 def _encoded_with_minority(data: Dataset) -> tuple[DataFrame, oversampling.Minority]:
-    encoding = features.FeatureEncoding.fit(data.transactions, data.accounts)
-    inputs = features.model_inputs(data.transactions, data.clients, data.accounts)
-    return encoding.encode(inputs), oversampling.Minority.of(features.with_label(data.transactions))
+    transactions, accounts = data.transactions, data.accounts
+    encoding, minority, inputs = run_together(
+        data.spark,
+        [
+            lambda: features.FeatureEncoding.fit(transactions, accounts),
+            lambda: oversampling.Minority.of(features.with_label(transactions)),
+            lambda: features.model_inputs(transactions, data.clients, accounts),
+        ],
+    )
+    return encoding.encode(inputs), minority
 
 
 def _prepare(data: Dataset, forest: ForestSettings, before: date | None = None) -> training.TrainingData:
@@ -212,15 +195,3 @@ def _prepare(data: Dataset, forest: ForestSettings, before: date | None = None)
     if before is not None:
         transactions = transactions.where(F.col("ts") < time_literal(before))
     return training.TrainingData.prepare(transactions, data.clients, data.accounts, seed=forest.seed)
-
-
-def _training_run(lake: Lake, version: str | None = None) -> Lake:
-    version = version or f"{utc_now():%Y%m%dT%H%M%S%f}"
-    return Lake(lake.spark, lake.path(f"entrenamientos/{version}"), lake.format)
-
-
-def _save(model: FraudModel, run: Lake) -> str:
-    folder = run.path("modelo")
-    model.save(folder)
-    log.info("saved the fraud model in %s", folder)
-    return folder

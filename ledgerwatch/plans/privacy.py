@@ -9,28 +9,27 @@ from ledgerwatch import schemas
 from ledgerwatch.concurrency import run_together
 from ledgerwatch.operators import privacy
 from ledgerwatch.operators.joins import absent_from, lookup
-from ledgerwatch.sources.dataset import Dataset
-from ledgerwatch.sources.tables import Lake
+from ledgerwatch.sources.dataset import DataDir, open_lake
 
 
-def masked_client_copy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def masked_client_copy(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Write a copy of the clients in which names, tax ids and emails are masked.
 
     Lengths and punctuation stay, so the copy is realistic enough for development.
     """
-    masked = privacy.masked_clients(Dataset(spark, data_dir).clients)
-    return Lake.at(spark, output_dir).publish("clientes_enmascarados", masked)
+    data, lake = open_lake(spark, data_dir, output_dir)
+    return lake.publish("clientes_enmascarados", privacy.masked_clients(data.clients))
 
 
 def export_pseudonymized(
-    spark: SparkSession, data_dir: str, secret: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, secret: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export transactions, clients and accounts under pseudonyms, and show that they still join.
 
     The same ``secret`` always gives the same pseudonyms, and is never written. The tables go to
     ``seudonimos``, without names, tax ids, emails or event hashes.
     """
-    data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
+    data, lake = open_lake(spark, data_dir, output_dir)
     exports = [
         partial(lake.publish, f"seudonimos/{name}", privacy.pseudonymized(data.read(name), secret))
         for name in ("transacciones_procesadas", "clientes", "cuentas")
@@ -51,13 +50,13 @@ def export_pseudonymized(
     )
 
 
-def client_erasure(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def client_erasure(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Anonymise, in a copy of the clients, those who asked to be erased. Their transactions stay.
 
     Erasures are first added to a register, from which the copy is then rewritten. So a run
     that fails can be repeated, and an erasure holds even after its request has been purged.
     """
-    data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
+    data, lake = open_lake(spark, data_dir, output_dir)
     register = lake.table("anonimizaciones", schemas.ERASURES)
     register.append(absent_from(register.read(), privacy.erasure_requests(data.requests), "cliente_id"))
     erasures = register.read()

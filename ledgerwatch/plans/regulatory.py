@@ -7,30 +7,27 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.times import as_utc, in_month, month_of, months_between, utc_now
 from ledgerwatch.operators import alerts, reporting
-from ledgerwatch.operators.joins import absent_from
 from ledgerwatch.operators.ordering import with_position
-from ledgerwatch.sources.dataset import Dataset
+from ledgerwatch.sources.dataset import DataDir, Dataset, open_lake
 from ledgerwatch.sources.exports import ReportExports
-from ledgerwatch.sources.tables import AppendOnlyTable, Lake
-from ledgerwatch.sources.workspace import small_frame
 
 
 def statistics_by_month(
-    spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None
+    spark: SparkSession, data_dir: DataDir, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
     """Compute the regulator's figures for every month. Those between the two days show even if empty."""
     always = months_between(first_day, last_day) if first_day and last_day else []
     return reporting.monthly_statistics(Dataset(spark, data_dir).transactions, always)
 
 
-def month_extract(spark: SparkSession, data_dir: str, year: int, month: int) -> DataFrame:
+def month_extract(spark: SparkSession, data_dir: DataDir, year: int, month: int) -> DataFrame:
     """Number all transactions of a month in time order, as the evidence behind its report."""
     transactions = Dataset(spark, data_dir).transactions
     evidence = transactions.where(in_month("ts", year, month)).drop("procesado_en")
     return with_position(evidence, ["ts", "event_id"]).select("posicion", *evidence.columns)
 
 
-def regulatory_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def regulatory_alerts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List every reportable transaction with its alert type, ranked by amount within its month.
 
     The type is the first that fits: UMBRAL_CMF for a large amount, CLIENTE_BLOQUEADO for a blocked
@@ -40,7 +37,7 @@ def regulatory_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.ranked_alerts(data.transactions, data.clients)
 
 
-def client_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_alert_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show compliance staff which clients cause alerts, of which types and for how much."""
     data = Dataset(spark, data_dir)
     return alerts.alerts_per_client(data.transactions, data.clients)
@@ -48,7 +45,7 @@ def client_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def issue_monthly_report(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     output_dir: str | None = None,
     year: int | None = None,
     month: int | None = None,
@@ -60,52 +57,41 @@ def issue_monthly_report(
     It is stored in the database, or without one in a copy of the reports table. A stored
     report is never replaced: if the id is taken, the new one is only exported.
     """
-    data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
+    data, lake = open_lake(spark, data_dir, output_dir, database_url)
     run_time = as_utc(run_time or utc_now())
     first_day = date(run_time.year if year is None else year, run_time.month if month is None else month, 1)
-    transactions = data.transactions.where(in_month("ts", first_day.year, first_day.month))
     period = months_between(first_day, first_day)
-    report = reporting.build_reports(transactions, data.clients, run_time, always=period)
-    _deliver(report, data.writable("reportes_regulatorios", lake, database_url), lake)
-    return report.rows.select(*reporting.REPORT_COLUMNS)
+    report = reporting.export_reports(data.transactions, data.clients, period, run_time, ReportExports.of(lake))
+    archive = data.writable("reportes_regulatorios", lake)
+    if reporting.free_periods(archive, period, run_time):
+        archive.append(report)
+    return report.select(*reporting.REPORT_COLUMNS)
 
 
 def issue_missing_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Issue a report for every month with transactions in one run, except where its id is taken.
 
     An id is made of the month and the time of day of ``run_time``. Returns what is stored under
     each id afterwards; insertado tells whether this run put it there.
     """
-    data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
+    data, lake = open_lake(spark, data_dir, output_dir)
     run_time = as_utc(run_time or utc_now())
-    archive = data.copy_in(lake, "reportes_regulatorios")
-    months = data.transactions.select(month_of("ts").alias("periodo")).distinct()
+    archive = data.writable("reportes_regulatorios", lake)
     # One row per calendar month, whatever the number of transactions.
-    calendar = small_frame(spark, months.collect(), months.schema)
-    due = calendar.withColumn("reporte_id", reporting.report_id(run_time))
-    free = dict(absent_from(archive.read(), due, "reporte_id").select("reporte_id", "periodo").collect())
-    if free:
-        transactions = data.transactions.where(month_of("ts").isin(*free.values()))
-        _deliver(reporting.build_reports(transactions, data.clients, run_time), archive, lake)
-    return (
-        archive.read()
-        .join(F.broadcast(due), "reporte_id", "left_semi")
-        .select(
-            "reporte_id",
-            "periodo",
-            "total_transacciones",
-            "total_monto_clp",
-            "total_alertas",
-            "fecha_generacion",
-            F.col("reporte_id").isin(list(free)).alias("insertado"),
-            "hash_integridad",
-        )
+    periods = [period for (period,) in data.transactions.select(month_of("ts")).distinct().collect()]
+    inserted = reporting.issue_absent_reports(
+        data.transactions, data.clients, periods, run_time, archive, ReportExports.of(lake)
+    )
+    stored = archive.read().where(F.col("reporte_id").isin(list(inserted)))
+    return stored.select(
+        "reporte_id",
+        "periodo",
+        "total_transacciones",
+        "total_monto_clp",
+        "total_alertas",
+        "fecha_generacion",
+        F.col("reporte_id").isin([name for name, is_new in inserted.items() if is_new]).alias("insertado"),
+        "hash_integridad",
     )
-
-
-def _deliver(reports: reporting.SealedReports, archive: AppendOnlyTable, lake: Lake) -> None:
-    """Export first: a run that fails in between is then repeated whole, not skipped."""
-    ReportExports.of(lake).write(reports.parts)
-    archive.append(absent_from(archive.read(), reports.rows, "reporte_id"))

@@ -3,7 +3,7 @@
 Each job feeds a source table to its stream in ``deliveries`` consecutive spans of
 time, stopping and resuming the stream in between. This is how a new stream is filled
 with the past before it goes live. Running a job again in the same ``output_dir``
-resumes it, and takes in the rows that are later than all it has seen.
+resumes it, and takes in every row that it has not seen, whatever its time.
 """
 
 from collections.abc import Iterator
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch import schemas
 from ledgerwatch.operators.events import decode_messages
-from ledgerwatch.sources.dataset import Dataset
+from ledgerwatch.sources.dataset import DataDir, Dataset, open_lake
 from ledgerwatch.sources.tables import Lake
 from ledgerwatch.streaming import statistics, unique_events
 from ledgerwatch.streaming.replay import replay
@@ -21,16 +21,17 @@ from ledgerwatch.streaming.runtime import finish
 
 DELIVERIES = 3
 
-_ARRIVAL_TIMES = {
-    "mensajes": "kafka_timestamp",
-    "transacciones_procesadas": "procesado_en",
-    "predicciones_modelo": "timestamp_prediccion",
+# Each table's unique key, and the time at which a row arrived in it.
+_ARRIVALS = {
+    "mensajes": (schemas.RECORD_KEY, "kafka_timestamp"),
+    "transacciones_procesadas": (["event_id"], "procesado_en"),
+    "predicciones_modelo": (["id"], "timestamp_prediccion"),
 }
 
 
 def silver_dedup_stream(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     output_dir: str | None = None,
     late_hours: float = unique_events.LATE_HOURS,
     deliveries: int = DELIVERIES,
@@ -40,34 +41,34 @@ def silver_dedup_stream(
     A message is on time if it arrived at most ``late_hours`` after its own event time. Writes
     ``silver_unico`` and ``silver_tardio``.
     """
-    data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
+    data, lake = open_lake(spark, data_dir, output_dir)
     for messages in _replayed(data, "mensajes", lake, "silver_unico", deliveries):
         finish(unique_events.start_unique_silver(decode_messages(messages), lake, late_hours, interval=None))
     return unique_events.unique_silver(lake).read().select(*schemas.EVENT.names, "ts", *schemas.RECORD_KEY)
 
 
 def gold_incremental_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Keep Gold current from verified, unique events, renewing only the months a batch touches.
 
     An event counts once, however late it comes and however often. Writes ``gold_verificado``.
     """
-    data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
+    data, lake = open_lake(spark, data_dir, output_dir)
     for messages in _replayed(data, "mensajes", lake, "gold_verificado", deliveries):
         finish(unique_events.start_verified_gold(decode_messages(messages), lake, interval=None))
     return unique_events.verified_gold(lake).read().drop("generado_en")
 
 
 def regulatory_alerts_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Raise each regulatory alert once, when its event arrives rather than at the month's end.
 
     Only an event's first valid message is judged, against the client's status at that moment.
     Writes ``alertas``.
     """
-    data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
+    data, lake = open_lake(spark, data_dir, output_dir)
     for messages in _replayed(data, "mensajes", lake, "alertas", deliveries):
         decoded = decode_messages(messages)
         finish(unique_events.start_alerts(decoded, lambda: data.clients, lake, interval=None))
@@ -75,26 +76,26 @@ def regulatory_alerts_stream(
 
 
 def account_statistics_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Keep every account's statistics current by upserts, as transactions are loaded.
 
     Read the result with :func:`ledgerwatch.streaming.statistics.account_statistics_table`.
     """
-    data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
+    data, lake = open_lake(spark, data_dir, output_dir)
     for loaded in _replayed(data, "transacciones_procesadas", lake, "estadisticas_cuentas", deliveries):
         finish(statistics.start_account_statistics(loaded, lake, interval=None))
     return statistics.account_statistics_table(lake).read()
 
 
 def dashboard_refresh_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Keep the rollup behind the prediction panels current, so they never scan all predictions.
 
     It has one row per day and risk band, in ``resumen_predicciones``.
     """
-    data, lake = Dataset(spark, data_dir), Lake.at(spark, output_dir)
+    data, lake = open_lake(spark, data_dir, output_dir)
     for stored in _replayed(data, "predicciones_modelo", lake, "resumen_predicciones", deliveries):
         finish(statistics.start_dashboard_rollup(stored, lake, interval=None))
     rollup = statistics.dashboard_rollup_table(lake).read()
@@ -104,4 +105,4 @@ def dashboard_refresh_stream(
 def _replayed(data: Dataset, name: str, lake: Lake, stream: str, deliveries: int) -> Iterator[DataFrame]:
     """The table ``name`` as the input of ``stream``, yielded again each time more of it has arrived."""
     inbox = lake.batch_table(f"entrada/{stream}", schemas.SOURCE_TABLES[name])
-    return replay(data.read(name), _ARRIVAL_TIMES[name], inbox, deliveries)
+    return replay(data.read(name), *_ARRIVALS[name], inbox, deliveries)

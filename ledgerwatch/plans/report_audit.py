@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators import report_audit
-from ledgerwatch.sources.dataset import Dataset
+from ledgerwatch.sources.dataset import DataDir, Dataset, open_lake
 from ledgerwatch.sources.exports import ReportExports
-from ledgerwatch.sources.tables import Lake
 from ledgerwatch.sources.workspace import cached
 
 
-def report_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_details(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Open every stored report and show the statistics in its document as typed columns.
 
     A figure that is missing or of the wrong type is null.
@@ -18,7 +17,7 @@ def report_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_audit.document_statistics(Dataset(spark, data_dir).reports)
 
 
-def report_seal_verify(spark: SparkSession, data_dir: str, report_id: str | None = None) -> DataFrame:
+def report_seal_verify(spark: SparkSession, data_dir: DataDir, report_id: str | None = None) -> DataFrame:
     """Detect tampering by recomputing the seal of every report, or of just one.
 
     A report is intact, compromised or without content. A compromised one also shows the seal that
@@ -30,12 +29,12 @@ def report_seal_verify(spark: SparkSession, data_dir: str, report_id: str | None
     return report_audit.verify_seals(reports)
 
 
-def report_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_consistency_check(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the stored columns that disagree with their report's document, which no seal would show."""
     return report_audit.inconsistent_columns(Dataset(spark, data_dir).reports)
 
 
-def report_alert_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_alert_trace(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Trace every reported alert back to its transaction: still equal, different or gone.
 
     One row per entry of each document. resultado is IGUAL, DISTINTA or AUSENTE.
@@ -44,7 +43,7 @@ def report_alert_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_audit.trace_alerts(data.reports, data.transactions)
 
 
-def unreported_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreported_alerts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the alerts that the regulator has not been told of, as the content of a corrected filing.
 
     Each month's latest document counts. motivo is CARGA_TARDIA if the transaction was loaded after
@@ -54,7 +53,7 @@ def unreported_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_audit.unlisted_alerts(data.reports, data.transactions, data.clients)
 
 
-def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_reconciliation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compare each month's latest report with today's transactions, to see which need reissuing.
 
     The differences are today's figures minus the reported ones. resultado is CUADRA, DIFIERE or
@@ -64,16 +63,17 @@ def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_audit.reconcile_reports(data.reports, data.transactions, data.clients)
 
 
-def late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_postings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Say for every report how much of its month was loaded only after the report was made."""
     data = Dataset(spark, data_dir)
     return report_audit.loaded_after_reports(data.reports, data.transactions)
 
 
-def report_export_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def report_export_reload(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Export each period's current document for the regulator, and check it as read back."""
-    exports = ReportExports.of(Lake.at(spark, output_dir))
-    with cached(report_audit.current_documents(Dataset(spark, data_dir).reports)) as current:
+    data, lake = open_lake(spark, data_dir, output_dir)
+    exports = ReportExports.of(lake)
+    with cached(report_audit.current_documents(data.reports)) as current:
         exports.write(current.selectExpr("periodo", "0 AS parte", "contenido_json AS texto"))
         # One row per calendar month.
         periods = [row.periodo for row in current.select("periodo").collect()]

@@ -6,11 +6,11 @@ from ledgerwatch.operators import topic_health
 from ledgerwatch.operators.events import decode_messages, verify_hashes
 from ledgerwatch.operators.serving import reconcile_with_serving
 from ledgerwatch.operators.silver import valid_events
-from ledgerwatch.sources.dataset import Dataset
+from ledgerwatch.sources.dataset import DataDir, Dataset
 from ledgerwatch.streaming.unique_events import LATE_HOURS
 
 
-def event_hash_verify(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_hash_verify(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check every message against the hash it carries, to find those altered on the way.
 
     resultado is VALIDO, ALTERADO, SIN_HASH, or VACIO if nothing could be decoded. An altered
@@ -19,7 +19,7 @@ def event_hash_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     return verify_hashes(decode_messages(Dataset(spark, data_dir).messages))
 
 
-def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_events(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List events that arrived more than once, telling plain re-sends from conflicting versions.
 
     Invalid messages count too. Copies are one version if their values agree, whatever their layout
@@ -28,7 +28,7 @@ def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_health.repeated_events(decode_messages(Dataset(spark, data_dir).messages))
 
 
-def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_offset_gaps(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the offsets that never reached the lake, since ingestion does not stop for lost data.
 
     One row per run of missing offsets in a partition, with the arrival times on either side, which
@@ -37,7 +37,7 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_health.offset_gaps(Dataset(spark, data_dir).messages)
 
 
-def layer_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_daily_balance(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Account for each day's messages as rejected, repeated, already loaded or new.
 
     A message counts under the first of these that fits, so they add up to those received. A repeat
@@ -47,7 +47,7 @@ def layer_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_health.daily_balance(decode_messages(data.messages), data.transactions)
 
 
-def arrival_lag_quantiles(spark: SparkSession, data_dir: str, late_hours: float = LATE_HOURS) -> DataFrame:
+def arrival_lag_quantiles(spark: SparkSession, data_dir: DataDir, late_hours: float = LATE_HOURS) -> DataFrame:
     """Estimate per month how late events arrive, to choose how long a close should wait.
 
     Lags are in seconds, and negative for events dated ahead. The counts are exact; the quantiles
@@ -56,7 +56,7 @@ def arrival_lag_quantiles(spark: SparkSession, data_dir: str, late_hours: float
     return topic_health.arrival_lags(decode_messages(Dataset(spark, data_dir).messages), late_hours)
 
 
-def lake_serving_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_serving_reconciliation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Say for every valid event whether the serving table lacks it, holds it or differs from it.
 
     The event's first valid copy is compared. resultado is NO_CARGADO, IGUAL or DISTINTO.

@@ -7,6 +7,7 @@ the session's time zone.
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
+BOOLEAN = T.BooleanType()
 INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
@@ -104,6 +105,7 @@ SOURCE_TABLES = {
     "solicitudes": REQUESTS,
     "predicciones_modelo": PREDICTIONS,
     "reportes_regulatorios": REPORTS,
+    "reportes_respaldo": REPORTS,
     "catalogo_columnas": COLUMN_CATALOG,
     "permisos_roles": GRANTS,
     "politica_roles": ROLE_POLICIES,

@@ -61,4 +61,5 @@ class Database:
             stored_names={"ts": "timestamp"},
             split_by=AUDIT_TABLES.get(name),
             connections=connections,
+            optional=name == "predicciones_modelo",
         )

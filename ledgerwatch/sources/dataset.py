@@ -1,29 +1,45 @@
-"""The audit system's source tables, stored side by side as ``<table>.parquet``."""
+"""The audit system's tables: a folder of ``<table>.parquet``, and what has been loaded since."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch import schemas
 from ledgerwatch.schemas import SOURCE_TABLES
-from ledgerwatch.sources.database import Database
+from ledgerwatch.sources.database import AUDIT_TABLES, Database
+from ledgerwatch.sources.files import LakeTable
 from ledgerwatch.sources.tables import AppendOnlyTable, Lake, ShallowCopy
 from ledgerwatch.sources.topics import FolderTopic
+from ledgerwatch.sources.workspace import path_exists
 
 _COPY_SCHEMAS = SOURCE_TABLES | {"reportes_regulatorios": schemas.WIDE_REPORTS}
+# The one table that need not exist before the first job writes to it.
+_PREDICTIONS = "predicciones_modelo"
+
+
+@dataclass(frozen=True)
+class Stores:
+    """A data folder together with the lake or the database into which jobs load rows.
+
+    Any job accepts this in place of the folder's path. With a database, the five audit tables are
+    read from there. Else they are the folder's rows plus those added in the lake.
+    """
+
+    folder: str
+    lake_dir: str | None = None
+    database_url: str | None = field(default=None, repr=False)
+
+
+DataDir = str | Stores
 
 
 def _table(name: str) -> property:
     return property(lambda dataset: dataset.read(name), doc=f"The table ``{name}``.")
 
 
-@dataclass(frozen=True)
 class Dataset:
-    """A folder of source tables. Each may be one Parquet file or a folder of them."""
-
-    spark: SparkSession
-    folder: str
+    """The tables that a job reads. In the folder, each may be one Parquet file or a folder of them."""
 
     transactions = _table("transacciones_procesadas")
     backup = _table("transacciones_respaldo")
@@ -32,41 +48,91 @@ class Dataset:
     clients = _table("clientes")
     accounts = _table("cuentas")
     requests = _table("solicitudes")
-    predictions = _table("predicciones_modelo")
+    predictions = _table(_PREDICTIONS)
     reports = _table("reportes_regulatorios")
     column_catalog = _table("catalogo_columnas")
     grants = _table("permisos_roles")
     role_policies = _table("politica_roles")
 
+    def __init__(self, spark: SparkSession, data_dir: DataDir):
+        self.spark = spark
+        self.stores = data_dir if isinstance(data_dir, Stores) else Stores(data_dir)
+        self.folder = self.stores.folder
+
     @property
     def topic(self) -> FolderTopic:
         """The archived messages as a topic."""
         return FolderTopic(self.spark, self._stream_path("mensajes"))
 
     def path(self, name: str) -> str:
-        """Where the table ``name`` is stored."""
+        """Where the folder keeps the table ``name``."""
         return f"{self.folder}/{name}.parquet"
 
-    def sql_name(self, name: str) -> str:
-        """How SQL names the table's files. They are listed anew each time a query runs."""
-        return f"parquet.`{self.path(name).replace('`', '``')}`"
-
     def read(self, name: str) -> DataFrame:
-        """The table ``name`` under its fixed schema."""
-        return self.spark.read.schema(SOURCE_TABLES[name]).parquet(self.path(name))
+        """The table ``name`` as it is now, under its fixed schema."""
+        if self._is_in_database(name):
+            return Database(self.spark, self.stores.database_url).table(name).read()
+        stored, added = self._read_folder(name), self._additions(name)
+        return stored.unionByName(added.read()) if added and added.exists() else stored
 
     def read_stream(self, name: str) -> DataFrame:
-        """The rows of the table ``name``, and those of every file that is added to it."""
-        return self.spark.readStream.schema(SOURCE_TABLES[name]).parquet(self._stream_path(name))
+        """The rows of the table ``name`` in the folder and the lake, and all that are added to either."""
+        stream = LakeTable(self.spark, self._stream_path(name), SOURCE_TABLES[name]).read_stream()
+        if added := self._additions(name):
+            added.create_if_absent()
+            stream = stream.unionByName(added.read_stream())
+        return stream
+
+    def sql_name(self, name: str) -> str:
+        """How SQL names the table, so that each query sees the rows that are there when it runs."""
+        if self._is_in_database(name):
+            self.read(name).createOrReplaceTempView(name)
+            return name
+        stored = _sql_files("parquet", self.path(name))
+        if added := self._additions(name):
+            added.create_if_absent()
+            rows = f"SELECT {', '.join(added.schema.names)} FROM"
+            return f"({rows} {stored} UNION ALL {rows} {_sql_files(added.format, added.path)})"
+        return stored
 
     def copy_in(self, lake: Lake, name: str) -> ShallowCopy:
-        """A copy of the table ``name`` whose added rows are kept in ``lake``."""
-        return ShallowCopy(partial(self.read, name), lake.table(name, _COPY_SCHEMAS[name]))
+        """A copy of the folder's table ``name`` whose added rows are kept in ``lake``."""
+        return ShallowCopy(partial(self._read_folder, name), lake.table(name, _COPY_SCHEMAS[name]))
 
-    def writable(self, name: str, lake: Lake, database_url: str | None) -> AppendOnlyTable:
+    def writable(self, name: str, lake: Lake) -> AppendOnlyTable:
         """Where a job adds rows to the table ``name``: in the database, or else in a copy."""
-        return Database(self.spark, database_url).table(name) if database_url else self.copy_in(lake, name)
+        if self._is_in_database(name):
+            return Database(self.spark, self.stores.database_url).table(name)
+        return self.copy_in(lake, name)
+
+    def _is_in_database(self, name: str) -> bool:
+        return bool(self.stores.database_url) and name in AUDIT_TABLES
+
+    def _additions(self, name: str) -> LakeTable | None:
+        if self.stores.lake_dir is None or name not in AUDIT_TABLES:
+            return None
+        return self.copy_in(Lake.at(self.spark, self.stores.lake_dir), name).added
+
+    def _read_folder(self, name: str) -> DataFrame:
+        if name == _PREDICTIONS and path_exists(self.spark, self.folder):
+            return LakeTable(self.spark, self.path(name), SOURCE_TABLES[name]).read()
+        return self.spark.read.schema(SOURCE_TABLES[name]).parquet(self.path(name))
 
     def _stream_path(self, name: str) -> str:
         # A file stream accepts a single file only if a glob names it.
         return self.path(f"{{{name}}}")
+
+
+def open_lake(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None, database_url: str | None = None
+) -> tuple[Dataset, Lake]:
+    """The lake that a job writes to, and the tables with all that earlier jobs loaded there."""
+    given = Dataset(spark, data_dir).stores
+    if output_dir and given.lake_dir not in (None, output_dir):
+        raise ValueError(f"a job works on one lake, not on both {given.lake_dir} and {output_dir}")
+    lake = Lake.at(spark, output_dir or given.lake_dir)
+    return Dataset(spark, Stores(given.folder, lake.root, database_url or given.database_url)), lake
+
+
+def _sql_files(file_format: str, path: str) -> str:
+    return f"{file_format}.`{path.replace('`', '``')}`"

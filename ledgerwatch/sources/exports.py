@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from ledgerwatch import schemas
 from ledgerwatch.sources.tables import Lake
-from ledgerwatch.sources.workspace import rename_files, small_frame
+from ledgerwatch.sources.workspace import file_size, rename_files, small_frame
 
 _DOCUMENTS = schemas.struct(periodo=schemas.TEXT, contenido_json=schemas.TEXT)
+# A value is one JVM array, and no array can be longer than this.
+_LARGEST_VALUE_BYTES = 2**31 - 2**20
 
 
 @dataclass(frozen=True)
@@ -28,12 +30,11 @@ class ReportExports:
     def write(self, parts: DataFrame) -> None:
         """Export documents given as rows of (periodo, parte, texto), replacing earlier exports.
 
-        Each part becomes one line of its period's file, so a document of any length
-        is written without ever being held in memory.
+        All parts of a period must lie in one partition. Each becomes one line of the period's
+        file, so a document of any length is written without ever being held in memory.
         """
         (
-            parts.repartition("periodo")
-            .sortWithinPartitions("periodo", "parte")
+            parts.sortWithinPartitions("periodo", "parte")
             .select("periodo", "texto")
             .write.partitionBy("periodo")
             .option("partitionOverwriteMode", "dynamic")
@@ -45,11 +46,15 @@ class ReportExports:
         rename_files(self.spark, f"{self.path}/periodo=*/part-*.txt", _file_name)
 
     def read(self, periods: Sequence[str]) -> DataFrame:
-        """The exports of the given periods as rows of (periodo, contenido_json)."""
+        """The exports of the given periods as rows of (periodo, contenido_json), each whole or not at all."""
         if not periods:
             return small_frame(self.spark, [], _DOCUMENTS)
-        files = self.spark.read.schema("value string, periodo string").text(self.path, wholetext=True)
-        return files.where(F.col("periodo").isin(*periods)).select("periodo", "value").toDF(*_DOCUMENTS.names)
+        paths = [f"{self.path}/periodo={period}/{_file_name(period)}" for period in periods]
+        for path in paths:
+            if file_size(self.spark, path) > _LARGEST_VALUE_BYTES:
+                raise OverflowError(f"{path} is complete, but too long for a table cell")
+        reader = self.spark.read.schema("value string, periodo string").option("basePath", self.path)
+        return reader.text(paths, wholetext=True).select("periodo", "value").toDF(*_DOCUMENTS.names)
 
 
 def _file_name(folder: str) -> str:

@@ -4,10 +4,17 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import pairwise
 
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
+from pyspark.errors.exceptions.captured import CapturedException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerwatch.sources.workspace import small_frame
+
 _DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
+# The SQL states for a table that does not exist: of PostgreSQL, of Derby, and of ODBC and MySQL.
+_NO_SUCH_TABLE = ("42P01", "42X05", "42S02")
 
 
 @dataclass(frozen=True)
@@ -17,7 +24,8 @@ class JdbcTable:
     ``options`` go to Spark's JDBC source unchanged; put the credentials there.
     ``stored_names`` maps columns to the names that the database uses for them. With
     ``split_by``, a time column, the table is read in spans of it. No more than
-    ``connections`` are open at once, for reading or for writing.
+    ``connections`` are open at once, for reading or for writing. An ``optional`` table reads as
+    empty until the first append creates it.
     """
 
     spark: SparkSession
@@ -28,9 +36,22 @@ class JdbcTable:
     stored_names: Mapping[str, str] = field(default_factory=dict)
     split_by: str | None = None
     connections: int = 8
+    optional: bool = False
+
+    def exists(self) -> bool:
+        """Whether the database has the table. Any other failure to reach it is raised."""
+        try:
+            self._load(self.table)
+        except (Py4JJavaError, CapturedException) as error:
+            if self._sql_state(error) not in _NO_SUCH_TABLE:
+                raise
+            return False
+        return True
 
     def read(self) -> DataFrame:
         """The stored rows. Filters and column choices are pushed into the database."""
+        if self.optional and not self.exists():
+            return small_frame(self.spark, [], self.schema)
         stored = self._load(self.table, self._spans() if self.split_by else None)
         own_names = {stored_name: name for name, stored_name in self.stored_names.items()}
         return stored.withColumnsRenamed(own_names).to(self.schema)
@@ -56,5 +77,11 @@ class JdbcTable:
     def _load(self, table: str, spans: list[str] | None = None) -> DataFrame:
         return self.spark.read.jdbc(self.url, table, predicates=spans, properties=self._properties())
 
+    def _sql_state(self, error: Py4JJavaError | CapturedException) -> str | None:
+        cause = error.java_exception if isinstance(error, Py4JJavaError) else error._origin
+        while cause is not None and not is_instance_of(self.spark._sc._gateway, cause, "java.sql.SQLException"):
+            cause = cause.getCause()
+        return None if cause is None else cause.getSQLState()
+
     def _properties(self) -> dict[str, str]:
         return {**_DEFAULT_OPTIONS, **self.options}

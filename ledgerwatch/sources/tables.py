@@ -4,13 +4,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from ledgerwatch import schemas
-from ledgerwatch.sources.workspace import new_dir, path_exists
+from ledgerwatch.sources.files import LakeTable
+from ledgerwatch.sources.layer_table import LayerTable
+from ledgerwatch.sources.workspace import new_dir
 
 BATCH_COLUMN = "lote"
 
@@ -27,65 +28,6 @@ class AppendOnlyTable(Protocol):
         """Add rows, leaving the stored ones as they are."""
 
 
-@dataclass(frozen=True)
-class LakeTable:
-    """A table of files with a fixed schema. One that was never written reads as empty."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-    partition_by: tuple[str, ...] = ()
-    format: str = "parquet"
-
-    def exists(self) -> bool:
-        """Whether the table has been created."""
-        return path_exists(self.spark, self.path)
-
-    def create_if_absent(self) -> None:
-        """Create the table without rows, so that readers can start before data arrives."""
-        if not self.exists():
-            self.append(self._empty())
-
-    def read(self) -> DataFrame:
-        """The rows stored now."""
-        return self._load(self.spark.read) if self.exists() else self._empty()
-
-    def read_stream(self) -> DataFrame:
-        """The stored rows and all that are appended later."""
-        return self._load(self.spark.readStream)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, leaving the stored ones as they are."""
-        self._writer(rows).save(self.path, mode="append")
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows, and the stored schema with them."""
-        self._writer(rows).save(
-            self.path, mode="overwrite", partitionOverwriteMode="static", overwriteSchema="true"
-        )
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in and leave all others untouched."""
-        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
-
-    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer that appends every row of a stream exactly once."""
-        writer = rows.select(*self.schema.names).writeStream.format(self.format)
-        return writer.partitionBy(*self.partition_by).option("path", self.path)
-
-    def _empty(self) -> DataFrame:
-        nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
-        return self.spark.range(1).selectExpr(*nulls).limit(0)
-
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        # Delta keeps the schema in its log and refuses to be given one.
-        schema = None if self.format == "delta" else self.schema
-        return reader.load(self.path, format=self.format, schema=schema).select(*self.schema.names)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.to(self.schema).write.format(self.format).partitionBy(*self.partition_by)
-
-
 @dataclass(frozen=True)
 class BatchTable:
     """A table that grows by one partition per micro-batch, so that a replay adds nothing twice."""
@@ -101,8 +43,8 @@ class BatchTable:
         return self.table.read().drop(BATCH_COLUMN)
 
     def read_stream(self) -> DataFrame:
-        """The rows of all batches, and of those that follow."""
-        return self.table.read_stream().drop(BATCH_COLUMN)
+        """The rows of all batches, and of those that follow. No batch is taken apart."""
+        return self.table.read_stream(batch_bytes=None).drop(BATCH_COLUMN)
 
 
 @dataclass(frozen=True)
@@ -205,14 +147,14 @@ class Lake:
         return table.read()
 
     @property
-    def bronze(self) -> LakeTable:
-        """Every topic record, decoded but unfiltered."""
-        return self.table("bronze", schemas.BRONZE)
+    def bronze(self) -> LayerTable:
+        """Every topic record, decoded but unfiltered, by month of arrival."""
+        return LayerTable(self.spark, self.path("bronze"), schemas.BRONZE, "kafka_timestamp", "llegada", self.format)
 
     @property
-    def silver(self) -> LakeTable:
-        """Every valid event, typed."""
-        return self.table("silver", schemas.SILVER)
+    def silver(self) -> LayerTable:
+        """Every valid event, typed, by the month in which it happened."""
+        return LayerTable(self.spark, self.path("silver"), schemas.SILVER, "ts", "periodo", self.format)
 
     @property
     def gold(self) -> LakeTable:

@@ -11,10 +11,12 @@ from pyspark.sql.streaming import DataStreamReader
 
 from ledgerwatch import schemas
 from ledgerwatch.functions.times import processing_time, utc_clock
-from ledgerwatch.sources.tables import LakeTable
+from ledgerwatch.sources.files import BATCH_BYTES, LakeTable
 
 # monotonically_increasing_id() counts a task's rows in its lowest 33 bits.
 _ROW_IN_TASK_MASK = (1 << 33) - 1
+# Kafka limits a batch by records. This is about what one takes.
+_RECORD_BYTES = 300
 
 
 class Topic(Protocol):
@@ -23,8 +25,8 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """The records that are there now, with the columns of ``schemas.MESSAGES``."""
 
-    def read_stream(self) -> DataFrame:
-        """The same records and all later ones, as a stream."""
+    def read_stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """The same records and all later ones, as a stream that takes about ``batch_bytes`` at a time."""
 
     def publish(self, messages: DataFrame) -> None:
         """Add one record for each row of (key, value)."""
@@ -43,9 +45,9 @@ class KafkaTopic:
         """The records that the brokers still hold."""
         return self._load(self.spark.read)
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """Follow the topic, carrying on past expired records; the offset audit finds those."""
-        return self._load(self.spark.readStream)
+        return self._load(self.spark.readStream.option("maxOffsetsPerTrigger", max(batch_bytes // _RECORD_BYTES, 1)))
 
     def publish(self, messages: DataFrame) -> None:
         """Send the messages and wait until all replicas have them."""
@@ -76,9 +78,9 @@ class FolderTopic:
         """The records stored now."""
         return self.records.read()
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """The stored records and all that are added later."""
-        return self.records.read_stream()
+        return self.records.read_stream(batch_bytes)
 
     def publish(self, messages: DataFrame) -> None:
         """Append the messages, one topic partition per task, at offsets above all stored ones."""

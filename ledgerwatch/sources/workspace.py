@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path) or bool(file_system.globStatus(hadoop_path))
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.getFileStatus(hadoop_path).getLen()
+
+
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths of all that the glob ``pattern`` matches."""
+    file_system, hadoop_pattern = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(hadoop_pattern) or ()]
+
+
+def plain_paths(addresses: Iterable[str]) -> list[str]:
+    """The URIs under which Spark reports files, as the paths that its readers and :func:`list_paths` use."""
+    return [unquote(address).replace(":///", ":/", 1) for address in addresses]
+
+
 def rename_files(spark: SparkSession, pattern: str, name_in: Callable[[str], str]) -> None:
     """Give each file that the glob ``pattern`` matches the name ``name_in(its folder's name)``."""
     file_system, hadoop_pattern = _locate(spark, pattern)

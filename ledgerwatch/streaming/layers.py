@@ -8,29 +8,32 @@ from ledgerwatch.functions.times import processing_time
 from ledgerwatch.operators.events import decode_messages
 from ledgerwatch.operators.gold import in_periods_of, merge_totals, monthly_totals
 from ledgerwatch.operators.silver import to_silver
-from ledgerwatch.sources.tables import Lake, LakeTable
+from ledgerwatch.sources.files import BATCH_BYTES, LakeTable
+from ledgerwatch.sources.tables import Lake
 from ledgerwatch.sources.topics import Topic
 from ledgerwatch.streaming.runtime import BATCH_SECONDS, finish, start
 
 
-def start_bronze(topic: Topic, lake: Lake, interval: float | None = BATCH_SECONDS) -> StreamingQuery:
+def start_bronze(
+    topic: Topic, lake: Lake, interval: float | None = BATCH_SECONDS, batch_bytes: int = BATCH_BYTES
+) -> StreamingQuery:
     """Append every record of the topic to Bronze, decoded but unfiltered, raw text included."""
     lake.bronze.create_if_absent()
-    writer = lake.bronze.stream_writer(decode_messages(topic.read_stream()))
+    writer = lake.bronze.stream_writer(decode_messages(topic.read_stream(batch_bytes)))
     return start(writer, lake, "bronze", interval)
 
 
-def start_silver(lake: Lake, interval: float | None = BATCH_SECONDS) -> StreamingQuery:
+def start_silver(lake: Lake, interval: float | None = BATCH_SECONDS, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
     """Follow the stored Bronze table and append its valid events to Silver."""
     lake.silver.create_if_absent()
-    writer = lake.silver.stream_writer(to_silver(lake.bronze.read_stream()))
+    writer = lake.silver.stream_writer(to_silver(lake.bronze.read_stream(batch_bytes)))
     return start(writer, lake, "silver", interval)
 
 
-def catch_up(topic: Topic, lake: Lake) -> None:
-    """Carry everything that is in the topic now through Bronze into Silver, then stop."""
-    finish(start_bronze(topic, lake, interval=None))
-    finish(start_silver(lake, interval=None))
+def catch_up(topic: Topic, lake: Lake, batch_bytes: int = BATCH_BYTES) -> None:
+    """Carry everything that is in the topic now through Bronze into Silver, batch by batch, then stop."""
+    finish(start_bronze(topic, lake, interval=None, batch_bytes=batch_bytes))
+    finish(start_silver(lake, interval=None, batch_bytes=batch_bytes))
 
 
 def add_to_gold(lake: Lake, name: str, events: DataFrame, batch_id: int) -> None:

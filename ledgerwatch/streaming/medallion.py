@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 
 from ledgerwatch import schemas
 from ledgerwatch.operators.serving import ServingLoader
+from ledgerwatch.sources.files import BATCH_BYTES
 from ledgerwatch.sources.tables import BatchTable, Lake
 from ledgerwatch.sources.topics import Topic
-from ledgerwatch.streaming.layers import add_to_gold, start_bronze, start_silver
+from ledgerwatch.streaming.layers import add_to_gold, catch_up, start_bronze, start_silver
 from ledgerwatch.streaming.runtime import BATCH_SECONDS, finish, running, start
 
 log = logging.getLogger(__name__)
@@ -25,13 +26,16 @@ def unloadable_events(lake: Lake) -> BatchTable:
 
 
 def run_gold_cycle(lake: Lake, serving: ServingLoader) -> None:
-    """Carry the Silver rows that no earlier cycle finished into Gold and the serving table."""
+    """Carry the Silver rows that no earlier cycle finished into Gold and the serving table.
+
+    They are taken together, because the first copy of an event can lie in any of their files.
+    """
 
     def handle(events: DataFrame, batch_id: int) -> None:
         add_to_gold(lake, "gold", events, batch_id)
         serving.load(events, set_aside=lambda rows: unloadable_events(lake).write(rows, batch_id))
 
-    writer = lake.silver.read_stream().writeStream.foreachBatch(handle)
+    writer = lake.silver.read_stream(batch_bytes=None).writeStream.foreachBatch(handle)
     finish(start(writer, lake, "gold", interval=None))
 
 
@@ -42,6 +46,7 @@ def run_medallion(
     *,
     batch_seconds: float = BATCH_SECONDS,
     gold_seconds: float = GOLD_SECONDS,
+    batch_bytes: int = BATCH_BYTES,
     stop: Event | None = None,
     until_idle: bool = False,
 ) -> None:
@@ -50,9 +55,14 @@ def run_medallion(
     The job ends when ``stop`` is set or, with ``until_idle``, when the topic has nothing
     more, and then runs a last Gold cycle. A failed cycle is taken up again by the next one,
     while a failed stream ends the job. Running the job again resumes where it stopped.
+
+    A batch takes about ``batch_bytes`` at most. Such batches cut a backlog by file or partition, not
+    by arrival, so the backlog is carried into Silver whole before any cycle picks first copies.
     """
     stop = stop or Event()
-    streams = [partial(start_bronze, topic, lake, batch_seconds), partial(start_silver, lake, batch_seconds)]
+    catch_up(topic, lake, batch_bytes)
+    pace = (batch_seconds, batch_bytes)
+    streams = [partial(start_bronze, topic, lake, *pace), partial(start_silver, lake, *pace)]
     with running(streams, stop, until_idle):
         while not stop.wait(gold_seconds):
             try:

@@ -1,35 +1,41 @@
 """Stored history handed to a stream piece by piece, in time order."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.times import time_literal
 from ledgerwatch.sources.tables import BATCH_COLUMN, BatchTable
+from ledgerwatch.sources.workspace import materialize
 
 
-def replay(history: DataFrame, time: str, inbox: BatchTable, deliveries: int) -> Iterator[DataFrame]:
+def replay(
+    history: DataFrame, key: Sequence[str], time: str, inbox: BatchTable, deliveries: int
+) -> Iterator[DataFrame]:
     """Copy ``history`` to ``inbox`` in consecutive spans of the non-null column ``time``.
 
-    Yields the inbox as a stream after each delivery. A file stream promises no order among
-    files that are already there, so the caller must drain it before asking for the next.
-    If the inbox has been used before, the replay goes on after the last time in it.
+    Yields the inbox as a stream after each delivery, which the stream takes as one batch. A file
+    stream promises no order among files that are already there, so the caller must drain it before
+    asking for the next. If the inbox has been used before, every row is delivered whose unique
+    ``key`` it lacks, however early its time.
     """
-    if deliveries < 1:
-        raise ValueError(f"deliveries must be at least 1, not {deliveries}")
     delivered = 0
     if inbox.table.exists():
-        last_batch, reached = inbox.table.read().agg(F.max(BATCH_COLUMN), F.max(time)).first()
-        if reached is not None:
-            delivered, history = last_batch + 1, history.where(F.col(time) > time_literal(reached))
+        last_batch = inbox.table.read().agg(F.max(BATCH_COLUMN)).first()[0]
+        if last_batch is not None:
+            delivered = last_batch + 1
+            history = materialize(history.join(inbox.read(), list(key), "left_anti"))
             yield inbox.read_stream()
-    for batch_id, span in enumerate(_spans(history, time, deliveries), start=delivered):
+    for batch_id, span in enumerate(time_spans(history, time, deliveries), start=delivered):
         inbox.write(span, batch_id)
         yield inbox.read_stream()
 
 
-def _spans(history: DataFrame, time: str, count: int) -> Iterator[DataFrame]:
+def time_spans(history: DataFrame, time: str, count: int) -> Iterator[DataFrame]:
+    """All rows, in ``count`` equally long spans of ``time``, or in one if they share a single time."""
+    if count < 1:
+        raise ValueError(f"there must be at least one delivery, not {count}")
     first, last = history.agg(F.min(time), F.max(time)).first()
     for number in range(1, count if first != last else 1):
         cut = time_literal(first + (last - first) * number / count)

@@ -9,7 +9,8 @@ from ledgerwatch.operators.dashboard import prediction_rollup
 from ledgerwatch.operators.lookups import account_totals
 from ledgerwatch.schemas import DATE, DOUBLE, LONG, MONEY, TEXT, TIME, TOTAL_MONEY
 from ledgerwatch.session import SHUFFLE_PARTITIONS
-from ledgerwatch.sources.tables import Lake, LakeTable, UpsertTable
+from ledgerwatch.sources.files import LakeTable
+from ledgerwatch.sources.tables import Lake, UpsertTable
 from ledgerwatch.streaming.runtime import BATCH_SECONDS, start
 
 _ACCOUNT_STATISTICS = schemas.struct(

@@ -11,7 +11,8 @@ from ledgerwatch import schemas
 from ledgerwatch.operators.alerts import find_alerts
 from ledgerwatch.operators.gold import GOLD_EVENTS
 from ledgerwatch.operators.silver import valid_events, verify_strictly
-from ledgerwatch.sources.tables import BatchTable, Lake, LakeTable
+from ledgerwatch.sources.files import LakeTable
+from ledgerwatch.sources.tables import BatchTable, Lake
 from ledgerwatch.sources.workspace import cached
 from ledgerwatch.streaming.first_copies import FOREVER, EventMemory
 from ledgerwatch.streaming.layers import add_to_gold

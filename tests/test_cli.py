@@ -10,6 +10,7 @@ import pytest
 from ledgerwatch import cli
 from ledgerwatch.fraud.model import ForestSettings
 from ledgerwatch.jobs import all_jobs
+from ledgerwatch.plans import examples
 from ledgerwatch.sources.workspace import materialize, shared_dir
 from tests.support import data_files
 
@@ -22,7 +23,8 @@ def test_every_job_takes_a_session_and_a_folder_and_explains_itself():
     for job in all_jobs().values():
         assert list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
     listing = cli.build_parser().format_help()
-    assert all(name in listing for name in all_jobs())
+    for name, job in all_jobs().items():
+        assert (name in listing) == (job.__module__ != examples.__name__)
 
 
 def test_options_take_the_types_of_their_parameters():

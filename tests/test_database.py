@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwatch.fraud.training import append_predictions
-from ledgerwatch.plans import live
+from ledgerwatch.plans import live, lookups
 from ledgerwatch.plans.regulatory import issue_monthly_report
 from ledgerwatch.session import with_settings
 from ledgerwatch.sources.database import AUDIT_TABLES, Database
-from ledgerwatch.sources.dataset import Dataset
+from ledgerwatch.sources.dataset import Dataset, Stores
 from tests.support import (
     account,
     assert_same_rows,
@@ -92,6 +92,20 @@ def test_predictions_continue_the_stored_ids(spark, database):
     assert added.collect() == [(11, "e1", 0.75, 1, RUN_TIME)]
 
 
+def test_an_absent_predictions_table_is_empty_and_then_created(spark, database):
+    spark.range(1).write.jdbc(database.url, "fresh.other")
+    scored = spark.sql("SELECT 'e1' AS event_id, 0.75D AS probabilidad_sospechosa, 1 AS prediccion_binaria")
+    with with_settings(spark, {"spark.ledgerwatch.jdbc.namespace": "fresh"}):
+        table = database.table("predicciones_modelo")
+    assert table.read().isEmpty()
+    assert append_predictions(scored, table, RUN_TIME).collect() == [(1, "e1", 0.75, 1, RUN_TIME)]
+
+
+def test_any_job_can_read_the_database(spark, database, empty_dir):
+    stores = Stores(empty_dir, database_url=database.url)
+    assert lookups.account_statistics(spark, stores, "a1").first().total_transacciones == 7
+
+
 def test_credentials_come_from_the_session_and_are_never_shown(spark):
     # The password is made up for the test.
     with with_settings(spark, {"spark.ledgerwatch.jdbc.password": "made-up"}):

@@ -55,3 +55,10 @@ def test_a_small_load_shuffles_only_the_stored_keys_it_meets(spark):
 def test_results_stay_whole_with_too_many_keys_to_broadcast(spark, like_a_cluster, odd_dir, monkeypatch, job):
     monkeypatch.setattr(joins, "_MAX_BROADCAST_HASHES", 0)
     assert_same_rows(job(spark, odd_dir), sql_rows(odd_dir, job.__name__))
+
+
+def test_a_larger_load_scans_the_stored_keys_in_turns(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_HASHES", 7)
+    new = absent_from(spark.range(100_000), spark.range(99_990, 100_010), "id")
+    assert sorted(row.id for row in new.collect()) == list(range(100_000, 100_010))
+    assert "Range (0, 100000" not in plan_of(new)

@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from pathlib import Path
 from threading import Event
 
 import pytest
@@ -18,7 +19,9 @@ from ledgerwatch.streaming import layers
 from ledgerwatch.streaming.medallion import run_medallion, unloadable_events
 from tests.support import (
     NOON,
+    account,
     assert_same_rows,
+    client,
     data_files,
     event,
     forget_last_commit,
@@ -156,6 +159,32 @@ def test_a_restatement_rewrites_only_the_months_that_gain_events(spark, tmp_path
     assert files < more_files
 
 
+def test_a_restatement_counts_events_that_were_loaded_since_its_last_run(spark, tmp_path, lake):
+    def restate(name, loaded, sent):
+        tables = {"transacciones_procesadas": list(map(transaction, loaded)), "mensajes": messages(*map(event, sent))}
+        totals = lakehouse.gold_late_restatement(spark, write_dataset(tmp_path / name, **tables), lake.root)
+        return totals.select("total_transacciones", "total_monto", "agregadas", "cambio").collect()
+
+    assert restate("first", loaded="a", sent="b") == [(2, 200, 1, "CORREGIDO")]
+    assert restate("later", loaded="abc", sent="bc") == [(3, 300, 0, "SIN_CAMBIO")]
+
+
+def test_a_backlog_in_small_batches_gives_what_one_batch_gives(spark, tmp_path, topic, lake):
+    records = messages(event("a", monto=1.0), event("b", timestamp="2025-04-01"), event("a", monto=2.0))
+    folder = write_dataset(tmp_path / "data", mensajes=records, clientes=[client()], cuentas=[account()])
+    # The oldest file holds the later copy of a.
+    for record in reversed(records):
+        topic.records.append(frame(spark, [record], schemas.MESSAGES).coalesce(1))
+    pace = {"batch_seconds": 0.1, "gold_seconds": 0.01, "batch_bytes": 1, "until_idle": True}
+    gold = live.run_lakehouse(spark, folder, topic.path, lake.root, **pace)
+    assert_same_rows(gold.drop("generado_en"), sql_rows(folder, "gold_totals"))
+    loaded = Dataset(spark, folder).copy_in(lake, "transacciones_procesadas").read()
+    assert sorted(loaded.select("event_id", "monto").collect()) == [("a", 1), ("b", 100)]
+    assert len(list(Path(lake.progress("silver"), "commits").glob("[0-9]*"))) >= 3
+    assert {file.parent.name for file in data_files(lake.silver.path)} == {"periodo=2025-03", "periodo=2025-04"}
+    assert {file.parent.name for file in data_files(lake.bronze.path)} == {"llegada=2025-03"}
+
+
 def test_a_failed_gold_cycle_is_made_up_for_while_the_streams_go_on(spark, odd_dir, topic, lake):
     data, stop = Dataset(spark, odd_dir), Event()
     serving = _FailsAfterWritingOnce(lake.table("serving", schemas.TRANSACTIONS))

@@ -1,6 +1,7 @@
 """Regulatory reports, against documents built and sealed in plain Python."""
 
 import json
+import re
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
@@ -8,22 +9,24 @@ from pathlib import Path
 import pytest
 
 from ledgerwatch import schemas
-from ledgerwatch.functions.times import utc_now
-from ledgerwatch.operators import reporting
-from ledgerwatch.operators.ledger import changes_since_backup
+from ledgerwatch.functions.times import in_periods, utc_now
 from ledgerwatch.operators.report_audit import inconsistent_columns, trace_alerts, verify_seals
+from ledgerwatch.plans.ledger_audit import compare_reports_with_backup
 from ledgerwatch.plans.regulatory import issue_missing_reports, issue_monthly_report
 from ledgerwatch.plans.report_audit import report_export_reload, report_seal_verify
-from ledgerwatch.sources.dataset import Dataset
+from ledgerwatch.sources import exports
+from ledgerwatch.sources.dataset import Dataset, Stores
 from ledgerwatch.sources.exports import ReportExports
 from tests.support import (
     assert_same_rows,
     data_files,
     frame,
     keyed,
+    plan_of,
     report,
     rows_of,
     seal_of,
+    sha256,
     sql_rows,
     stored_rows,
     transaction,
@@ -139,14 +142,41 @@ def test_a_backfill_issues_every_month_once(request, spark, like_a_cluster, data
     assert data_files(lake.root) == files
 
 
-def test_a_document_too_long_for_a_cell_is_still_exported_whole(spark, like_a_cluster, tmp_path, lake):
+def test_a_report_of_many_parts_is_stored_whole_and_traces_every_alert(spark, like_a_cluster, tmp_path, lake):
     rows = [transaction(f"e{n}", f"{10_000_000 + n % 7}") for n in range(5000)]
-    data = Dataset(spark, write_dataset(tmp_path / "data", transacciones_procesadas=rows))
-    built = reporting.build_reports(data.transactions, data.clients, RUN_TIME, max_cell_bytes=10_000)
-    ReportExports.of(lake).write(built.parts)
-    expected = _expected_document(data.folder, "2025-03")
-    assert built.rows.select("hash_integridad", "contenido_json").collect() == [(seal_of(expected), None)]
+    folder = write_dataset(tmp_path / "data", transacciones_procesadas=rows)
+    issue_monthly_report(spark, folder, lake.root, 2025, 3, RUN_TIME)
+    data, expected = Dataset(spark, Stores(folder, lake.root)), _expected_document(folder, "2025-03")
+    assert json.loads(data.reports.first().contenido_json) == expected
     assert _exported(lake) == {"2025-03": expected}
+    assert verify_seals(data.reports).first().estado == "ÍNTEGRO ✓"
+    assert trace_alerts(data.reports, data.transactions).groupBy("resultado").count().collect() == [("IGUAL", 5000)]
+
+
+def test_a_document_that_no_cell_can_hold_is_exported_and_never_stored_empty(spark, odd_dir, lake, monkeypatch):
+    monkeypatch.setattr(exports, "file_size", lambda *_: 2**31)
+    with pytest.raises(OverflowError):
+        issue_monthly_report(spark, odd_dir, lake.root, 2025, 3, RUN_TIME)
+    assert _exported(lake) == {"2025-03": _expected_document(odd_dir, "2025-03")}
+    assert not Dataset(spark, odd_dir).copy_in(lake, "reportes_regulatorios").added.exists()
+
+
+def test_the_months_of_a_backfill_are_pushed_to_the_scan(spark, odd_dir):
+    chosen = Dataset(spark, odd_dir).transactions.where(in_periods("ts", ["2025-01", "2024-12", "2025-03"]))
+    (pushed,) = (line for line in plan_of(chosen).splitlines() if "PushedFilters" in line)
+    assert re.findall(r"\d{4}-\d\d", pushed) == ["2024-12", "2025-02", "2025-03", "2025-04"]
+
+
+@pytest.mark.parametrize("depth", [3, 1200, 20_000])
+def test_documents_of_any_depth_are_verified(spark, depth):
+    # The documents are made up for the test; all but the first two are deliberately malformed.
+    canonical = '{"a": [' * depth + '1.50, "\\u00f1]"' + '], "b": -0, "hash": 1E3}' * depth
+    stored = '{"hash_integridad":[],' + ('{"hash":1E3,"b":-0,"a":[' * depth)[1:] + '1.50,"ñ]"' + "]}" * depth
+    texts = [stored, stored.replace("1.50", "1.5"), stored[:-1], stored + "]", stored.replace("1.50", "{[]:1}")]
+    texts += [stored.replace("1.50", "NaN"), f"[{stored}]"]
+    rows = [report(f"r{n}", contenido_json=text, hash_integridad=sha256(canonical)) for n, text in enumerate(texts)]
+    states = [row.estado for row in sorted(verify_seals(frame(spark, rows, schemas.REPORTS)).collect())]
+    assert states == ["ÍNTEGRO ✓", "COMPROMETIDO ✗", *["SIN CONTENIDO"] * 5]
 
 
 @every_dataset
@@ -202,12 +232,16 @@ def test_an_export_replaces_only_its_own_period(spark, odd_dir, tmp_path, lake):
     assert _exported(lake) == {**before, "2025-03": {"n": "ñ"}}
 
 
-def test_the_report_archive_can_be_audited_against_a_backup(spark):
-    backup = frame(spark, [report("kept"), report("changed"), report("gone")], schemas.REPORTS)
-    today = frame(spark, [report("kept"), report("changed", total_alertas=9), report("old")], schemas.REPORTS)
-    changes = changes_since_backup(backup, today, RUN_TIME, key="reporte_id", stored_at="fecha_generacion")
+def test_the_report_archive_can_be_audited_against_a_backup(spark, tmp_path):
+    backup = [report("kept"), report("changed", contenido_json="{}"), report("gone"), report("gone")]
+    frame(spark, backup, schemas.REPORTS).write.parquet(str(tmp_path / "backup"))
+    changed = report("changed", total_alertas=9, contenido_json="{ }")
+    today = [report("kept"), changed, report("old"), report("new", fecha_generacion=RUN_TIME)]
+    folder = write_dataset(tmp_path / "data", reportes_regulatorios=today)
+    changes = compare_reports_with_backup(spark, folder, RUN_TIME, str(tmp_path / "backup"))
     assert sorted(changes.collect()) == [
-        ("changed", "MODIFICADA", "total_alertas", True),
+        ("changed", "MODIFICADA", "contenido_json,total_alertas", True),
         ("gone", "ELIMINADA", None, True),
+        ("new", "AGREGADA", None, False),
         ("old", "RETROACTIVA", None, True),
     ]

@@ -23,7 +23,9 @@ from tests.support import (
     frame,
     keyed,
     messages,
+    prediction,
     sql_rows,
+    transaction,
     write_dataset,
 )
 
@@ -47,6 +49,21 @@ def test_other_batches_and_a_repeated_one_change_nothing(spark, odd_dir, lake, j
     assert settings.keys().isdisjoint(CLUSTER_DEFAULTS | LOCAL_DEFAULTS)
 
 
+@pytest.mark.parametrize("job", STREAMS, ids=STREAMS.values())
+def test_a_resumed_stream_takes_in_tied_and_earlier_rows(spark, tmp_path, lake, job):
+    def tables(arrivals):
+        sent = messages(*(event(f"e{n}", monto=3e7) for n in range(len(arrivals))))
+        return {
+            "mensajes": [{**record, "kafka_timestamp": at} for record, at in zip(sent, arrivals)],
+            "transacciones_procesadas": [transaction(f"e{n}", procesado_en=at) for n, at in enumerate(arrivals)],
+            "predicciones_modelo": [prediction(n, at=at) for n, at in enumerate(arrivals)],
+        }
+
+    job(spark, write_dataset(tmp_path / "first", **tables([NOON])), lake.root)
+    grown = write_dataset(tmp_path / "grown", **tables([NOON, NOON, NOON - timedelta(hours=1)]))
+    assert_same_rows(job(spark, grown, lake.root, deliveries=1), sql_rows(grown, job.__name__))
+
+
 def test_a_cluster_keeps_event_counters_in_rocksdb(spark, odd_dir, lake, monkeypatch):
     monkeypatch.setattr(runtime, "is_local", lambda _: False)
     with with_settings(spark, {SHUFFLE_PARTITIONS: "2"}):

@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 
 from ledgerwatch import schemas
 from ledgerwatch.fraud.features import FEATURES, LABEL, FeatureEncoding, model_inputs
-from ledgerwatch.fraud.model import ForestSettings, FraudModel
+from ledgerwatch.fraud.model import ForestSettings, FraudModel, training_examples
 from ledgerwatch.fraud.training import TrainingData
 from ledgerwatch.plans import model_training
 from ledgerwatch.session import with_settings
@@ -99,7 +99,7 @@ def test_amount_hour_and_status_matter_most(reported):
 
 
 def test_test_predictions_are_stored_under_their_own_ids(trained_lake, held_out):
-    stored = keyed(trained_lake.table("predicciones_prueba", schemas.PREDICTIONS).read(), "id").values()
+    stored = keyed(trained_lake.table("predicciones_modelo", schemas.PREDICTIONS).read(), "id").values()
     assert {row["transaction_id"]: row[SCORE] for row in stored} == {
         row["event_id"]: row[SCORE] for row in held_out
     }
@@ -163,6 +163,31 @@ def test_nothing_is_learned_from_test_rows(spark, small_dir):
     assert 2 * sum(row[LABEL] for row in balanced) == len(balanced)
 
 
+def test_repeated_identical_fraud_is_caught(spark, tmp_path):
+    # Only four distinct rows, which amount or hour separates perfectly.
+    kinds = [("100", 12, "APPROVED")] * 10 + [("200", 13, "APPROVED")] * 8 + [("9000", 3, "REJECTED"), ("8000", 4, "REVERSED")]
+    rows = [
+        transaction(f"e{n}", amount, ts=datetime(2025, 3, 10, hour), estado=state)
+        for n, (amount, hour, state) in enumerate(kinds * 50)
+    ]
+    scored = model_training.fraud_model_training(spark, write_dataset(tmp_path, transacciones_procesadas=rows))
+    matrix = scored.where("conjunto = 'test'").groupBy(LABEL, "prediccion_binaria").count()
+    assert sorted(matrix.collect()) == [(0, 0, 180), (1, 1, 20)]
+
+
+def test_the_forest_sees_unrounded_rows_up_to_its_bound(spark, small_dir):
+    data = Dataset(spark, small_dir)
+    balanced = TrainingData.prepare(data.transactions, data.clients, data.accounts).balanced
+    examples = rows_of(training_examples(balanced, ForestSettings(max_rows=200)))
+    assert sorted(row[LABEL] for row in examples) == [0] * 100 + [1] * 100
+    assert any(row["hora_del_dia"] % 1 for row in examples)
+
+
+def test_the_full_forest_reaches_a_good_f1_on_the_learning_curve(spark, data_dir):
+    last = rows_of(model_training.learning_curve(spark, data_dir, steps=2))[-1]
+    assert min(last["f1_entrenamiento_media"], last["f1_validacion_media"]) >= 0.8
+
+
 def test_the_forest_does_not_depend_on_partitioning(spark, small_dir):
     first = model_training.feature_importance_top15(spark, small_dir, FEW_TREES)
     with with_settings(spark, LIKE_A_CLUSTER | {"spark.sql.shuffle.partitions": "3"}):
