@@ -5,9 +5,15 @@ wrapper. So every page is parsed once and takes part in an alignment, and the la
 spread over as many tasks as any other pages. The HTML is shuffled once.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+from operator import itemgetter
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgerwatch.llm.html_wrapper import Wrapper
 from ledgerwatch.llm.text import text_or_empty
@@ -41,19 +47,21 @@ def extract_main_text(
     without a host, or alone on it, has no template and is judged by its markup. Repeated rows and
     null ids pass through as they are, and no rows give no rows.
     """
-    own = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), text_or_empty(html_col).alias("html"))
+    own = pages.select(id_col, url_col, text_or_empty(html_col)).toDF("page_id", "url", "html")
     hosted = own.withColumn("host", F.coalesce(url_host(F.col("url")), F.lit("")))
     sizes = hosted.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
     sized = lookup(hosted, {"host": materialize(sizes.where(F.col("cohorts") > 1))}, ["page_id", "url"])
     page_hash = F.xxhash64("page_id", "url", "html")
     cohort = F.when(F.col("host") == "", page_hash).otherwise(F.pmod(page_hash, F.coalesce("cohorts", F.lit(1))))
     dealt = sized.select(*own.columns, F.xxhash64("host", cohort).alias("cohort"), page_hash.alias("page_hash"))
+    schema = StructType(own.schema.fields[:2]).add("text", "string").add("template_chars", "long")
+    arrow_schema = to_arrow_schema(schema)
 
-    def extract(group: pa.Table) -> pa.Table:
-        group = group.sort_by("page_hash")
-        texts, dropped = zip(*Wrapper(group["html"].to_pylist()).extracts())
-        found = {"text": pa.array(texts, group["html"].type), "template_chars": pa.array(dropped, pa.int64())}
-        return pa.table({"page_id": group["page_id"], "url": group["url"], **found})
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        # Only rows that repeat in every column can swell a cohort this far.
+        while some := sorted(islice(rows, 4 * cohort_pages), key=itemgetter("page_hash")):
+            extracts = Wrapper([row["html"] for row in some]).extracts()
+            yield pa.RecordBatch.from_pylist([row | each._asdict() for row, each in zip(some, extracts)], arrow_schema)
 
-    id_type = own.schema["page_id"].dataType.simpleString()
-    return dealt.groupBy("cohort").applyInArrow(extract, f"page_id {id_type}, url string, text string, template_chars long")
+    return dealt.groupBy("cohort").applyInArrow(extract, schema)

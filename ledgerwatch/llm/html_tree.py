@@ -91,7 +91,8 @@ class Element:
             self.tag = "main" if role == "main" else "article"
         # The id of a heading is an anchor made from its text.
         names = f"{attributes.get('class', '')} {'' if self.tag in HEADINGS else attributes.get('id', '')}".split()
-        words = {word.lower() for name in names if not name.startswith(_DESCRIPTIVE) for word in _NAME_WORD.findall(name)}
+        own_names = " ".join(name for name in names if not name.startswith(_DESCRIPTIVE))
+        words = {word.lower() for word in _NAME_WORD.findall(own_names)}
         self.label = ".".join([self.tag, *sorted(words)])
         self.suspect |= not _FURNITURE_NAMES.isdisjoint(words)
         self.furniture |= (
@@ -116,7 +117,7 @@ class Element:
 def parse_page(html: str) -> Element:
     """The tree of a page, however broken its markup, without its furniture."""
     builder = _TreeBuilder()
-    parts = _MARKUP.split(html.removeprefix("﻿"))
+    parts = _MARKUP.split(html.removeprefix("\ufeff"))
     builder.add_text(parts[0])
     for slash, tag, attribute_text, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if slash:
@@ -143,7 +144,7 @@ class _TreeBuilder:
         self._in_link, self._link_chars, self._blocks = False, 0, 0
 
     def add_text(self, text: str) -> None:
-        self._pending.append(unescape(_ENDLESS_REFERENCE.sub("�", text)) if "&" in text else text)
+        self._pending.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
         if self._in_link:
             self._link_chars += len(text)
 

@@ -157,7 +157,8 @@ class Wrapper:
         while node.children:
             heaviest = max(node.children, key=lambda child: child.varying_below)
             has_paragraphs = any(child.tag == "p" and child.varying_below for child in node.children)
-            if has_paragraphs or heaviest.tag in PROSE_TAGS or heaviest.varying_below <= _CONTENT_SHARE * node.varying_below:
+            holds_most = heaviest.varying_below > _CONTENT_SHARE * node.varying_below
+            if has_paragraphs or heaviest.tag in PROSE_TAGS or not holds_most:
                 break
             node = heaviest
         return node

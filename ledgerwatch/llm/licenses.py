@@ -93,17 +93,25 @@ def template_similarities(passages: DataFrame, templates: DataFrame) -> DataFram
     licences. Rarity in the corpus would make a file's licence depend on the other files. Terms that
     no template has weigh as little as the commonest. Returns ``passage_id``, ``license``, ``similarity``.
     """
-    template_terms = _term_frequencies(templates.distinct().withColumn("template", F.xxhash64("text")), "license", "template")
+    weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
+
+    def unit_weight(*vector: str) -> Column:
+        return weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy(*vector)))
+
+    wording = ("license", "template")
+    template_terms = _term_frequencies(templates.distinct().withColumn("template", F.xxhash64("text")), *wording)
     licenses = templates.select("license").distinct().count()
     using = F.size(F.collect_set("license").over(Window.partitionBy("term")))
-    weighted = template_terms.withColumn("idf", 1 + F.log((1 + licenses) / (1 + using)))
-    weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
-    unit = weighted.withColumn("weight", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("license", "template"))))
-    postings = unit.groupBy("term", "idf").agg(F.collect_list(F.struct("license", "template", "weight")).alias("postings"))
+    postings = (
+        template_terms.withColumn("idf", 1 + F.log((1 + licenses) / (1 + using)))
+        .withColumn("weight", unit_weight(*wording))
+        .groupBy("term", "idf")
+        .agg(F.collect_list(F.struct(*wording, "weight")).alias("postings"))
+    )
 
     # One shuffle of the passages serves every later step, so their terms never travel.
-    terms = _term_frequencies(passages.repartition("passage_id"), "passage_id").join(F.broadcast(postings), "term", "left")
-    scaled = terms.withColumn("share", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("passage_id"))))
+    terms = _term_frequencies(passages.repartition("passage_id"), "passage_id")
+    scaled = terms.join(F.broadcast(postings), "term", "left").withColumn("share", unit_weight("passage_id"))
     products = scaled.select("passage_id", "share", F.inline("postings"))
     cosine = F.round(F.sum(F.col("share") * F.col("weight")), 6)
     return products.groupBy("passage_id", "license", "template").agg(cosine.alias("similarity")).drop("template")
@@ -113,7 +121,8 @@ def _passages(text: Column, is_license_file: Column) -> Column:
     """Each run of licensing sentences, all of them together, and the whole of a licence file."""
 
     def is_licensing(some: Column) -> Column:
-        return bind(F.lower(some), lambda lower: F.exists(F.lit(list(_LICENSING_WORDS)), lambda word: lower.contains(word)))
+        cues = F.lit(list(_LICENSING_WORDS))
+        return bind(F.lower(some), lambda lower: F.exists(cues, lambda cue: lower.contains(cue)))
 
     marked = F.transform(F.split(text, _SENTENCE_BREAK), lambda part: F.when(is_licensing(part), part).otherwise("\n"))
     runs = F.when(is_licensing(text), matches(F.array_join(marked, " "), r"[^\s][^\n]*")).otherwise(F.array())
@@ -159,7 +168,7 @@ def _nearest_licenses(directories: DataFrame, license_files: DataFrame) -> DataF
     """Each distinct directory with the licence ``inherited`` from itself or its nearest licensed ancestor."""
     declared = license_files.groupBy(F.col("directory").alias("ancestor")).agg(F.min("own").alias("inherited"))
     steps = F.array_remove(F.split("directory", "/"), "")
-    levels = directories.dropna().distinct().select("directory", F.explode(F.sequence(F.lit(0), F.size(steps))).alias("depth"))
+    levels = directories.dropna().distinct().withColumn("depth", F.explode(F.sequence(F.lit(0), F.size(steps))))
     ancestors = levels.withColumn("ancestor", F.array_join(F.slice(steps, 1, F.col("depth")), "/"))
     licensed = lookup(ancestors, {"ancestor": materialize(declared)}, ["directory"]).where(F.isnotnull("inherited"))
     return licensed.groupBy("directory").agg(F.max_by("inherited", "depth").alias("inherited"))

@@ -124,9 +124,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
-    return sequences.select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.length").alias("lengths")
-    )
+    joined = sequences.select("sequence_id", ids, "pieces.doc_id", "pieces.length")
+    return joined.toDF("sequence_id", "ids", "doc_ids", "lengths")
 
 
 def _pack_on_islands(ranked: DataFrame, islands: int, capacity: int, evolution: Evolution) -> DataFrame:
@@ -152,7 +151,8 @@ def _pack_on_islands(ranked: DataFrame, islands: int, capacity: int, evolution:
             elite = {"island": (home["island"] + 1) % islands, "population": encoded[:1]}
             return pa.Table.from_pylist([{**home, "population": encoded}, elite], _ISLANDS)
 
-        after = before.groupBy("island").applyInArrow(on_island, from_arrow_schema(_PLACEMENTS if is_last else _ISLANDS))
+        schema = from_arrow_schema(_PLACEMENTS if is_last else _ISLANDS)
+        after = before.groupBy("island").applyInArrow(on_island, schema)
         # The rows are small and their work is not, so Spark must not merge the partitions by size.
         return after if is_last else after.repartition(tasks, "island")
 
@@ -164,8 +164,8 @@ def _pack_on_islands(ranked: DataFrame, islands: int, capacity: int, evolution:
 def _placements(packing: Packing, home: dict, islands: int) -> pa.Table:
     placed = []
     for number, (_, pieces) in enumerate(packing):
-        offset = 0
+        sequence_id, offset = number * islands + home["island"], 0
         for piece in sorted(pieces):
-            placed.append({"row": home["rows"][piece], "sequence_id": number * islands + home["island"], "offset": offset})
+            placed.append({"row": home["rows"][piece], "sequence_id": sequence_id, "offset": offset})
             offset += home["lengths"][piece]
     return pa.Table.from_pylist(placed, _PLACEMENTS)

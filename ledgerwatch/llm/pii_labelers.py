@@ -88,12 +88,13 @@ class Mention(NamedTuple):
     @classmethod
     def at(cls, text: str, span: Span) -> "Mention":
         value, before = text[span.start : span.end], text[max(span.start - _CONTEXT_CHARS, 0) : span.start]
-        return cls(span.kind, value, _WORD.findall(value.lower()), before, _WORD.findall(before.lower())[-_CONTEXT_WORDS:])
+        words_before = _WORD.findall(before.lower())[-_CONTEXT_WORDS:]
+        return cls(span.kind, value, _WORD.findall(value.lower()), before, words_before)
 
 
 def standard_form(mention: Mention) -> int:
     form = _STANDARD_FORMS.get(mention.kind)
-    return PERSONAL if form and form.fullmatch(mention.value) else ABSTAIN
+    return PERSONAL if form and form.fullmatch(mention.value) and harmless_form(mention) == ABSTAIN else ABSTAIN
 
 
 def harmless_form(mention: Mention) -> int:

@@ -11,8 +11,7 @@ from typing import NamedTuple
 CERTAIN_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*CERTAIN_KINDS, "national_id", "iban", "secret", "address", "person")
 
-CAPITALISED = r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,24}"
-
+_CAPITALISED = r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,24}"
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DISGUISED_DOMAIN = re.compile(r"[\[(]at[\])] ?[A-Za-z0-9-]{1,63}(?:(?:\.| ?[\[(]dot[\])] ?)[A-Za-z0-9-]{1,63}){1,5}")
@@ -24,18 +23,19 @@ _NOT_DIGIT = re.compile(r"[^0-9]")
 _REACH = 200
 _DIGIT_CLUSTER = re.compile(rf"[0-9](?:[^0-9]{{0,{2 * _REACH}}}[0-9]+)*")
 
-_WITH_DIGITS = (
-    ("ip", re.compile(r"(?<![\w:])(?:[0-9a-fA-F]{1,4}::?){2,7}[0-9a-fA-F]{1,4}(?![\w:])")),
-    ("card", re.compile(r"(?<![\w+.-])[0-9]{4}(?:[ -]?[0-9]{3,6}){2,4}(?![\w-])")),
-    ("phone", re.compile(r"(?<![\w.+-])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])(?:[0-9]{2,4}[ .-]){1,3}[0-9]{2,4}(?![\w-])")),
-    ("national_id", re.compile(r"(?<![\w.-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{1,2}(?:\.?[0-9]{3}){2}-[0-9kK])(?![\w-])")),
-    ("iban", re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b")),
-    ("secret", re.compile(rf"(?<![\w-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A-Za-z0-9_-]{{20,{_REACH}}}(?![\w-])")),
-    ("address", re.compile(rf"(?<![\w.-])[0-9]{{1,5}}(?: {CAPITALISED}){{2,3}}\b")),
-)
-_NAME = re.compile(rf"{CAPITALISED}(?: {CAPITALISED}){{1,3}}\b")
+_SHAPES = {
+    "ip": r"(?<![\w:])(?:[0-9a-fA-F]{1,4}::?){2,7}[0-9a-fA-F]{1,4}(?![\w:])",
+    "card": r"(?<![\w+.-])[0-9]{4}(?:[ -]?[0-9]{3,6}){2,4}(?![\w-])",
+    "phone": r"(?<![\w.+-])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])(?:[0-9]{2,4}[ .-]){1,3}[0-9]{2,4}(?![\w-])",
+    "national_id": r"(?<![\w.-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{1,2}(?:\.?[0-9]{3}){2}-[0-9kK])(?![\w-])",
+    "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b",
+    "secret": rf"(?<![\w-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A-Za-z0-9_-]{{20,{_REACH}}}(?![\w-])",
+    "address": rf"(?<![\w.-])[0-9]{{1,5}}(?: {_CAPITALISED}){{2,3}}\b",
+}
+_WITH_DIGITS = [(kind, re.compile(shape)) for kind, shape in _SHAPES.items()]
+_NAME = re.compile(rf"{_CAPITALISED}(?: {_CAPITALISED}){{1,3}}\b")
 # Capitalised words that may stand before a name without being part of it.
-_NAME_LEAD = re.compile(r"(?:(?:Dear|Contact|Call|Ask|Hello|Hi|Thanks|Mr|Mrs|Ms|Dr|Herr|Frau|Monsieur|Madame|Señora?) )*")
+_NAME_LEAD = re.compile(r"(?:(?:Dear|Contact|Call|Ask|Hello|Hi|Thanks|Mrs?|Ms|Dr|Herr|Frau|Monsieur|Madame|Señora?) )*")
 
 
 class Span(NamedTuple):
@@ -55,7 +55,7 @@ def certain_spans(text: str) -> list[Span]:
     if _has_digit(text):
         spans += [Span("ip", *found.span()) for found in _IP.finditer(text) if _has_byte_parts(found[0])]
         spans += [Span("card", *found.span()) for found in _CARD.finditer(text) if _is_card(digits_of(found[0]))]
-        spans += [Span("phone", *found.span()) for found in _PHONE.finditer(text) if 10 <= len(digits_of(found[0])) <= 15]
+        spans += [Span("phone", *found.span()) for found in _PHONE.finditer(text) if _is_phone(digits_of(found[0]))]
     return spans
 
 
@@ -106,3 +106,7 @@ def _has_byte_parts(address: str) -> bool:
 
 def _is_card(digits: str) -> bool:
     return 14 <= len(digits) <= 19 and passes_luhn(digits)
+
+
+def _is_phone(digits: str) -> bool:
+    return 10 <= len(digits) <= 15

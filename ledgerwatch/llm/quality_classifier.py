@@ -105,7 +105,8 @@ def classify_quality(
 
 def fit_document_model(labelled: DataFrame, max_labelled: int) -> DocumentModel:
     """Fit the text model on up to ``max_labelled`` rows of ``doc_id``, ``features`` and ``label``."""
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "features").limit(max_labelled).select("features", "label").toArrow()
+    chosen = labelled.orderBy(F.xxhash64("doc_id"), "features").limit(max_labelled)
+    sample = chosen.select("features", "label").toArrow()
     if not len(sample):
         return DocumentModel((0.0,) * _FEATURES, 0.0, 0.0)
     features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)
@@ -126,8 +127,9 @@ def with_site_priors(scored: DataFrame) -> DataFrame:
     path prior is that of the path's other documents, shrunk towards the host prior.
     """
     # JSON keeps a null apart from every name, and makes keys that are never null.
-    keyed = scored.withColumns({"host_key": F.to_json(F.struct("host")), "path_key": F.to_json(F.struct("host", "path"))})
-    paths = materialize(keyed.groupBy("host_key", "path_key").agg(F.count("*").alias("n"), F.sum("outcome").alias("good")))
+    keys = {"host_key": F.to_json(F.struct("host")), "path_key": F.to_json(F.struct("host", "path"))}
+    keyed = scored.withColumns(keys)
+    paths = materialize(keyed.groupBy(*keys).agg(F.count("*").alias("n"), F.sum("outcome").alias("good")))
     hosts = materialize(paths.groupBy("host_key").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good")))
     sites = materialize(lookup(paths, {"host_key": hosts}, ["path_key"]).drop("host_key"))
     n, good, host_n, host_good = (F.col(name) for name in ("n", "good", "host_n", "host_good"))

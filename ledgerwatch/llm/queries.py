@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.llm.decontamination import find_contamination
 from ledgerwatch.llm.frames import read_table
 from ledgerwatch.llm.html_extraction import extract_main_text
+from ledgerwatch.llm.licenses import scan_licenses
 from ledgerwatch.llm.packing import cut_into_pieces, pack_pieces
 from ledgerwatch.llm.pii import find_personal_data, fit_span_model
 from ledgerwatch.llm.pii_patterns import CERTAIN_KINDS
@@ -31,6 +32,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "template_chars")
 
 
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every row of the table ``files`` (doc_id, path, text) its own or inherited licence."""
+    return scan_licenses(read_table(spark, data_dir, "files"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash in hex and the smallest id among its near duplicates."""
     groups = find_near_duplicates(read_table(spark, data_dir, "documents"))
@@ -58,7 +64,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     return find_personal_data(docs, fit_span_model(docs)).select(
         "doc_id",
@@ -119,7 +126,9 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 40, map_dir
     )
 
 
-def token_count_report(spark: SparkSession, data_dir: str, limit: int = 512, tokenizer_dir: str | None = None) -> DataFrame:
+def token_count_report(
+    spark: SparkSession, data_dir: str, limit: int = 512, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Count every document's tokens, and mark the documents with more than ``limit``."""
     counted = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

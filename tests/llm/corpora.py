@@ -33,9 +33,9 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "Two WORDS",
-    "ÉCOLE école İstanbul ΟΔΟΣ.Α STRAßE K",
-    "no break em\u0085next\x1cfile\x00nul é  　x",
-    "😀 漢字かな 👩‍👩‍👧 é ≮a",
+    "ÉCOLE école İstanbul ΟΔΟΣ.Α STRAßE \u212a",
+    "no\u00a0break\u2003em\u0085next\x1cfile\x00nul é\u00a0 \u3000x",
+    "😀 漢字かな 👩\u200d👩\u200d👧 e\u0301 <\u0338a",
     "it's they'LL we've'd .'s ''t rock'n'roll 12345 a1b2 3.14",
     "before <|endoftext|> after<|startoftext|>x <|ENDOFTEXT|>",
     "a  b   c\n\nd \n e\r\n\tf  ",

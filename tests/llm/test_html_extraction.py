@@ -14,6 +14,7 @@ from ledgerwatch.llm.queries import page_texts
 from tests.llm.corpora import by_id, prose, table, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
+FRAGMENTS = "<p> </p> <div> </div> <article> <h1> </h2> <li> <nav> <a> <b x=' > < &# x y <!-- <script>".split()
 
 
 def sentence(seed, words=25):
@@ -30,7 +31,8 @@ def unmarked_page(seed, banner=False):
     body = f"<h1>{blocks[0]}</h1>" + "".join(f"<p>{block}" for block in blocks[1:])
     return (
         f"<body>{'<div>Sale today</div>' * banner}<div>The Daily Invention, news since 1901</div>"
-        f"<div><div>{body}<div>Send this story to a friend</div></div><div><a href=/{seed}>Next: story {seed + 1}</a></div></div>"
+        f"<div><div>{body}<div>Send this story to a friend</div></div>"
+        f"<div><a href=/{seed}>Next: story {seed + 1}</a></div></div>"
         f"<div>{sentence(999, words=150)}</div><div>Served in {seed} ms</div></body>"
     ), " ".join(blocks)
 
@@ -60,13 +62,25 @@ def test_copies_of_an_article_are_not_taken_for_a_template():
         ("", ""),
         ("no markup, 1 < 2 &amp; 3 &#x3e; 2&nbsp;&eacute; &amp;lt;", "no markup, 1 < 2 & 3 > 2 é &lt;"),
         ("<nav>Home</nav><footer>Imprint</footer><div class=ad>Buy</div>", ""),
-        ("<title>T</title><style>p{}</style><p>a<script>x='</p>'</script>b<!-- <p>c --> <B>d</B>e<br>f\n g", "ab de f g"),
-        ("<p title='a>b'>one<p>two<ul><li>three<li>four</ul><table><tr><td>5<td>6<tr><td>7</table>", "one two three four 5 6 7"),
-        ("<header><h1>Site</h1></header><article><header><h1>Head</h1>By me</header><p>Body</article>Rest", "Head Body"),
+        (
+            "<title>T</title><style>p{}</style><p>a<script>x='</p>'</script>b<!-- <p>c --> <B>d</B>e<br>f\n g",
+            "ab de f g",
+        ),
+        (
+            "<p title='a>b'>one<p>two<ul><li>three<li>four</ul><table><tr><td>5<td>6<tr><td>7</table>",
+            "one two three four 5 6 7",
+        ),
+        (
+            "<header><h1>Site</h1></header><article><header><h1>Head</h1>By me</header><p>Body</article>Rest",
+            "Head Body",
+        ),
         ("<article><h1>A</h1><p>b <span class=ad><span>x</span>y</span> c</p><form>Join</form></article>", "A b c"),
         ("<main><p>Body</p><section id=comments><article><p>A far longer comment</article></section></main>", "Body"),
         ("<article><h1>Own</h1>text</article><div><article><h2>Teaser</h2>other</article></div>", "Own text"),
-        ("<form><div class='page has-sidebar'><h1>Head</h1><p>Body</div><div id=sideBar-nav>Links</div></form>", "Head Body"),
+        (
+            "<form><div class='page has-sidebar'><h1>Head</h1><p>Body</div><div id=sideBar-nav>Links</div></form>",
+            "Head Body",
+        ),
         ("<p>Shown<p hidden>no<p style='display: none'>no<div role=dialog>no</div><div class=cookieNotice>no", "Shown"),
         ("<article><p>See <a href=x>this</a>.</p><ul><li><a href=y>Other story</a></ul></article>", "See this."),
         ("<p>cut <b>off <a href='x", "cut off"),
@@ -84,7 +98,7 @@ def test_very_long_and_very_deep_pages_are_read_whole():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <article> <h1> </h2> <li> <nav> <a> <b x=' > < &# x y <!-- <script>".split())).map("".join), max_size=6))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=6))
 def test_any_markup_gives_a_text(pages):
     assert all(text == " ".join(text.split()) for text in texts_of(pages))
 
@@ -99,8 +113,10 @@ def test_stored_pages_give_their_articles(spark, data_dir):
 
 
 def test_a_large_host_is_split_into_cohorts_and_odd_rows_pass(spark, like_a_cluster):
-    rows = [(seed, f"https://{'me@NEWS' if seed % 2 else 'news'}.test:80/{seed}", *unmarked_page(seed)) for seed in range(120)]
-    rows += [rows[0], (None, None, "<p>No address", "No address"), (200, "not a url", None, ""), (201, "//news.test", "", "")]
+    addresses = ("https://me@NEWS.test:80/a", "http://news.test?b")
+    rows = [(seed, addresses[seed % 2], *unmarked_page(seed)) for seed in range(120)]
+    rows += [rows[0], *[(None, None, "<p>No address", "No address")] * 100]
+    rows += [(200, "not a url", None, ""), (201, "//news.test", "", "")]
     pages = with_clashing_columns(table(spark, [row[:3] for row in rows], PAGES))
     found = extract_main_text(pages, cohort_pages=20).collect()
     assert sorted((row[:3] for row in found), key=str) == sorted(((*row[:2], row[3]) for row in rows), key=str)

@@ -31,7 +31,7 @@ def test_notices_are_recognised_wherever_they_stand(spark):
         "Copyright 2020 Example Widgets and Gadgets Inc. All rights reserved.": ALL_RIGHTS_RESERVED,
         "She lost her driving license under the seat.": None,
         "The new version of the software is out.": None,
-        **{full_text(name, " * "): name for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "AGPL-3.0", "ISC")},
+        **{full_text(name, " * "): name for name in "MIT BSD-2-Clause BSD-3-Clause GPL-3.0 AGPL-3.0 ISC".split()},
     }
     rows = [(at, f"{at}/a.txt", f"{prose(3000, at)}\n{notice}\n{prose(40, 0)}") for at, notice in enumerate(notices)]
     found = by_id(scan_licenses(table(spark, rows, FILES)))
@@ -56,7 +56,8 @@ def test_files_inherit_from_the_nearest_licensed_directory(spark, like_a_cluster
         ("other/main.py", code, None, "none", None),
     ]
     found = by_id(scan_licenses(table(spark, [(at, *file[:2]) for at, file in enumerate(files)], FILES)))
-    assert [(row.license, row.origin, row.license_path) for _, row in sorted(found.items())] == [file[2:] for file in files]
+    results = [(row.license, row.origin, row.license_path) for _, row in sorted(found.items())]
+    assert results == [file[2:] for file in files]
 
 
 def test_cosine_worked_by_hand(spark):

@@ -80,7 +80,8 @@ def test_islands_beat_best_fit_decreasing_whatever_the_partitioning(spark):
 
 
 def test_repeats_null_ids_and_clashing_columns(spark):
-    pieces = cut_into_pieces(with_ids(spark, [(None, "a b"), (None, "a b"), (1, None)]), tokenizer_file(PACKING_TOKENIZER))
+    docs = with_ids(spark, [(None, "a b"), (None, "a b"), (1, None)])
+    pieces = cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
     rows = pack_pieces(with_clashing_columns(pieces)).collect()
     assert [[row.length for row in pieces] for pieces in sequences_of(rows, 2048).values()] == [[3, 3, 1]]
     assert {(row.row, row.rank) for row in rows} == {("row", "rank")}

@@ -50,15 +50,18 @@ def test_shrinkage_estimates_sites_better_than_their_own_or_the_corpus_mean(spar
 
 def test_the_site_decides_where_the_text_cannot(spark):
     hosts = ["good"] * 60 + ["poor"] * 60 + ["good", "poor", "new"]
-    docs = table(spark, ((at, prose(40, 1), host, f"p{at % 7}") for at, host in enumerate(hosts)), "doc_id long, text string, site string, folder string")
-    scores = by_id(classify_quality(docs, table(spark, [(at, int(at < 60)) for at in range(120)], LABELS), "site", "folder"))
+    rows = [(at, prose(40, 1), host, f"p{at % 7}") for at, host in enumerate(hosts)]
+    labels = table(spark, [(at, int(at < 60)) for at in range(120)], LABELS)
+    docs = table(spark, rows, "doc_id long, text string, site string, folder string")
+    scores = by_id(classify_quality(docs, labels, "site", "folder"))
     assert scores[120].quality > 0.9 and scores[121].quality < 0.1
     assert scores[122].quality == pytest.approx(0.5, abs=0.01)
 
 
 @pytest.mark.parametrize("labels", [[], [(14, 1)], [(14, 1), (14, 0), (12, 0), (15, 1), (None, 1), (3, None)]])
 def test_odd_rows_and_labels_give_probabilities(spark, odd_docs, labels):
-    docs = odd_docs.union(odd_docs.where("doc_id = 3")).union(odd_docs.where("doc_id = 4").withColumn("doc_id", F.lit(None)))
+    unnamed = odd_docs.where("doc_id = 4").withColumn("doc_id", F.lit(None))
+    docs = odd_docs.union(odd_docs.where("doc_id = 3")).union(unnamed)
     scores = classify_quality(docs, table(spark, labels, LABELS), F.lit(None).cast("string"), "path").collect()
     assert len(scores) == len(ODD_TEXTS) + 2
     assert all(0 < row.quality < 1 for row in scores)

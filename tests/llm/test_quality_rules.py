@@ -20,7 +20,8 @@ def test_report_equals_brute_force_and_agrees_with_the_labels(spark, data_dir, s
         assert row[1:6] == brute_force.rule_counts(text)
         assert row.base_failed == (row.n_words < 20 or 100 * row.n_repeat_words > 30 * row.n_words)
         assert not (row.base_failed and row.kept)
-    labels = [row for row in pq.read_table(f"{data_dir}/labels.parquet").to_pylist() if report[row["doc_id"]].n_words >= 20]
+    stored_labels = pq.read_table(f"{data_dir}/labels.parquet").to_pylist()
+    labels = [row for row in stored_labels if report[row["doc_id"]].n_words >= 20]
     assert sum(report[row["doc_id"]].kept == row["quality"] for row in labels) >= 0.99 * len(labels)
 
 

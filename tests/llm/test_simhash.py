@@ -43,7 +43,8 @@ def test_links_connect_what_all_close_pairs_connect(spark, distance, max_bucket)
 
 
 def test_components_of_a_chain_and_a_star_that_span_many_tasks(spark):
-    links = [(at, at + 1) for at in range(150)] + [(999, -at) for at in range(1, 100)] + [(500, 501), (501, 500), (7, 7)]
+    links = [(at, at + 1) for at in range(150)] + [(999, -at) for at in range(1, 100)]
+    links += [(500, 501), (501, 500), (7, 7)]
     found = dict(connected_components(table(spark, links, "src long, dst long"), links_per_task=40).collect())
     expected = brute_force.components({node for link in links for node in link}, links)
     assert {node: expected[component] for node, component in found.items()} == expected

@@ -13,7 +13,7 @@ from ledgerwatch.llm.token_counts import LengthTable, count_tokens
 from ledgerwatch.llm.tokenization import Encoder, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, by_id, with_ids
 
-TRICKY = [*"àíßÉÞÿ×aZs1.,'  \n\t\r\x1c\x7fé \u0085 　̸́Σ漢<|", "'ll", "<|endoftext|>", "the"]
+TRICKY = [*"àíßÉÞÿ×aZs1.,'  \n\t\r\x1c\x7fé\u00a0\u0085\u2003\u3000\u0301\u0338Σ漢<|", "'ll", "<|endoftext|>", "the"]
 TEXTS = st.lists(st.one_of(st.lists(st.sampled_from(TRICKY)).map("".join), st.text()), min_size=1, max_size=8)
 
 
@@ -55,12 +55,13 @@ def test_odd_texts_count_as_the_library_counts_them(odd_docs, table_entries):
 def test_sentencepiece_models(odd_docs):
     path = tokenizer_file("piece_bpe_32k.model")
     library, found = sentencepiece.SentencePieceProcessor(model_file=path), by_id(count_tokens(odd_docs, path))
-    assert [found[at].n_tokens for at in range(len(ODD_TEXTS))] == [len(library.encode(text or "")) for text in ODD_TEXTS]
+    assert all(found[at].n_tokens == len(library.encode(text or "")) for at, text in enumerate(ODD_TEXTS))
 
 
 def test_report_is_exact_and_shuffles_nothing(spark, data_dir, stored_texts, capsys):
     report = token_count_report(spark, data_dir)
-    expected = {doc_id: (count, count > 512) for doc_id, count in zip(stored_texts, library_counts(stored_texts.values()))}
+    counts = library_counts(stored_texts.values())
+    expected = {doc_id: (count, count > 512) for doc_id, count in zip(stored_texts, counts)}
     assert {doc_id: row[2:] for doc_id, row in by_id(report).items()} == expected
     report.explain()
     assert "Exchange" not in capsys.readouterr().out
