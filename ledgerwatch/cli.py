@@ -5,7 +5,7 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -13,19 +13,24 @@ from pyspark.sql import DataFrame
 from ledgerwatch.jobs import all_jobs
 from ledgerwatch.plans import examples
 from ledgerwatch.session import build_session
-from ledgerwatch.sources.dataset import Stores
+from ledgerwatch.sources.dataset import DataDir, Stores
 
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and show the first rows of its result or save all of them."""
-    options = build_parser().parse_args(argv)
+    """Run one of the audit jobs."""
+    run(build_parser(), argv)
+
+
+def run(parser: argparse.ArgumentParser, argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and show the first rows of its result or save all of them."""
+    options = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ledgerwatch").setLevel(logging.INFO)
     spark = build_session(f"ledgerwatch {options.job.__name__}")
-    stores = Stores(options.data_dir, options.lake, options.database_url)
-    result = options.job(spark, stores, **job_arguments(options))
+    data_dir = Stores(options.data_dir, options.lake, options.database_url) if "lake" in options else options.data_dir
+    result = options.job(spark, data_dir, **job_arguments(options))
     if options.save:
         result.write.save(options.save, format=options.save_format, header=True, escape='"')
     else:
@@ -33,27 +38,28 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job. The worked examples, whose arguments are fixed, have none."""
+    """The parser for the audit jobs. The worked examples, whose arguments are fixed, are not among them."""
+    jobs = {name: job for name, job in all_jobs().items() if job.__module__ != examples.__name__}
+    return parser_for(jobs, "ledgerwatch", "Payment audit and fraud detection on Apache Spark.")
+
+
+def parser_for(jobs: Mapping[str, Callable[..., DataFrame]], program: str, purpose: str) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(
-        prog="ledgerwatch",
-        description="Payment audit and fraud detection on Apache Spark.",
+        prog=program,
+        description=purpose,
         epilog="@FILE reads further arguments from FILE, one per line. Pass secrets that way.",
         fromfile_prefix_chars="@",
     )
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
-        if job.__module__ == examples.__name__:
-            continue
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of source tables")
         for parameter in _parameters(job):
             _add_option(command, parameter.name, parameter.annotation, parameter.default)
-        loaded = command.add_argument_group("loaded rows")
-        loaded.add_argument("--lake", metavar="FOLDER", help="also read what jobs have loaded into this lake")
-        if "database_url" not in inspect.signature(job).parameters:
-            loaded.add_argument("--database-url", help="read the audit tables from this database")
+        _add_store_options(command, inspect.signature(job).parameters)
         result = command.add_argument_group("result")
         result.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
         result.add_argument("--save", metavar="FOLDER", help="write all rows to this new folder instead")
@@ -79,6 +85,14 @@ def _parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
+def _add_store_options(command: argparse.ArgumentParser, parameters: Mapping[str, inspect.Parameter]) -> None:
+    if parameters["data_dir"].annotation == DataDir:
+        loaded = command.add_argument_group("loaded rows")
+        loaded.add_argument("--lake", metavar="FOLDER", help="also read what jobs have loaded into this lake")
+        if "database_url" not in parameters:
+            loaded.add_argument("--database-url", help="read the audit tables from this database")
+
+
 def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, default: object) -> None:
     kind, *_ = typing.get_args(annotation) or (annotation,)
     flag = "--" + name.replace("_", "-")

@@ -1,8 +1,10 @@
 """The random forest, and the saved model that carries its own feature encoding."""
 
 import math
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch import domain, schemas
+from ledgerwatch.concurrency import run_together
 from ledgerwatch.fraud.features import FEATURES, LABEL, FeatureEncoding
 from ledgerwatch.fraud.sampling import SEED, draw, stratified_part
 from ledgerwatch.sources.workspace import cached, materialize, small_frame
@@ -20,6 +23,7 @@ SCORE_COLUMNS = ("probabilidad_sospechosa", "prediccion_binaria")
 
 # Every task ships statistics for every open node of every tree, so it needs this many rows to pay off.
 _ROWS_PER_TASK = 12_000
+_GROVES = 8
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _IMPORTANCES = schemas.struct(posicion=schemas.INT, variable=schemas.TEXT, importancia=schemas.DOUBLE)
 
@@ -50,8 +54,14 @@ def training_examples(balanced: DataFrame, settings: ForestSettings) -> DataFram
     return examples if share >= 1 else examples.where(stratified_part(examples, F.col("ticket"), [share]) == 0)
 
 
-def fit_forest(examples: DataFrame, class_rows: Mapping[int, int], settings: ForestSettings) -> PipelineModel:
-    """Fit a forest on :func:`training_examples` with these class sizes, weighted to equal totals."""
+def fit_forest(
+    examples: DataFrame, class_rows: Mapping[int, int], settings: ForestSettings, groves: int = _GROVES
+) -> PipelineModel:
+    """Fit a forest on :func:`training_examples` with these class sizes, weighted to equal totals.
+
+    Between two levels of a fit, one thread chooses and ships the nodes of all its trees while the
+    cluster waits. So the trees are grown in several ``groves`` side by side, each from all the rows.
+    """
     total = sum(class_rows.values())
     weights = [total / (len(class_rows) * class_rows.get(label, 1)) for label in (0, 1)]
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
@@ -65,17 +75,29 @@ def fit_forest(examples: DataFrame, class_rows: Mapping[int, int], settings: For
     forest = RandomForestClassifier(
         labelCol="clase",
         weightCol="peso",
-        numTrees=settings.trees,
         maxDepth=settings.max_depth,
         # Spark limits the children of a split; half each keeps smaller nodes whole.
         minInstancesPerNode=math.ceil(settings.min_split_rows / 2),
         featureSubsetStrategy="sqrt",
-        seed=settings.seed,
         cacheNodeIds=True,
         checkpointInterval=-1,
     )
+    sizes = Counter(tree % groves for tree in range(settings.trees))
+    grown = [{forest.numTrees: trees, forest.seed: settings.seed + (grove << 20)} for grove, trees in sizes.items()]
     with cached(weighted):
-        return PipelineModel([assembler, forest.fit(weighted)])
+        parts = run_together(examples.sparkSession, [partial(forest.copy(each).fit, weighted) for each in grown])
+    return PipelineModel([assembler, _as_one_forest(examples.sparkSession, parts)])
+
+
+def _as_one_forest(
+    spark: SparkSession, groves: Sequence[RandomForestClassificationModel]
+) -> RandomForestClassificationModel:
+    classes = spark._jvm.org.apache.spark.ml.classification
+    trees = [tree for grove in groves for tree in grove._java_obj.trees()]
+    array = spark._sc._gateway.new_array(classes.DecisionTreeClassificationModel, len(trees))
+    array[:] = trees
+    whole = classes.RandomForestClassificationModel(groves[0].uid, array, len(FEATURES), groves[0].numClasses)
+    return groves[0]._copyValues(RandomForestClassificationModel(whole))._set(numTrees=len(trees))
 
 
 def with_scores(model: Transformer, rows: DataFrame) -> DataFrame:

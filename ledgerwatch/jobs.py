@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,9 +15,15 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the modules in :mod:`ledgerwatch.plans`."""
     jobs = {}
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if found.ispkg:
-            continue
-        for name, member in vars(importlib.import_module(found.name)).items():
-            if inspect.isfunction(member) and member.__module__ == found.name and not name.startswith("_"):
-                jobs[name] = member
+        if not found.ispkg:
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
+
+
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that one module defines."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

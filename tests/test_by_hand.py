@@ -23,7 +23,8 @@ def run(spark, tmp_path):
 
 def test_split_payments(run):
     def pair(who, first, second, **changes):
-        return [transaction(f"{who}1", first, cliente_id=who), transaction(f"{who}2", second, cliente_id=who, **changes)]
+        payment = partial(transaction, cliente_id=who)
+        return [payment(f"{who}1", first), payment(f"{who}2", second, **changes)]
 
     payments = [
         *pair("exact", "9999999.99", "0.01", ts=MIDNIGHT - INSTANT, estado="PENDING"),
@@ -106,7 +107,8 @@ def test_rules_against_the_model(run):
     ]
     verdicts = [prediction(1, "threshold", flagged=1), prediction(2, "threshold"), prediction(3, "rejected", flagged=1)]
     clients = [client("blocked", kyc_status="BLOCKED")]
-    assert run(model_quality.model_vs_rules, transacciones_procesadas=payments, predicciones_modelo=verdicts, clientes=clients) == [
+    tables = {"transacciones_procesadas": payments, "predicciones_modelo": verdicts, "clientes": clients}
+    assert run(model_quality.model_vs_rules, **tables) == [
         ("CLIENTE_BLOQUEADO", "SIN_PREDICCION", 1, 1, Decimal("9999999.99")),
         ("NINGUNA", "SIN_PREDICCION", 2, 2, 2_000_000),
         ("RECHAZO_ALTO_MONTO", "SOSPECHOSA", 1, 1, 1_000_000),
@@ -118,7 +120,10 @@ def test_late_postings_and_unreported_alerts(run):
     document = json.dumps({"alertas_regulatorias": [{"event_id": "listed"}]})
     on_march = partial(
         run,
-        reportes_regulatorios=[report("first", fecha_generacion=NOON - INSTANT), report("last", contenido_json=document)],
+        reportes_regulatorios=[
+            report("first", fecha_generacion=NOON - INSTANT),
+            report("last", contenido_json=document),
+        ],
         transacciones_procesadas=[
             transaction("listed", "10000000", procesado_en=NOON - INSTANT),
             transaction("at-once", "20000000"),
@@ -148,7 +153,8 @@ def test_report_reconciliation(run):
         report("emptied", periodo="2025-05"),
     ]
     payments = [transaction(f"e{month}", ts=datetime(2025, month, 1)) for month in range(1, 5)]
-    assert run(report_audit.report_reconciliation, reportes_regulatorios=reports, transacciones_procesadas=payments) == [
+    tables = {"reportes_regulatorios": reports, "transacciones_procesadas": payments}
+    assert run(report_audit.report_reconciliation, **tables) == [
         ("2025-01", "a-tied", 0, 0, 0, "CUADRA"),
         ("2025-02", "cent", 0, Decimal("0.01"), 0, "DIFIERE"),
         ("2025-03", "alert", 0, 0, -1, "DIFIERE"),
@@ -173,15 +179,17 @@ def test_offset_gaps(run):
 
 def test_daily_balance(run):
     today = messages(event("stored"), event("stored"), event("new"), event("mended", monto=0), "not json")
-    tomorrow = [{**record, "kafka_timestamp": MIDNIGHT} for record in messages(event("new"), event("mended"), first_offset=9)]
-    assert run(topic_audit.layer_daily_balance, mensajes=today + tomorrow, transacciones_procesadas=[transaction("stored")]) == [
+    tomorrow = messages(event("new"), event("mended"), first_offset=9)
+    sent = today + [{**record, "kafka_timestamp": MIDNIGHT} for record in tomorrow]
+    assert run(topic_audit.layer_daily_balance, mensajes=sent, transacciones_procesadas=[transaction("stored")]) == [
         (date(2025, 3, 10), 5, 2, 1, 1, 1),
         (date(2025, 3, 11), 2, 0, 1, 0, 1),
     ]
 
 
 def test_access_to_sensitive_columns(run):
-    columns = [("a", "people", "RUT"), ("a", "people", "email"), ("a", "people", "age"), ("b", "people", "age"), ("pg_catalog", "users", "password")]
+    columns = [("a", "people", "RUT"), ("a", "people", "email"), ("a", "people", "age")]
+    columns += [("b", "people", "age"), ("pg_catalog", "users", "password")]
     grants = [
         ("reader", "a", "people", "SELECT"),
         ("reader", "a", "people", "SELECT"),

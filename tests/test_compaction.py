@@ -19,8 +19,10 @@ def test_the_drill_stores_every_record_once_in_fewer_files(spark, small_dir):
     columns = ["kafka_partition", "kafka_offset", "kafka_timestamp", "event_id", "monto", "hash_evento"]
     for layer, statement in (("BRONZE", "bronze_ingest_stream"), ("SILVER", "silver_rows")):
         stored = [row for row in rows if row["capa"] == layer]
-        assert_same_rows(*([{name: row[name] for name in columns} for row in each] for each in (stored, sql_rows(small_dir, statement))))
-        assert all(row["archivo"] and bool(row["archivo_antes"]) == (row["kafka_timestamp"] < compact_at) for row in stored)
+        both = (stored, sql_rows(small_dir, statement))
+        assert_same_rows(*([{name: row[name] for name in columns} for row in each] for each in both))
+        assert all(row["archivo"] for row in stored)
+        assert all(bool(row["archivo_antes"]) == (row["kafka_timestamp"] < compact_at) for row in stored)
         earlier = [row for row in stored if row["archivo_antes"]]
         assert len({row["archivo"] for row in earlier}) < len({row["archivo_antes"] for row in earlier})
 

@@ -28,15 +28,17 @@ RUN_TIME = datetime(2026, 1, 1, 8, 30)
 
 @pytest.fixture
 def folder(tmp_path):
+    states = ["REJECTED"] * 5 + ["APPROVED"] * 11
+    sent = [event("old"), event("big", monto=2e7), event("small"), event("april", timestamp="2025-04-01")]
     return write_dataset(
         tmp_path / "data",
         clientes=[client()],
         cuentas=[account()],
         transacciones_procesadas=[
             transaction("old", "10000000"),
-            *(transaction(f"e{n}", ts=datetime(2025, 1, 1), estado="REJECTED" if n < 5 else "APPROVED") for n in range(16)),
+            *(transaction(f"e{n}", ts=datetime(2025, 1, 1), estado=state) for n, state in enumerate(states)),
         ],
-        mensajes=messages(event("old"), event("big", monto=2e7), event("small"), event("april", timestamp="2025-04-01")),
+        mensajes=messages(*sent),
         reportes_regulatorios=[report("RPT-2025-04-083000", periodo="2025-04", hash_integridad="short")],
         predicciones_modelo=[prediction(40, flagged=1)],
     )
@@ -63,7 +65,8 @@ def test_closing_the_months_twice_adds_nothing_the_second_time(spark, folder, la
     march = ["2025-03", "RPT-2025-03-083000", 2, True, 3, 30_000_100, 2, 1, "ÍNTEGRO ✓", "OK ✓"]
     april = ["2025-04", "RPT-2025-04-083000", 1, False, 1, 100, 0, 0, "SIN CONTENIDO", "ALERTA ✗"]
     for _ in range(2):
-        assert sorted(map(list, end_to_end.close_months(spark, folder, lake.root, RUN_TIME).collect())) == [march, april]
+        closed = end_to_end.close_months(spark, folder, lake.root, RUN_TIME)
+        assert sorted(map(list, closed.collect())) == [march, april]
         march[3] = False
     assert lookups.reports_latest(spark, Stores(folder, lake.root)).count() == 2
 

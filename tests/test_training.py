@@ -165,7 +165,8 @@ def test_nothing_is_learned_from_test_rows(spark, small_dir):
 
 def test_repeated_identical_fraud_is_caught(spark, tmp_path):
     # Only four distinct rows, which amount or hour separates perfectly.
-    kinds = [("100", 12, "APPROVED")] * 10 + [("200", 13, "APPROVED")] * 8 + [("9000", 3, "REJECTED"), ("8000", 4, "REVERSED")]
+    kinds = [("100", 12, "APPROVED")] * 10 + [("200", 13, "APPROVED")] * 8
+    kinds += [("9000", 3, "REJECTED"), ("8000", 4, "REVERSED")]
     rows = [
         transaction(f"e{n}", amount, ts=datetime(2025, 3, 10, hour), estado=state)
         for n, (amount, hour, state) in enumerate(kinds * 50)
