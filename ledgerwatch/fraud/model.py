@@ -92,12 +92,15 @@ def fit_forest(
 def _as_one_forest(
     spark: SparkSession, groves: Sequence[RandomForestClassificationModel]
 ) -> RandomForestClassificationModel:
+    """An ordinary forest of all the groves' trees. Only the JVM class has a constructor for that."""
     classes = spark._jvm.org.apache.spark.ml.classification
     trees = [tree for grove in groves for tree in grove._java_obj.trees()]
     array = spark._sc._gateway.new_array(classes.DecisionTreeClassificationModel, len(trees))
     array[:] = trees
     whole = classes.RandomForestClassificationModel(groves[0].uid, array, len(FEATURES), groves[0].numClasses)
-    return groves[0]._copyValues(RandomForestClassificationModel(whole))._set(numTrees=len(trees))
+    forest = groves[0]._copyValues(RandomForestClassificationModel(whole))._set(numTrees=len(trees))
+    forest._transfer_params_to_java()
+    return forest
 
 
 def with_scores(model: Transformer, rows: DataFrame) -> DataFrame:

@@ -78,16 +78,16 @@ def run_training(
     Returns the scored test rows and the appended predictions.
     """
     model = data.fit(settings)
-
-    def evaluate() -> tuple[DataFrame, DataFrame]:
-        held_out = data.score_held_out(model)
-        steps = [
+    held_out = data.score_held_out(model)
+    *_, appended = run_together(
+        run.spark,
+        [
+            lambda: save_model(model, run),
             lambda: write_training_report(data, model, held_out, run),
             lambda: append_predictions(held_out, predictions, utc_now()),
-        ]
-        return held_out, run_together(run.spark, steps)[1]
-
-    return run_together(run.spark, [lambda: save_model(model, run), evaluate])[1]
+        ],
+    )
+    return held_out, appended
 
 
 def run_folder(lake: Lake, version: str | None = None) -> Lake:

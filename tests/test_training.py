@@ -108,7 +108,9 @@ def test_test_predictions_are_stored_under_their_own_ids(trained_lake, held_out)
 def test_the_saved_pipeline_scores_each_row_as_training_did(spark, data_dir, model_dir, held_out):
     data = Dataset(spark, data_dir)
     inputs = model_inputs(data.transactions, data.clients, data.accounts)
-    row_by_row = FraudModel.load(model_dir).pipeline.transform(inputs)
+    model = FraudModel.load(model_dir)
+    assert model.forest.getNumTrees == 200
+    row_by_row = model.pipeline.transform(inputs)
     scores = dict(row_by_row.select("event_id", vector_to_array(row_by_row.probability)[1]).collect())
     assert all(scores[row["event_id"]] == row[SCORE] for row in held_out)
 
