@@ -103,11 +103,10 @@ def harmless_form(mention: Mention) -> int:
 
 
 def check_digits(mention: Mention) -> int:
-    """A failed Luhn check is no vote against: a mistyped card number still gives the card away."""
     kind, value = mention.kind, mention.value
     if kind == "card":
-        return PERSONAL if len(digits_of(value)) >= 13 and passes_luhn(digits_of(value)) else ABSTAIN
-    if kind == "iban":
+        valid = len(digits_of(value)) >= 13 and passes_luhn(digits_of(value))
+    elif kind == "iban":
         compact = value.replace(" ", "")
         valid = int("".join(str(int(symbol, 36)) for symbol in compact[4:] + compact[:4])) % 97 == 1
     elif kind == "national_id" and value[-2] == "-":
@@ -128,11 +127,11 @@ def public_address(mention: Mention) -> int:
 
 
 def known_given_name(mention: Mention) -> int:
-    return PERSONAL if mention.kind in ("person", "email") and _GIVEN_NAMES.intersection(mention.words) else ABSTAIN
+    return _names_someone(mention, _GIVEN_NAMES)
 
 
 def known_family_name(mention: Mention) -> int:
-    return PERSONAL if mention.kind in ("person", "email") and _FAMILY_NAMES.intersection(mention.words) else ABSTAIN
+    return _names_someone(mention, _FAMILY_NAMES)
 
 
 def known_issuer_or_place(mention: Mention) -> int:
@@ -154,6 +153,12 @@ def announced_as_harmless(mention: Mention) -> int:
     return HARMLESS if is_code and _HARMLESS_CUES.intersection(mention.words_before[-2:]) else ABSTAIN
 
 
+def _names_someone(mention: Mention, gazetteer: frozenset[str]) -> int:
+    """Institutions and streets are often named after people, so a listed name proves nothing there."""
+    may_be_person = mention.kind in ("person", "email") and impersonal_name(mention) == ABSTAIN
+    return PERSONAL if may_be_person and gazetteer.intersection(mention.words) else ABSTAIN
+
+
 LABELERS = (
     standard_form,
     harmless_form,
@@ -175,7 +180,7 @@ def describe(text: str, span: Span) -> tuple[int, ...]:
     votes = [labeler(mention) for labeler in LABELERS]
     lead = mention.before.rstrip(" ")
     traits = (
-        PERSONAL not in votes,
+        votes.count(PERSONAL) <= votes.count(HARMLESS),
         lead.endswith(("=", ":", '"', "'")),
         not lead or lead.endswith((".", "!", "?", "\n")),
         mention.value.isalnum(),
