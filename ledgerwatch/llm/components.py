@@ -29,13 +29,14 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     parents = []
     graph = _simplified(links)
     while size := graph.count():
-        shares = graph.repartition(math.ceil(size / links_per_task), "src", "dst")
+        # Ranges keep a node's links together, which contracts far more, yet still split a hub.
+        shares = graph.repartitionByRange(math.ceil(size / links_per_task), "src", "dst")
         contract = partial(_contract, step=len(parents))
         stars = materialize(shares.mapInArrow(contract, "node long, root long, priority long"))
         parent = materialize(stars.groupBy("node").agg(F.min_by("root", "priority").alias("component")))
         parents.append(parent)
-        moved = stars.join(parent, "node").select(F.col("component").alias("src"), "root").distinct()
-        graph = _simplified(lookup(moved, {"root": parent.toDF("root", "dst")}, ["src"], skewed_like=stars))
+        moved = stars.where(F.col("node") != F.col("root")).join(parent.toDF("node", "src"), "node")
+        graph = _simplified(lookup(moved, {"root": parent.toDF("root", "dst")}, ["node"], skewed_like=stars))
 
     labels = parents.pop() if parents else graph.toDF("node", "component")
     for parent in reversed(parents):
