@@ -6,7 +6,6 @@ and each task emits only enough links to keep its fingerprints connected. The se
 """
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import combinations, repeat
 
 import numpy as np
