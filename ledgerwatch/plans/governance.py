@@ -9,7 +9,6 @@ from ledgerwatch.operators import governance
 from ledgerwatch.sources.catalog import lake_columns
 from ledgerwatch.sources.database import AUDIT_TABLES
 from ledgerwatch.sources.dataset import DataDir, Dataset, open_lake
-from ledgerwatch.sources.tables import Lake
 
 
 def security_audit(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
