@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.frames import ROW_KEY, join_findings, row_key, split_by_keys
+from ledgerwatch.llm.frames import MAX_BROADCAST_KEYS, ROW_KEY, join_findings, row_key, split_by_keys
 from ledgerwatch.llm.text import array_sum, ascii_lower, bind, matches, positions, text_or_empty
 from ledgerwatch.sources.workspace import materialize
 
@@ -56,8 +56,9 @@ def find_contamination(
         parts = (windows.where(F.pmod("hash", F.lit(blocks)) == block) for block in range(blocks))
         hits = reduce(DataFrame.union, (materialize(_scan(words, part, widths)) for part in parts))
 
+    # Sets keep a group within the size of one document, however often its row is repeated.
     found = hits.groupBy(*ROW_KEY, "n_words").agg(
-        bind(F.sort_array(F.collect_list("span")), _merged).alias("spans"),
+        bind(F.sort_array(F.collect_set("span")), _merged).alias("spans"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
     return found.withColumn("n_hit", array_sum(F.transform("spans", lambda span: span["end"] - span["start"])))
@@ -74,9 +75,13 @@ def drop_contaminated(
 def remove_contaminated_spans(
     docs: DataFrame, findings: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """All rows of ``docs``, without the words that were hit and the separators that follow them."""
+    """All rows of ``docs``, without the words that were hit and the separators that follow them.
+
+    Up to ``MAX_BROADCAST_KEYS`` spans are broadcast, so that no text is shuffled.
+    """
     contaminated = materialize(findings.where(F.col("n_hit") > 0).select(*ROW_KEY, "spans"))
-    joined, finding = join_findings(docs, contaminated, id_col, text_col)
+    few = contaminated.select(F.explode("spans")).count() <= MAX_BROADCAST_KEYS
+    joined, finding = join_findings(docs, contaminated, id_col, text_col, broadcast=few)
     text, spans = F.col(text_col), F.col(finding)["spans"]
 
     def outside_spans(words: Column) -> Column:

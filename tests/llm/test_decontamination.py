@@ -58,6 +58,12 @@ def test_documents_or_spans_are_removed(spark):
     assert sorted(str(row.text) for row in cut.collect()) == ["", "Clean", "None", "b", "b", "« Intro. Then end"]
 
 
+def test_a_much_repeated_row_gives_one_finding(spark):
+    docs = with_ids(spark, [(7, f"Before {QUESTION} after")] * 2000)
+    [found] = find_contamination(docs, benchmark(spark)).collect()
+    assert (found.n_words, found.n_hit, found.spans) == (15, 13, [(1, 14)])
+
+
 def test_empty_tables(spark, no_docs):
     assert find_contamination(no_docs, benchmark(spark)).count() == 0
     found = find_contamination(documents(spark, [QUESTION]), benchmark(spark, [])).first()
