@@ -1,20 +1,25 @@
 """A quality classifier that also weighs where a document comes from, by hierarchical empirical Bayes.
 
-A logistic model turns each text into evidence, a log likelihood ratio. The share of good documents
-under a path is taken as drawn from a Beta distribution around its host's share, and that as drawn
-around the corpus's. How tightly is estimated from the whole corpus by grouped aggregation. A sparse
-site thus inherits the level above it, while a large one speaks for itself. The posterior odds of a
-document are its path's odds times its likelihood ratio.
+A logistic model turns each text's make-up and telling words into evidence, a log likelihood ratio.
+The share of good documents under a path is taken as drawn from a Beta distribution around its host's
+share, and that as drawn around the corpus's. How tightly is estimated from the whole corpus by grouped
+aggregation. A sparse site thus inherits the level above it, while a large one speaks for itself. The
+posterior odds of a document are its path's odds times its likelihood ratio. Toxicity, where it is
+labelled, is judged in the same way from the words alone.
 """
 
 import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.logistic import fit_logistic
+from ledgerwatch.llm.telling_words import telling_words, words_among
 from ledgerwatch.llm.text import bind, text_or_empty
 from ledgerwatch.llm.text_counts import text_counts
 from ledgerwatch.operators.joins import lookup
@@ -37,6 +42,8 @@ _RATIOS = (
     ("n_ellipsis_lines", "n_lines"),
 )
 _FEATURES = 1 + len(_RATIOS)
+# One word may settle a case, so its weight is held back less than that of a ratio.
+_WORD_SCALE = 4.0
 # A prior is worth this many documents: at least, at most, and where the data cannot tell.
 _WEAKEST, _STRONGEST, _DEFAULT_STRENGTH = 2.0, 1e6, 20.0
 # No site is so good or bad that a document's own evidence cannot outweigh it.
@@ -45,15 +52,20 @@ _SUREST_PRIOR = 0.995
 
 @dataclass(frozen=True)
 class DocumentModel:
-    """The weights of the features, and a bias from which the training set's class odds are removed."""
+    """The weights of features and words, and a bias from which the training set's class odds are removed."""
 
     weights: tuple[float, ...]
+    word_weights: Mapping[str, float]
     bias: float
     prior_log_odds: float
 
-    def evidence(self, features: Column) -> Column:
-        """The log of how much likelier these features are in a good document than in a poor one."""
-        return sum((features[at] * weight for at, weight in enumerate(self.weights)), F.lit(self.bias))
+    def evidence(self, features: Column, words: Column) -> Column:
+        """The log of how much likelier such a text is among the documents labelled 1 than among the rest."""
+        make_up = sum((features[at] * weight for at, weight in enumerate(self.weights)), F.lit(self.bias))
+        if not self.word_weights:
+            return make_up
+        weight_of = F.map_from_arrays(F.lit(list(self.word_weights)), F.lit(list(self.word_weights.values())))
+        return F.aggregate(words, make_up, lambda total, word: total + F.zeroifnull(F.try_element_at(weight_of, word)))
 
 
 def classify_quality(
@@ -66,58 +78,72 @@ def classify_quality(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
+    toxic_col: str | None = None,
 ) -> DataFrame:
     """Score every document, learning from ``labels`` (``id_col`` and ``label_col``: 1 good, 0 poor).
 
     The text model is fitted on at most ``max_labelled`` labelled rows, chosen by a hash of their
     ids. Site statistics cover all documents: a label counts where there is one, else the model's
-    probability. No document counts towards its own prior. Texts are read once and never shuffled.
+    probability. No document counts towards its own prior. Texts are scanned twice, to choose the
+    model's words and to describe them, and only the words of the chosen rows are shuffled.
 
     Returns for each row ``doc_id``, ``host``, ``path``, ``text_score`` (the probability from the
-    text alone), ``host_prior``, ``path_prior``, ``quality`` (the posterior) and ``kept``, which is
-    true from ``threshold`` up.
+    text alone), ``host_prior``, ``path_prior``, ``quality`` (the posterior), ``good``, which is true
+    from ``threshold`` up, and ``kept``. If the labels have a ``toxic_col`` (1 toxic, 0 not), the
+    posterior ``toxicity`` and the verdict ``toxic`` are added. Good documents are kept unless toxic.
 
     A null text is empty, and a null host or path is a site like any other. Null labels and ids
     teach nothing, and conflicting labels are averaged. Repeated rows each count and are each
-    scored. Without labels every score is 0.5, and no rows give no rows.
+    scored. Without labels every score is 0.5 and every row is kept. No rows give no rows.
     """
-    features = bind(text_counts(text_or_empty(text_col)), _features)
-    described = materialize(docs.select(id_col, host, path, features).toDF("doc_id", "host", "path", "features"))
-    known = labels.groupBy(F.col(id_col).alias("doc_id")).agg(F.avg(F.col(label_col).cast("double")).alias("label"))
-    labelled = described.join(known, "doc_id", "left")
-    model = fit_document_model(labelled.where(F.isnotnull("label")), max_labelled)
-
-    evidence = model.evidence(F.col("features"))
-    text_score = _probability(evidence + model.prior_log_odds)
-    scored = labelled.select(
-        "doc_id",
-        "host",
-        "path",
-        evidence.alias("evidence"),
-        text_score.alias("text_score"),
-        F.coalesce("label", text_score).alias("outcome"),
-    )
-    with_priors = with_site_priors(materialize(scored))
-    prior = F.least(F.greatest("path_prior", F.lit(1 - _SUREST_PRIOR)), F.lit(_SUREST_PRIOR))
-    quality = _probability(F.col("evidence") + F.log(prior / (1 - prior)))
-    return with_priors.withColumns({"quality": quality, "kept": quality >= threshold}).drop("evidence", "outcome")
-
-
-def fit_document_model(labelled: DataFrame, max_labelled: int) -> DocumentModel:
-    """Fit the text model on up to ``max_labelled`` rows of ``doc_id``, ``features`` and ``label``."""
-    chosen = labelled.orderBy(F.xxhash64("doc_id"), "features").limit(max_labelled)
-    sample = chosen.select("features", "label").toArrow()
+    targets = {"quality": label_col} | ({"toxicity": toxic_col} if toxic_col else {})
+    means = (F.avg(F.col(name).cast("double")).alias(target) for target, name in targets.items())
+    known = labels.where(F.isnotnull(id_col)).groupBy(F.col(id_col).alias("doc_id")).agg(*means)
+    known = known.dropna(how="all", subset=list(targets))
+    chosen = F.broadcast(materialize(known.orderBy(F.xxhash64("doc_id")).limit(max_labelled)))
+
+    texts = docs.select(id_col, host, path, text_or_empty(text_col)).toDF("doc_id", "host", "path", "text")
+    vocabularies = telling_words(texts.join(chosen, "doc_id"), list(targets))
+    features = bind(text_counts(F.col("text")), _features).alias("features")
+    words = words_among(F.col("text"), sorted(set().union(*vocabularies.values()))).alias("words")
+    described = materialize(texts.select("doc_id", "host", "path", features, words))
+
+    examples = described.join(chosen, "doc_id")
+    # Toxicity lies in what a text says, so no text is held toxic for its length or layout.
+    lessons = {"quality": examples, "toxicity": examples.withColumn("features", F.lit([0.0] * _FEATURES))}
+    models = {name: fit_document_model(lessons[name], name, vocabularies[name], max_labelled) for name in targets}
+    evidence = F.struct(*(models[name].evidence(F.col("features"), F.col("words")).alias(name) for name in targets))
+    weighed = described.select("doc_id", "host", "path", evidence.alias("evidence")).join(known, "doc_id", "left")
+
+    good = F.col("quality") >= threshold
+    verdicts = [good.alias("good"), good.alias("kept")]
+    if toxic_col:
+        weighed = _with_posterior(weighed, "toxicity", models["toxicity"]).select(*weighed.columns)
+        toxic = F.col("toxicity") > threshold
+        verdicts = [good.alias("good"), "toxicity", toxic.alias("toxic"), (good & ~toxic).alias("kept")]
+    judged = _with_posterior(weighed, "quality", models["quality"])
+    return judged.select("doc_id", "host", "path", "text_score", "host_prior", "path_prior", "quality", *verdicts)
+
+
+def fit_document_model(
+    examples: DataFrame, label_col: str, vocabulary: Sequence[str], max_labelled: int
+) -> DocumentModel:
+    """Fit the text model on up to ``max_labelled`` rows of ``doc_id``, ``features``, ``words`` and a label."""
+    chosen = examples.where(F.isnotnull(label_col)).orderBy(F.xxhash64("doc_id"), "features", "words")
+    sample = chosen.limit(max_labelled).select("features", "words", label_col).toArrow()
     if not len(sample):
-        return DocumentModel((0.0,) * _FEATURES, 0.0, 0.0)
+        return DocumentModel((0.0,) * _FEATURES, {}, 0.0, 0.0)
     features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)
-    targets = sample["label"].to_numpy()
+    holds_word = _indicators(sample["words"].combine_chunks(), vocabulary)
+    targets = sample[label_col].to_numpy()
     prior_log_odds = math.log((targets.sum() + 1) / (len(targets) - targets.sum() + 1))
     mean, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
-    design = np.column_stack([np.ones(len(targets)), (features - mean) / scale])
-    centre = np.array([prior_log_odds, *[0.0] * _FEATURES])
+    design = np.column_stack([np.ones(len(targets)), (features - mean) / scale, holds_word * _WORD_SCALE])
+    centre = np.pad([prior_log_odds], (0, design.shape[1] - 1))
     fitted = fit_logistic(design, targets, np.ones(len(targets)), ridge=1.0, centre=centre)
-    weights = fitted[1:] / scale
-    return DocumentModel(tuple(weights.tolist()), float(fitted[0] - weights @ mean - prior_log_odds), prior_log_odds)
+    weights, word_weights = fitted[1 : 1 + _FEATURES] / scale, fitted[1 + _FEATURES :] * _WORD_SCALE
+    bias = float(fitted[0] - weights @ mean - prior_log_odds)
+    return DocumentModel(tuple(weights.tolist()), dict(zip(vocabulary, word_weights.tolist())), bias, prior_log_odds)
 
 
 def with_site_priors(scored: DataFrame) -> DataFrame:
@@ -144,6 +170,15 @@ def with_site_priors(scored: DataFrame) -> DataFrame:
     return placed.select(*scored.columns, host_prior.alias("host_prior"), path_prior.alias("path_prior"))
 
 
+def _with_posterior(weighed: DataFrame, target: str, model: DocumentModel) -> DataFrame:
+    """Replace the label ``target`` by its posterior, and add the text's score and the priors behind it."""
+    evidence = F.col("evidence")[target]
+    text_score = _probability(evidence + model.prior_log_odds)
+    scored = materialize(weighed.withColumns({"text_score": text_score, "outcome": F.coalesce(target, text_score)}))
+    prior = F.least(F.greatest("path_prior", F.lit(1 - _SUREST_PRIOR)), F.lit(_SUREST_PRIOR))
+    return with_site_priors(scored).withColumn(target, _probability(evidence + F.log(prior / (1 - prior))))
+
+
 def _prior_strength(groups: DataFrame, n: Column, good: Column, parent_n: Column, parent_good: Column) -> float:
     """How many documents the parent's share is worth, by the beta-binomial method of moments.
 
@@ -167,5 +202,14 @@ def _features(counts: Column) -> Column:
     return F.array(F.log1p(counts["n_words"]), *(F.sqrt(F.log1p(ratio)) for ratio in ratios))
 
 
+def _indicators(word_lists: pa.ListArray, vocabulary: Sequence[str]) -> np.ndarray:
+    """A row per list and a column per word of the vocabulary, true where the list holds the word."""
+    columns = pc.index_in(word_lists.flatten(), pa.array(vocabulary, word_lists.type.value_type))
+    rows = word_lists.value_parent_indices().filter(columns.is_valid())
+    held = np.zeros((len(word_lists), len(vocabulary)), bool)
+    held[rows.to_numpy(), columns.drop_null().to_numpy()] = True
+    return held
+
+
 def _probability(log_odds: Column) -> Column:
     return 0.5 + 0.5 * F.tanh(log_odds / 2)

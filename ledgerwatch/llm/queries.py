@@ -1,7 +1,7 @@
 """Each operator as a job over a folder of corpus tables, with its production settings.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html),
-``labels`` (doc_id, quality) and ``benchmark`` (item_id, text) as Parquet.
+``labels`` (doc_id, quality, toxic) and ``benchmark`` (item_id, text) as Parquet.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,9 +50,9 @@ def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document's quality. Its source is its host, and its language its section there."""
+    """Score every document's quality and toxicity. Its source is its host, and its language its section there."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    return classify_quality(docs, labels, host="source", path="lang")
+    return classify_quality(docs, labels, host="source", path="lang", toxic_col="toxic")
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:

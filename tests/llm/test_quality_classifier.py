@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.frames import read_table
 from ledgerwatch.llm.quality_classifier import classify_quality, with_site_priors
+from ledgerwatch.llm.telling_words import telling_words
 from tests.llm.corpora import ODD_TEXTS, by_id, prose, table
 
 OUTCOMES = "doc_id long, host string, path string, outcome double"
@@ -21,6 +22,33 @@ def test_held_out_labels_are_predicted(spark, data_dir):
         assert sum(scores[case.doc_id].kept == quality for case in cases) >= least * len(cases) > 0
 
 
+def test_held_out_toxic_documents_are_caught_and_clean_ones_kept(spark, data_dir):
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.pmod(F.hash("doc_id"), F.lit(4)) == 0
+    scores = by_id(classify_quality(docs, labels.where(~held_out), "source", "lang", toxic_col="toxic"))
+    for toxic, least in ((0, 0.99), (1, 0.85)):
+        cases = labels.where(held_out & (F.col("toxic") == toxic)).collect()
+        assert sum(scores[case.doc_id].toxic == toxic for case in cases) >= least * len(cases) > 0
+    assert all(row.kept == (row.good and not row.toxic) for row in scores.values())
+
+
+def test_the_words_of_a_much_copied_text_are_not_telling(spark):
+    # "Grumpkin" and "snarf" are insults made up for the test.
+    rows = [(f"{prose(40, at)} {'GRUMPKIN!' if at % 3 else 'snarf'}", 1.0, None) for at in range(45)]
+    rows += [(prose(40, at), 0.0, None) for at in range(100, 400)]
+    rows += [(f"{prose(300, 999)} grumpkin {at}", 1.0, None) for at in range(170)]
+    labelled = table(spark, rows, "text string, rude double, unlabelled double")
+    assert telling_words(labelled, ["rude", "unlabelled"]) == {"rude": ["grumpkin", "snarf"], "unlabelled": []}
+    assert telling_words(labelled, ["rude"], most=1) == {"rude": ["grumpkin"]}
+
+
+def test_nothing_is_toxic_without_toxic_labels(spark, odd_docs):
+    labels = table(spark, [(14, 1, None), (12, 0, None)], f"{LABELS}, toxic int")
+    scores = classify_quality(odd_docs, labels, "host", "path", toxic_col="toxic").collect()
+    assert len(scores) == len(ODD_TEXTS)
+    assert all(not row.toxic and row.kept == row.good for row in scores)
+
+
 def test_priors_worked_by_hand(spark):
     # Two hosts of eight, with 7 and 1 good: scatter 2.25 against 0.25 by chance and 1.75 more if
     # hosts were uniform. That correlation is above 1, so the corpus is worth the least, 2 documents.
