@@ -74,7 +74,8 @@ def _trial(
     if not class_rows:
         return 0, 0.0, 0.0
     used = dealt.where(f"fold = {fold} OR step <= {step}").withColumn("learned", F.col("fold") != fold)
-    forest = fit_forest(used.where("learned"), class_rows, settings)
+    # The trials already run side by side, so groves would only multiply the jobs.
+    forest = fit_forest(used.where("learned"), class_rows, settings, groves=1)
     matrices = confusion_matrix(with_scores(forest, used), "learned")
     results = {row.learned: row for row in with_metrics(matrices).collect()}
     return class_rows.total(), results[True].f1, results[False].f1 if False in results else 0.0
