@@ -85,9 +85,12 @@ def remove_contaminated_spans(
     text, spans = F.col(text_col), F.col(finding)["spans"]
 
     def outside_spans(words: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return F.transform(positions(end - start), lambda step: F.get(words, start + step - 1))
+
         gap_starts = F.array_prepend(spans["end"], 0)
         gap_ends = F.array_append(spans["start"], F.size(words))
-        return F.flatten(F.zip_with(gap_starts, gap_ends, lambda start, end: F.slice(words, start + 1, end - start)))
+        return F.flatten(F.zip_with(gap_starts, gap_ends, between))
 
     kept = bind(matches(text, f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), outside_spans)
     cleaned = F.concat_ws("", F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0), kept)

@@ -64,6 +64,12 @@ def test_a_much_repeated_row_gives_one_finding(spark):
     assert (found.n_words, found.n_hit, found.spans) == (15, 13, [(1, 14)])
 
 
+def test_many_spans_are_cut_from_a_very_long_text(spark):
+    docs = documents(spark, ["".join(f"w{at} two words " for at in range(100_000))])
+    cut = remove_contaminated_spans(docs, find_contamination(docs, benchmark(spark)))
+    assert cut.first().text == "".join(f"w{at} " for at in range(100_000))
+
+
 def test_empty_tables(spark, no_docs):
     assert find_contamination(no_docs, benchmark(spark)).count() == 0
     found = find_contamination(documents(spark, [QUESTION]), benchmark(spark, [])).first()
