@@ -65,11 +65,15 @@ def _trails_off(line: Column) -> Column:
 
 def _repeat_words(words: Column) -> Column:
     """Distinct hashes prove that no window repeats. Only other texts sort their windows."""
+
+    def words_from(start: Column) -> list[Column]:
+        return [F.get(words, start + (step - 1)) for step in range(REPEAT_WINDOW)]
+
     starts = positions(F.size(words) - (REPEAT_WINDOW - 1))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, REPEAT_WINDOW)))
+    hashes = F.transform(starts, lambda start: F.xxhash64(*words_from(start)))
 
     def window(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)).alias("words"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", *words_from(start)).alias("words"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(this: Column, at: Column) -> Column:

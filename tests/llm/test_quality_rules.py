@@ -69,3 +69,9 @@ def test_the_plan_has_no_shuffle_and_no_python(spark, data_dir, capsys):
     quality_rule_report(spark, data_dir).explain()
     plan = capsys.readouterr().out
     assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_a_text_of_half_a_million_words_is_counted_whole(spark):
+    words = [f"w{at}" for at in range(500_000)]
+    row = check_quality(documents(spark, [" ".join([*words, *words[:9]])])).first()
+    assert (row.n_words, row.n_repeat_words) == (500_009, 18)
