@@ -20,11 +20,13 @@ _EVERYWHERE = ""
 
 
 def telling_words(labelled: DataFrame, label_cols: Sequence[str], most: int = WORDS_PER_LABEL) -> dict[str, list[str]]:
-    """For each label, from 0 to 1, the words of ``text`` that go with it or against it, strongest first.
+    """For each label, from 0 to 1, the words of ``text`` that mark its rarer value, strongest first.
 
     Words are ranked by Dunning's log-likelihood ratio, with ties in alphabetical order, and only the
     ``most`` best of the significant ones are fetched. Copies and most near copies count once, since
     else every word of a much copied text would look telling. Null labels count for nothing.
+
+    Words that mark the commoner value are everyday ones. Without them, most texts hold none at all.
     """
     worded = labelled.select(*label_cols, F.array_distinct(_words(F.col("text"))).alias("words"))
     sketch = F.slice(F.sort_array(F.transform("words", lambda word: F.xxhash64(word))), 1, _SKETCH_WORDS)
@@ -37,8 +39,9 @@ def telling_words(labelled: DataFrame, label_cols: Sequence[str], most: int = WO
     def best(place: int) -> list[str]:
         n, hits = (F.col("tallies")[place][field] for field in ("n", "hits"))
         all_n, all_hits = map(F.lit, totals["tallies"][place])
+        marks = counted.where((hits * all_n > all_hits * n) == (2 * all_hits <= all_n))
         apart = _log_likelihood(hits, n) + _log_likelihood(all_hits - hits, all_n - n)
-        ranked = counted.select("word", F.round(2 * (apart - _log_likelihood(all_hits, all_n)), 6).alias("g"))
+        ranked = marks.select("word", F.round(2 * (apart - _log_likelihood(all_hits, all_n)), 6).alias("g"))
         return [row.word for row in ranked.where(F.col("g") >= _SIGNIFICANT).orderBy(F.desc("g"), "word").take(most)]
 
     return {name: best(place) if totals else [] for place, name in enumerate(label_cols)}

@@ -40,6 +40,8 @@ def test_the_words_of_a_much_copied_text_are_not_telling(spark):
     labelled = table(spark, rows, "text string, rude double, unlabelled double")
     assert telling_words(labelled, ["rude", "unlabelled"]) == {"rude": ["grumpkin", "snarf"], "unlabelled": []}
     assert telling_words(labelled, ["rude"], most=1) == {"rude": ["grumpkin"]}
+    polite = labelled.withColumn("polite", 1 - F.col("rude"))
+    assert telling_words(polite, ["polite"]) == {"polite": ["grumpkin", "snarf"]}
 
 
 def test_nothing_is_toxic_without_toxic_labels(spark, odd_docs):
