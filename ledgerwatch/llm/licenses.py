@@ -18,14 +18,17 @@ from ledgerwatch.operators.joins import lookup
 from ledgerwatch.sources.workspace import materialize
 
 MIN_SIMILARITY = 0.55
+# From here on a passage states a licence. Below, it may only mention one, as licence texts do with others.
+CLEAR_SIMILARITY = 0.8
 # SPDX's word for a licence that is there but was not recognised.
 UNRECOGNISED = "NOASSERTION"
 MAX_TEMPLATE_CHARS = 4_000_000
 
-_LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying|copyright)(?:-[\w.-]+|\.(?:txt|md|rst|lesser))?$"
+_FILE_SUFFIX = r"txt|md|rst|lesser|lib|mit|bsd|apache|[al]?gpl"
+_LICENSE_FILE = rf"(?i)^(?:(?:un|mit-)?licen[cs]e|copying|copyright)(?:-[\w.-]+|(?:[._](?:{_FILE_SUFFIX}))*)$"
 _LICENSING_WORDS = (
     "licens", "licenc", "copyright", "rights", "permission", "permit", "distribut", "warrant", "software",
-    "public domain", "creative commons", "version", "conditions", "disclaimer", "granted", "endorse",
+    "public domain", "creative commons", "cc0", "version", "conditions", "disclaimer", "granted", "endorse",
 )
 _SENTENCE_BREAK = r"\n|[.!?] +(?=\p{Lu})"
 
@@ -38,16 +41,21 @@ def scan_licenses(
     path_col: str = "path",
     text_col: str = "text",
 ) -> DataFrame:
-    """Give each file its ``doc_id``, ``path``, ``license``, ``similarity``, ``origin`` and ``license_path``.
+    """Give each file ``doc_id``, ``path``, ``license``, ``similarity``, ``origin``, ``license_path`` and ``licenses``.
 
     ``origin`` is ``header`` or ``license_file`` if the file's own text reaches ``min_similarity`` with a
     template, ``inherited`` if the licence is that of the file ``license_path`` in the same or a higher
     directory, and else ``none``, with nulls for the rest. A licence file that matches no template is
     NOASSERTION, and hides the licences above it.
 
-    Any licence outranks a bare "all rights reserved". Then the higher similarity wins, and ties go
-    to the smaller licence name and path. A null text is empty, a file with a null path inherits
-    nothing, repeated rows and null ids pass through, and no rows give no rows.
+    Any licence outranks a bare "all rights reserved". A file's ``license`` is the first that it states
+    clearly, since those of bundled code follow a project's own. Otherwise, and between licence files,
+    the higher similarity wins, and ties go to the smaller licence name and path. ``licenses`` is the
+    sorted list of it and of all others that the file, or the directory's licence files, state clearly.
+    A file gives one licence per family, such as BSD or GPL: the closest.
+
+    A null text is empty, a file with a null path inherits nothing, repeated rows and null ids pass
+    through, and no rows give no rows.
     """
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"templates are broadcast, and may hold {MAX_TEMPLATE_CHARS} characters in all")
@@ -83,6 +91,7 @@ def scan_licenses(
         found["similarity"].alias("similarity"),
         origin.alias("origin"),
         found["path"].alias("license_path"),
+        found["licenses"].alias("licenses"),
     )
 
 
@@ -147,16 +156,29 @@ def _own_licenses(described: DataFrame, templates: DataFrame, min_similarity: fl
 
     The fields of ``own`` are in order of precedence, so the smallest is the best.
     """
-    passages = described.select("file", F.explode("passages").alias("text")).withColumn("passage_id", F.md5("text"))
+    numbered = described.select("file", F.posexplode("passages").alias("place", "text"))
+    passages = numbered.withColumn("passage_id", F.md5("text"))
     similarities = template_similarities(passages.select("passage_id", "text").distinct(), templates)
     match = _match((F.col("license") == ALL_RIGHTS_RESERVED).cast("int"), F.col("license"), F.col("similarity"))
     recognised = similarities.where(F.col("similarity") >= min_similarity)
     best = materialize(recognised.groupBy("passage_id").agg(F.min(match).alias("match")))
     matched = lookup(passages.drop("text"), {"passage_id": best}, ["file"]).where(F.isnotnull("match"))
-    unmatched = _match(F.lit(2), F.lit(UNRECOGNISED), F.lit(None).cast("double"))
-    options = matched.select("file", "match").union(described.where("is_license_file").select("file", unmatched))
-    chosen = options.groupBy("file").agg(F.min("match").alias("match")).join(described.drop("passages"), "file")
-    return chosen.select("file", "directory", "is_license_file", F.struct("match.*", "path").alias("own"))
+    no_match = _match(F.lit(2), F.lit(UNRECOGNISED), F.lit(None).cast("double"))
+    fallbacks = described.where("is_license_file").select("file", F.lit(0), no_match)
+    chosen = _choose(matched.select("file", "place", "match").union(fallbacks)).join(described.drop("passages"), "file")
+    return chosen.select("file", "directory", "is_license_file", F.struct("match.*", "path", "licenses").alias("own"))
+
+
+def _choose(options: DataFrame) -> DataFrame:
+    """From each ``file``'s matches and their places in it, its main ``match`` and all its ``licenses``."""
+    match = F.col("match")
+    is_stated = (match["rank"] == 0) & (match["similarity"] >= CLEAR_SIMILARITY)
+    by_family = options.repartition("file").groupBy("file", F.substring_index(match["license"], "-", 1))
+    families = by_family.agg(F.min(match).alias("match"), F.min(F.when(is_stated, F.col("place"))).alias("stated_at"))
+    main = F.min_by(match, F.struct(F.isnull("stated_at"), "stated_at", match))
+    stated = F.collect_set(F.when(F.isnotnull("stated_at"), match["license"]))
+    licenses = F.sort_array(F.array_union(stated, F.array(main["license"])))
+    return families.groupBy("file").agg(main.alias("match"), licenses.alias("licenses"))
 
 
 def _match(rank: Column, license_name: Column, similarity: Column) -> Column:
@@ -166,7 +188,9 @@ def _match(rank: Column, license_name: Column, similarity: Column) -> Column:
 
 def _nearest_licenses(directories: DataFrame, license_files: DataFrame) -> DataFrame:
     """Each distinct directory with the licence ``inherited`` from itself or its nearest licensed ancestor."""
-    declared = license_files.groupBy(F.col("directory").alias("ancestor")).agg(F.min("own").alias("inherited"))
+    named = license_files.select(F.col("directory").alias("ancestor"), "own", F.explode("own.licenses").alias("name"))
+    together = F.min("own").withField("licenses", F.sort_array(F.collect_set("name")))
+    declared = named.groupBy("ancestor").agg(together.alias("inherited"))
     steps = F.array_remove(F.split("directory", "/"), "")
     levels = directories.dropna().distinct().withColumn("depth", F.explode(F.sequence(F.lit(0), F.size(steps))))
     ancestors = levels.withColumn("ancestor", F.array_join(F.slice(steps, 1, F.col("depth")), "/"))

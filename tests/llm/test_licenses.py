@@ -29,9 +29,11 @@ def test_notices_are_recognised_wherever_they_stand(spark):
         "This text is licensed under CC BY 4.0.": "CC-BY-4.0",
         "// SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
         "Copyright 2020 Example Widgets and Gadgets Inc. All rights reserved.": ALL_RIGHTS_RESERVED,
+        "CC0 1.0 Universal": "CC0-1.0",
         "She lost her driving license under the seat.": None,
         "The new version of the software is out.": None,
         **{full_text(name, " * "): name for name in "MIT BSD-2-Clause BSD-3-Clause GPL-3.0 AGPL-3.0 ISC".split()},
+        **{full_text(name, "# "): name for name in "Apache-2.0 MPL-1.1 BSL-1.0 Zlib LGPL-2.0 GFDL-1.3".split()},
     }
     rows = [(at, f"{at}/a.txt", f"{prose(3000, at)}\n{notice}\n{prose(40, 0)}") for at, notice in enumerate(notices)]
     found = by_id(scan_licenses(table(spark, rows, FILES)))
@@ -60,6 +62,21 @@ def test_files_inherit_from_the_nearest_licensed_directory(spark, like_a_cluster
     assert results == [file[2:] for file in files]
 
 
+def test_bundled_and_alternative_licences_are_listed_beside_the_main_one(spark):
+    bundle = f"{full_text('BSD-3-Clause')}\n\nWe also ship libwidget.\n\nSPDX-License-Identifier: GPL-3.0"
+    files = [
+        ("a/LICENSE", bundle, "BSD-3-Clause", ["BSD-3-Clause", "GPL-3.0"]),
+        ("a/x.c", "", "BSD-3-Clause", ["BSD-3-Clause", "GPL-3.0"]),
+        ("b/LICENSE.APACHE", "Licensed under Apache-2.0", "Apache-2.0", ["Apache-2.0"]),
+        ("b/MIT-LICENSE.txt", full_text("MIT"), "MIT", ["MIT"]),
+        ("b/license_check.py", "", "Apache-2.0", ["Apache-2.0", "MIT"]),
+        ("c/COPYING", "Ask Pat first.", "NOASSERTION", ["NOASSERTION"]),
+        ("d/x.c", "", None, None),
+    ]
+    found = by_id(scan_licenses(table(spark, [(at, *file[:2]) for at, file in enumerate(files)], FILES)))
+    assert [(row.license, row.licenses) for _, row in sorted(found.items())] == [file[2:] for file in files]
+
+
 def test_cosine_worked_by_hand(spark):
     templates = table(spark, [("A", "red fox"), ("B", "red")], "license string, text string")
     found = template_similarities(table(spark, [(1, "Red, red fox")], "passage_id long, text string"), templates)
