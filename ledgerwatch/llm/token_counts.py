@@ -3,10 +3,13 @@
 The first tier is a compact hash table of frequent pre-tokens and their lengths in tokens, which is
 broadcast. The second is each worker's own cache in front of the tokenizer. What either holds only
 affects speed, never a count.
+
+The frequent pre-tokens are those of all texts. Each task keeps a Misra-Gries summary of bounded size,
+and the summaries are merged in a tree (Agarwal et al., "Mergeable summaries", 2012).
 """
 
-from collections import Counter
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +17,19 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerwatch.llm.text import text_or_empty
 from ledgerwatch.llm.tokenization import share_tokenizer, small_batches, string_buffers, worker_encoder
+from ledgerwatch.sources.workspace import materialize
 
 TABLE_ENTRIES = 2**16
 
 _KEY_BYTES = 16
-_WARM_UP_PARTITIONS = 4
+_SUMMARIES_PER_TASK = 32
+_TALLY = pa.schema({"part": pa.string(), "seen": pa.int64()})
+# A summary is a whole tally in one row.
+_SUMMARY = pa.schema({field.name: pa.list_(field.type) for field in _TALLY})
 
 
 class LengthTable:
@@ -72,19 +80,21 @@ def count_tokens(
     table_entries: int = TABLE_ENTRIES,
     id_col: str = "doc_id",
     text_col: str = "text",
+    worded_like: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row its ``doc_id``, ``n_bytes`` of UTF-8 and ``n_tokens`` of its whole text.
 
     ``tokenizer_path`` names a ``.json`` file of ``tokenizers`` or a SentencePiece ``.model``. No
     special tokens are added, and one that a text spells out counts as the library counts it. The
-    broadcast table has at most ``table_entries`` entries, about 2 MB by default.
+    broadcast table has at most ``table_entries`` entries, about 2 MB by default. Filling it takes
+    one more scan of the texts, unless a smaller table of similar ones is named as ``worded_like``.
 
     A null text is empty and has no tokens. Repeated rows and null ids pass through as they are,
     and no rows give no rows.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
-    frequent = _frequent_lengths(texts.select("text"), tokenizer, table_entries)
+    frequent = frequent_lengths(docs if worded_like is None else worded_like, tokenizer, table_entries, text_col)
     shared_table = docs.sparkSession.sparkContext.broadcast((frequent.keys, frequent.lengths))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,29 +114,53 @@ def count_tokens(
     return texts.mapInArrow(count, f"doc_id {id_type}, n_bytes long, n_tokens long")
 
 
-def _frequent_lengths(texts: DataFrame, tokenizer: Broadcast, entries: int) -> LengthTable:
-    """Fill the first tier from one small batch of each of a few evenly spaced partitions."""
-
-    def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batch = next(small_batches(batches), None)
-        if batch is None:
-            return
-        encoder = worker_encoder(tokenizer)
-        parts = encoder.cut(batch["text"])
-        short, _ = _inline_keys(parts.distinct)
-        seen = np.bincount(parts.index)
-        best = short[np.argsort(-seen[short], kind="stable")[:entries]]
-        chosen = parts.distinct.take(best).cast(pa.string())
-        yield pa.record_batch({"part": chosen, "tokens": encoder.count(chosen), "seen": seen[best]})
-
-    tallies = texts.mapInArrow(most_frequent, "part string, tokens long, seen long").rdd
-    total = tallies.getNumPartitions()
-    partitions = sorted({total * step // _WARM_UP_PARTITIONS for step in range(_WARM_UP_PARTITIONS)})
-    seen = Counter()
-    for part, tokens, times in tallies.context.runJob(tallies, list, partitions) if total else ():
-        seen[part, tokens] += times
-    best = dict(entry for entry, _ in seen.most_common(entries))
-    return LengthTable.build(pa.array(best, pa.string()), np.array(list(best.values()), np.int16))
+def frequent_lengths(docs: DataFrame, tokenizer: Broadcast, entries: int, text_col: str = "text") -> LengthTable:
+    """The first tier. It has every short pre-token that makes up over 1 / (``entries`` + 1) of them all."""
+
+    def tally(batch: pa.RecordBatch) -> pa.Table:
+        parts = worker_encoder(tokenizer).cut(batch["text"])
+        seen = np.bincount(parts.index, minlength=len(parts.distinct))
+        fits_a_key = pc.less(pc.binary_length(parts.distinct), _KEY_BYTES)
+        return pa.table([parts.distinct, seen], schema=_TALLY).filter(fits_a_key)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _as_summary(_heavy_hitters(map(tally, small_batches(batches)), entries))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _as_summary(_heavy_hitters(map(_as_tally, batches), entries))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = _heavy_hitters(map(_as_tally, batches), entries)["part"].combine_chunks()
+        yield pa.record_batch({"part": parts, "tokens": worker_encoder(tokenizer).count(parts)})
+
+    schema = from_arrow_schema(_SUMMARY)
+    summaries = materialize(docs.select(text_or_empty(text_col).alias("text")).mapInArrow(summarise, schema))
+    while (tasks := math.ceil(summaries.count() / _SUMMARIES_PER_TASK)) > 1:
+        summaries = materialize(summaries.coalesce(tasks).mapInArrow(merge, schema))
+    frequent = summaries.coalesce(1).mapInArrow(measure, "part string, tokens long").toArrow()
+    return LengthTable.build(frequent["part"].combine_chunks(), frequent["tokens"].to_numpy())
+
+
+def _heavy_hitters(tallies: Iterable[pa.Table], entries: int) -> pa.Table:
+    """Add tallies up. Whenever more than ``entries`` remain, all lose the count of the first one too many."""
+    held = _TALLY.empty_table()
+    for tally in tallies:
+        grouped = pa.concat_tables([held, tally]).group_by("part", use_threads=False)
+        summed = grouped.aggregate([("seen", "sum")])
+        seen = summed["seen_sum"].to_numpy()
+        if len(seen) > entries:
+            seen = seen - np.partition(seen, -entries - 1)[-entries - 1]
+        held = pa.table([summed["part"], seen], schema=_TALLY).filter(seen > 0)
+    return held
+
+
+def _as_summary(tally: pa.Table) -> pa.RecordBatch:
+    lists = [pa.ListArray.from_arrays([0, len(tally)], column.combine_chunks()) for column in tally.columns]
+    return pa.record_batch(lists, schema=_SUMMARY)
+
+
+def _as_tally(summaries: pa.RecordBatch) -> pa.Table:
+    return pa.table([column.flatten() for column in summaries.columns], schema=_TALLY)
 
 
 def _inline_keys(parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ledgerwatch.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, token_count_report
-from ledgerwatch.llm.token_counts import LengthTable, count_tokens
-from ledgerwatch.llm.tokenization import Encoder, tokenizer_file
+from ledgerwatch.llm.token_counts import LengthTable, count_tokens, frequent_lengths
+from ledgerwatch.llm.tokenization import Encoder, share_tokenizer, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, by_id, with_ids
 
 TRICKY = [*"àíßÉÞÿ×aZs1.,'  \n\t\r\x1c\x7fé\u00a0\u0085\u2003\u3000\u0301\u0338Σ漢<|", "'ll", "<|endoftext|>", "the"]
@@ -45,6 +45,21 @@ def test_length_table_finds_exactly_its_entries():
     assert LengthTable.build(pa.array([], pa.string()), np.empty(0)).get(pa.array(["a"])).tolist() == [-1]
 
 
+def test_frequent_pre_tokens_are_found_wherever_they_lie(spark):
+    # Only the last row of the last of more partitions than one task merges has the frequent word.
+    text = "IF(id = 3999, repeat(' zyxwv', 1000), concat(' the ', id)) AS text"
+    docs = spark.range(4000, numPartitions=40).selectExpr(text)
+    frequent = frequent_lengths(docs, share_tokenizer(spark, tokenizer_file(COUNTING_TOKENIZER)), entries=16)
+    assert frequent.get(pa.array([" the", " zyxwv", " 17"])).tolist() == [*library_counts([" the", " zyxwv"]), -1]
+    assert (frequent.lengths >= 0).sum() <= 16
+
+
+def test_a_table_from_other_texts_changes_no_count(spark, odd_docs):
+    others = with_ids(spark, [(1, "ha ha ha, said the others")])
+    found = by_id(count_tokens(odd_docs, tokenizer_file(COUNTING_TOKENIZER), worded_like=others))
+    assert [found[at].n_tokens for at in range(len(ODD_TEXTS))] == library_counts(ODD_TEXTS)
+
+
 @pytest.mark.parametrize("table_entries", [0, 1000])
 def test_odd_texts_count_as_the_library_counts_them(odd_docs, table_entries):
     found = by_id(count_tokens(odd_docs, tokenizer_file(COUNTING_TOKENIZER), table_entries))
