@@ -1,8 +1,8 @@
 """Benchmark decontamination: find test passages in training text, and remove them.
 
 The benchmark's word windows are broadcast as a hash table. Every window of every document is
-looked up where the document lies, and each hit is verified word by word. One row per document is
-shuffled, and no text. Only built-in functions are used.
+looked up where the document lies, and each hit is verified word by word. Only the hits and at most
+one small row per document are shuffled, and no text. Only built-in functions are used.
 """
 
 import math
@@ -40,35 +40,37 @@ def find_contamination(
     Returns ``doc_id``, ``text_hash``, ``n_words``, ``spans`` (the runs of hit words as start and
     end, from 0, end exclusive), ``n_hit`` (the words in them) and ``item_ids``, sorted as strings.
 
-    A null text has no words. Rows with the same id and text give one row, and an id may be null.
+    A null text has no words. Repeated rows and null ids each give their row, and no rows give no rows.
     Items without words match nothing, items with one id count once, and an item with a null id
     hits words without being listed. Against an empty benchmark every document is clean.
     """
     windows = materialize(_benchmark_windows(benchmark, window_words))
-    bytes_by_width = dict(windows.groupBy(F.size("window")).agg(F.sum("bytes")).collect())
-    widths = sorted(bytes_by_width) or [window_words]
-    blocks = math.ceil(sum(bytes_by_width.values()) / max_broadcast_bytes)
-
-    words = docs.select(*row_key(id_col, text_col), _words(text_col).alias("words"))
-    if blocks <= 1:
-        hits = _scan(words, windows, widths)
-    else:
-        parts = (windows.where(F.pmod("hash", F.lit(blocks)) == block) for block in range(blocks))
-        hits = reduce(DataFrame.union, (materialize(_scan(words, part, widths)) for part in parts))
-
-    # Sets keep a group within the size of one document, however often its row is repeated.
-    found = hits.groupBy(*ROW_KEY, "n_words").agg(
+    blocks = math.ceil((windows.agg(F.sum("bytes")).first()[0] or 1) / max_broadcast_bytes)
+
+    row = F.monotonically_increasing_id().alias("row")
+    words = docs.select(row, *row_key(id_col, text_col), _words(text_col).alias("words"))
+    if blocks > 1:
+        # All scans must agree on the row numbers.
+        words = materialize(words)
+    parts = (windows.where(F.pmod("hash", F.lit(blocks)) == block) for block in range(blocks))
+    scans = [materialize(_scan(words, part, window_words)) for part in parts]
+
+    hits = reduce(DataFrame.union, scans).where(F.isnotnull("span"))
+    found = hits.groupBy("row").agg(
         bind(F.sort_array(F.collect_set("span")), _merged).alias("spans"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
-    return found.withColumn("n_hit", array_sum(F.transform("spans", lambda span: span["end"] - span["start"])))
+    every_row = scans[0].where("stands_for_row").select("row", *ROW_KEY, "n_words")
+    lists = {name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")}
+    findings = every_row.join(found, "row", "left").drop("row").withColumns(lists)
+    return findings.withColumn("n_hit", array_sum(F.transform("spans", lambda span: span["end"] - span["start"])))
 
 
 def drop_contaminated(
     docs: DataFrame, findings: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, in which :func:`find_contamination` found nothing."""
-    contaminated = materialize(findings.where(F.col("n_hit") > 0).select(*ROW_KEY))
+    contaminated = materialize(findings.where(F.col("n_hit") > 0).select(*ROW_KEY).distinct())
     return split_by_keys(docs, contaminated, id_col, text_col)[1]
 
 
@@ -79,7 +81,7 @@ def remove_contaminated_spans(
 
     Up to ``MAX_BROADCAST_KEYS`` spans are broadcast, so that no text is shuffled.
     """
-    contaminated = materialize(findings.where(F.col("n_hit") > 0).select(*ROW_KEY, "spans"))
+    contaminated = materialize(findings.where(F.col("n_hit") > 0).select(*ROW_KEY, "spans").distinct())
     few = contaminated.select(F.explode("spans")).count() <= MAX_BROADCAST_KEYS
     joined, finding = join_findings(docs, contaminated, id_col, text_col, broadcast=few)
     text, spans = F.col(text_col), F.col(finding)["spans"]
@@ -111,22 +113,32 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return windows.withColumns({"hash": F.xxhash64("window"), "bytes": size})
 
 
-def _scan(words: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
-    """A row per verified hit, and rows without a span so that every document is present.
+def _scan(words: DataFrame, windows: DataFrame, window_words: int) -> DataFrame:
+    """A row per verified hit, and one for each document that ``stands_for_row``, with or without a span.
 
-    All steps run in one generated loop, which reads each document's words in place.
+    A full window is looked up at every word, and a shorter one only where an item of that width opens
+    with the word. All steps run in one generated loop, which reads each document's words in place.
     """
-    sized = words.select("*", F.size("words").alias("n_words"), F.explode(F.lit(widths)).alias("width"))
-    last_start = F.greatest(F.col("n_words") - F.col("width"), F.lit(0))
-    starts = sized.select("*", F.explode(F.sequence(F.lit(0), last_start)).alias("start"))
+    short = windows.where(F.size("window") < window_words)
+    openers = short.groupBy(F.xxhash64(F.get("window", 0)).alias("opener")).agg(
+        F.array_append(F.collect_set(F.size("window")), window_words).alias("widths")
+    )
+    last_start = F.greatest(F.size("words") - 1, F.lit(0))
+    starts = words.withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
+    # There are no more openers than windows, so the same bound covers both broadcasts.
+    opened = starts.join(F.broadcast(openers), F.xxhash64(F.get("words", "start")) == F.col("opener"), "left")
+    sized = opened.withColumn("width", F.explode(F.coalesce("widths", F.lit([window_words]))))
     window = F.slice("words", F.col("start") + 1, F.col("width"))
-    probes = starts.withColumn("hash", F.xxhash64(window))
-    looked_up = probes.join(F.broadcast(windows), "hash", "left")
-    hit = F.isnotnull("window") & (F.col("window") == window)
-    span = F.struct("start", (F.col("start") + F.size("window")).alias("end"))
-    return looked_up.where(hit | (F.col("start") == 0)).select(
+    looked_up = sized.withColumn("hash", F.xxhash64(window)).join(F.broadcast(windows), "hash", "left")
+    # Near the end of a text, slices of several widths hold the same words.
+    hit = (F.size("window") == F.col("width")) & (F.col("window") == window)
+    stands_for_row = (F.col("start") == 0) & (F.col("width") == window_words)
+    span = F.struct("start", (F.col("start") + F.col("width")).alias("end"))
+    return looked_up.where(stands_for_row | F.isnotnull("window") & hit).select(
+        "row",
         *ROW_KEY,
-        F.col("n_words").cast("long"),
+        F.size("words").cast("long").alias("n_words"),
+        stands_for_row.alias("stands_for_row"),
         F.when(hit, span).alias("span"),
         F.when(hit, F.col("item_ids")).alias("item_ids"),
     )

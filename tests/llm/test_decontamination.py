@@ -58,10 +58,24 @@ def test_documents_or_spans_are_removed(spark):
     assert sorted(str(row.text) for row in cut.collect()) == ["", "Clean", "None", "b", "b", "« Intro. Then end"]
 
 
-def test_a_much_repeated_row_gives_one_finding(spark):
-    docs = with_ids(spark, [(7, f"Before {QUESTION} after")] * 2000)
-    [found] = find_contamination(docs, benchmark(spark)).collect()
-    assert (found.n_words, found.n_hit, found.spans) == (15, 13, [(1, 14)])
+@pytest.mark.parametrize("max_broadcast_bytes", [2**20, 5000], ids=["one broadcast", "in blocks"])
+def test_every_copy_of_a_repeated_row_has_its_finding(spark, max_broadcast_bytes):
+    docs = with_ids(spark, [(7, f"Before {QUESTION} after")] * 2000 + [(None, None)] * 2)
+    found = find_contamination(docs, benchmark(spark), max_broadcast_bytes=max_broadcast_bytes)
+    counted = by_id(found.groupBy("doc_id", "n_words", "n_hit", "spans").count())
+    assert counted == {7: (7, 15, 13, [(1, 14)], 2000), None: (None, 0, 0, [], 2)}
+    assert drop_contaminated(docs, found).collect() == [(None, None)] * 2
+    cut = remove_contaminated_spans(docs, found)
+    assert dict(cut.groupBy("text").count().collect()) == {"Before after": 2000, None: 2}
+
+
+def test_short_items_of_every_width_are_found_up_to_the_ends_of_a_text(spark):
+    letters = list("abcdefghijkl")
+    items = [(width, " ".join(letters[:width])) for width in range(1, 13)] + [(13, "k l"), (14, "l m")]
+    texts = [" ".join(letters[start:end]) for start in (0, 1) for end in range(1, 13)]
+    rows = by_id(find_contamination(documents(spark, texts), benchmark(spark, items)))
+    found = {doc_id: (row.n_words, row.n_hit, row.item_ids) for doc_id, row in rows.items()}
+    assert found == brute_force.contamination(dict(enumerate(texts)), items)
 
 
 def test_many_spans_are_cut_from_a_very_long_text(spark):
