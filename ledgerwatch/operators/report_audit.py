@@ -1,5 +1,7 @@
 """Checks on stored reports: against their own documents, their seals and today's ledger."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -111,23 +113,27 @@ def inconsistent_columns(reports: DataFrame) -> DataFrame:
 
 def trace_alerts(reports: DataFrame, transactions: DataFrame) -> DataFrame:
     """Compare every alert that a document lists with the transaction as it is stored today."""
+    return trace_entries(_opened(reports, _ALERT_LIST), ["reporte_id"], F.col("doc.alertas_regulatorias"), transactions)
+
+
+def trace_entries(lists: DataFrame, keys: Sequence[str], alerts: Column, transactions: DataFrame) -> DataFrame:
+    """The same for any rows that are known by ``keys`` and hold ``alerts`` as an array of variants."""
     texts = ("event_id", "tipo_alerta", "cliente_id", "moneda", "estado", "timestamp")
     compared = F.struct("cliente_id", "monto", "moneda", "estado", "ts")
     entries = (
-        _opened(reports, _ALERT_LIST)
-        .select("reporte_id", F.posexplode("doc.alertas_regulatorias").alias("place", "entry"))
+        lists.select(*keys, F.posexplode(alerts).alias("place", "entry"))
         .select(
-            "reporte_id",
+            *keys,
             (F.col("place") + 1).alias("posicion"),
             *(F.try_variant_get("entry", f"$.{name}", "string").alias(name) for name in texts),
             _entry_amount(F.col("entry"), schemas.MONEY).alias("monto"),
         )
         .withColumn("ts", parse_time("timestamp"))
-        .select("reporte_id", "posicion", "event_id", "tipo_alerta", compared.alias("reported"))
+        .select(*keys, "posicion", "event_id", "tipo_alerta", compared.alias("reported"))
     )
     stored = {"event_id": transactions.select("event_id", compared.alias("stored"))}
-    return lookup(entries, stored, spread_by=["reporte_id", "posicion"]).selectExpr(
-        "reporte_id",
+    return lookup(entries, stored, spread_by=[*keys, "posicion"]).selectExpr(
+        *keys,
         "posicion",
         "event_id",
         "tipo_alerta",

@@ -3,6 +3,7 @@
 A document lists every alert of its month, so it can outgrow any one task. It is
 therefore built as ordered text parts: alerts are sorted and rendered in parallel,
 and one pass streams each month's parts through the hash and into its export.
+The lake keeps those parts, so that a document of any length can be audited.
 """
 
 import hashlib
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch import domain, schemas
+from ledgerwatch.concurrency import run_together
 from ledgerwatch.functions.json_text import (
     json_cents,
     json_double,
@@ -27,7 +29,7 @@ from ledgerwatch.functions.times import format_time, in_periods, month_of, time_
 from ledgerwatch.operators.alerts import alert_order, blocked, find_alerts
 from ledgerwatch.operators.digests import runs_by_first_column
 from ledgerwatch.sources.exports import ReportExports
-from ledgerwatch.sources.tables import AppendOnlyTable
+from ledgerwatch.sources.tables import AppendOnlyTable, Lake
 from ledgerwatch.sources.workspace import materialize, small_frame
 
 AUTHOR = "ledgerwatch"
@@ -87,13 +89,9 @@ def report_id(run_time: datetime) -> Column:
 
 
 def export_reports(
-    transactions: DataFrame, clients: DataFrame, periods: Sequence[str], run_time: datetime, exports: ReportExports
-) -> DataFrame:
-    """Build, seal and export a report for each of the ``periods``, and return their table rows.
-
-    Each row holds its whole document, read back from the export. A document that no table cell
-    can hold is exported all the same, and then raises an error instead of giving a row.
-    """
+    transactions: DataFrame, clients: DataFrame, periods: Sequence[str], run_time: datetime, lake: Lake
+) -> None:
+    """Build, seal and export a report of any length for each of the ``periods``."""
     transactions = transactions.where(in_periods("ts", periods))
     figures = monthly_statistics(transactions, periods).withColumns(
         {"reporte_id": report_id(run_time), "total_monto_clp": F.col("total_monto").cast(schemas.REPORT_MONEY)}
@@ -101,20 +99,46 @@ def export_reports(
     summaries = figures.select("periodo", F.lit(_SUMMARY), F.lit(0), _summary_members(run_time))
     parts = _alert_parts(find_alerts(transactions, blocked(clients))).union(summaries)
     ordered = parts.repartition("periodo").sortWithinPartitions("periodo", "parte")
-    exports.write(ordered.mapInArrow(_sealed_lines, "periodo string, parte long, texto string"))
+    ReportExports.of(lake).write(ordered.mapInArrow(_sealed_lines, "periodo string, parte long, texto string"))
+
 
+def exported_rows(periods: Sequence[str], run_time: datetime, lake: Lake) -> DataFrame:
+    """The table rows of exported reports, each with its whole document. One that no cell can hold raises."""
     # A document's last line has everything but its alerts, so only that line is parsed.
     last_line = F.substring_index("contenido_json", "\n], ", -1)
-    stated = exports.read(periods).withColumn("stated", F.from_json(F.concat(F.lit("{"), last_line), _STATED))
+    documents = ReportExports.of(lake).read(periods)
+    stated = documents.withColumn("stated", F.from_json(F.concat(F.lit("{"), last_line), _STATED))
     rows = stated.select("*", "stated.*", "stated.estadisticas.*")
     named = rows.withColumnRenamed("total_alertas_regulatorias", "total_alertas")
     return materialize(named.select(*REPORT_COLUMNS, time_literal(run_time).alias("fecha_generacion")))
 
 
-def free_periods(archive: AppendOnlyTable, periods: Sequence[str], run_time: datetime) -> list[str]:
-    """Those ``periods`` whose report id for this ``run_time`` is not taken yet."""
-    period_of = {_id_format(run_time) % period: period for period in periods}
-    taken = archive.read().select("reporte_id").where(F.col("reporte_id").isin(list(period_of))).collect()
+def store_parts(periods: Sequence[str], run_time: datetime, lake: Lake, without_rows: bool) -> None:
+    """Keep exported documents as ordered parts, in place of any that a failed run left under their ids."""
+    labels = {"reporte_id": report_id(run_time), "solo_partes": F.lit(without_rows)}
+    lake.report_parts.replace_partitions(ReportExports.of(lake).read_parts(periods).withColumns(labels))
+
+
+def store_reports(periods: Sequence[str], run_time: datetime, archive: AppendOnlyTable, lake: Lake) -> DataFrame:
+    """Store exported reports as parts and then as rows, and return the rows."""
+    _, rows = run_together(
+        lake.spark,
+        [
+            lambda: store_parts(periods, run_time, lake, without_rows=False),
+            lambda: exported_rows(periods, run_time, lake),
+        ],
+    )
+    archive.append(rows)
+    return rows
+
+
+def free_periods(periods: Sequence[str], run_time: datetime, archive: AppendOnlyTable, lake: Lake) -> list[str]:
+    """Those ``periods`` whose id for this ``run_time`` has not been issued yet, with a row or in parts alone."""
+    period_of = dict(zip(report_ids(periods, run_time), periods))
+    issued = archive.read().select("reporte_id")
+    if lake.report_parts.exists():
+        issued = issued.union(lake.report_parts.read().where("solo_partes").select("reporte_id").distinct())
+    taken = issued.where(F.col("reporte_id").isin(list(period_of))).collect()
     return sorted(set(periods) - {period_of[row.reporte_id] for row in taken})
 
 
@@ -124,16 +148,21 @@ def issue_absent_reports(
     periods: Sequence[str],
     run_time: datetime,
     archive: AppendOnlyTable,
-    exports: ReportExports,
+    lake: Lake,
 ) -> dict[str, bool]:
     """Export and store the reports whose ids are free. Returns every period's id, and whether it was.
 
-    The export comes first, so a run that fails in between is repeated whole, not skipped.
+    The row comes last, so a run that fails in between is repeated whole, not skipped.
     """
-    free = free_periods(archive, periods, run_time)
-    if free:
-        archive.append(export_reports(transactions, clients, free, run_time, exports))
-    return {_id_format(run_time) % period: period in free for period in periods}
+    if free := free_periods(periods, run_time, archive, lake):
+        export_reports(transactions, clients, free, run_time, lake)
+        store_reports(free, run_time, archive, lake)
+    return {name: period in free for name, period in zip(report_ids(periods, run_time), periods)}
+
+
+def report_ids(periods: Sequence[str], run_time: datetime) -> list[str]:
+    """The ids of the reports for ``periods`` that a run at ``run_time`` makes."""
+    return [_id_format(run_time) % period for period in periods]
 
 
 def _id_format(run_time: datetime) -> str:

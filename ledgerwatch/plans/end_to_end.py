@@ -13,7 +13,6 @@ from ledgerwatch.operators import dashboard, report_audit, reporting
 from ledgerwatch.plans.dashboard import report_integrity_panel
 from ledgerwatch.plans.lakehouse import serving_load
 from ledgerwatch.sources.dataset import DataDir, Dataset, open_lake
-from ledgerwatch.sources.exports import ReportExports
 from ledgerwatch.sources.tables import Lake
 from ledgerwatch.sources.workspace import small_frame
 
@@ -35,7 +34,7 @@ def close_months(
     months = gains.collect()
     archive = data.writable("reportes_regulatorios", lake)
     inserted = reporting.issue_absent_reports(
-        data.transactions, data.clients, [month.periodo for month in months], run_time, archive, ReportExports.of(lake)
+        data.transactions, data.clients, [month.periodo for month in months], run_time, archive, lake
     )
 
     stored = data.reports.where(F.col("reporte_id").isin(list(inserted)))

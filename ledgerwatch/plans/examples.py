@@ -43,6 +43,11 @@ def regulatory_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return regulatory.issue_missing_reports(spark, data_dir, run_time=datetime(2025, 7, 1, 2))
 
 
+def regulatory_report_in_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports of all months, issued in parts on the morning of 1 July 2025 and audited from those."""
+    return regulatory.issue_reports_in_parts(spark, data_dir, run_time=datetime(2025, 7, 1, 8, 30))
+
+
 def immutability_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What has happened to the ledger since its backup of 1 July 2024."""
     return ledger_audit.compare_with_backup(spark, data_dir, taken_at=datetime(2024, 7, 1))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.times import as_utc, in_month, month_of, months_between, utc_now
 from ledgerwatch.operators import alerts, reporting
 from ledgerwatch.operators.ordering import with_position
+from ledgerwatch.operators.report_parts import audit_parts
 from ledgerwatch.sources.dataset import DataDir, Dataset, open_lake
-from ledgerwatch.sources.exports import ReportExports
 
 
 def statistics_by_month(
@@ -54,17 +54,19 @@ def issue_monthly_report(
 ) -> DataFrame:
     """Build, seal, export and store the report of one month, by default the current one.
 
-    It is stored in the database, or without one in a copy of the reports table. A stored
-    report is never replaced: if the id is taken, the new one is only exported.
+    It is stored in the database, or without one in a copy of the reports table, and its parts in
+    the lake. A stored report is never replaced: if the id is taken, the new one is only exported.
     """
     data, lake = open_lake(spark, data_dir, output_dir, database_url)
     run_time = as_utc(run_time or utc_now())
     first_day = date(run_time.year if year is None else year, run_time.month if month is None else month, 1)
     period = months_between(first_day, first_day)
-    report = reporting.export_reports(data.transactions, data.clients, period, run_time, ReportExports.of(lake))
+    reporting.export_reports(data.transactions, data.clients, period, run_time, lake)
     archive = data.writable("reportes_regulatorios", lake)
-    if reporting.free_periods(archive, period, run_time):
-        archive.append(report)
+    if reporting.free_periods(period, run_time, archive, lake):
+        report = reporting.store_reports(period, run_time, archive, lake)
+    else:
+        report = reporting.exported_rows(period, run_time, lake)
     return report.select(*reporting.REPORT_COLUMNS)
 
 
@@ -79,11 +81,7 @@ def issue_missing_reports(
     data, lake = open_lake(spark, data_dir, output_dir)
     run_time = as_utc(run_time or utc_now())
     archive = data.writable("reportes_regulatorios", lake)
-    # One row per calendar month, whatever the number of transactions.
-    periods = [period for (period,) in data.transactions.select(month_of("ts")).distinct().collect()]
-    inserted = reporting.issue_absent_reports(
-        data.transactions, data.clients, periods, run_time, archive, ReportExports.of(lake)
-    )
+    inserted = reporting.issue_absent_reports(data.transactions, data.clients, _months(data), run_time, archive, lake)
     stored = archive.read().where(F.col("reporte_id").isin(list(inserted)))
     return stored.select(
         "reporte_id",
@@ -95,3 +93,25 @@ def issue_missing_reports(
         F.col("reporte_id").isin([name for name, is_new in inserted.items() if is_new]).alias("insertado"),
         "hash_integridad",
     )
+
+
+def issue_reports_in_parts(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, run_time: datetime | None = None
+) -> DataFrame:
+    """Issue every month's report as an export and ordered parts, which have no limit on length.
+
+    This is for ledgers whose documents outgrow a table cell, so no row is added to the reports table.
+    Taken ids are skipped. Returns the audit of the parts under each id, as ``report_parts_audit`` does.
+    """
+    data, lake = open_lake(spark, data_dir, output_dir)
+    run_time, periods = as_utc(run_time or utc_now()), _months(data)
+    if free := reporting.free_periods(periods, run_time, data.writable("reportes_regulatorios", lake), lake):
+        reporting.export_reports(data.transactions, data.clients, free, run_time, lake)
+        reporting.store_parts(free, run_time, lake, without_rows=True)
+    parts = lake.report_parts.read().where(F.col("reporte_id").isin(reporting.report_ids(periods, run_time)))
+    return audit_parts(parts, data.reports, data.transactions)
+
+
+def _months(data: Dataset) -> list[str]:
+    # One row per calendar month, whatever the number of transactions.
+    return [period for (period,) in data.transactions.select(month_of("ts")).distinct().collect()]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators import report_audit
+from ledgerwatch.operators import report_audit, report_parts
 from ledgerwatch.sources.dataset import DataDir, Dataset, open_lake
 from ledgerwatch.sources.exports import ReportExports
 from ledgerwatch.sources.workspace import cached
@@ -43,6 +43,16 @@ def report_alert_trace(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return report_audit.trace_alerts(data.reports, data.transactions)
 
 
+def report_parts_audit(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
+    """Check the seal and the alerts of every report issued in a lake, however long, from its parts.
+
+    estado tells whether the seal holds. alertas_distintas and alertas_ausentes count the listed alerts
+    whose transaction has since changed or gone.
+    """
+    data, lake = open_lake(spark, data_dir, output_dir)
+    return report_parts.audit_parts(lake.report_parts.read(), data.reports, data.transactions)
+
+
 def unreported_alerts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the alerts that the regulator has not been told of, as the content of a corrected filing.
 

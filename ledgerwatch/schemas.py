@@ -58,6 +58,8 @@ REPORTS = struct(
 )
 # Reports written by this library count in 64 bits: one month can pass two billion rows.
 WIDE_REPORTS = struct(REPORTS, total_transacciones=LONG, total_alertas=LONG)
+# Their documents line by line. solo_partes marks a report that was issued without a row.
+REPORT_PARTS = struct(reporte_id=TEXT, periodo=TEXT, parte=LONG, texto=TEXT, solo_partes=BOOLEAN)
 
 COLUMN_CATALOG = struct(
     table_schema=TEXT, table_name=TEXT, column_name=TEXT, data_type=TEXT, ordinal_position=INT

@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from ledgerwatch import schemas
 from ledgerwatch.sources.tables import Lake
@@ -48,12 +49,27 @@ class ReportExports:
         """The exports of the given periods as rows of (periodo, contenido_json), each whole or not at all."""
         if not periods:
             return small_frame(self.spark, [], _DOCUMENTS)
-        paths = [f"{self.path}/periodo={period}/{_file_name(period)}" for period in periods]
-        for path in paths:
+        for path in self._files(periods):
             if file_size(self.spark, path) > _LARGEST_VALUE_BYTES:
-                raise OverflowError(f"{path} is complete, but too long for a table cell")
+                raise OverflowError(f"{path} is complete, but too long for a table cell; issue it in parts")
+        return self._text(periods, whole=True).select("periodo", "value").toDF(*_DOCUMENTS.names)
+
+    def read_parts(self, periods: Sequence[str]) -> DataFrame:
+        """The lines of one or more exports as (periodo, parte, texto), read by as many tasks as they need.
+
+        parte rises along a document, with gaps: it counts on from the byte at which a task starts.
+        """
+        start, row = F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("row")
+        lines = self._text(periods, whole=False).select("periodo", start, row, F.col("value").alias("texto"))
+        place = F.col("start") + F.row_number().over(Window.partitionBy("periodo", "start").orderBy("row"))
+        return lines.select("periodo", place.alias("parte"), "texto")
+
+    def _files(self, periods: Sequence[str]) -> list[str]:
+        return [f"{self.path}/periodo={period}/{_file_name(period)}" for period in periods]
+
+    def _text(self, periods: Sequence[str], whole: bool) -> DataFrame:
         reader = self.spark.read.schema("value string, periodo string").option("basePath", self.path)
-        return reader.text(paths, wholetext=True).select("periodo", "value").toDF(*_DOCUMENTS.names)
+        return reader.text(self._files(periods), wholetext=whole)
 
 
 def _file_name(folder: str) -> str:

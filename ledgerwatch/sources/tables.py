@@ -160,3 +160,8 @@ class Lake:
     def gold(self) -> LakeTable:
         """The monthly totals of Silver by state and currency."""
         return self.totals_table("gold")
+
+    @property
+    def report_parts(self) -> LakeTable:
+        """The documents of the reports issued here, in ordered parts, with one partition per report."""
+        return self.table("reportes_partes", schemas.REPORT_PARTS, "reporte_id")

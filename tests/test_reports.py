@@ -11,9 +11,11 @@ import pytest
 from ledgerwatch import schemas
 from ledgerwatch.functions.times import in_periods, utc_now
 from ledgerwatch.operators.report_audit import inconsistent_columns, trace_alerts, verify_seals
+from ledgerwatch.operators.report_parts import audit_parts, verify_part_seals
 from ledgerwatch.plans.ledger_audit import compare_reports_with_backup
-from ledgerwatch.plans.regulatory import issue_missing_reports, issue_monthly_report
-from ledgerwatch.plans.report_audit import report_export_reload, report_seal_verify
+from ledgerwatch.plans.regulatory import issue_missing_reports, issue_monthly_report, issue_reports_in_parts
+from ledgerwatch.plans.report_audit import report_export_reload, report_parts_audit, report_seal_verify
+from ledgerwatch.session import with_settings
 from ledgerwatch.sources import exports
 from ledgerwatch.sources.dataset import Dataset, Stores
 from ledgerwatch.sources.exports import ReportExports
@@ -68,6 +70,11 @@ def _expected_document(folder, period):
     return {**document, "hash_integridad": seal_of(document)}
 
 
+def _clean_audit(document):
+    names = (document[name] for name in ("reporte_id", "periodo", "hash_integridad"))
+    return (*names, "ÍNTEGRO ✓", document["total_alertas_regulatorias"], 0, 0)
+
+
 def _exported(lake):
     documents = {}
     for path in Path(ReportExports.of(lake).path).glob("*/[!.]*"):
@@ -151,6 +158,7 @@ def test_a_report_of_many_parts_is_stored_whole_and_traces_every_alert(spark, li
     assert _exported(lake) == {"2025-03": expected}
     assert verify_seals(data.reports).first().estado == "ÍNTEGRO ✓"
     assert trace_alerts(data.reports, data.transactions).groupBy("resultado").count().collect() == [("IGUAL", 5000)]
+    assert report_parts_audit(spark, data.stores).collect() == [_clean_audit(expected)]
 
 
 def test_a_document_that_no_cell_can_hold_is_exported_and_never_stored_empty(spark, odd_dir, lake, monkeypatch):
@@ -159,6 +167,56 @@ def test_a_document_that_no_cell_can_hold_is_exported_and_never_stored_empty(spa
         issue_monthly_report(spark, odd_dir, lake.root, 2025, 3, RUN_TIME)
     assert _exported(lake) == {"2025-03": _expected_document(odd_dir, "2025-03")}
     assert not Dataset(spark, odd_dir).copy_in(lake, "reportes_regulatorios").added.exists()
+    assert _clean_audit(_expected_document(odd_dir, "2025-03")) in (
+        issue_reports_in_parts(spark, odd_dir, lake.root, RUN_TIME).collect()
+    )
+
+
+@pytest.mark.parametrize("dataset", ["small_dir", "empty_dir"])
+def test_reports_in_parts_are_whole_however_their_exports_are_split(request, spark, dataset, lake):
+    folder = request.getfixturevalue(dataset)
+    months = sorted({f"{row['ts']:%Y-%m}" for row in stored_rows(folder, "transacciones_procesadas")})
+    expected = [_expected_document(folder, period) for period in months]
+    with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.openCostInBytes": "1"}):
+        issued = issue_reports_in_parts(spark, folder, lake.root, RUN_TIME)
+    assert sorted(issued.collect()) == list(map(_clean_audit, expected))
+    parts = sorted(lake.report_parts.read().collect())
+    assert [json.loads("".join(part.texto for part in parts if part.periodo == each)) for each in months] == expected
+
+
+def test_a_report_in_parts_is_never_replaced_and_any_damage_shows(spark, tmp_path, lake):
+    rows = [transaction(f"e{n}", "10000000") for n in range(600)]
+    folder = write_dataset(tmp_path / "data", transacciones_procesadas=rows)
+    issue_reports_in_parts(spark, folder, lake.root, RUN_TIME)
+    files, next_day = data_files(lake.report_parts.path), RUN_TIME.replace(day=2)
+    issue_reports_in_parts(spark, folder, lake.root, next_day)
+    issue_monthly_report(spark, folder, lake.root, 2025, 3, next_day)
+    assert data_files(lake.report_parts.path) == files
+
+    first, second, *rest = texts = [part.texto for part in sorted(lake.report_parts.read().collect())]
+    # All but the first are deliberately damaged for the test.
+    documents = {
+        "intact": texts,
+        "changed": [first, second.replace("CLP", "USD", 1), *rest],
+        "lost": [first, *rest],
+        "emptied": [first, None, *rest],
+        "repeated": [first, second, second, *rest],
+        "moved": [second, first, *rest],
+        "cut off": texts[:-1],
+        "unlike its row": texts,
+    }
+    parts = [
+        {"reporte_id": name, "parte": place, "texto": text}
+        for name, lines in documents.items()
+        for place, text in enumerate(lines)
+    ]
+    reports = frame(spark, [report("unlike its row")], schemas.REPORTS)
+    verified = verify_part_seals(frame(spark, parts, schemas.REPORT_PARTS), reports)
+    states = {row.reporte_id: row.estado for row in verified.collect()}
+    assert states == dict.fromkeys(documents, "COMPROMETIDO ✗") | {"intact": "ÍNTEGRO ✓"}
+
+    today = frame(spark, [transaction("e0", "10000001"), *rows[3:]], schemas.TRANSACTIONS)
+    assert audit_parts(lake.report_parts.read(), reports, today).first()[3:] == ("ÍNTEGRO ✓", 600, 1, 2)
 
 
 def test_the_months_of_a_backfill_are_pushed_to_the_scan(spark, odd_dir):
