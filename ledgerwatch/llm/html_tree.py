@@ -219,7 +219,7 @@ def _drop_furniture(element: Element, page_size: int | None, in_article: bool) -
     kept = []
     for child in element.children:
         if not child.furniture and (not child.suspect or wraps_page(child)):
-            _drop_furniture(child, page_size, in_article or child.tag == "article")
+            _drop_furniture(child, page_size, in_article or child.tag in ("article", "main"))
             if child.children or child.blocks:
                 kept.append(child)
         elif in_article and "header" in child.label.split("."):

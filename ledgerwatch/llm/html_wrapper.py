@@ -3,10 +3,12 @@
 Each page's tree is aligned with the site's wrapper by simple tree matching (Yang, 1991), and the
 nodes that find no partner are added to the wrapper. Text that recurs at a node is template. The
 nodes whose text varies are slots, and the subtree that holds most of that text is the content.
+The template also explains slots: one that a constant caption calls an advert is no content.
 """
 
+import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from ledgerwatch.llm.html_tree import HEADINGS, PROSE_TAGS, Block, Element, parse_page
@@ -18,6 +20,13 @@ _MAX_LAYOUT_SIBLINGS = 8
 _LAYOUT_RECURRENCE, _PROSE_RECURRENCE = (0.6, 2), (0.9, 5)
 _CONTENT_SHARE = 0.7
 _MENU_LINK_SHARE = 0.6
+# Captions over comments, adverts and recommendations, in English, French, German and Spanish.
+_CAPTION = re.compile(
+    r"\W*(?:(?:reader |user )?comments|replies|advertisements?|sponsored(?: content| links)?|also read|read more"
+    r"|(?:related|recommended|popular)(?: articles| posts| stories)?|commentaires|publicité|à lire aussi"
+    r"|kommentare|anzeige|werbung|comentarios|publicidad)\W*",
+    re.IGNORECASE,
+)
 
 # Matched children: the place in the wrapper, the place in the page, and how their children match.
 Alignment = list[tuple[int, int, "Alignment"]]
@@ -50,7 +59,7 @@ class Node:
         self.ancestry: tuple[Node, ...] = (*(parent.ancestry if parent else ()), self)
         self.children: list[Node] = []
         self.pages_with: Counter[str] = Counter()
-        self.chars = self.link_chars = self.varying_below = 0
+        self.chars = self.link_chars = self.varying = self.varying_below = 0
 
     def absorb(self, shape: Shape, alignment: Alignment) -> list[tuple[Block, "Node"]]:
         """Add the page's unmatched nodes behind their left neighbours. Returns each block with its node."""
@@ -68,6 +77,21 @@ class Node:
             next_place += 1
         return placed
 
+    def slots(self) -> list["Node"]:
+        """This node and all below it that have varying text in or under them, level by level."""
+        found = [self]
+        for node in found:
+            found.extend(child for child in node.children if child.varying_below)
+        return found
+
+    def discount(self) -> None:
+        """Let the text in and under this node no longer count as varying."""
+        weight = self.varying_below
+        for node in self.slots():
+            node.varying = node.varying_below = 0
+        for ancestor in self.ancestry[:-1]:
+            ancestor.varying_below -= weight
+
 
 def match_trees(node: Node, shape: Shape) -> tuple[int, Alignment]:
     """Simple tree matching of two roots with one label: the heaviest mapping that keeps order and levels.
@@ -128,7 +152,10 @@ class Wrapper:
         self._distinct_pages = len(distinct)
         for placed in distinct.values():
             self._weigh(placed)
-        self._content = self._content_root()
+        self._boxes = self._captioned_boxes(distinct.values())
+        for box in self._boxes:
+            box.discount()
+        self._content = _around_headline(self._content_root())
 
     def extracts(self) -> list[Extract]:
         """The main text of each page, in the order in which the pages were given."""
@@ -148,12 +175,29 @@ class Wrapper:
             node.chars += len(block.text)
             node.link_chars += block.link_chars
             if not self._recurs(block, node, _LAYOUT_RECURRENCE):
+                node.varying += len(block.text) - block.link_chars
                 for ancestor in node.ancestry:
                     ancestor.varying_below += len(block.text) - block.link_chars
 
+    def _captioned_boxes(self, pages: Iterable[Sequence[tuple[Block, Node]]]) -> set[Node]:
+        """The parts of the layout that open with a constant caption, unless they hold the article."""
+        boxes = set()
+        for placed in pages:
+            before = self._root
+            for block, node in placed:
+                box = node if node.children or node is self._root else node.ancestry[-2]
+                if box not in before.ancestry and self._is_caption(block, node):
+                    boxes.add(box)
+                before = node
+        minor = (box for box in boxes if box.varying_below <= _CONTENT_SHARE * self._root.varying_below)
+        return {box for box in minor if not any(node.tag in ("h1", "article", "main") for node in box.slots())}
+
+    def _is_caption(self, block: Block, node: Node) -> bool:
+        return self._recurs(block, node, _LAYOUT_RECURRENCE) and bool(_CAPTION.fullmatch(block.text))
+
     def _content_root(self) -> Node:
-        """The deepest part of the layout that holds most of the varying text."""
-        node = self._root
+        """The deepest part of the layout, or of its main element, that holds most of the varying text."""
+        node = next((slot for slot in self._root.slots() if slot.tag == "main"), self._root)
         while node.children:
             heaviest = max(node.children, key=lambda child: child.varying_below)
             has_paragraphs = any(child.tag == "p" and child.varying_below for child in node.children)
@@ -164,6 +208,8 @@ class Wrapper:
         return node
 
     def _extract(self, tree: Element, placed: Sequence[tuple[Block, Node]]) -> Extract:
+        boxed = _chars([block for block, node in placed if not self._boxes.isdisjoint(node.ancestry)])
+        placed = [(block, node) for block, node in placed if self._boxes.isdisjoint(node.ancestry)]
         declared = _declared_article(tree)
         if declared:
             region = [(block, node) for block, node in placed if block.order in declared]
@@ -180,7 +226,25 @@ class Wrapper:
         if not kept or declared and 2 * _chars(kept) < _chars([block for block, _ in region]):
             kept = [block for block, node in region if block.order not in template or node.label in PROSE_TAGS]
         restored = sum(template.get(block.order, 0) for block in kept)
-        return Extract(" ".join(block.text for block in kept), sum(template.values()) - restored)
+        return Extract(" ".join(block.text for block in kept), boxed + sum(template.values()) - restored)
+
+
+def _around_headline(content: Node) -> Node:
+    """Narrow ``content`` to the part with both the headline and the fullest slot, which sheds side columns.
+
+    A part stays with its parent if prose beside it, or a sibling of its kind, may continue the article.
+    """
+    slots = content.slots()
+    headline = next((slot for slot in slots if slot.tag == "h1"), content)
+    fullest = max(slots, key=lambda slot: slot.varying)
+    for part in headline.ancestry[len(content.ancestry) : -1]:
+        alike = sum(sibling.label == part.label for sibling in content.children if sibling.varying_below)
+        if fullest is headline or part not in fullest.ancestry or alike > 1 and part.tag != "td":
+            break
+        if content.varying or any(child.tag in PROSE_TAGS and child.varying_below for child in content.children):
+            break
+        content = part
+    return content
 
 
 def _declared_article(tree: Element) -> set[int]:

@@ -44,6 +44,38 @@ def test_constant_nodes_are_template_and_the_varying_slot_is_content(count):
     assert texts_of(pages[:1]) != list(expected[:1])
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=a>{side}<div class=b>{head}{lead}{rest}</div>{comments}</div>",
+        "<article>{head}{lead}{advert}{rest}{comments}</article>",
+        "<table><tr><td>{head}{lead}{rest}<td>{side}</table>",
+        "<main>{head}{lead}{rest}</main>{side}{side}{side}",
+        "<main><header>{head}</header>{lead}{rest}</main>",
+        "<div class=a>{head}</div><div class=b>{lead}{rest}</div>{comments}",
+        "<div class=a>{head}{lead}</div><div class=a>{rest}</div>",
+        "<div class=a>{head}{lead}</div>{rest}",
+        "{head}<div class=a><div>Advertisement</div>{lead}{rest}</div>",
+    ],
+)
+def test_varying_furniture_without_telling_names_is_told_from_the_article(layout):
+    pages, expected = [], []
+    for seed in range(12):
+        blocks = [f"Story {seed}", sentence(seed, 70), *(sentence(100 + 10 * seed + at) for at in range(1 + seed % 3))]
+        comments = "".join(f"<div><p>{sentence(500 + 10 * seed + at, 50)}</p></div>" for at in range(seed % 4))
+        filled = layout.format(
+            head=f"<h1>{blocks[0]}</h1>",
+            lead=f"<p>{blocks[1]}</p>",
+            rest="".join(f"<p>{block}</p>" for block in blocks[2:]),
+            side=f"<div class=c><p>{sentence(700 + seed, 70)}</p></div>",
+            advert=f"<div class=d><span>Advertisement</span><p>{sentence(800 + seed)}</p></div>",
+            comments=f"<div class=e><h3>Comments</h3>{comments}</div>",
+        )
+        pages.append(f"<div>The Daily Invention</div>{filled}<div>Since 1901</div>")
+        expected.append(" ".join(blocks))
+    assert texts_of(pages) == expected
+
+
 def test_a_notice_on_every_article_goes_and_a_sentence_that_some_share_stays():
     bodies = [[sentence(seed), *["Often quoted."] * (seed % 2)] for seed in range(8)]
     pages = [f"<article><p>{'<p>'.join(body)}<p>Support our work.</article>" for body in bodies]
