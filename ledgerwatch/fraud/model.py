@@ -1,30 +1,27 @@
 """The random forest, and the saved model that carries its own feature encoding."""
 
+import json
 import math
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch import domain, schemas
 from ledgerwatch.concurrency import run_together
+from ledgerwatch.fraud.bins import Bins
 from ledgerwatch.fraud.features import FEATURES, LABEL, FeatureEncoding
 from ledgerwatch.fraud.sampling import SEED, draw, stratified_part
-from ledgerwatch.sources.workspace import cached, materialize, small_frame
+from ledgerwatch.fraud.trees import Growth, grow_trees
+from ledgerwatch.sources.workspace import materialize, scratch_dir, small_frame
 
 SCORE_COLUMNS = ("probabilidad_sospechosa", "prediccion_binaria")
 
-# Every task ships statistics for every open node of every tree, so it needs this many rows to pay off.
-_ROWS_PER_TASK = 12_000
-_GROVES = 8
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _IMPORTANCES = schemas.struct(posicion=schemas.INT, variable=schemas.TEXT, importancia=schemas.DOUBLE)
 
 
@@ -55,52 +52,81 @@ def training_examples(balanced: DataFrame, settings: ForestSettings) -> DataFram
 
 
 def fit_forest(
-    examples: DataFrame, class_rows: Mapping[int, int], settings: ForestSettings, groves: int = _GROVES
+    examples: DataFrame, class_rows: Mapping[int, int], settings: ForestSettings, bins: Bins | None = None
 ) -> PipelineModel:
     """Fit a forest on :func:`training_examples` with these class sizes, weighted to equal totals.
 
-    Between two levels of a fit, one thread chooses and ships the nodes of all its trees while the
-    cluster waits. So the trees are grown in several ``groves`` side by side, each from all the rows.
+    The rows are counted once per cell of their ``bins``, which are fitted here unless given, and
+    every tree draws its own bootstrap of all the rows from those counts.
     """
+    if settings.trees < 1 or settings.min_split_rows < 1 or settings.max_depth < 0:
+        raise ValueError(f"no forest can be grown with {settings}")
     total = sum(class_rows.values())
     weights = [total / (len(class_rows) * class_rows.get(label, 1)) for label in (0, 1)]
+    bins = bins or Bins.fit(examples, total, settings.seed)
+    # The limit is on the children of a split; half each keeps smaller nodes whole.
+    growth = Growth(settings.max_depth, math.ceil(settings.min_split_rows / 2), weights, settings.seed)
+    nodes = grow_trees(bins.cells(examples).count(), settings.trees, growth)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    # Bootstrap samples follow partitions and row order, so both are fixed here.
-    ordered = examples.repartition(math.ceil(total / _ROWS_PER_TASK), "ticket").sortWithinPartitions("ticket")
-    weighted = assembler.transform(ordered).select(
-        "features",
-        F.lit(weights)[F.col(LABEL)].alias("peso"),
-        F.col(LABEL).cast("double").alias("clase", metadata=_TWO_CLASSES),
+    return PipelineModel([assembler, _as_one_forest(nodes, settings.trees, bins, growth)])
+
+
+def _as_one_forest(nodes: DataFrame, trees: int, bins: Bins, growth: Growth) -> RandomForestClassificationModel:
+    """An ordinary Spark ML forest of these nodes, which are staged as a saved model and loaded."""
+    spark = nodes.sparkSession
+    shape = {"impurity": "gini", "maxDepth": growth.max_depth, "minInstancesPerNode": growth.min_child_rows}
+
+    def described(kind: str, **params: int | str) -> Column:
+        metadata = {
+            "class": f"org.apache.spark.ml.classification.{kind}ClassificationModel",
+            "uid": kind,
+            "timestamp": 0,
+            "sparkVersion": spark.version,
+            "paramMap": {**shape, "seed": growth.seed, **params},
+            "defaultParamMap": {},
+            "numFeatures": len(FEATURES),
+            "numClasses": 2,
+            "numTrees": trees,
+        }
+        return F.lit(json.dumps(metadata)).alias("metadata")
+
+    whole = spark.range(1, numPartitions=1).select(
+        described("RandomForest", numTrees=trees, featureSubsetStrategy="sqrt")
     )
-    forest = RandomForestClassifier(
-        labelCol="clase",
-        weightCol="peso",
-        maxDepth=settings.max_depth,
-        # Spark limits the children of a split; half each keeps smaller nodes whole.
-        minInstancesPerNode=math.ceil(settings.min_split_rows / 2),
-        featureSubsetStrategy="sqrt",
-        cacheNodeIds=True,
-        checkpointInterval=-1,
+    each = spark.range(trees, numPartitions=1).select(F.col("id").cast("int"), described("DecisionTree"), F.lit(1.0))
+    with scratch_dir(spark) as folder:
+        writes = [
+            lambda: whole.write.text(f"{folder}/metadata"),
+            lambda: each.toDF("_1", "_2", "_3").write.parquet(f"{folder}/treesMetadata"),
+            lambda: _saved_nodes(nodes, bins, growth.class_weights).write.parquet(f"{folder}/data"),
+        ]
+        run_together(spark, writes)
+        return RandomForestClassificationModel.load(folder)
+
+
+def _saved_nodes(nodes: DataFrame, bins: Bins, weights: Sequence[float]) -> DataFrame:
+    """The nodes of :func:`grow_trees` in the layout of a saved Spark ML forest."""
+    negative, positive = F.col("negatives") * weights[0], F.col("positives") * weights[1]
+    splits = F.col("child") >= 0
+    thresholds = F.from_json(F.lit(json.dumps(bins.thresholds)), "array<array<double>>")
+    threshold = F.array(thresholds[F.col("feature")][F.col("bin")])
+    split = F.struct(
+        F.when(splits, F.col("feature")).otherwise(-1).alias("featureIndex"),
+        F.when(splits, threshold).otherwise(F.array()).alias("leftCategoriesOrThreshold"),
+        F.lit(-1).alias("numCategories"),
     )
-    sizes = Counter(tree % groves for tree in range(settings.trees))
-    grown = [{forest.numTrees: trees, forest.seed: settings.seed + (grove << 20)} for grove, trees in sizes.items()]
-    with cached(weighted):
-        parts = run_together(examples.sparkSession, [partial(forest.copy(each).fit, weighted) for each in grown])
-    return PipelineModel([assembler, _as_one_forest(examples.sparkSession, parts)])
-
-
-def _as_one_forest(
-    spark: SparkSession, groves: Sequence[RandomForestClassificationModel]
-) -> RandomForestClassificationModel:
-    """An ordinary forest of all the groves' trees. Only the JVM class has a constructor for that."""
-    classes = spark._jvm.org.apache.spark.ml.classification
-    trees = [tree for grove in groves for tree in grove._java_obj.trees()]
-    array = spark._sc._gateway.new_array(classes.DecisionTreeClassificationModel, len(trees))
-    array[:] = trees
-    whole = classes.RandomForestClassificationModel(groves[0].uid, array, len(FEATURES), groves[0].numClasses)
-    forest = groves[0]._copyValues(RandomForestClassificationModel(whole))._set(numTrees=len(trees))
-    forest._transfer_params_to_java()
-    return forest
+    node = F.struct(
+        F.col("node").alias("id"),
+        (positive > negative).cast("double").alias("prediction"),
+        F.zeroifnull(F.try_divide(2 * negative * positive, (negative + positive) ** 2)).alias("impurity"),
+        F.array(negative, positive).alias("impurityStats"),
+        F.expr("negatives + positives AS rawCount"),
+        F.when(splits, F.col("gain")).otherwise(-1.0).alias("gain"),
+        F.col("child").alias("leftChild"),
+        F.when(splits, F.col("child") + 1).otherwise(-1).alias("rightChild"),
+        split.alias("split"),
+    )
+    return nodes.select(F.col("tree").alias("treeID"), node.alias("nodeData"))
 
 
 def with_scores(model: Transformer, rows: DataFrame) -> DataFrame:

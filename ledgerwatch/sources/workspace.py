@@ -33,6 +33,18 @@ def new_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_dir(spark: SparkSession) -> Iterator[str]:
+    """A new folder inside the shared folder, which is made here and removed after the block."""
+    folder = new_dir(spark, "scratch")
+    file_system, hadoop_path = _locate(spark, folder)
+    file_system.mkdirs(hadoop_path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(hadoop_path, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path or glob names anything, on any file system that Spark can read."""
     file_system, hadoop_path = _locate(spark, path)
