@@ -3,12 +3,12 @@
 import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +18,7 @@ from ledgerwatch.fraud.bins import Bins
 from ledgerwatch.fraud.features import FEATURES, LABEL, FeatureEncoding
 from ledgerwatch.fraud.sampling import SEED, draw, stratified_part
 from ledgerwatch.fraud.trees import Growth, grow_trees
+from ledgerwatch.fraud.votes import mean_vote
 from ledgerwatch.sources.workspace import materialize, scratch_dir, small_frame
 
 SCORE_COLUMNS = ("probabilidad_sospechosa", "prediccion_binaria")
@@ -43,6 +44,20 @@ class ForestSettings:
 FOREST = ForestSettings()
 
 
+@dataclass(frozen=True)
+class Forest:
+    """Fitted trees, as the nodes and the parameters of a saved Spark ML forest."""
+
+    nodes: DataFrame
+    features: Sequence[str]
+    params: Mapping[str, int] = field(default_factory=dict)
+
+    @cached_property
+    def score(self) -> Column:
+        """A row's probability of the suspicious class. The trees go to the executors only once."""
+        return mean_vote(self.nodes, self.features)
+
+
 def training_examples(balanced: DataFrame, settings: ForestSettings) -> DataFrame:
     """The label and unrounded features of the rows to learn from, staged, each with a random ``ticket``."""
     ticket = draw("event_id, sintetico_id", settings.seed, "example").alias("ticket")
@@ -53,7 +68,7 @@ def training_examples(balanced: DataFrame, settings: ForestSettings) -> DataFram
 
 def fit_forest(
     examples: DataFrame, class_rows: Mapping[int, int], settings: ForestSettings, bins: Bins | None = None
-) -> PipelineModel:
+) -> Forest:
     """Fit a forest on :func:`training_examples` with these class sizes, weighted to equal totals.
 
     The rows are counted once per cell of their ``bins``, which are fitted here unless given, and
@@ -67,14 +82,20 @@ def fit_forest(
     # The limit is on the children of a split; half each keeps smaller nodes whole.
     growth = Growth(settings.max_depth, math.ceil(settings.min_split_rows / 2), weights, settings.seed)
     nodes = grow_trees(bins.cells(examples).count(), settings.trees, growth)
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    return PipelineModel([assembler, _as_one_forest(nodes, settings.trees, bins, growth)])
+    params = {
+        "numTrees": settings.trees,
+        "maxDepth": growth.max_depth,
+        "minInstancesPerNode": growth.min_child_rows,
+        "seed": growth.seed,
+    }
+    return Forest(materialize(_saved_nodes(nodes, bins, weights)), FEATURES, params)
 
 
-def _as_one_forest(nodes: DataFrame, trees: int, bins: Bins, growth: Growth) -> RandomForestClassificationModel:
-    """An ordinary Spark ML forest of these nodes, which are staged as a saved model and loaded."""
-    spark = nodes.sparkSession
-    shape = {"impurity": "gini", "maxDepth": growth.max_depth, "minInstancesPerNode": growth.min_child_rows}
+def _as_one_forest(forest: Forest) -> RandomForestClassificationModel:
+    """An ordinary Spark ML forest of these trees, which are staged as a saved model and loaded."""
+    spark = forest.nodes.sparkSession
+    shape = {"impurity": "gini", **forest.params}
+    trees = shape.pop("numTrees")
 
     def described(kind: str, **params: int | str) -> Column:
         metadata = {
@@ -82,7 +103,7 @@ def _as_one_forest(nodes: DataFrame, trees: int, bins: Bins, growth: Growth) ->
             "uid": kind,
             "timestamp": 0,
             "sparkVersion": spark.version,
-            "paramMap": {**shape, "seed": growth.seed, **params},
+            "paramMap": shape | params,
             "defaultParamMap": {},
             "numFeatures": len(FEATURES),
             "numClasses": 2,
@@ -98,7 +119,7 @@ def _as_one_forest(nodes: DataFrame, trees: int, bins: Bins, growth: Growth) ->
         writes = [
             lambda: whole.write.text(f"{folder}/metadata"),
             lambda: each.toDF("_1", "_2", "_3").write.parquet(f"{folder}/treesMetadata"),
-            lambda: _saved_nodes(nodes, bins, growth.class_weights).write.parquet(f"{folder}/data"),
+            lambda: forest.nodes.write.parquet(f"{folder}/data"),
         ]
         run_together(spark, writes)
         return RandomForestClassificationModel.load(folder)
@@ -129,29 +150,38 @@ def _saved_nodes(nodes: DataFrame, bins: Bins, weights: Sequence[float]) -> Data
     return nodes.select(F.col("tree").alias("treeID"), node.alias("nodeData"))
 
 
-def with_scores(model: Transformer, rows: DataFrame) -> DataFrame:
-    """Add the model's probability of the suspicious class, and the class that follows from it."""
-    score = vector_to_array(F.col("probability"))[1].alias("probabilidad_sospechosa")
+def with_scores(forest: Forest, rows: DataFrame) -> DataFrame:
+    """Add the forest's probability of the suspicious class, and the class that follows from it."""
     flagged = F.col("probabilidad_sospechosa") > domain.DECISION_SCORE
-    return model.transform(rows).select(*rows.columns, score).withColumn("prediccion_binaria", flagged.cast("int"))
+    scored = rows.withColumn("probabilidad_sospechosa", forest.score)
+    return scored.withColumn("prediccion_binaria", flagged.cast("int"))
 
 
 @dataclass(frozen=True)
 class FraudModel:
-    """A standard Spark ML pipeline from model inputs to scores: encoding, assembly and forest."""
+    """A standard Spark ML pipeline from model inputs to scores: encoding, assembly and forest.
+
+    ``trees`` are that same forest's, in the form that scores many rows at a time.
+    """
 
     pipeline: PipelineModel
+    trees: Forest
 
     @classmethod
-    def assemble(cls, encoding: FeatureEncoding, forest: PipelineModel) -> "FraudModel":
+    def assemble(cls, encoding: FeatureEncoding, forest: Forest) -> "FraudModel":
         """Put the fitted steps together, so that they can only be saved and used as one."""
         encode = SQLTransformer(statement=f"SELECT *, {', '.join(encoding.expressions())} FROM __THIS__")
-        return cls(PipelineModel([encode, *forest.stages]))
+        assembler = VectorAssembler(inputCols=list(forest.features), outputCol="features")
+        return cls(PipelineModel([encode, assembler, _as_one_forest(forest)]), forest)
 
     @classmethod
     def load(cls, folder: str) -> "FraudModel":
         """Read a model that :meth:`save` wrote."""
-        return cls(PipelineModel.load(folder))
+        reader = PipelineModel.read()
+        pipeline = reader.load(folder)
+        _, assembler, forest = pipeline.stages
+        nodes = reader.sparkSession.read.parquet(f"{folder}/stages/2_{forest.uid}/data")
+        return cls(pipeline, Forest(nodes, assembler.getInputCols()))
 
     @property
     def forest(self) -> RandomForestClassificationModel:
@@ -164,7 +194,8 @@ class FraudModel:
 
     def score(self, inputs: DataFrame) -> DataFrame:
         """Add the score and the predicted class to rows of ``model_inputs``, without a shuffle."""
-        return with_scores(self.pipeline, inputs)
+        encoded = self.pipeline.stages[0].transform(inputs)
+        return with_scores(self.trees, encoded).select(*inputs.columns, *SCORE_COLUMNS)
 
     def importances(self, spark: SparkSession, limit: int = 15) -> DataFrame:
         """The features that the forest relies on most, by their share of the impurity decrease."""
