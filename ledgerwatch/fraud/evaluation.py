@@ -28,10 +28,11 @@ def scored_transactions(predictions: DataFrame, transactions: DataFrame) -> Data
     return with_label(transactions).join(latest_predictions(predictions), "event_id")
 
 
-def confusion_matrix(scored: DataFrame, *by: str) -> DataFrame:
-    """The four cells, overall or per group."""
+def confusion_matrix(scored: DataFrame, *by: str, weight: str | None = None) -> DataFrame:
+    """The four cells, overall or per group. A row stands for as many as its column ``weight`` says."""
+    count = f"zeroifnull(sum({weight}) FILTER (WHERE {{}}))" if weight else "count_if({})"
     cells = [
-        F.expr(f"count_if({LABEL} = {true} AND prediccion_binaria = {said}) AS {cell}")
+        F.expr(count.format(f"{LABEL} = {true} AND prediccion_binaria = {said}")).alias(cell)
         for cell, (true, said) in _CELLS.items()
     ]
     return scored.groupBy(*by).agg(*cells)

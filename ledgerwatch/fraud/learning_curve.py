@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerwatch import schemas
 from ledgerwatch.concurrency import run_together
+from ledgerwatch.fraud.bins import Bins
 from ledgerwatch.fraud.evaluation import confusion_matrix, with_metrics
-from ledgerwatch.fraud.features import LABEL
+from ledgerwatch.fraud.features import FEATURES, LABEL
 from ledgerwatch.fraud.model import ForestSettings, fit_forest, training_examples, with_scores
 from ledgerwatch.fraud.sampling import draw, stratified_part
 from ledgerwatch.fraud.training import TrainingData
@@ -37,7 +38,7 @@ def cross_validated_curve(
     """Fit one forest per training size and fold on the balanced train rows; one row per size.
 
     Each row draws a fold and the first step that includes it. The rows are cached and counted
-    once, and several fits run at a time, each over as many tasks as its rows call for.
+    once, and several fits run at a time, each with bins from its own rows.
     """
     if steps < 2 or folds < 2:
         raise ValueError("a learning curve needs at least two steps and two folds")
@@ -74,8 +75,10 @@ def _trial(
     if not class_rows:
         return 0, 0.0, 0.0
     used = dealt.where(f"fold = {fold} OR step <= {step}").withColumn("learned", F.col("fold") != fold)
-    # The trials already run side by side, so groves would only multiply the jobs.
-    forest = fit_forest(used.where("learned"), class_rows, settings, groves=1)
-    matrices = confusion_matrix(with_scores(forest, used), "learned")
+    bins = Bins.fit(used.where("learned"), class_rows.total(), settings.seed)
+    forest = fit_forest(used.where("learned"), class_rows, settings, bins)
+    # All rows of a cell get the same score, so one point of it is scored for them all.
+    cells = bins.cells(used, "learned").agg(F.count("*").alias("copies"), *(F.min(n).alias(n) for n in FEATURES))
+    matrices = confusion_matrix(with_scores(forest, cells), "learned", weight="copies")
     results = {row.learned: row for row in with_metrics(matrices).collect()}
     return class_rows.total(), results[True].f1, results[False].f1 if False in results else 0.0
