@@ -16,7 +16,7 @@ from ledgerwatch.fraud.features import FEATURES, LABEL, model_inputs
 from ledgerwatch.fraud.model import ForestSettings, fit_forest, with_scores
 from ledgerwatch.operators.events import decode_messages
 from ledgerwatch.operators.silver import valid_events
-from ledgerwatch.plans import examples, model_training
+from ledgerwatch.plans import end_to_end, examples, model_training
 from ledgerwatch.sources.dataset import Dataset, Stores
 from tests.support import account, client, event, messages, transaction, write_dataset
 
@@ -91,3 +91,12 @@ def test_newer_transactions_are_scored_in_batches(spark, folder, lake):
     data = Dataset(spark, folder)
     expected = _pipeline_scores(lake, data, data.transactions.where("year(ts) = 2025"))
     assert dict(added.select("transaction_id", SCORE).collect()) == expected
+
+
+def test_retraining_scores_in_batches(spark, folder, lake):
+    with _without_single_rows():
+        rows = end_to_end.model_retrain_end_to_end(spark, folder, lake.root, forest=FEW_TREES)
+    data = Dataset(spark, Stores(folder, lake.root))
+    tested = dict(rows.where("conjunto = 'test'").select("event_id", SCORE).collect())
+    assert len(tested) == 42
+    assert tested.items() <= _pipeline_scores(lake, data, data.transactions).items()
