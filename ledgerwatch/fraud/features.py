@@ -62,7 +62,7 @@ def model_inputs(
         "cliente_id": clients.select("cliente_id", "kyc_status"),
         "cuenta_id": accounts.select("cuenta_id", "tipo_cuenta"),
     }
-    return lookup(transactions, context, spread_by).drop(*context)
+    return lookup(transactions, context, spread_by, narrow=True).drop(*context)
 
 
 def missing_inputs(transactions: DataFrame, clients: DataFrame, accounts: DataFrame) -> DataFrame:

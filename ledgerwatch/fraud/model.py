@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from ledgerwatch import domain, schemas
 from ledgerwatch.concurrency import run_together
 from ledgerwatch.fraud.bins import Bins
-from ledgerwatch.fraud.features import FEATURES, LABEL, FeatureEncoding
+from ledgerwatch.fraud.features import AMOUNT_FEATURE, DISCRETE_FEATURES, FEATURES, LABEL, FeatureEncoding
 from ledgerwatch.fraud.sampling import SEED, draw, stratified_part
 from ledgerwatch.fraud.trees import Growth, grow_trees
 from ledgerwatch.fraud.votes import mean_vote
+from ledgerwatch.functions.grid import Grid
 from ledgerwatch.sources.workspace import materialize, scratch_dir, small_frame
 
 SCORE_COLUMNS = ("probabilidad_sospechosa", "prediccion_binaria")
@@ -57,11 +58,23 @@ class Forest:
         """A row's probability of the suspicious class. The trees go to the executors only once."""
         return mean_vote(self.nodes, self.features)
 
+    @cached_property
+    def amount_thresholds(self) -> list[float]:
+        """The few amounts at which any tree splits: at most one per bin."""
+        splits = self.nodes.select("nodeData.split.*")
+        by_amount = splits.where(F.col("featureIndex") == self.features.index(AMOUNT_FEATURE))
+        return sorted(row[0] for row in by_amount.select(F.explode("leftCategoriesOrThreshold")).distinct().collect())
+
 
 def training_examples(balanced: DataFrame, settings: ForestSettings) -> DataFrame:
-    """The label and unrounded features of the rows to learn from, staged, each with a random ``ticket``."""
+    """The label and unrounded features of the rows to learn from, each with a random ``ticket``.
+
+    The synthetic ones are staged. The real ones cost less to encode again from their staged inputs.
+    """
     ticket = draw("event_id, sintetico_id", settings.seed, "example").alias("ticket")
-    examples = materialize(balanced.select(ticket, LABEL, *FEATURES))
+    is_real = F.isnull("sintetico_id")
+    real, synthetic = (balanced.where(part).select(ticket, LABEL, *FEATURES) for part in (is_real, ~is_real))
+    examples = real.union(materialize(synthetic))
     share = settings.max_rows / max(examples.count(), 1)
     return examples if share >= 1 else examples.where(stratified_part(examples, F.col("ticket"), [share]) == 0)
 
@@ -157,6 +170,24 @@ def with_scores(forest: Forest, rows: DataFrame) -> DataFrame:
     return scored.withColumn("prediccion_binaria", flagged.cast("int"))
 
 
+def _with_cell_scores(forest: Forest, encoded: DataFrame) -> DataFrame:
+    """:func:`with_scores` for encoded transactions, of which one per cell goes through the trees.
+
+    Rows share a cell if they differ only in amounts that no threshold separates. The encoding allows
+    about half a million cells, so their scores can be broadcast whatever the number of rows.
+    """
+    cuts = [*forest.amount_thresholds, math.inf]
+    grid = Grid({"_bin": len(cuts), **DISCRETE_FEATURES})
+    binned = encoded.withColumn("_bin", sum((F.col(AMOUNT_FEATURE) > cut).cast("int") for cut in cuts))
+    located = binned.withColumn("_cell", grid.cell())
+    cells = located.groupBy("_cell").agg(F.max(AMOUNT_FEATURE).alias(AMOUNT_FEATURE))
+    # The cells are few bytes but much work, so they must not be merged into one task.
+    dealt = cells.repartition(encoded.sparkSession.sparkContext.defaultParallelism)
+    points = dealt.selectExpr("*", *grid.coordinates("_cell"))
+    scores = materialize(with_scores(forest, points).select("_cell", *SCORE_COLUMNS))
+    return located.drop(*SCORE_COLUMNS).join(F.broadcast(scores), "_cell", "left")
+
+
 @dataclass(frozen=True)
 class FraudModel:
     """A standard Spark ML pipeline from model inputs to scores: encoding, assembly and forest.
@@ -193,9 +224,14 @@ class FraudModel:
         self.pipeline.save(folder)
 
     def score(self, inputs: DataFrame) -> DataFrame:
-        """Add the score and the predicted class to rows of ``model_inputs``, without a shuffle."""
+        """Add the score and the predicted class to rows of ``model_inputs``, without shuffling them.
+
+        Unless they are a stream, the rows are read twice, so they should be staged.
+        """
         encoded = self.pipeline.stages[0].transform(inputs)
-        return with_scores(self.trees, encoded).select(*inputs.columns, *SCORE_COLUMNS)
+        has_cells = not inputs.isStreaming and all((name, "int") in encoded.dtypes for name in DISCRETE_FEATURES)
+        scored = _with_cell_scores(self.trees, encoded) if has_cells else with_scores(self.trees, encoded)
+        return scored.select(*inputs.columns, *SCORE_COLUMNS)
 
     def importances(self, spark: SparkSession, limit: int = 15) -> DataFrame:
         """The features that the forest relies on most, by their share of the impurity decrease."""

@@ -28,6 +28,7 @@ def lookup(
     dimensions: Mapping[str | tuple[str, ...], DataFrame],
     spread_by: Sequence[str] = ("event_id",),
     skewed_like: DataFrame | None = None,
+    narrow: bool = False,
 ) -> DataFrame:
     """Left-join ``facts`` to each dimension on the column or columns it is listed under.
 
@@ -36,7 +37,8 @@ def lookup(
     hash of ``spread_by``, while the matching dimension rows are repeated for each.
 
     Finding those keys takes one pass over the facts. If they are costly to compute, name a
-    cheaper table with the same busy keys as ``skewed_like``.
+    cheaper table with the same busy keys as ``skewed_like``. If the dimensions are so ``narrow``
+    that a task can hold its share of one in memory, the facts are not sorted.
     """
     by_keys = {(key,) if isinstance(key, str) else key: rows for key, rows in dimensions.items()}
     large = [keys for keys, rows in by_keys.items() if not fits_broadcast(rows)]
@@ -45,6 +47,8 @@ def lookup(
 
     joined = facts
     for keys, dimension in by_keys.items():
+        if narrow and keys in large:
+            dimension = dimension.hint("shuffle_hash")
         if keys not in large:
             joined = joined.join(F.broadcast(dimension), list(keys), "left")
         elif not hot:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.concurrency import run_together
 from ledgerwatch.fraud import features, oversampling, training
+from ledgerwatch.fraud.features import INPUT_COLUMNS
 from ledgerwatch.fraud.learning_curve import cross_validated_curve
 from ledgerwatch.fraud.model import FOREST, ForestSettings, FraudModel
 from ledgerwatch.fraud.sampling import SEED, TEST_SHARE, split_train_test
@@ -16,6 +17,7 @@ from ledgerwatch.operators import profiling
 from ledgerwatch.operators.events import decode_messages
 from ledgerwatch.operators.lookups import filter_transactions
 from ledgerwatch.sources.dataset import DataDir, Dataset, open_lake
+from ledgerwatch.sources.workspace import materialize
 from ledgerwatch.streaming.runtime import finish
 from ledgerwatch.streaming.scoring import start_scoring, streamed_scores
 
@@ -153,10 +155,19 @@ def score_new_transactions(
     Without a database, the scores go to a copy of the predictions table.
     """
     data, lake = open_lake(spark, data_dir, output_dir, database_url)
-    if model_dir is None:
-        model_dir = training.save_model(_prepare(data, forest, before=first_day).fit(forest), training.run_folder(lake))
     newer = filter_transactions(data.transactions, first_day=first_day)
-    scored = FraudModel.load(model_dir).score(features.model_inputs(newer, data.clients, data.accounts))
+
+    def train() -> str:
+        return training.save_model(_prepare(data, forest, before=first_day).fit(forest), training.run_folder(lake))
+
+    model, inputs = run_together(
+        spark,
+        [
+            lambda: FraudModel.load(train() if model_dir is None else model_dir),
+            lambda: materialize(features.model_inputs(newer, data.clients, data.accounts).select(*INPUT_COLUMNS)),
+        ],
+    )
+    scored = model.score(inputs)
     return training.append_predictions(scored, data.writable("predicciones_modelo", lake), run_time or utc_now())
 
 

@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 
-from ledgerwatch.fraud import learning_curve
+from ledgerwatch.fraud import learning_curve, model
 from ledgerwatch.fraud.evaluation import confusion_matrix, with_metrics
 from ledgerwatch.fraud.features import FEATURES, LABEL, model_inputs
 from ledgerwatch.fraud.model import ForestSettings, fit_forest, with_scores
@@ -18,7 +18,7 @@ from ledgerwatch.operators.events import decode_messages
 from ledgerwatch.operators.silver import valid_events
 from ledgerwatch.plans import end_to_end, examples, model_training
 from ledgerwatch.sources.dataset import Dataset, Stores
-from tests.support import account, client, event, messages, transaction, write_dataset
+from tests.support import account, client, event, messages, plan_of, transaction, write_dataset
 
 SCORE = "probabilidad_sospechosa"
 FEW_TREES = ForestSettings(trees=6)
@@ -93,6 +93,29 @@ def test_newer_transactions_are_scored_in_batches(spark, folder, lake):
     assert dict(added.select("transaction_id", SCORE).collect()) == expected
 
 
+def test_transactions_that_no_tree_tells_apart_are_scored_once(spark, like_a_cluster, tmp_path, lake):
+    stored = [
+        transaction(
+            f"e{n}",
+            str(100 + n),
+            ts=datetime(2024 + n % 2, 3, 10, n % 3),
+            estado="REJECTED" if n > 1000 or n % 13 == 0 else "APPROVED",
+        )
+        for n in range(1200)
+    ]
+    data = Dataset(spark, write_dataset(tmp_path, transacciones_procesadas=stored))
+    with patch.object(model, "with_scores", wraps=with_scores) as scoring:
+        added = examples.fraud_batch_scoring(spark, Stores(data.folder, lake.root))
+    assert scoring.call_args.args[1].count() <= 32 * 3
+    expected = _pipeline_scores(lake, data, data.transactions.where("year(ts) = 2025"))
+    assert sorted(added.select("transaction_id", SCORE).collect()) == sorted(expected.items())
+
+
+def test_transactions_meet_their_clients_and_accounts_unsorted(spark, like_a_cluster, folder):
+    data = Dataset(spark, folder)
+    assert "Sort" not in plan_of(model_inputs(data.transactions, data.clients, data.accounts))
+
+
 def test_retraining_scores_in_batches(spark, folder, lake):
     with _without_single_rows():
         rows = end_to_end.model_retrain_end_to_end(spark, folder, lake.root, forest=FEW_TREES)
