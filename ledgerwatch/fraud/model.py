@@ -20,7 +20,7 @@ from ledgerwatch.fraud.sampling import SEED, draw, stratified_part
 from ledgerwatch.fraud.trees import Growth, grow_trees
 from ledgerwatch.fraud.votes import mean_vote
 from ledgerwatch.functions.grid import Grid
-from ledgerwatch.sources.workspace import materialize, scratch_dir, small_frame
+from ledgerwatch.sources.workspace import Stage, materialize, scratch_dir, small_frame
 
 SCORE_COLUMNS = ("probabilidad_sospechosa", "prediccion_binaria")
 
@@ -170,7 +170,7 @@ def with_scores(forest: Forest, rows: DataFrame) -> DataFrame:
     return scored.withColumn("prediccion_binaria", flagged.cast("int"))
 
 
-def _with_cell_scores(forest: Forest, encoded: DataFrame) -> DataFrame:
+def _with_cell_scores(forest: Forest, encoded: DataFrame, stage: Stage) -> DataFrame:
     """:func:`with_scores` for encoded transactions, of which one per cell goes through the trees.
 
     Rows share a cell if they differ only in amounts that no threshold separates. The encoding allows
@@ -184,7 +184,7 @@ def _with_cell_scores(forest: Forest, encoded: DataFrame) -> DataFrame:
     # The cells are few bytes but much work, so they must not be merged into one task.
     dealt = cells.repartition(encoded.sparkSession.sparkContext.defaultParallelism)
     points = dealt.selectExpr("*", *grid.coordinates("_cell"))
-    scores = materialize(with_scores(forest, points).select("_cell", *SCORE_COLUMNS))
+    scores = stage(with_scores(forest, points).select("_cell", *SCORE_COLUMNS))
     return located.drop(*SCORE_COLUMNS).join(F.broadcast(scores), "_cell", "left")
 
 
@@ -223,14 +223,15 @@ class FraudModel:
         """Write the model to a new folder. An earlier model is never overwritten."""
         self.pipeline.save(folder)
 
-    def score(self, inputs: DataFrame) -> DataFrame:
+    def score(self, inputs: DataFrame, stage: Stage = materialize) -> DataFrame:
         """Add the score and the predicted class to rows of ``model_inputs``, without shuffling them.
 
-        Unless they are a stream, the rows are read twice, so they should be staged.
+        Unless they are a stream, the rows are read twice, so they should be staged. ``stage`` keeps
+        the distinct scores until the result has been read.
         """
         encoded = self.pipeline.stages[0].transform(inputs)
         has_cells = not inputs.isStreaming and all((name, "int") in encoded.dtypes for name in DISCRETE_FEATURES)
-        scored = _with_cell_scores(self.trees, encoded) if has_cells else with_scores(self.trees, encoded)
+        scored = _with_cell_scores(self.trees, encoded, stage) if has_cells else with_scores(self.trees, encoded)
         return scored.select(*inputs.columns, *SCORE_COLUMNS)
 
     def importances(self, spark: SparkSession, limit: int = 15) -> DataFrame:

@@ -15,6 +15,9 @@ from ledgerwatch.session import is_local
 
 _SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
+# Computes rows once and returns them as they were stored.
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may do without one."""
@@ -86,10 +89,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_dir(spark, "staging")
-    rows.write.parquet(folder)
+    staged = _staged_in(folder, rows)
     file_system, hadoop_path = _locate(spark, folder)
     file_system.deleteOnExit(hadoop_path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return staged
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """Gives a :func:`materialize` whose tables are removed after the block, as a long-running job needs."""
+    with scratch_dir(spark) as folder:
+        yield lambda rows: _staged_in(f"{folder}/{uuid.uuid4().hex}", rows)
 
 
 @contextmanager
@@ -108,6 +118,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def _staged_in(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _locate(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -11,7 +11,7 @@ from ledgerwatch.fraud.features import model_inputs, with_label
 from ledgerwatch.fraud.model import FraudModel
 from ledgerwatch.operators.silver import valid_events
 from ledgerwatch.sources.tables import BatchTable, Lake
-from ledgerwatch.sources.workspace import cached
+from ledgerwatch.sources.workspace import staging
 from ledgerwatch.streaming.runtime import BATCH_SECONDS, start
 
 # Nothing in here identifies a person.
@@ -42,8 +42,10 @@ def start_scoring(
     model = FraudModel.load(model_dir)
 
     def score(events: DataFrame, batch_id: int) -> None:
-        with cached(model_inputs(events, clients(), accounts(), schemas.RECORD_KEY)) as inputs:
-            streamed_scores(lake).write(model.score(with_label(inputs)), batch_id)
+        with staging(lake.spark) as stage:
+            # Finding the busy accounts reads the events too, which would decode every message again.
+            inputs = stage(model_inputs(stage(events), clients(), accounts(), schemas.RECORD_KEY))
+            streamed_scores(lake).write(model.score(with_label(inputs), stage), batch_id)
 
     timed = valid_events(decoded).where(F.isnotnull("ts")).drop("hash_evento", "kafka_timestamp")
     return start(timed.writeStream.foreachBatch(score), lake, "puntajes", interval)
