@@ -31,15 +31,15 @@ _IMPORTANCES = schemas.struct(posicion=schemas.INT, variable=schemas.TEXT, impor
 class ForestSettings:
     """The forest's shape. The same rows and settings always give the same forest.
 
-    It learns from at most ``max_rows`` labelled rows, give or take one. If there are more, the same
-    share of each class is drawn by hash. Scoring always covers every row.
+    It learns from all labelled rows, unless ``max_rows`` asks for at most so many, give or take one.
+    The same share of each class is then drawn by hash. Scoring always covers every row.
     """
 
     trees: int = 200
     max_depth: int = 12
     min_split_rows: int = 5
     seed: int = SEED
-    max_rows: int = 10_000_000
+    max_rows: int | None = None
 
 
 FOREST = ForestSettings()
@@ -75,7 +75,7 @@ def training_examples(balanced: DataFrame, settings: ForestSettings) -> DataFram
     is_real = F.isnull("sintetico_id")
     real, synthetic = (balanced.where(part).select(ticket, LABEL, *FEATURES) for part in (is_real, ~is_real))
     examples = real.union(materialize(synthetic))
-    share = settings.max_rows / max(examples.count(), 1)
+    share = 1 if settings.max_rows is None else settings.max_rows / max(examples.count(), 1)
     return examples if share >= 1 else examples.where(stratified_part(examples, F.col("ticket"), [share]) == 0)
 
 

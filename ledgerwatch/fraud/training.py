@@ -1,6 +1,7 @@
 """The training job: split, encode, balance, fit, and report on the result."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -39,11 +40,15 @@ class TrainingData:
         accounts: DataFrame,
         test_share: float = TEST_SHARE,
         seed: int = SEED,
+        keep: Sequence[str] = (),
     ) -> "TrainingData":
-        """Hold out the test rows first, so that nothing about them leaks into training."""
+        """Hold out the test rows first, so that nothing about them leaks into training.
+
+        The columns ``keep`` stay in ``inputs``, unseen by the model.
+        """
         split = split_train_test(with_label(transactions), test_share, seed)
         train = split.where("conjunto = 'train'")
-        joined = model_inputs(split, clients, accounts).select(*INPUT_COLUMNS, LABEL, "conjunto")
+        joined = model_inputs(split, clients, accounts).select(*INPUT_COLUMNS, LABEL, "conjunto", *keep)
         inputs, encoding, minority = run_together(
             transactions.sparkSession,
             [

@@ -83,6 +83,24 @@ def might_be_in(rows: DataFrame, few: DataFrame, key: str, or_else: Column | Non
     return rows.join(F.broadcast(hashes), same, "left").where(F.isnotnull("_hash") | or_else).drop("_hash")
 
 
+def set_apart(rows: DataFrame, few: Mapping[str, DataFrame], or_else: Column) -> tuple[DataFrame, DataFrame]:
+    """Divide ``rows`` without a shuffle into those that need a closer look, and all the rest.
+
+    The first part has every row that meets ``or_else``, or has in some column a value that ``few``
+    lists under that column. It may have others: the values are compared by hash, and if there are
+    too many to broadcast it has all the rows.
+    """
+    listed = (values.selectExpr(f"{_hash_of([key])} AS _hash") for key, values in few.items())
+    hashes = materialize(reduce(DataFrame.union, listed).distinct())
+    if hashes.count() > _MAX_BROADCAST_HASHES:
+        return rows, rows.limit(0)
+    marked = rows.withColumn("_apart", or_else)
+    for key in few:
+        met = marked.join(F.broadcast(hashes), F.expr(f"{_hash_of([key])} = _hash"), "left")
+        marked = met.withColumn("_apart", F.col("_apart") | F.isnotnull("_hash")).drop("_hash")
+    return marked.where("_apart").drop("_apart"), marked.where("_apart IS NOT TRUE").drop("_apart")
+
+
 def absent_from(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` is not in ``stored``; the key is unique on both sides.
 
@@ -91,6 +109,11 @@ def absent_from(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     shuffled. That takes one scan per two million rows, and is given up above 64 million.
     ``rows`` are read several times, so they should be staged.
     """
+    return rows.join(keys_met(stored, rows, key), key, "left_anti").select(*rows.columns)
+
+
+def keys_met(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Keys of ``stored``: at least all that are also in ``rows``, which are unique by ``key`` and staged."""
     taken = stored.select(key)
     scans = 0 if fits_broadcast(taken) else rows.count() // (_MAX_BROADCAST_HASHES + 1) + 1
     hashes = rows.select(F.xxhash64(key).alias("_hash"))
@@ -99,7 +122,7 @@ def absent_from(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
         met = [taken.join(F.broadcast(share), F.xxhash64(key) == F.col("_hash"), "left_semi") for share in shares]
         # Staging them in turn keeps one broadcast in use at a time.
         taken = met[0] if scans == 1 else reduce(DataFrame.union, map(materialize, met))
-    return rows.join(taken, key, "left_anti").select(*rows.columns)
+    return taken
 
 
 def _hash_of(keys: Sequence[str]) -> str:

@@ -1,9 +1,9 @@
 """Loading Silver into the append-only serving table, and comparing the two afterwards."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch import schemas
@@ -11,7 +11,7 @@ from ledgerwatch.concurrency import run_together
 from ledgerwatch.functions.rules import cents, names_where
 from ledgerwatch.functions.times import processing_time
 from ledgerwatch.operators.dedup import first_arrivals
-from ledgerwatch.operators.joins import absent_from, key_flags, lookup
+from ledgerwatch.operators.joins import absent_from, fits_broadcast, key_flags, keys_met, lookup, set_apart
 from ledgerwatch.sources.tables import AppendOnlyTable
 from ledgerwatch.sources.workspace import materialize
 
@@ -35,10 +35,16 @@ class ServingLoader:
 
         Events that would break a constraint go to ``set_aside`` with their reasons.
         What is stored is looked up afresh, so a retry adds nothing twice. Both steps are staged
-        in the shared folder, so a backlog of any size takes no executor memory. Finding busy
-        accounts may read ``events`` once more, so stage them if they are costly.
+        in the shared folder, so a backlog of any size takes no executor memory. A large load reads
+        ``events`` several times to spare most of them every shuffle, so stage them if they are costly.
         """
-        checked = materialize(self._with_obstacles(events))
+        known, stored = {"cliente_id": self.clients(), "cuenta_id": self.accounts()}, self.table.read()
+        events = events.select(*schemas.TYPED_EVENTS.names)
+        if fits_broadcast(events):
+            doubtful, plain = events, events.limit(0)
+        else:
+            doubtful, plain, stored = _sorted_out(events, known, stored)
+        checked = materialize(_with_obstacles(doubtful, known))
         _, firsts = run_together(
             checked.sparkSession,
             [
@@ -46,25 +52,47 @@ class ServingLoader:
                 lambda: materialize(first_arrivals(checked.where(F.isnull("motivos")))),
             ],
         )
-        new = absent_from(self.table.read(), firsts, "event_id")
+        new = absent_from(stored, firsts.drop("motivos"), "event_id").unionByName(plain)
         stamped = new.withColumns({"monto": cents("monto"), "procesado_en": processing_time()})
         self.table.append(stamped.select(*schemas.TRANSACTIONS.names))
 
-    def _with_obstacles(self, events: DataFrame) -> DataFrame:
-        known = {
-            "cliente_id": key_flags(self.clients(), "cliente_id", "has_client"),
-            "cuenta_id": key_flags(self.accounts(), "cuenta_id", "has_account"),
-        }
-        obstacles = {
-            "TIMESTAMP_ILEGIBLE": F.isnull("ts"),
-            "SIN_HASH": F.isnull("hash_evento"),
-            "MONTO_FUERA_DE_RANGO": F.coalesce(cents("monto"), F.lit(0)) <= 0,
-            "CLIENTE_DESCONOCIDO": F.expr("cliente_id IS NOT NULL AND has_client IS NULL"),
-            "CUENTA_DESCONOCIDA": F.expr("cuenta_id IS NOT NULL AND has_account IS NULL"),
-        }
-        return lookup(events, known, spread_by=schemas.RECORD_KEY).select(
-            *schemas.TYPED_EVENTS.names, names_where(obstacles).alias("motivos")
-        )
+
+def _sorted_out(
+    events: DataFrame, known: Mapping[str, DataFrame], stored: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The doubtful events, the plain ones, and the stored ids that matter. Only ids are shuffled.
+
+    A plain event has no fault and no unknown reference, came once, and is not stored yet.
+    """
+    copies = materialize(events.groupBy("event_id").count())
+    taken = materialize(keys_met(stored, copies, "event_id"))
+    suspect = {
+        key: events.select(key).dropna().distinct().join(rows.select(key), key, "left_anti")
+        for key, rows in known.items()
+    }
+    suspect["event_id"] = copies.where("count > 1").select("event_id").union(taken)
+    doubtful, plain = set_apart(events, suspect, or_else=F.greatest(*_faults().values()))
+    return materialize(doubtful), plain, taken
+
+
+def _faults() -> dict[str, Column]:
+    """The obstacles that lie in an event itself."""
+    return {
+        "TIMESTAMP_ILEGIBLE": F.isnull("ts"),
+        "SIN_HASH": F.isnull("hash_evento"),
+        "MONTO_FUERA_DE_RANGO": F.coalesce(cents("monto"), F.lit(0)) <= 0,
+    }
+
+
+def _with_obstacles(events: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
+    flags = {key: key_flags(rows, key, f"has_{key}") for key, rows in known.items()}
+    obstacles = _faults() | {
+        "CLIENTE_DESCONOCIDO": F.expr("cliente_id IS NOT NULL AND has_cliente_id IS NULL"),
+        "CUENTA_DESCONOCIDA": F.expr("cuenta_id IS NOT NULL AND has_cuenta_id IS NULL"),
+    }
+    return lookup(events, flags, spread_by=schemas.RECORD_KEY).select(
+        *schemas.TYPED_EVENTS.names, names_where(obstacles).alias("motivos")
+    )
 
 
 def reconcile_with_serving(events: DataFrame, transactions: DataFrame) -> DataFrame:

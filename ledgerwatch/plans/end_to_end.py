@@ -27,7 +27,8 @@ def close_months(
     A report whose id is taken stays as it is, and insertado is then false. estado_sello is the result
     of the seal check, and estado_panel what the integrity panel shows, if it shows the report.
     """
-    data, lake, added = _loaded(spark, data_dir, output_dir)
+    data, lake, ledger = _loaded(spark, data_dir, output_dir)
+    added = ledger.where("nueva").drop("nueva")
     run_time = as_utc(run_time or utc_now())
     gains = added.groupBy(month_of("ts").alias("periodo")).agg(F.count("*").alias("cargadas"))
     # One row per calendar month, whatever the number of transactions.
@@ -75,8 +76,8 @@ def model_retrain_end_to_end(
     that was appended for them. The four prediction panels are written with their titles to
     ``paneles``, and panel_evaluadas and panel_alertas are what the summary panel then shows.
     """
-    data, lake, added = _loaded(spark, data_dir, output_dir)
-    prepared = training.TrainingData.prepare(data.transactions, data.clients, data.accounts, seed=forest.seed)
+    data, lake, ledger = _loaded(spark, data_dir, output_dir)
+    prepared = training.TrainingData.prepare(ledger, data.clients, data.accounts, seed=forest.seed, keep=["nueva"])
     predictions = data.writable("predicciones_modelo", lake)
     _, appended = training.run_training(prepared, forest, training.run_folder(lake, version), predictions)
 
@@ -87,10 +88,10 @@ def model_retrain_end_to_end(
     }
     summary = shown[dashboard.SUMMARY.name].first()
     scores = appended.withColumnRenamed("transaction_id", "event_id")
-    marked = prepared.inputs.join(added.select("event_id", F.lit(True).alias("nueva")), "event_id", "left")
-    return marked.join(scores, "event_id", "left").select(
+    tested = prepared.inputs.where("conjunto = 'test'").join(scores, "event_id", "left")
+    return tested.unionByName(prepared.inputs.where("conjunto = 'train'"), allowMissingColumns=True).select(
         "event_id",
-        F.isnotnull("nueva").alias("nueva"),
+        "nueva",
         LABEL,
         "conjunto",
         "id",
@@ -101,8 +102,8 @@ def model_retrain_end_to_end(
 
 
 def _loaded(spark: SparkSession, data_dir: DataDir, output_dir: str | None) -> tuple[Dataset, Lake, DataFrame]:
-    """Run the serving load. Returns the tables, the lake, and all transactions that the lake has gained."""
+    """Run the serving load. Returns the tables, the lake, and the ledger, where nueva marks the lake's rows."""
     data, lake = open_lake(spark, data_dir, output_dir)
     if data.stores.database_url:
         raise ValueError("this job works on the lake; load a database with run_lakehouse")
-    return data, lake, serving_load(spark, data.stores).where("nueva").drop("nueva")
+    return data, lake, serving_load(spark, data.stores)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.fraud.bins import BIN_COLUMNS, Bins
 from ledgerwatch.fraud.features import FEATURES, LABEL, FeatureEncoding
-from ledgerwatch.fraud.model import ForestSettings, FraudModel, fit_forest, with_scores
+from ledgerwatch.fraud.model import ForestSettings, FraudModel, fit_forest, training_examples, with_scores
 from ledgerwatch.fraud.trees import Growth, grow_trees
 
 SCORE = "probabilidad_sospechosa"
@@ -53,6 +53,16 @@ def test_trees_learn_from_billions_of_counted_rows_and_take_the_best_split(spark
     assert abs(deviations.mean()) < 1 and 0.5 < deviations.std() < 1.5
 
 
+def test_the_forest_learns_from_every_row_unless_given_a_bound(spark):
+    balanced = spark.range(10_000_100).selectExpr(
+        "IF(id >= 100, string(id), NULL) AS event_id",
+        "IF(id < 100, id, NULL) AS sintetico_id",
+        f"int(id % 2) AS {LABEL}",
+        *(f"0D AS {name}" for name in FEATURES),
+    )
+    assert training_examples(balanced, ForestSettings()).count() == 10_000_100
+
+
 def test_every_split_divides_its_rows_within_the_limits(forest):
     nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in forest.nodes.collect()}
     depths = {(tree, 0): 0 for tree in range(9)}
