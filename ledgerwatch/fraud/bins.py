@@ -6,6 +6,7 @@ categories, and synthetic rows leave those only where the minority class is spar
 cells therefore levels off while the rows keep growing.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,12 +37,29 @@ class Bins:
 
     def cells(self, examples: DataFrame, *by: str) -> GroupedData:
         """Group the examples by their ``BIN_COLUMNS``, their class and the columns ``by``."""
-        # A tree sends a value that equals the threshold left, while a bucket excludes its upper edge.
-        edges = [[-np.inf, *np.nextafter(each, np.inf).tolist(), np.inf] for each in self.thresholds]
-        buckets = Bucketizer(splitsArray=edges, inputCols=list(FEATURES), outputCols=list(BIN_COLUMNS))
-        binned = buckets.transform(examples)
-        narrow = binned.withColumns({name: binned[name].cast("byte") for name in BIN_COLUMNS})
-        return narrow.groupBy(*BIN_COLUMNS, LABEL, *by)
+        return self._binned(examples).groupBy(*BIN_COLUMNS, LABEL, *by)
+
+    def counts(self, examples: DataFrame) -> DataFrame:
+        """The ``count`` of each of the :meth:`cells`. Their columns are grouped and shuffled as a byte each."""
+        names = (*BIN_COLUMNS, LABEL)
+        words = {f"_word_{start}": names[start : start + 8] for start in range(0, len(names), 8)}
+        packed, unpacked = [], []
+        for word, held in words.items():
+            parts = (f"shiftleft(bigint({name}), {8 * place})" for place, name in enumerate(held))
+            packed.append(f"{' | '.join(parts)} AS {word}")
+            unpacked += [f"tinyint(shiftright({word}, {8 * n}) & 255) AS {name}" for n, name in enumerate(held)]
+        return self._binned(examples).selectExpr(*packed).groupBy(*words).count().selectExpr(*unpacked, "count")
+
+    def _binned(self, examples: DataFrame) -> DataFrame:
+        binned = with_bins(examples, dict(zip(FEATURES, self.thresholds)), BIN_COLUMNS)
+        return binned.withColumns({name: binned[name].cast("byte") for name in BIN_COLUMNS})
+
+
+def with_bins(rows: DataFrame, thresholds: Mapping[str, Sequence[float]], names: Sequence[str]) -> DataFrame:
+    """Add, under these ``names``, the bin of each column that has ``thresholds``."""
+    # A tree sends a value that equals the threshold left, while a bucket excludes its upper edge.
+    edges = [[-np.inf, *np.nextafter(each, np.inf).tolist(), np.inf] for each in thresholds.values()]
+    return Bucketizer(splitsArray=edges, inputCols=list(thresholds), outputCols=list(names)).transform(rows)
 
 
 def _thresholds(values: np.ndarray) -> list[float]:

@@ -1,6 +1,6 @@
 """From transactions to the model's label and its fifteen numeric features."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,8 +77,11 @@ def missing_inputs(transactions: DataFrame, clients: DataFrame, accounts: DataFr
 def commonest_account_type(transactions: DataFrame, accounts: DataFrame) -> str | None:
     """The account type that most transactions have, the smallest on ties; None if none has one."""
     per_account = transactions.groupBy("cuenta_id").count().join(accounts, "cuenta_id")
-    per_type = per_account.groupBy("tipo_cuenta").agg(F.sum("count").alias("filas"))
-    commonest = per_type.orderBy(F.desc("filas"), "tipo_cuenta").first()
+    return _commonest_type(per_account.groupBy("tipo_cuenta").agg(F.sum("count").alias("count")))
+
+
+def _commonest_type(per_type: DataFrame) -> str | None:
+    commonest = per_type.orderBy(F.desc("count"), "tipo_cuenta").first()
     return commonest.tipo_cuenta if commonest else None
 
 
@@ -104,10 +107,17 @@ class FeatureEncoding:
     @classmethod
     def fit(cls, transactions: DataFrame, accounts: DataFrame) -> "FeatureEncoding":
         """Take the amount's mean and population deviation, and the commonest account type."""
-        amounts, account_type = run_together(
-            transactions.sparkSession,
-            [lambda: AmountMoments.of(transactions), lambda: commonest_account_type(transactions, accounts)],
-        )
+        return cls._fit(transactions, lambda: commonest_account_type(transactions, accounts))
+
+    @classmethod
+    def of_inputs(cls, inputs: DataFrame) -> "FeatureEncoding":
+        """:meth:`fit` for staged rows of :func:`model_inputs`, which have met their accounts already."""
+        per_type = inputs.where(F.isnotnull("tipo_cuenta")).groupBy("tipo_cuenta").count()
+        return cls._fit(inputs, lambda: _commonest_type(per_type))
+
+    @classmethod
+    def _fit(cls, rows: DataFrame, find_type: Callable[[], str | None]) -> "FeatureEncoding":
+        amounts, account_type = run_together(rows.sparkSession, [lambda: AmountMoments.of(rows), find_type])
         return cls(amounts.mean() or 0.0, amounts.deviation(sample=False) or 0.0, account_type)
 
     @classmethod

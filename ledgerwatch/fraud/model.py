@@ -4,7 +4,7 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from ledgerwatch import domain, schemas
 from ledgerwatch.concurrency import run_together
-from ledgerwatch.fraud.bins import Bins
+from ledgerwatch.fraud.bins import Bins, with_bins
 from ledgerwatch.fraud.features import AMOUNT_FEATURE, DISCRETE_FEATURES, FEATURES, LABEL, FeatureEncoding
 from ledgerwatch.fraud.sampling import SEED, draw, stratified_part
 from ledgerwatch.fraud.trees import Growth, grow_trees
 from ledgerwatch.fraud.votes import mean_vote
 from ledgerwatch.functions.grid import Grid
-from ledgerwatch.sources.workspace import Stage, materialize, scratch_dir, small_frame
+from ledgerwatch.sources.workspace import Stage, materialize, path_exists, scratch_dir, small_frame
 
 SCORE_COLUMNS = ("probabilidad_sospechosa", "prediccion_binaria")
 
@@ -94,7 +94,7 @@ def fit_forest(
     bins = bins or Bins.fit(examples, total, settings.seed)
     # The limit is on the children of a split; half each keeps smaller nodes whole.
     growth = Growth(settings.max_depth, math.ceil(settings.min_split_rows / 2), weights, settings.seed)
-    nodes = grow_trees(bins.cells(examples).count(), settings.trees, growth)
+    nodes = grow_trees(bins.counts(examples), settings.trees, growth)
     params = {
         "numTrees": settings.trees,
         "maxDepth": growth.max_depth,
@@ -106,6 +106,13 @@ def fit_forest(
 
 def _as_one_forest(forest: Forest) -> RandomForestClassificationModel:
     """An ordinary Spark ML forest of these trees, which are staged as a saved model and loaded."""
+    with scratch_dir(forest.nodes.sparkSession) as folder:
+        _write_forest(forest, folder)
+        return RandomForestClassificationModel.load(folder)
+
+
+def _write_forest(forest: Forest, folder: str) -> None:
+    """Save the trees as a Spark ML forest, straight from the executors."""
     spark = forest.nodes.sparkSession
     shape = {"impurity": "gini", **forest.params}
     trees = shape.pop("numTrees")
@@ -128,14 +135,16 @@ def _as_one_forest(forest: Forest) -> RandomForestClassificationModel:
         described("RandomForest", numTrees=trees, featureSubsetStrategy="sqrt")
     )
     each = spark.range(trees, numPartitions=1).select(F.col("id").cast("int"), described("DecisionTree"), F.lit(1.0))
-    with scratch_dir(spark) as folder:
-        writes = [
-            lambda: whole.write.text(f"{folder}/metadata"),
-            lambda: each.toDF("_1", "_2", "_3").write.parquet(f"{folder}/treesMetadata"),
-            lambda: forest.nodes.write.parquet(f"{folder}/data"),
-        ]
-        run_together(spark, writes)
-        return RandomForestClassificationModel.load(folder)
+    writes = [
+        lambda: whole.write.text(f"{folder}/metadata"),
+        lambda: each.toDF("_1", "_2", "_3").write.parquet(f"{folder}/treesMetadata"),
+        lambda: forest.nodes.write.parquet(f"{folder}/data"),
+    ]
+    run_together(spark, writes)
+
+
+def _stage_folders(folder: str, uids: Sequence[str]) -> list[str]:
+    return [f"{folder}/stages/{place}_{uid}" for place, uid in enumerate(uids)]
 
 
 def _saved_nodes(nodes: DataFrame, bins: Bins, weights: Sequence[float]) -> DataFrame:
@@ -176,9 +185,9 @@ def _with_cell_scores(forest: Forest, encoded: DataFrame, stage: Stage) -> DataF
     Rows share a cell if they differ only in amounts that no threshold separates. The encoding allows
     about half a million cells, so their scores can be broadcast whatever the number of rows.
     """
-    cuts = [*forest.amount_thresholds, math.inf]
-    grid = Grid({"_bin": len(cuts), **DISCRETE_FEATURES})
-    binned = encoded.withColumn("_bin", sum((F.col(AMOUNT_FEATURE) > cut).cast("int") for cut in cuts))
+    cuts = forest.amount_thresholds or [0.0]
+    grid = Grid({"_bin": len(cuts) + 1, **DISCRETE_FEATURES})
+    binned = with_bins(encoded, {AMOUNT_FEATURE: cuts}, ["_bin"])
     located = binned.withColumn("_cell", grid.cell())
     cells = located.groupBy("_cell").agg(F.max(AMOUNT_FEATURE).alias(AMOUNT_FEATURE))
     # The cells are few bytes but much work, so they must not be merged into one task.
@@ -192,36 +201,65 @@ def _with_cell_scores(forest: Forest, encoded: DataFrame, stage: Stage) -> DataF
 class FraudModel:
     """A standard Spark ML pipeline from model inputs to scores: encoding, assembly and forest.
 
-    ``trees`` are that same forest's, in the form that scores many rows at a time.
+    ``trees`` are that same forest's, in the form that scores many rows at a time. Saving, loading
+    and scoring need no other, so Spark ML's own, which is slow to build, is made on demand.
     """
 
-    pipeline: PipelineModel
+    encode: SQLTransformer
+    assembler: VectorAssembler
     trees: Forest
+    forest_dir: str | None = None
 
     @classmethod
     def assemble(cls, encoding: FeatureEncoding, forest: Forest) -> "FraudModel":
         """Put the fitted steps together, so that they can only be saved and used as one."""
         encode = SQLTransformer(statement=f"SELECT *, {', '.join(encoding.expressions())} FROM __THIS__")
-        assembler = VectorAssembler(inputCols=list(forest.features), outputCol="features")
-        return cls(PipelineModel([encode, assembler, _as_one_forest(forest)]), forest)
+        return cls(encode, VectorAssembler(inputCols=list(forest.features), outputCol="features"), forest)
 
     @classmethod
     def load(cls, folder: str) -> "FraudModel":
         """Read a model that :meth:`save` wrote."""
-        reader = PipelineModel.read()
-        pipeline = reader.load(folder)
-        _, assembler, forest = pipeline.stages
-        nodes = reader.sparkSession.read.parquet(f"{folder}/stages/2_{forest.uid}/data")
-        return cls(pipeline, Forest(nodes, assembler.getInputCols()))
+        spark = PipelineModel.read().sparkSession
+        metadata = json.loads(spark.read.text(f"{folder}/metadata").first().value)
+        encode_dir, assembler_dir, forest_dir = _stage_folders(folder, metadata["paramMap"]["stageUids"])
+        reads = [
+            lambda: SQLTransformer.load(encode_dir),
+            lambda: VectorAssembler.load(assembler_dir),
+            lambda: spark.read.parquet(f"{forest_dir}/data"),
+        ]
+        encode, assembler, nodes = run_together(spark, reads)
+        return cls(encode, assembler, Forest(nodes, assembler.getInputCols()), forest_dir)
 
-    @property
+    @cached_property
     def forest(self) -> RandomForestClassificationModel:
         """The fitted trees."""
-        return self.pipeline.stages[-1]
+        return RandomForestClassificationModel.load(self.forest_dir) if self.forest_dir else _as_one_forest(self.trees)
+
+    @cached_property
+    def pipeline(self) -> PipelineModel:
+        """All three steps as one Spark ML model."""
+        return PipelineModel([self.encode, self.assembler, self.forest])
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder. An earlier model is never overwritten."""
-        self.pipeline.save(folder)
+        spark = self.trees.nodes.sparkSession
+        if self.forest_dir or path_exists(spark, folder):
+            # Spark ML keeps every parameter of a loaded forest, and refuses a folder that is taken.
+            self.pipeline.save(folder)
+            return
+        uids = [self.encode.uid, self.assembler.uid, "RandomForest"]
+        writers = [self.encode.save, self.assembler.save, partial(_write_forest, self.trees)]
+        run_together(spark, map(partial, writers, _stage_folders(folder, uids)))
+        metadata = {
+            "class": "org.apache.spark.ml.PipelineModel",
+            "uid": "FraudModel",
+            "timestamp": 0,
+            "sparkVersion": spark.version,
+            "paramMap": {"stageUids": uids},
+            "defaultParamMap": {},
+        }
+        # Written last, so that a model which was saved only in part cannot be loaded.
+        spark.range(1, numPartitions=1).select(F.lit(json.dumps(metadata))).write.text(f"{folder}/metadata")
 
     def score(self, inputs: DataFrame, stage: Stage = materialize) -> DataFrame:
         """Add the score and the predicted class to rows of ``model_inputs``, without shuffling them.
@@ -229,7 +267,7 @@ class FraudModel:
         Unless they are a stream, the rows are read twice, so they should be staged. ``stage`` keeps
         the distinct scores until the result has been read.
         """
-        encoded = self.pipeline.stages[0].transform(inputs)
+        encoded = self.encode.transform(inputs)
         has_cells = not inputs.isStreaming and all((name, "int") in encoded.dtypes for name in DISCRETE_FEATURES)
         scored = _with_cell_scores(self.trees, encoded, stage) if has_cells else with_scores(self.trees, encoded)
         return scored.select(*inputs.columns, *SCORE_COLUMNS)

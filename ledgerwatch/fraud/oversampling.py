@@ -47,7 +47,8 @@ def synthetic_examples(features: DataFrame, minority: Minority, seed: int = SEED
         (draw("id", seed, "neighbor") % max(choices, 1) + 1).cast("int").alias("rango"),
         (draw("id", seed, "step") / DRAW_RANGE).alias("paso"),
     )
-    return draws.join(neighbors_in_minority(features, minority), ["posicion", "rango"]).selectExpr(
+    # The draws are four numbers each, so hashing them spares sorting the much wider pairs.
+    return draws.hint("shuffle_hash").join(neighbors_in_minority(features, minority), ["posicion", "rango"]).selectExpr(
         "sintetico_id",
         f"{minority.label} AS {LABEL}",
         "event_id AS origen_id",

@@ -47,19 +47,14 @@ class TrainingData:
         The columns ``keep`` stay in ``inputs``, unseen by the model.
         """
         split = split_train_test(with_label(transactions), test_share, seed)
-        train = split.where("conjunto = 'train'")
-        joined = model_inputs(split, clients, accounts).select(*INPUT_COLUMNS, LABEL, "conjunto", *keep)
-        inputs, encoding, minority = run_together(
-            transactions.sparkSession,
-            [
-                lambda: materialize(joined),
-                lambda: FeatureEncoding.fit(train, accounts),
-                lambda: Minority.of(train),
-            ],
+        inputs = materialize(model_inputs(split, clients, accounts).select(*INPUT_COLUMNS, LABEL, "conjunto", *keep))
+        train = inputs.where("conjunto = 'train'")
+        encoding, minority = run_together(
+            transactions.sparkSession, [lambda: FeatureEncoding.of_inputs(train), lambda: Minority.of(train)]
         )
         if not minority.size + minority.shortfall:
             raise ValueError("there are no transactions to train on")
-        features = encoding.encode(inputs.where("conjunto = 'train'"))
+        features = encoding.encode(train)
         balanced = balanced_set(features, synthetic_examples(features, minority, seed))
         return cls(inputs, encoding, balanced)
 

@@ -3,11 +3,15 @@
 A bootstrap takes each row a Poisson(1) number of times, so it takes Poisson(n) rows from a cell of
 n. Impurities and the least size of a node count those rows, never cells. The trees are thus
 distributed like trees that visit every row, at a cost that follows the cells.
+
+Cells that differ only in their amount lie next to each other and go down a tree as one *run*. Only
+the nodes that try the amount look inside a run, and only those that split by it cut one in two.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -15,11 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.fraud.bins import BIN_COLUMNS, MAX_BINS
-from ledgerwatch.fraud.features import LABEL
+from ledgerwatch.fraud.features import AMOUNT_FEATURE, FEATURES, LABEL
 
 _NODES = "tree int, node int, negatives long, positives long, feature int, bin int, gain double, child int"
 # Smaller gains are rounding errors.
 _LEAST_GAIN = 1e-15
+_AMOUNT = FEATURES.index(AMOUNT_FEATURE)
 
 
 @dataclass(frozen=True)
@@ -32,6 +37,36 @@ class Growth:
     seed: int
 
 
+class _Cells(NamedTuple):
+    """Sorted cells. ``codes`` holds twice the bin plus the class, per cell and feature.
+
+    ``places`` rise with the cells: their run's number times ``MAX_BINS``, plus the amount's bin.
+    """
+
+    codes: np.ndarray
+    sizes: np.ndarray
+    places: np.ndarray
+    run_starts: np.ndarray
+
+    @classmethod
+    def of(cls, counts: pd.DataFrame) -> "_Cells":
+        codes = 2 * counts[list(BIN_COLUMNS)].to_numpy(np.uint8) + counts[[LABEL]].to_numpy(np.uint8)
+        others = np.delete(codes, _AMOUNT, axis=1)
+        order = np.lexsort([codes[:, _AMOUNT], *others.T])
+        codes, others = np.ascontiguousarray(codes[order]), others[order]
+        begins = np.append(True, (others[1:] != others[:-1]).any(axis=1))
+        places = begins.cumsum() * MAX_BINS + codes[:, _AMOUNT] // 2
+        return cls(codes, counts["count"].to_numpy()[order], places, np.flatnonzero(begins))
+
+
+class _Runs(NamedTuple):
+    """The cells from each ``start`` to before its ``end``, and the node of one level that they are in."""
+
+    start: np.ndarray
+    end: np.ndarray
+    node: np.ndarray
+
+
 def grow_trees(counts: DataFrame, trees: int, growth: Growth) -> DataFrame:
     """One row per node, numbered from 0 in each tree, with the bootstrap rows of each class.
 
@@ -41,43 +76,68 @@ def grow_trees(counts: DataFrame, trees: int, growth: Growth) -> DataFrame:
     """
     groves = min(trees, counts.sparkSession.sparkContext.defaultParallelism)
 
-    def grow(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-        codes = 2 * cells[list(BIN_COLUMNS)].to_numpy(np.uint8) + cells[[LABEL]].to_numpy(np.uint8)
-        order = np.lexsort(codes.T)
-        codes, sizes = np.ascontiguousarray(codes[order]), cells["count"].to_numpy()[order]
-        return pd.concat(_tree(tree, codes, sizes, growth) for tree in range(key[0], trees, groves))
+    def grow(key: tuple, counted: pd.DataFrame) -> pd.DataFrame:
+        cells = _Cells.of(counted)
+        return pd.concat(_tree(tree, cells, growth) for tree in range(key[0], trees, groves))
 
     dealt = counts.withColumn("grove", F.explode(F.sequence(F.lit(0), F.lit(groves - 1))))
     return dealt.repartitionById(groves, "grove").groupBy("grove").applyInPandas(grow, _NODES)
 
 
-def _tree(tree: int, codes: np.ndarray, sizes: np.ndarray, growth: Growth) -> pd.DataFrame:
-    """Grow one tree level by level. ``codes`` holds twice the bin plus the class, per cell and feature."""
+def _tree(tree: int, cells: _Cells, growth: Growth) -> pd.DataFrame:
+    """Grow one tree level by level."""
     chance = np.random.default_rng([growth.seed % 2**64, tree])
-    features = codes.shape[1]
-    drawn = chance.poisson(sizes)
-    starts, rows = np.flatnonzero(drawn) * features, drawn[drawn > 0].astype(float)
-    node, width, levels = np.zeros_like(starts), 1, []
+    features = cells.codes.shape[1]
+    drawn = chance.poisson(cells.sizes).astype(float)
+    before = np.append(0, drawn.cumsum())
+    runs = _Runs(cells.run_starts, np.append(cells.run_starts[1:], len(drawn)), np.zeros_like(cells.run_starts))
+    width, levels = 1, []
     while width:
         may_split = len(levels) < growth.max_depth
         tried = chance.random((features, width)).argsort(axis=0)[: math.ceil(math.sqrt(features)) if may_split else 1]
-        slots = node * (2 * MAX_BINS)
-        histograms = [
-            np.bincount(slots + codes.take(starts + feature.take(node)), rows, width * 2 * MAX_BINS)
-            for feature in tried
-        ]
-        level = _best_splits(np.reshape(histograms, (-1, width, MAX_BINS, 2)), tried, growth)
-        splits = level["splits"] = (level["gain"] > _LEAST_GAIN) & may_split
+        level = _best_splits(_histograms(cells, drawn, before, runs, tried), tried, growth)
+        level["splits"] = (level["gain"] > _LEAST_GAIN) & may_split
         levels.append(level)
-        if not splits.all():
-            going_on = splits.take(node)
-            starts, rows, node = starts[going_on], rows[going_on], node[going_on]
-        right = codes.take(starts + level["feature"].take(node)) > (2 * level["bin"] + 1).astype(np.uint8).take(node)
-        node, width = (2 * splits.cumsum() - 2).take(node) + right, 2 * splits.sum()
+        if width := 2 * level["splits"].sum():
+            runs = _descend(cells, runs, level)
     nodes = {name: np.concatenate([level[name] for level in levels]) for name in levels[0]}
     return _pruned(nodes, growth).assign(tree=tree)
 
 
+def _histograms(cells: _Cells, drawn: np.ndarray, before: np.ndarray, runs: _Runs, tried: np.ndarray) -> np.ndarray:
+    """The rows per (tried feature, node, bin, class), from those ``drawn`` in each cell and ``before`` it."""
+    start, end, node = runs
+    shape = (tried.shape[1], MAX_BINS, 2)
+    slots, firsts, rows = node * (2 * MAX_BINS), start * cells.codes.shape[1], before.take(end) - before.take(start)
+
+    def summed(slot: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(slot, weights, math.prod(shape)).reshape(shape)
+
+    histograms = np.array([summed(slots + cells.codes.take(firsts + feature.take(node)), rows) for feature in tried])
+    opened = np.flatnonzero((tried == _AMOUNT).any(axis=0).take(node))
+    lengths = end.take(opened) - start.take(opened)
+    inside = (end.take(opened) - lengths.cumsum()).repeat(lengths) + np.arange(lengths.sum())
+    amounts = cells.codes.take(inside * cells.codes.shape[1] + _AMOUNT)
+    turn, asking = np.nonzero(tried == _AMOUNT)
+    histograms[turn, asking] = summed(slots.take(opened).repeat(lengths) + amounts, drawn.take(inside))[asking]
+    return histograms
+
+
+def _descend(cells: _Cells, runs: _Runs, level: dict[str, np.ndarray]) -> _Runs:
+    """The runs of the next level: the cells before each run's cut go left, and the others right."""
+    start, end, node = runs
+    feature, last_bin, splits = (level[name].take(node) for name in ("feature", "bin", "splits"))
+    cut = np.where(cells.codes.take(start * cells.codes.shape[1] + feature) >> 1 > last_bin, start, end)
+    opened = np.flatnonzero(feature == _AMOUNT)
+    last_place = cells.places.take(start[opened]) // MAX_BINS * MAX_BINS + last_bin[opened]
+    cut[opened] = cells.places.searchsorted(last_place, "right").clip(start[opened], end[opened])
+    left, right = np.flatnonzero(splits & (cut > start)), np.flatnonzero(splits & (cut < end))
+    child = (2 * level["splits"].cumsum() - 2).take(node)
+    return _Runs(
+        np.append(start[left], cut[right]), np.append(cut[left], end[right]), np.append(child[left], child[right] + 1)
+    )
+
+
 def _best_splits(histograms: np.ndarray, tried: np.ndarray, growth: Growth) -> dict[str, np.ndarray]:
     """Each node's greatest decrease in Gini impurity, from its rows per (tried feature, node, bin, class)."""
     left = np.ascontiguousarray(histograms.transpose(3, 1, 0, 2)).cumsum(axis=3).reshape(2, tried.shape[1], -1)

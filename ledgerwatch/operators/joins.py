@@ -13,14 +13,15 @@ _HOT_KEY_SAMPLE = 0.01
 _MAX_HOT_KEYS = 1024
 _MAX_SALTS = 8192
 _MAX_BROADCAST_HASHES = 2_000_000
+# Rows of an id and one short value, which take about 100 bytes each in a join's hash table.
+_MAX_BROADCAST_NARROW_ROWS = 1_000_000
 # Beyond this many scans of a key column, one shuffle of it costs less.
 _MAX_SCANS = 32
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size estimate is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _broadcast_limit(rows)
 
 
 def lookup(
@@ -38,10 +39,11 @@ def lookup(
 
     Finding those keys takes one pass over the facts. If they are costly to compute, name a
     cheaper table with the same busy keys as ``skewed_like``. If the dimensions are so ``narrow``
-    that a task can hold its share of one in memory, the facts are not sorted.
+    that a task can hold its share of one in memory, the facts are not sorted. Such a dimension
+    is also broadcast up to a million rows, unless the session has turned broadcasts off.
     """
     by_keys = {(key,) if isinstance(key, str) else key: rows for key, rows in dimensions.items()}
-    large = [keys for keys, rows in by_keys.items() if not fits_broadcast(rows)]
+    large = [keys for keys, rows in by_keys.items() if not (fits_broadcast(rows) or (narrow and _has_few_rows(rows)))]
     partitions = int(facts.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     hot = _hot_hashes(facts if skewed_like is None else skewed_like, large, partitions) if large else ""
 
@@ -125,6 +127,14 @@ def keys_met(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return taken
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _has_few_rows(dimension: DataFrame) -> bool:
+    return _broadcast_limit(dimension) > 0 and dimension.count() <= _MAX_BROADCAST_NARROW_ROWS
+
+
 def _hash_of(keys: Sequence[str]) -> str:
     """SQL for a hash of both the key's name and its value, so that one list can serve all keys."""
     listed = ", ".join(keys)

@@ -156,9 +156,11 @@ def score_new_transactions(
     """
     data, lake = open_lake(spark, data_dir, output_dir, database_url)
     newer = filter_transactions(data.transactions, first_day=first_day)
+    # Preparing comes first, so that clients and accounts are not broadcast for two joins at once.
+    prepared = _prepare(data, forest, before=first_day) if model_dir is None else None
 
     def train() -> str:
-        return training.save_model(_prepare(data, forest, before=first_day).fit(forest), training.run_folder(lake))
+        return training.save_model(prepared.fit(forest), training.run_folder(lake))
 
     model, inputs = run_together(
         spark,

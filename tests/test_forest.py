@@ -53,6 +53,24 @@ def test_trees_learn_from_billions_of_counted_rows_and_take_the_best_split(spark
     assert abs(deviations.mean()) < 1 and 0.5 < deviations.std() < 1.5
 
 
+def test_every_node_holds_exactly_the_drawn_rows_that_the_splits_above_it_send_there(spark):
+    chance = np.random.default_rng(1)
+    cells = pd.DataFrame(chance.integers(3, size=(40, len(FEATURES))).repeat(30, axis=0), columns=BIN_COLUMNS)
+    cells[BIN_COLUMNS[0]], cells[LABEL] = chance.integers(32, size=len(cells)), chance.integers(2, size=len(cells))
+    cells = cells.drop_duplicates().assign(count=lambda rows: 1 + rows[LABEL] * rows[BIN_COLUMNS[0]])
+    cells = cells.sort_values([BIN_COLUMNS[-1], LABEL, *BIN_COLUMNS[-2::-1]])
+    nodes = grow_trees(spark.createDataFrame(cells), 3, Growth(6, 3, [1.0, 0.1], 42)).orderBy("tree", "node").collect()
+    drawn = (np.random.default_rng([42, tree]).poisson(cells["count"]) for tree in range(3))
+    held = {(tree, 0): cells.assign(count=sizes) for tree, sizes in enumerate(drawn)}
+    for node in nodes:
+        rows = held[node.tree, node.node]
+        assert [node.negatives, node.positives] == [rows["count"][rows[LABEL] == label].sum() for label in (0, 1)]
+        if node.child >= 0:
+            left = rows[BIN_COLUMNS[node.feature]] <= node.bin
+            held |= {(node.tree, node.child): rows[left], (node.tree, node.child + 1): rows[~left]}
+    assert {node.feature == 0 for node in nodes if node.child >= 0} == {True, False}
+
+
 def test_the_forest_learns_from_every_row_unless_given_a_bound(spark):
     balanced = spark.range(10_000_100).selectExpr(
         "IF(id >= 100, string(id), NULL) AS event_id",

@@ -1,7 +1,7 @@
 """The jobs around the fraud model never take rows through the trees one by one, yet score as the pipeline does."""
 
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import patch
 
@@ -15,9 +15,11 @@ from ledgerwatch.fraud.evaluation import confusion_matrix, with_metrics
 from ledgerwatch.fraud.features import FEATURES, LABEL, model_inputs
 from ledgerwatch.fraud.model import ForestSettings, fit_forest, with_scores
 from ledgerwatch.fraud.training import TrainingData, run_folder, save_model
+from ledgerwatch.operators import joins
 from ledgerwatch.operators.events import decode_messages
 from ledgerwatch.operators.silver import valid_events
 from ledgerwatch.plans import end_to_end, examples, model_training
+from ledgerwatch.session import with_settings
 from ledgerwatch.sources.dataset import Dataset, Stores
 from ledgerwatch.sources.workspace import list_paths, shared_dir
 from ledgerwatch.streaming.runtime import finish
@@ -26,6 +28,7 @@ from tests.support import account, client, event, messages, plan_of, transaction
 
 SCORE = "probabilidad_sospechosa"
 FEW_TREES = ForestSettings(trees=6)
+TINY_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "1"}
 
 
 @pytest.fixture(scope="module")
@@ -134,6 +137,26 @@ def test_transactions_meet_their_clients_and_accounts_unsorted(spark, like_a_clu
     assert "Sort" not in plan_of(model_inputs(data.transactions, data.clients, data.accounts))
 
 
+def test_transactions_are_shuffled_only_to_meet_very_many_clients_and_accounts(spark, folder):
+    data = Dataset(spark, folder)
+    with with_settings(spark, TINY_BROADCASTS):
+        few = model_inputs(data.transactions, data.clients, data.accounts)
+        with patch.object(joins, "_MAX_BROADCAST_NARROW_ROWS", 0):
+            many = model_inputs(data.transactions, data.clients, data.accounts)
+        assert "hashpartitioning" not in plan_of(few)
+        assert "hashpartitioning" in plan_of(many)
+        assert sorted(few.collect()) == sorted(many.collect())
+
+
+def test_a_model_is_saved_reloaded_and_used_without_building_its_trees_node_by_node(spark, folder, lake):
+    refusal = AssertionError("the trees are built node by node")
+    with patch.object(RandomForestClassificationModel, "__init__", side_effect=refusal):
+        added = model_training.score_new_transactions(spark, folder, date(2025, 1, 1), lake.root, forest=FEW_TREES)
+    data = Dataset(spark, folder)
+    expected = _pipeline_scores(lake, data, data.transactions.where("year(ts) = 2025"))
+    assert dict(added.select("transaction_id", SCORE).collect()) == expected
+
+
 def test_retraining_scores_in_batches(spark, folder, lake):
     with _without_single_rows():
         rows = end_to_end.model_retrain_end_to_end(spark, folder, lake.root, forest=FEW_TREES)
