@@ -12,7 +12,7 @@ from ledgerwatch.concurrency import run_together
 from ledgerwatch.functions.rules import is_suspicious
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.operators.profiling import AmountMoments, null_counts
-from ledgerwatch.sources.workspace import small_frame
+from ledgerwatch.sources.workspace import Stage, small_frame
 
 LABEL = "es_sospechosa"
 INPUT_COLUMNS = ("event_id", "monto", "moneda", "estado", "ts", "kyc_status", "tipo_cuenta")
@@ -56,13 +56,17 @@ def model_inputs(
     clients: DataFrame,
     accounts: DataFrame,
     spread_by: Sequence[str] = ("event_id",),
+    stage: Stage | None = None,
 ) -> DataFrame:
-    """Replace the client and account ids by kyc_status and tipo_cuenta, null where unknown."""
+    """Replace the client and account ids by kyc_status and tipo_cuenta, null where unknown.
+
+    Transactions that are costly to compute go to ``stage`` if they have to be read twice.
+    """
     context = {
         "cliente_id": clients.select("cliente_id", "kyc_status"),
         "cuenta_id": accounts.select("cuenta_id", "tipo_cuenta"),
     }
-    return lookup(transactions, context, spread_by, narrow=True).drop(*context)
+    return lookup(transactions, context, spread_by, narrow=True, stage=stage).drop(*context)
 
 
 def missing_inputs(transactions: DataFrame, clients: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def with_parsed_object(rows: DataFrame, text: str, fields: str, name: str) -> Da
     # The parser stops after the first value. Text that can be closed by either
     # kind of bracket has nothing behind that value.
     alone = F.expr(f"""
-        octet_length(substring_index({text}, '}}', 1)) + 1 = octet_length({text})
+        endswith({text}, '}}') AND NOT contains(string(substr(binary({text}), 1, octet_length({text}) - 1)), '}}')
         OR json_array_length(concat('[', {text}, ']')) = 1
             AND array_size(json_object_keys(concat('{{"value":', {text}, '}}'))) = 1
     """)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.session import SHUFFLE_PARTITIONS
-from ledgerwatch.sources.workspace import materialize
+from ledgerwatch.sources.workspace import Stage, materialize
 
 _HOT_KEY_SAMPLE = 0.01
 _MAX_HOT_KEYS = 1024
@@ -30,6 +30,7 @@ def lookup(
     spread_by: Sequence[str] = ("event_id",),
     skewed_like: DataFrame | None = None,
     narrow: bool = False,
+    stage: Stage | None = None,
 ) -> DataFrame:
     """Left-join ``facts`` to each dimension on the column or columns it is listed under.
 
@@ -38,12 +39,15 @@ def lookup(
     hash of ``spread_by``, while the matching dimension rows are repeated for each.
 
     Finding those keys takes one pass over the facts. If they are costly to compute, name a
-    cheaper table with the same busy keys as ``skewed_like``. If the dimensions are so ``narrow``
-    that a task can hold its share of one in memory, the facts are not sorted. Such a dimension
-    is also broadcast up to a million rows, unless the session has turned broadcasts off.
+    cheaper table with the same busy keys as ``skewed_like``, or give a ``stage`` that keeps them
+    when that pass is needed. If the dimensions are so ``narrow`` that a task can hold its share
+    of one in memory, the facts are not sorted. Such a dimension is also broadcast up to a million
+    rows, unless the session has turned broadcasts off.
     """
     by_keys = {(key,) if isinstance(key, str) else key: rows for key, rows in dimensions.items()}
     large = [keys for keys, rows in by_keys.items() if not (fits_broadcast(rows) or (narrow and _has_few_rows(rows)))]
+    if large and stage:
+        facts = stage(facts)
     partitions = int(facts.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     hot = _hot_hashes(facts if skewed_like is None else skewed_like, large, partitions) if large else ""
 

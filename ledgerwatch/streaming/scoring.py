@@ -43,9 +43,10 @@ def start_scoring(
 
     def score(events: DataFrame, batch_id: int) -> None:
         with staging(lake.spark) as stage:
-            # Finding the busy accounts reads the events too, which would decode every message again.
-            inputs = stage(model_inputs(stage(events), clients(), accounts(), schemas.RECORD_KEY))
-            streamed_scores(lake).write(model.score(with_label(inputs), stage), batch_id)
+            inputs = stage(model_inputs(events, clients(), accounts(), schemas.RECORD_KEY, stage))
+            # Before staging, this filter would parse every time twice.
+            timed = inputs.where(F.isnotnull("ts"))
+            streamed_scores(lake).write(model.score(with_label(timed), stage), batch_id)
 
-    timed = valid_events(decoded).where(F.isnotnull("ts")).drop("hash_evento", "kafka_timestamp")
-    return start(timed.writeStream.foreachBatch(score), lake, "puntajes", interval)
+    valid = valid_events(decoded).drop("hash_evento", "kafka_timestamp")
+    return start(valid.writeStream.foreachBatch(score), lake, "puntajes", interval)
