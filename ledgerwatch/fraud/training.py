@@ -1,7 +1,7 @@
 """The training job: split, encode, balance, fit, and report on the result."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -78,16 +78,13 @@ def run_training(
     Returns the scored test rows and the appended predictions.
     """
     model = data.fit(settings)
-    held_out = data.score_held_out(model)
-    *_, appended = run_together(
-        run.spark,
-        [
-            lambda: save_model(model, run),
-            lambda: write_training_report(data, model, held_out, run),
-            lambda: append_predictions(held_out, predictions, utc_now()),
-        ],
-    )
-    return held_out, appended
+
+    def test() -> tuple[DataFrame, DataFrame]:
+        held_out, _ = run_together(run.spark, [lambda: data.score_held_out(model), lambda: save_model(model, run)])
+        uses = [lambda: append_predictions(held_out, predictions, utc_now()), lambda: write_test_report(held_out, run)]
+        return held_out, run_together(run.spark, uses)[0]
+
+    return run_together(run.spark, [test, lambda: write_training_report(data, model, run)])[0]
 
 
 def run_folder(lake: Lake, version: str | None = None) -> Lake:
@@ -111,22 +108,33 @@ def held_out_metrics(held_out: DataFrame) -> DataFrame:
     return metrics.withColumns({"auc": F.lit(auc).cast("double"), "gini": F.lit(gini).cast("double")})
 
 
-def write_training_report(data: TrainingData, model: FraudModel, held_out: DataFrame, lake: Lake) -> None:
-    """Write the input's quality and the model's test results as tables under ``lake``."""
+def write_training_report(data: TrainingData, model: FraudModel, lake: Lake) -> None:
+    """Write the input's quality and the features' importances as tables under ``lake``."""
     tables = {
+        "importancias": lambda: model.importances(lake.spark),
         "nulos": lambda: profiling.null_counts(data.inputs, INPUT_COLUMNS),
         "montos": lambda: profiling.amount_profile(data.inputs),
         "estados": lambda: profiling.class_balance(data.inputs),
+    }
+    _publish_together(tables, lake)
+
+
+def write_test_report(held_out: DataFrame, lake: Lake) -> None:
+    """Write the model's results on the test rows as tables under ``lake``."""
+    tables = {
         "metricas": lambda: held_out_metrics(held_out),
         "clases": lambda: evaluation.per_class_report(evaluation.confusion_matrix(held_out)),
         "curva_roc": lambda: evaluation.roc_curve(held_out),
-        "importancias": lambda: model.importances(lake.spark),
     }
-    writes = [lambda name=name: lake.publish(name, tables[name]()) for name in tables]
-    written = dict(zip(tables, run_together(lake.spark, writes)))
+    written = _publish_together(tables, lake)
     log.info("results on the test rows: %s", written["metricas"].first().asDict())
 
 
+def _publish_together(tables: Mapping[str, Callable[[], DataFrame]], lake: Lake) -> dict[str, DataFrame]:
+    writes = [lambda name=name: lake.publish(name, tables[name]()) for name in tables]
+    return dict(zip(tables, run_together(lake.spark, writes)))
+
+
 def append_predictions(scored: DataFrame, table: AppendOnlyTable, run_time: datetime) -> DataFrame:
     """Append one prediction per scored row, under ids above all stored ones, and read them back.
 

@@ -140,19 +140,23 @@ def _descend(cells: _Cells, runs: _Runs, level: dict[str, np.ndarray]) -> _Runs:
 
 def _best_splits(histograms: np.ndarray, tried: np.ndarray, growth: Growth) -> dict[str, np.ndarray]:
     """Each node's greatest decrease in Gini impurity, from its rows per (tried feature, node, bin, class)."""
-    left = np.ascontiguousarray(histograms.transpose(3, 1, 0, 2)).cumsum(axis=3).reshape(2, tried.shape[1], -1)
-    whole = left[..., -1:]
-    right = whole - left
+    by_class, width = np.ascontiguousarray(histograms.transpose(3, 1, 0, 2)), tried.shape[1]
+    running = by_class.cumsum(axis=3).reshape(2, width, -1)
+    # Most bins are empty, and a split after an empty bin only repeats the one before it.
+    node, place = np.nonzero(by_class.any(axis=0).reshape(width, -1))
+    left, whole = running.reshape(2, -1).take(node * running.shape[2] + place, axis=1), running[..., -1]
+    right = whole.take(node, axis=1) - left
     negative, positive = growth.class_weights
     on_left, on_right = (negative * side[0] + positive * side[1] for side in (left, right))
     contrast = negative * positive * (left[0] * right[1] - left[1] * right[0])
     allowed = np.minimum(left.sum(axis=0), right.sum(axis=0)) >= growth.min_child_rows
     scale = on_left * on_right * (on_left + on_right) ** 2
-    gains = np.divide(2 * contrast**2, scale, out=np.zeros(scale.shape), where=allowed)
+    gains = np.zeros(running.shape[1:])
+    gains[node, place] = np.divide(2 * contrast**2, scale, out=np.zeros(scale.shape), where=allowed)
     slot, last_bin = np.divmod(gains.argmax(axis=1), MAX_BINS)
     return {
-        "negatives": whole[0, :, 0].astype(np.int64),
-        "positives": whole[1, :, 0].astype(np.int64),
+        "negatives": whole[0].astype(np.int64),
+        "positives": whole[1].astype(np.int64),
         "feature": tried[slot, np.arange(len(slot))],
         "bin": last_bin,
         "gain": gains.max(axis=1),

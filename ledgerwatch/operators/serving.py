@@ -11,7 +11,7 @@ from ledgerwatch.concurrency import run_together
 from ledgerwatch.functions.rules import cents, names_where
 from ledgerwatch.functions.times import processing_time
 from ledgerwatch.operators.dedup import first_arrivals
-from ledgerwatch.operators.joins import absent_from, fits_broadcast, key_flags, keys_met, lookup, set_apart
+from ledgerwatch.operators.joins import absent_from, fits_broadcast, key_flags, lookup, might_be_in, set_apart
 from ledgerwatch.sources.tables import AppendOnlyTable
 from ledgerwatch.sources.workspace import materialize
 
@@ -43,7 +43,7 @@ class ServingLoader:
         if fits_broadcast(events):
             doubtful, plain = events, events.limit(0)
         else:
-            doubtful, plain, stored = _sorted_out(events, known, stored)
+            doubtful, plain = _sorted_out(events, known, stored)
         checked = materialize(_with_obstacles(doubtful, known))
         _, firsts = run_together(
             checked.sparkSession,
@@ -57,22 +57,22 @@ class ServingLoader:
         self.table.append(stamped.select(*schemas.TRANSACTIONS.names))
 
 
-def _sorted_out(
-    events: DataFrame, known: Mapping[str, DataFrame], stored: DataFrame
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The doubtful events, the plain ones, and the stored ids that matter. Only ids are shuffled.
+def _sorted_out(events: DataFrame, known: Mapping[str, DataFrame], stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The doubtful events and the plain ones. Only references and hashes of event ids are shuffled.
 
     A plain event has no fault and no unknown reference, came once, and is not stored yet.
+    Ids that merely share a hash count as doubtful, and doubtful events are compared by the id itself.
     """
-    copies = materialize(events.groupBy("event_id").count())
-    taken = materialize(keys_met(stored, copies, "event_id"))
+    id_hash = F.xxhash64("event_id").alias("_id_hash")
+    hashes = events.select(id_hash).union(might_be_in(stored, events, "event_id").select(id_hash))
     suspect = {
         key: events.select(key).dropna().distinct().join(rows.select(key), key, "left_anti")
         for key, rows in known.items()
     }
-    suspect["event_id"] = copies.where("count > 1").select("event_id").union(taken)
-    doubtful, plain = set_apart(events, suspect, or_else=F.greatest(*_faults().values()))
-    return materialize(doubtful), plain, taken
+    suspect["_id_hash"] = hashes.groupBy("_id_hash").count().where("count > 1")
+    parts = set_apart(events.select("*", id_hash), suspect, or_else=F.greatest(*_faults().values()))
+    doubtful, plain = (part.drop("_id_hash") for part in parts)
+    return materialize(doubtful), plain
 
 
 def _faults() -> dict[str, Column]:

@@ -5,6 +5,7 @@ from unittest.mock import patch
 from ledgerwatch import schemas
 from ledgerwatch.operators import serving
 from ledgerwatch.plans.lakehouse import serving_load
+from ledgerwatch.sources import workspace
 from tests.support import account, assert_same_rows, client, event, messages, sql_rows, transaction, write_dataset
 
 
@@ -39,3 +40,18 @@ def test_only_doubtful_events_are_joined_whole(spark, like_a_cluster, tmp_path,
         ("tiny", "MONTO_FUERA_DE_RANGO"),
         ("unsealed", "SIN_HASH"),
     ]
+
+
+def test_plain_events_are_staged_only_as_they_are_decoded(spark, like_a_cluster, tmp_path, lake):
+    plain = [event(f"plain{n}") for n in range(50)]
+    folder = write_dataset(
+        tmp_path / "data",
+        transacciones_procesadas=[transaction("stored")],
+        clientes=[client()],
+        cuentas=[account()],
+        mensajes=messages(*plain, event("stored"), event("twice"), event("twice", monto=2.0)),
+    )
+    with patch.object(workspace, "_staged_in", wraps=workspace._staged_in) as staged:
+        loaded = serving_load(spark, folder, lake.root)
+    assert sum(spark.read.parquet(call.args[0]).count() >= len(plain) for call in staged.call_args_list) == 1
+    assert_same_rows(loaded, sql_rows(folder, "serving_load"))
